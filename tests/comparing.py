@@ -3,18 +3,20 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tiecast.queries import catalog
 from tiecast.sources.tables import INPUT_TABLES, table_path
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the tables of a data folder."""
+    """Run a statement in DuckDB over the tables of a data folder.
+
+    The tables are copied in, because DuckDB trusts Parquet statistics that leave NaN out.
+    """
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+            database.read_parquet(table_path(data_dir, name)).create(name)
         return database.sql(statement).to_arrow_table()
 
 
@@ -23,9 +25,8 @@ def defined_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, catalog.definition(name))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; real numbers may differ in the last digits."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -11,7 +11,6 @@ from tiecast.operators.graph import Graph
 from tiecast.sources.scratch import materialize
 
 _STEPS_PER_PASS = 4
-_PASSES_PER_CHAIN_CUT = 8
 
 # The greatest k such that k neighbours have an estimate of at least k, from a descending tally.
 _SUPPORTED_LEVEL = """
@@ -25,7 +24,7 @@ _SUPPORTED_LEVEL = """
 """
 
 
-def core_numbers(graph: Graph) -> DataFrame:
+def core_numbers(graph: Graph, steps_per_chain_cut: int = 32) -> DataFrame:
     """Each node's `degree` and `core`, after Montresor, De Pellegrini and Miorandi (2013).
 
     Estimates start at the degrees. A node keeps a tally of its neighbours' estimates, which has
@@ -35,7 +34,7 @@ def core_numbers(graph: Graph) -> DataFrame:
     state = Iteration(
         graph.nodes.selectExpr("node", "degree", no_entries, "degree AS core", "0L AS announced")
     )
-    for passes in count(1):
+    for steps in count(_STEPS_PER_PASS, _STEPS_PER_PASS):
         figures = state.advance(
             lambda rows: _step(graph, rows),
             _STEPS_PER_PASS,
@@ -44,7 +43,7 @@ def core_numbers(graph: Graph) -> DataFrame:
         ).figures
         if not figures["fallen"]:
             return state.rows.select("node", "degree", "core")
-        if figures["loose"] and passes % _PASSES_PER_CHAIN_CUT == 0:
+        if figures["loose"] and steps % steps_per_chain_cut == 0:
             state.advance(lambda rows: _cut_loose_chains(graph, rows))
 
 

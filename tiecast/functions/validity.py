@@ -34,7 +34,11 @@ def record_fault() -> Column:
 
 
 def is_valid_row(num_groups: int = NUM_GROUPS) -> Column:
-    """A raw row without faults, spelled as a conjunction that Parquet scans can apply."""
+    """A raw row without faults, spelled as a conjunction that Parquet scans can apply.
+
+    To find the other rows, filter on `row_fault` instead of negating this: file statistics leave
+    NaN out, so a scan would skip files whose only fault is a NaN.
+    """
     limits = dict.fromkeys(GROUP_COLUMNS, num_groups) | dict.fromkeys(COUNTERS, COUNTER_LIMIT)
     tests = [f"{name} IS NOT NULL" for name in (*ID_COLUMNS, *limits)]
     tests += [f"{name} >= 0 AND {name} < {limit}" for name, limit in limits.items()]

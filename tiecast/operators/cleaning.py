@@ -22,6 +22,11 @@ def valid_records(feed: DataFrame) -> DataFrame:
     return once_per_record(feed.where(validity.is_valid_record()))
 
 
+def invalid_records(feed: DataFrame) -> DataFrame:
+    """The other records, with the `reason` why they cannot be used."""
+    return feed.withColumn("reason", validity.record_fault()).where("reason <> 'ok'")
+
+
 def once_per_record(feed: DataFrame) -> DataFrame:
     """Drop the records that were delivered again, in a batch or in a stream."""
     return feed.dropDuplicates(["record_id"])

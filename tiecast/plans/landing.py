@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tiecast.functions.clock import utc_date
-from tiecast.functions.validity import is_valid_record, record_fault
-from tiecast.operators.cleaning import once_per_record
+from tiecast.functions.validity import is_valid_record
+from tiecast.operators.cleaning import invalid_records, once_per_record
 from tiecast.schemas import FEED, STRING, schema
 from tiecast.session import side_by_side
 from tiecast.sources import folders
@@ -23,9 +23,7 @@ def land_batch(batch: DataFrame, root: str) -> None:
     are stored already are left out, so a batch can be repeated, whole or after a stop.
     """
     valid = batch.where(is_valid_record()).withColumn("event_date", utc_date("event_time"))
-    invalid = batch.where(~is_valid_record()).withColumns(
-        {"reason": record_fault(), "logged_date": utc_date("logged_at")}
-    )
+    invalid = invalid_records(batch).withColumn("logged_date", utc_date("logged_at"))
     side_by_side(
         batch.sparkSession,
         lambda: _append_unseen(valid, f"{root}/records", "event_date"),

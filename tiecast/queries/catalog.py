@@ -43,21 +43,26 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """A DuckDB statement over the input tables that returns what the analysis must return.
 
-    Definitions are written for clarity, not for scale. They may select from the views in
-    `sql/shared`, which are put in front of them here.
+    Definitions are written for clarity, not for scale.
     """
-    body = (_SQL / f"{name}.sql").read_text()
-    views = {path.name.removesuffix(".sql"): path.read_text() for path in (_SQL / "shared").iterdir()}
+    return with_shared_views((_SQL / f"{name}.sql").read_text())
+
+
+def with_shared_views(statement: str) -> str:
+    """Put in front of a statement the views of `sql/shared` that it selects from."""
+    views = {
+        path.name.removesuffix(".sql"): path.read_text() for path in (_SQL / "shared").iterdir()
+    }
 
     def views_in(sql: str) -> list[str]:
         return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", sql)) & views.keys())
 
-    needs, waiting = {}, views_in(body)
+    needs, waiting = {}, views_in(statement)
     while waiting:
         view = waiting.pop()
         needs[view] = views_in(views[view])
         waiting += needs[view]
     if not needs:
-        return body
+        return statement
     clauses = (f"{view} AS (\n{views[view]})" for view in TopologicalSorter(needs).static_order())
-    return "WITH " + ",\n".join(clauses) + f"\nSELECT * FROM (\n{body})"
+    return "WITH " + ",\n".join(clauses) + f"\nSELECT * FROM (\n{statement})"

@@ -1,3 +1,3 @@
 SELECT *
 FROM trial_pairs
-WHERE score BETWEEN 0 AND 1 AND NOT isnan(score) AND label IN (0, 1)
+WHERE score BETWEEN 0 AND 1 AND isfinite(score) AND label IN (0, 1)

@@ -50,6 +50,10 @@ class Store:
         found = folders.find(self.spark, f"{self.root}/{_VERSION_GLOB}")
         return int(found[-1].rpartition("/")[2]) if found else -1
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been published yet."""
+        return self.last_version() < 0
+
     def has_version(self, version: int) -> bool:
         """Whether that batch has been published."""
         return folders.exists(self.spark, self._folder(version))

@@ -15,11 +15,12 @@ from tiecast import schemas
 from tiecast.functions.clock import exceeds, utc_hour
 from tiecast.functions.numeric import sums
 from tiecast.functions.pairs import group_pair_key
-from tiecast.functions.validity import is_valid_record, record_fault
+from tiecast.functions.validity import is_valid_record
 from tiecast.operators import groups, sessions
 from tiecast.operators.cleaning import (
     canonicalize_edges,
     distinct_links,
+    invalid_records,
     once_per_record,
     valid_records,
 )
@@ -69,9 +70,8 @@ def clean_edges(feed: DataFrame, sink: Sink) -> StreamingQuery:
     def update(records: DataFrame, commit: Commit) -> None:
         late = exceeds("event_time", "logged_at", LATE_AFTER)
         valid = records.where(is_valid_record()).withColumn("late", late)
-        invalid = records.where(~is_valid_record()).withColumn("reason", record_fault())
         commit.append(EDGES, canonicalize_edges(valid, ["record_id", "event_time", "late"]))
-        commit.append(QUARANTINE, invalid)
+        commit.append(QUARANTINE, invalid_records(records))
 
     return sink.apply(once_per_record(feed), update)
 
