@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.operators.graph import Graph
+from tiecast.session import sized
 from tiecast.sources.scratch import Snapshot, snapshot
 
 
@@ -18,9 +19,10 @@ def spread(graph: Graph, state: DataFrame, sends: Column | bool = True) -> DataF
     `state` is read once, so the plan of several chained steps grows only linearly.
     """
     last_block = F.when(F.lit(sends), F.expr(f"(degree - 1) div {graph.block_size}")).otherwise(-1)
+    lists = sized(graph.blocks.drop("degree", "strength"), graph.n_nodes, 16 * graph.n_arcs)
     return (
         state.withColumn("block", F.explode_outer(F.sequence(F.lit(-1), last_block)))
-        .join(graph.blocks.drop("degree", "strength"), ["node", "block"], "left")
+        .join(lists, ["node", "block"], "left")
         .selectExpr("*", "posexplode_outer(members) AS (place, addressee)")
         .selectExpr(
             "coalesce(addressee, node) AS node",

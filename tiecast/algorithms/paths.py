@@ -99,7 +99,6 @@ def _four_hops(graph: Graph, pairs: DataFrame) -> DataFrame:
         graph.arcs_as("near", "step")
         .join(ends.select("near"), "near", "left_semi")
         .join(graph.whole_lists.selectExpr("node AS step", "members"), "step")
-        .repartition("near")
         .select("near", "step", F.explode("members").alias("middle"))
         .groupBy("near", "middle")
         .agg(F.min("step").alias("step"))

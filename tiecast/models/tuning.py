@@ -83,14 +83,18 @@ def _totals(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
         for batch in batches:
             fold_of_row, labels, *columns = (column.to_numpy() for column in batch.columns)
             inputs = np.array(columns)
-            for fold, setting in np.ndindex(weights.shape[:2]):
-                train, margins = fold_of_row != fold, weights[fold, setting] @ inputs
+            for part in range(len(weights)):
+                x, y = inputs.compress(fold_of_row == part, axis=1), labels[fold_of_row == part]
+                margins = weights @ x
                 softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
-                losses, scores = softplus - labels * margins, np.exp(margins - softplus)
-                curved = inputs * np.sqrt(train * scores * (1 - scores))
-                counts = [train.sum(), (~train).sum(), losses @ ~train, losses @ train]
-                gradient = inputs @ (train * (scores - labels))
-                totals[fold, setting] += np.hstack([counts, gradient, (curved @ curved.T).ravel()])
+                losses, scores = softplus.sum(axis=-1) - margins @ y, np.exp(margins - softplus)
+                for fit in np.ndindex(losses.shape):
+                    if fit[0] == part:
+                        totals[fit][1:3] += len(y), losses[fit]
+                    else:
+                        p = scores[fit]
+                        derivatives = x @ (p - y), ((x * (p - p * p)) @ x.T).ravel()
+                        totals[fit] += np.hstack([len(y), 0, 0, losses[fit], *derivatives])
         yield pa.RecordBatch.from_pydict({"cell": np.arange(totals.size), "value": totals.ravel()})
 
     cells = rows.mapInArrow(add_up_task, "cell long, value double").groupBy("cell").sum("value")

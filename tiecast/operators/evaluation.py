@@ -11,6 +11,7 @@ from tiecast.operators.ordering import running_totals, top_k
 from tiecast.operators.suggestions import SUGGESTION, best_first, mirror_scores
 from tiecast.operators.top_candidates import adamic_adar_suggestions
 from tiecast.schemas import PAIR
+from tiecast.session import task_count
 from tiecast.sources.scratch import materialize
 
 
@@ -73,11 +74,15 @@ def closure_by_common_neighbors(graph: Graph, later_links: DataFrame) -> DataFra
     )
 
 
-def compare_rankings(pairs: DataFrame, first: str, second: str, k: int = 10) -> DataFrame:
-    """How far each node's top `k` differs between two score columns of the same pairs."""
-    scores = F.array([six_decimals(F.col(name)) for name in (first, second)])
-    entries = mirror_scores(pairs.withColumn("scores", scores), "scores").selectExpr(
-        *SUGGESTION, "posexplode(scores) AS (model, score)"
+def compare_rankings(
+    pairs: DataFrame, n_pairs: int, first: str, second: str, k: int = 10
+) -> DataFrame:
+    """How far each node's top `k` differs between two score columns of `n_pairs` candidates."""
+    rounded = pairs.withColumns({name: six_decimals(F.col(name)) for name in (first, second)})
+    entries = (
+        mirror_scores(rounded, first, second)
+        .repartition(task_count(pairs.sparkSession, 2 * n_pairs), "node")
+        .select(*SUGGESTION, F.posexplode(F.array(first, second)).alias("model", "score"))
     )
     return (
         top_k(entries, ["node", "model"], best_first(), k)

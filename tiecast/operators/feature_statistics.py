@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from tiecast.defaults import TRAINING_SHARDS
 from tiecast.operators.features import NUMERIC_FEATURES
+from tiecast.operators.ordering import running_totals
 from tiecast.operators.scaling import feature_moments
 
-# Quantile estimates are off by at most one part in this many rows.
-QUANTILE_ACCURACY = 2000
-
 
 def scaler_drift(examples: DataFrame, shards: Collection[int] = TRAINING_SHARDS) -> DataFrame:
     """Each feature's mean and deviation in the training shards and among all unlinked pairs.
@@ -98,17 +96,17 @@ def _comoments_per_task(values: DataFrame) -> DataFrame:
 def feature_quantiles(
     examples: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimated quantiles of every numeric feature per label, from mergeable summaries."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, "
-        f"percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}) AS estimates)"
-        for name in NUMERIC_FEATURES
-    )
+    """Quantiles of every numeric feature per label.
+
+    The features derive from counts and repeat a lot, so each task reduces its rows to a histogram
+    of distinct values. That is exact, and unlike quantile summaries, histograms merge in parallel.
+    """
+    values = F.posexplode(F.array(*NUMERIC_FEATURES)).alias("slot", "estimate")
+    histogram = examples.select("label", values).groupBy("label", "slot", "estimate").count()
     return (
-        examples.groupBy(F.col("label").cast("int").alias("label"))
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({summaries}) AS summaries"))
-        .select("label", "n_rows", F.lit(list(percents)).alias("percents"), F.inline("summaries"))
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr("label", "feature", "percents[place] AS percent", "n_rows", "estimate")
+        running_totals(histogram, ["label", "slot"], ["estimate"], reached=F.col("count"))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("percent * reached_total BETWEEN 100 * (reached - count) + 1 AND 100 * reached")
+        .withColumn("feature", F.lit(list(NUMERIC_FEATURES))[F.col("slot")])
+        .selectExpr("int(label) label", "feature", "percent", "reached_total n_rows", "estimate")
     )

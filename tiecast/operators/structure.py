@@ -8,6 +8,7 @@ from tiecast.functions.numeric import pairs_among
 from tiecast.functions.pairs import ordered_pair
 from tiecast.operators.closeness import from_smaller_end, shared_neighbors
 from tiecast.operators.graph import Graph
+from tiecast.operators.joins import tiled_join
 from tiecast.operators.ordering import ranked, running_totals
 from tiecast.schemas import PAIR
 from tiecast.sources.scratch import materialize
@@ -33,27 +34,21 @@ def degree_distribution(degrees: DataFrame) -> DataFrame:
     )
 
 
-def _triangles_by_link(graph: Graph) -> DataFrame:
-    """Every triangle once: its two lowest nodes by degree, `near` and `far`, and an `apexes` entry.
+def triangles(graph: Graph) -> DataFrame:
+    """Every triangle once, as `near`, `far` and `apex` in the order of their degrees.
 
     Links point to the end of higher degree. Among m links no node then points to more than
     sqrt(2m) others, and a hub to hardly any.
     """
-    upward = materialize(from_smaller_end(graph, graph.links).select("near", "far"))
+    upward = from_smaller_end(graph, graph.links)
     higher = materialize(upward.groupBy("near").agg(F.collect_list("far").alias("of_near")))
     return (
         higher.selectExpr("*", "explode(of_near) AS far")
         .join(higher.selectExpr("near AS far", "of_near AS of_far"), "far")
-        .selectExpr("near", "far", "array_intersect(of_near, of_far) AS apexes")
+        .selectExpr("near", "far", "explode(array_intersect(of_near, of_far)) AS apex")
     )
 
 
-def triangles(graph: Graph) -> DataFrame:
-    """Every triangle once, as `near`, `far` and `apex` in the order of their degrees."""
-    by_link = _triangles_by_link(graph)
-    return by_link.selectExpr("near", "far", "explode_outer(apexes) AS apex").dropna()
-
-
 def clustering_coefficients(graph: Graph) -> DataFrame:
     """Each node's triangles, and the share of its contacts' pairs that are linked."""
     corners = triangles(graph).selectExpr("explode(array(near, far, apex)) AS node")
@@ -98,9 +93,9 @@ def similar_neighborhoods(graph: Graph, threshold: float = 0.5, min_degree: int
     )
     share = threshold / (1 + threshold)
     larger = leading.toDF("hub", "large", "large_degree", "large_remaining")
+    smaller = leading.where(f"remaining >= {2 * share}D * degree - {_SLACK}")
     proposed = (
-        leading.where(f"remaining >= {2 * share}D * degree - {_SLACK}")
-        .join(larger, "hub")
+        tiled_join(smaller, larger, "hub", graph.block_size)
         .where("degree < large_degree OR (degree = large_degree AND node < large)")
         .where(
             f"least(remaining, large_remaining) >= {share}D * (degree + large_degree) - {_SLACK}"

@@ -38,7 +38,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of each numeric feature, for edges and for other candidates."""
+    """Five quantiles of each numeric feature, for edges and for other candidates."""
     return feature_statistics.feature_quantiles(inputs.examples(spark, data_dir))
 
 

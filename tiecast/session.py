@@ -23,7 +23,8 @@ RECOMMENDED_SETTINGS = {
 _ROWS_PER_TASK = 250_000
 _MAX_TASKS_PER_CORE = 128
 _MAX_TASKS = 200_000
-_MAX_BROADCAST_ROWS = 500_000
+_NARROW_ROW_BYTES = 100
+_MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def build_session(
@@ -47,12 +48,15 @@ def task_count(spark: SparkSession, n_rows: float) -> int:
     return max(1, min(math.ceil(n_rows / _ROWS_PER_TASK), max(most, configured)))
 
 
-def sized(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a join side of a few numeric columns if its counted `n_rows` allows it.
+def sized(rows: DataFrame, n_rows: int, array_bytes: int = 0) -> DataFrame:
+    """Broadcast a join side if its counted size allows it, and otherwise leave it to a shuffle.
 
-    Spark cannot see how few rows a filter leaves. A larger side is joined by a shuffle as usual.
+    For sides of a few numeric columns whose size Spark overestimates, for example after a filter.
+    `array_bytes` is the total size of any arrays in the rows.
     """
-    return rows.hint("broadcast") if n_rows <= _MAX_BROADCAST_ROWS else rows
+    fits = n_rows * _NARROW_ROW_BYTES + array_bytes <= _MAX_BROADCAST_BYTES
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return rows.hint("broadcast") if fits and allowed else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
