@@ -90,7 +90,7 @@ def _feed(draw):
     for record_id in range(-5, 700):
         moment = _moment(draw)
         delay = timedelta(hours=draw.choice([0, 0, -1, 24, 200]), microseconds=draw.randrange(2))
-        pair = draw.sample([HUB, 1, 2], 2) if record_id % 3 == 0 else (_node(draw), _node(draw, True))
+        pair = (_node(draw), _node(draw, True)) if record_id % 3 else draw.sample([HUB, 1, 2], 2)
         records.append((record_id, _rarely(draw, moment, None), moment + delay, *_row(draw, *pair)))
     return _with_repeats(draw, records)
 

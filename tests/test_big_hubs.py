@@ -4,6 +4,7 @@ The data sets have no node that is big by the default block size, so smaller blo
 """
 
 import random
+from functools import partial
 from itertools import combinations
 from math import log
 
@@ -17,7 +18,8 @@ from tiecast.operators.graph import Graph
 from tiecast.operators.profiles import symmetrize_edges
 from tiecast.plans import maintenance
 from tiecast.queries import inputs
-from tiecast.sources.tables import load_table
+from tiecast.schemas import FEED
+from tiecast.sources.tables import load_table, table_path
 from tiecast.streaming import links
 from tiecast.streaming.runner import replay
 
@@ -64,8 +66,8 @@ def refresh_candidates(spark, data_dir):
 
 
 def stream_candidate_counts(spark, data_dir):
-    feed = load_table(spark, data_dir, "interaction_feed")
-    store = replay(feed, ["c_ab", "d_ab"], lambda *ends: links.candidate_counts(*ends, block_size=2))
+    job = partial(links.candidate_counts, block_size=2)
+    store = replay(spark, table_path(data_dir, "interaction_feed"), FEED, job)
     return store.read(links.CANDIDATE_COUNTS)
 
 

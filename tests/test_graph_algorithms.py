@@ -50,13 +50,20 @@ def modularity(labels, neighbors):
     return inside / ends - sum((volume / ends) ** 2 for volume in volumes.values())
 
 
+def long_run_shares(moves, restarts):
+    shares = restarts
+    for _ in range(200):
+        shares = 0.15 * restarts + 0.85 * (moves @ shares)
+    return shares
+
+
 def exact_pagerank(arcs):
     place = {node: n for n, node in enumerate(sorted({arc[0] for arc in arcs}))}
     moves = np.zeros((len(place), len(place)))
     for node, other, weight in arcs:
         moves[place[other], place[node]] += weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    ranks = np.linalg.solve(np.eye(len(place)) - 0.85 * moves / moves.sum(axis=0), np.ones(len(place)))
+    ranks = long_run_shares(moves / moves.sum(axis=0), np.ones(len(place)))
     return dict(zip(place, ranks / ranks.sum()))
 
 
@@ -103,7 +110,7 @@ def test_rooted_pagerank(result, data_dir):
     neighbors, lists = neighbors_in(data_dir), ranked_lists(result)
     nodes = sorted(neighbors)
     moves = [[(to in neighbors[at]) / len(neighbors[at]) for at in nodes] for to in nodes]
-    shares = 0.15 * np.linalg.inv(np.eye(len(nodes)) - 0.85 * np.array(moves))
+    shares = long_run_shares(np.array(moves), np.eye(len(nodes)))
     roots = {node for (node,) in query(data_dir, "SELECT node FROM pair_requests")} & set(nodes)
     assert set(lists) <= roots
     for root in roots:
@@ -141,13 +148,15 @@ def test_inferred_groups(result, data_dir):
         return min(votes, key=lambda group: (-votes.count(group), group))
 
     neighbors, reports = neighbors_in(data_dir), defaultdict(list)
-    for node, group in query(data_dir, "SELECT unnest([a, b]), unnest([x_a, x_b]) FROM interactions"):
+    reported = "SELECT unnest([a, b]), unnest([x_a, x_b]) FROM interactions"
+    for node, group in query(data_dir, reported):
         if group in range(5):
             reports[node].append(group)
     known = {node: (commonest(votes), 0) for node, votes in reports.items()}
     silent = neighbors.keys() - known.keys()
     for wave in range(1, len(silent) + 1):
-        votes = {n: [known[o][0] for o in neighbors[n] if o in known] for n in silent - known.keys()}
+        waiting = silent - known.keys()
+        votes = {n: [known[o][0] for o in neighbors[n] if o in known] for n in waiting}
         known |= {node: (commonest(own), wave) for node, own in votes.items() if own}
     assert rows(result) == sorted((node, *known.get(node, (None, None))) for node in silent)
 

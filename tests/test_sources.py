@@ -26,7 +26,8 @@ def test_interaction_columns_are_found_by_name(spark, tmp_path):
     )
     found = csv_files.read_interactions(spark, str(tmp_path)).toArrow()
     assert (1, 2, 3, 4, 2.7, 5, 6, 7, 8, 9, None) in rows(found)
-    assert rows(found, csv_files.MALFORMED_LINE) == [(None,), ("9,hi",), ("9,hi,x,1,3,4,2,5,6,7,8",)]
+    malformed = rows(found, csv_files.MALFORMED_LINE)
+    assert malformed == [(None,), ("9,hi",), ("9,hi,x,1,3,4,2,5,6,7,8",)]
 
 
 def test_a_header_without_a_column_is_refused(spark, tmp_path):

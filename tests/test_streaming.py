@@ -81,8 +81,9 @@ def test_invalid_records_are_quarantined_once(spark, data_dirs, tmp_path):
 def test_a_restart_answers_only_the_new_requests(spark, data_dirs, tmp_path):
     requests, root = pq.read_table(table_path(data_dirs["odd"], "pair_requests")), f"{tmp_path}/out"
     (tmp_path / "in").mkdir()
+    command = ["stream", "score_requests", f"{tmp_path}/in", root, "--data-dir", data_dirs["odd"]]
     for part in range(2):
         pq.write_table(requests[part::2], tmp_path / "in" / f"{part}.parquet")
-        cli.main(["stream", "score_requests", f"{tmp_path}/in", root, "--data-dir", data_dirs["odd"]])
+        cli.main(command)
     answers = Store(spark, root).read(links.ANSWERS)
     assert_same_rows(answers.toArrow(), defined_result(data_dirs["odd"], "stream_score_requests"))

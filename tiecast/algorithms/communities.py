@@ -1,5 +1,7 @@
 """Circles of contacts, by label propagation and by modularity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tiecast.functions.pairs import ordered_pair
 from tiecast.operators.graph import Graph
 from tiecast.operators.profiles import node_degrees, symmetrize_edges
 from tiecast.schemas import PAIR
-from tiecast.session import side_by_side
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.session import measure, side_by_side
+from tiecast.sources.scratch import materialize
 
 _STEPS_PER_PASS = 5
 
@@ -100,28 +102,28 @@ def _merge_while_it_pays(
     ties = Iteration(graph.links.withColumn("links", F.lit(1)))
     ties.advance(lambda rows: _ties_between(rows, start))
     while True:
-        communities = snapshot(
+        communities = materialize(
             symmetrize_edges(ties.rows, "links")
             .groupBy("node")
             .agg(
                 (F.sum("links") / (2 * n_links)).alias("share"),
                 (F.expr("sum(if(node = neighbor, links, 0))") / (2 * n_links)).alias("inside"),
-            ),
-            modularity=F.expr("sum(inside - share * share)"),
+            )
         )
-        shares = communities.rows.select("node", "share")
+        shares = communities.select("node", "share")
         gains = (
             ties.rows.where("node_a < node_b")
             .join(shares.toDF("node_a", "share_a"), "node_a")
             .join(shares.toDF("node_b", "share_b"), "node_b")
             .withColumn("score", F.col("links") / n_links - F.expr("2 * share_a * share_b"))
         )
-        mergers = snapshot(locally_best_pairs(gains.where("score > 0")), gain=F.sum("score"))
-        if (mergers.figures["gain"] or 0.0) <= tolerance:
-            return communities.figures["modularity"] or 0.0, labels.rows
-        renames = mergers.rows.selectExpr("node_b AS node", "node_a AS label")
+        mergers = materialize(locally_best_pairs(gains.where("score > 0")))
+        if (measure(mergers, gain="sum(score)").gain or 0.0) <= tolerance:
+            modularity = measure(communities, total="sum(inside - share * share)").total
+            return modularity or 0.0, labels.rows
+        renames = mergers.selectExpr("node_b AS node", "node_a AS label")
         side_by_side(
             graph.spark,
-            lambda: labels.advance(lambda rows: relabel(rows, renames)),
-            lambda: ties.advance(lambda rows: _ties_between(rows, renames)),
+            partial(labels.advance, partial(relabel, renames=renames)),
+            partial(ties.advance, partial(_ties_between, labels=renames)),
         )

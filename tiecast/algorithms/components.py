@@ -21,7 +21,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     merges = []
     while True:
         merges.append(materialize(_merge_targets(graph.rows, seed=len(merges))))
-        if not graph.advance(lambda rows: _contract(rows, merges[-1])).n_rows:
+        if graph.advance(lambda rows: _contract(rows, merges[-1])).isEmpty():
             break
     labels = merges.pop()
     for earlier in reversed(merges):

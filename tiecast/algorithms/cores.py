@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiecast.algorithms.components import component_labels
 from tiecast.algorithms.messaging import Iteration, kept, spread
 from tiecast.operators.graph import Graph
+from tiecast.session import measure
 from tiecast.sources.scratch import materialize
 
 _STEPS_PER_PASS = 4
@@ -35,15 +36,14 @@ def core_numbers(graph: Graph, steps_per_chain_cut: int = 32) -> DataFrame:
         graph.nodes.selectExpr("node", "degree", no_entries, "degree AS core", "0L AS announced")
     )
     for steps in count(_STEPS_PER_PASS, _STEPS_PER_PASS):
-        figures = state.advance(
-            lambda rows: _step(graph, rows),
-            _STEPS_PER_PASS,
-            fallen=F.expr("count_if(core <> announced)"),
-            loose=F.expr("count_if(core <> announced AND core = 1)"),
-        ).figures
-        if not figures["fallen"]:
+        fallen = measure(
+            state.advance(lambda rows: _step(graph, rows), _STEPS_PER_PASS),
+            anywhere="count_if(core <> announced)",
+            to_one="count_if(core <> announced AND core = 1)",
+        )
+        if not fallen.anywhere:
             return state.rows.select("node", "degree", "core")
-        if figures["loose"] and steps % steps_per_chain_cut == 0:
+        if fallen.to_one and steps % steps_per_chain_cut == 0:
             state.advance(lambda rows: _cut_loose_chains(graph, rows))
 
 

@@ -9,7 +9,7 @@ from tiecast.defaults import NUM_GROUPS
 from tiecast.functions.pairs import both_ends
 from tiecast.functions.validity import joins_two_nodes
 from tiecast.operators.groups import endpoint_groups, leading_group
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.sources.scratch import materialize
 
 
 def infer_missing_groups(interactions: DataFrame, num_groups: int = NUM_GROUPS) -> DataFrame:
@@ -34,11 +34,11 @@ def infer_missing_groups(interactions: DataFrame, num_groups: int = NUM_GROUPS)
         # Links go both ways, so a wave borders no earlier one than itself and the one before.
         for wave in waves[-2:]:
             votes = votes.join(wave.select("node"), "node", "left_anti")
-        reached = snapshot(_commonest_group(votes, num_groups))
-        front = reached.rows
+        front = materialize(_commonest_group(votes, num_groups))
         waves.append(front.withColumn("round_no", F.lit(len(waves) + 1)))
-        if not reached.n_rows:
-            return arcs.select("node").distinct().join(reduce(DataFrame.union, waves), "node", "left")
+        if front.isEmpty():
+            reached = reduce(DataFrame.union, waves)
+            return arcs.select("node").distinct().join(reached, "node", "left")
 
 
 def _commonest_group(votes: DataFrame, num_groups: int) -> DataFrame:

@@ -1,14 +1,19 @@
 """PageRank along weighted arcs."""
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiecast.algorithms.messaging import Iteration, kept, spread
+from tiecast.functions.numeric import add_up
 from tiecast.operators.graph import BLOCK_SIZE, Graph
 from tiecast.operators.profiles import directed_activity
+from tiecast.session import measure
 
-_STEPS_PER_PASS = 5
+# The steps of one pass.
+_STEPS = range(1, 6)
 
 
 def message_graph(simple_edges: DataFrame, block_size: int = BLOCK_SIZE) -> Graph:
@@ -27,45 +32,42 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> D
     Each pass takes a few steps. The next one starts from the mix of them that has the smallest
     residual (reduced rank extrapolation), for as long as that beats plain iteration.
     """
-    steps = range(1, _STEPS_PER_PASS + 1)
-    moves = [f"(x{step} - x{step - 1})" for step in steps]
-    figures = {
-        "total": f"sum(x{steps[-1]})",
-        "largest_move": f"max(abs{moves[-1]})",
-        "all_moves": f"sum(abs{moves[-1]})",
-        "products": f"array({', '.join(f'sum({p} * {q})' for p in moves for q in moves)})",
-    }
-
-    def one_pass(state: DataFrame) -> DataFrame:
-        state = state.selectExpr("node", "degree", "strength", f"{start} AS x0")
-        for step in steps:
-            arriving = F.expr(f"sum(try_divide(x{step - 1} * weight, strength))")
-            state = (
-                spread(graph, state)
-                .groupBy("node")
-                .agg(
-                    *kept(*state.columns[1:]),
-                    (1 + damping * F.zeroifnull(arriving)).alias(f"x{step}"),
-                )
-            )
-        return state
-
-    ranks = Iteration(graph.nodes)
-    start, guaranteed, extrapolating = f"{1 / (1 - damping)}D", np.inf, True
+    ranks, last = Iteration(graph.nodes), f"x{_STEPS[-1]}"
+    start, guaranteed, extrapolating = F.lit(1 / (1 - damping)), np.inf, True
     while True:
-        seen = ranks.advance(one_pass, **{k: F.expr(v) for k, v in figures.items()}).figures
-        if not seen["n_rows"] or seen["largest_move"] <= tolerance / (2 + tolerance):
-            share = F.col(f"x{steps[-1]}") / (seen["total"] or 1.0)
-            return ranks.rows.select("node", share.alias("pagerank"))
-        extrapolating = extrapolating and seen["all_moves"] <= guaranteed
-        guaranteed = min(guaranteed, seen["all_moves"]) * damping**_STEPS_PER_PASS
-        mix = _best_mix(seen["products"]) if extrapolating else np.eye(_STEPS_PER_PASS)[-1]
-        start = " + ".join(f"({float(share)!r}D) * x{step}" for step, share in zip(steps, mix))
-
-
-def _best_mix(products: list[float]) -> np.ndarray:
-    """The shares, adding up to 1, that minimize the length of the mixed moves."""
-    gram = np.reshape(products, (_STEPS_PER_PASS, _STEPS_PER_PASS))
-    ridge = 1e-12 * np.trace(gram) * np.eye(_STEPS_PER_PASS)
-    shares = np.linalg.solve(gram + ridge, np.ones(_STEPS_PER_PASS))
-    return shares / shares.sum()
+        seen = _progress(ranks.advance(partial(_one_pass, graph, damping, start)))
+        if not graph.n_nodes or seen.largest_move <= tolerance / (2 + tolerance):
+            return ranks.rows.select("node", (F.col(last) / seen.total).alias("pagerank"))
+        extrapolating = extrapolating and seen.all_moves <= guaranteed
+        guaranteed = min(guaranteed, seen.all_moves) * damping ** len(_STEPS)
+        start = _best_mix(seen.products) if extrapolating else F.col(last)
+
+
+def _one_pass(graph: Graph, damping: float, start: Column, state: DataFrame) -> DataFrame:
+    """The nodes with `start` as x0, and the result of each step as x1, x2 and so on."""
+    state = state.select("node", "degree", "strength", start.alias("x0"))
+    for step in _STEPS:
+        arriving = F.zeroifnull(F.expr(f"sum(try_divide(x{step - 1} * weight, strength))"))
+        stepped = (1 + damping * arriving).alias(f"x{step}")
+        state = spread(graph, state).groupBy("node").agg(*kept(*state.columns[1:]), stepped)
+    return state
+
+
+def _progress(state: DataFrame) -> Row:
+    """The size of the last step's moves, and the dot products between all steps' moves."""
+    moves = [f"(x{step} - x{step - 1})" for step in _STEPS]
+    return measure(
+        state,
+        total=f"sum(x{_STEPS[-1]})",
+        largest_move=f"max(abs({moves[-1]}))",
+        all_moves=f"sum(abs({moves[-1]}))",
+        products=f"array({', '.join(f'sum({p} * {q})' for p in moves for q in moves)})",
+    )
+
+
+def _best_mix(products: list[float]) -> Column:
+    """The steps' results in the shares, adding up to 1, that make the mixed moves shortest."""
+    gram = np.reshape(products, (len(_STEPS), len(_STEPS)))
+    ridge = 1e-12 * np.trace(gram) * np.eye(len(_STEPS))
+    shares = np.linalg.solve(gram + ridge, np.ones(len(_STEPS)))
+    return add_up(F.col(f"x{n}") * share for n, share in zip(_STEPS, shares / shares.sum()))

@@ -9,8 +9,7 @@ from tiecast.algorithms.messaging import Iteration
 from tiecast.functions.pairs import ordered_pair
 from tiecast.operators.ordering import top_k
 from tiecast.schemas import PAIR
-from tiecast.session import sized
-from tiecast.sources.scratch import Snapshot, snapshot
+from tiecast.sources.scratch import materialize
 
 
 def locally_best_pairs(pairs: DataFrame) -> DataFrame:
@@ -28,17 +27,17 @@ def match_introductions(scores: DataFrame) -> DataFrame:
     passes number O(log n).
     """
     suggested = scores.where("node <> candidate").groupBy(ordered_pair("node", "candidate"))
-    waiting = Iteration(suggested.agg(F.max("score").alias("score")))
-    waiting.advance(lambda pairs: pairs)
+    waiting = Iteration(materialize(suggested.agg(F.max("score").alias("score"))))
     chosen = []
     while True:
-        chosen.append(snapshot(locally_best_pairs(waiting.rows)))
-        if not waiting.advance(lambda pairs: _unblocked(pairs, chosen[-1])).n_rows:
-            return reduce(DataFrame.union, (pairs.rows for pairs in chosen))
+        chosen.append(materialize(locally_best_pairs(waiting.rows)))
+        if waiting.advance(lambda pairs: _unblocked(pairs, chosen[-1])).isEmpty():
+            return reduce(DataFrame.union, chosen)
 
 
-def _unblocked(pairs: DataFrame, chosen: Snapshot) -> DataFrame:
-    taken = sized(chosen.rows.select(F.explode(F.array(*PAIR))), 2 * chosen.n_rows)
+def _unblocked(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+    taken = chosen.select(F.explode(F.array(*PAIR)))
+    unblocked = pairs
     for end in PAIR:
-        pairs = pairs.join(taken.toDF(end), end, "left_anti")
-    return pairs
+        unblocked = unblocked.join(taken.toDF(end), end, "left_anti")
+    return unblocked.select(pairs.columns)

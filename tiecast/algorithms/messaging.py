@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiecast.operators.graph import Graph
 from tiecast.session import sized
-from tiecast.sources.scratch import Snapshot, snapshot
+from tiecast.sources.scratch import Snapshot
 
 
 def spread(graph: Graph, state: DataFrame, sends: Column | bool = True) -> DataFrame:
@@ -48,15 +48,13 @@ class Iteration:
         self.rows = start
         self._written: Snapshot | None = None
 
-    def advance(
-        self, step: Callable[[DataFrame], DataFrame], times: int = 1, **figures: Column
-    ) -> Snapshot:
-        """Apply `step` that many times in one query, and write the result with its `figures`."""
+    def advance(self, step: Callable[[DataFrame], DataFrame], times: int = 1) -> DataFrame:
+        """Apply `step` that many times in one query, and return the new state."""
         rows = self.rows
         for _ in range(times):
             rows = step(rows)
-        written = snapshot(rows, **figures)
+        written = Snapshot(rows)
         if self._written:
             self._written.release()
         self.rows, self._written = written.rows, written
-        return written
+        return self.rows

@@ -198,8 +198,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--only", choices=JOBS, help="run this job alone")
     parser.add_argument("--shards", type=int, nargs="+", help="with --only generate_candidates")
-    for field in dataclasses.fields(Folders):
-        parser.add_argument(f"--{field.name}", metavar="DIR", help=f"default: work_dir/{field.name}")
+    for name in (field.name for field in dataclasses.fields(Folders)):
+        parser.add_argument(f"--{name}", metavar="DIR", help=f"default: work_dir/{name}")
     parser.add_argument("--num-groups", type=int)
     parser.add_argument("--vote", choices=("extremes", "majority"))
     parser.add_argument("--num-shards", type=int)

@@ -62,8 +62,8 @@ def is_dated_contact() -> Column:
 
 def is_answered() -> Column:
     """An exchange in which both sides sent at least one message."""
-    tests = (f"{name} IS NOT NULL AND {name} >= 1 AND NOT isnan({name})" for name in ("c_ab", "c_ba"))
-    return F.expr(" AND ".join(tests))
+    wrote = "{0} IS NOT NULL AND {0} >= 1 AND NOT isnan({0})"
+    return F.expr(wrote.format("c_ab")) & F.expr(wrote.format("c_ba"))
 
 
 def is_usable_change(num_groups: int = NUM_GROUPS) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tiecast.operators.metrics import score_counts
 from tiecast.operators.ordering import ranked
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.session import measure
+from tiecast.sources.scratch import materialize
 
 _RUN_LENGTH = 100_000
 _FAN_IN = 256
@@ -25,15 +26,13 @@ _STEP_SCHEMA = (
 def calibrate_scores(
     trials: DataFrame, run_length: int = _RUN_LENGTH
 ) -> tuple[DataFrame, DataFrame]:
-    """Each scorer's map as a table of steps, and its distinct scores with their `calibrated` value."""
+    """Each scorer's map as a table of steps, and its scores with their `calibrated` value."""
     counts = score_counts(trials, ["scorer"]).selectExpr(
         "scorer", "score", "positives + negatives AS n_rows", "positives"
     )
-    points = snapshot(
-        ranked(counts, ["scorer"], ["score"], "score_no").drop("score_no_total"),
-        longest=F.max("score_no"),
-    )
-    steps = points.rows.selectExpr(
+    points = materialize(ranked(counts, ["scorer"], ["score"], "score_no").drop("score_no_total"))
+    longest = measure(points, n="max(score_no)").n or 0
+    steps = points.selectExpr(
         "scorer",
         "score_no AS first_no",
         "score_no AS last_no",
@@ -43,11 +42,11 @@ def calibrate_scores(
         "positives",
     )
     steps = _pool_runs(steps, run_length)
-    while run_length < (points.figures["longest"] or 0):
+    while run_length < longest:
         run_length *= _FAN_IN
         steps = _pool_runs(steps, run_length)
     steps = materialize(steps.selectExpr("*", "positives / n_rows AS calibrated"))
-    return steps.drop("first_no", "last_no"), _look_up(points.rows, steps)
+    return steps.drop("first_no", "last_no"), _look_up(points, steps)
 
 
 def _pool_runs(steps: DataFrame, run_length: int) -> DataFrame:
@@ -80,7 +79,9 @@ def _pool_runs(steps: DataFrame, run_length: int) -> DataFrame:
 def _look_up(points: DataFrame, steps: DataFrame) -> DataFrame:
     """Join each score to its step, by buckets of score numbers to keep it an equi-join."""
     buckets = f"sequence(first_no div {_LOOKUP_BUCKET}, last_no div {_LOOKUP_BUCKET})"
-    spans = steps.selectExpr("scorer", "first_no", "last_no", "calibrated", f"explode({buckets}) bucket")
+    spans = steps.selectExpr(
+        "scorer", "first_no", "last_no", "calibrated", f"explode({buckets}) AS bucket"
+    )
     return (
         points.selectExpr("*", f"score_no div {_LOOKUP_BUCKET} AS bucket")
         .join(spans, ["scorer", "bucket"])

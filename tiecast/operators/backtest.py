@@ -109,7 +109,9 @@ class _Candidates:
         self._listed = _scored(graph.with_pair_degrees(census.entries.where("NOT linked")))
         self._members = None
         if census.hub_arcs is not None:
-            self._members = census.hub_arcs.selectExpr("neighbor hub", "hub_degree", "node", "degree")
+            self._members = census.hub_arcs.selectExpr(
+                "neighbor AS hub", "hub_degree", "node", "degree"
+            )
 
     def by_score(self) -> DataFrame:
         """All candidates."""
@@ -145,7 +147,7 @@ class _Candidates:
         return pairs.where(wanted).join(cut, ["heuristic", "score", "node_a"])
 
     def _side(self, side: str) -> DataFrame:
-        return self._members.withColumnsRenamed({"node": f"node_{side}", "degree": f"degree_{side}"})
+        return self._members.toDF("hub", "hub_degree", f"node_{side}", f"degree_{side}")
 
     def _degree_classes(self) -> DataFrame:
         """The presumed pairs per hub and two degrees, counted where `degree_a` <= `degree_b`.

@@ -13,7 +13,14 @@ from tiecast.operators.graph import Graph
 from tiecast.operators.ordering import ranked
 from tiecast.schemas import PAIR
 from tiecast.session import sized
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.sources.scratch import materialize
+
+
+def small_hub_fans(graph: Graph, both_ways: bool = False) -> DataFrame:
+    """The fans of the hubs that are not big, with their Adamic-Adar `term`, and all link marks."""
+    paths = fans.fans_within(graph.whole_lists, both_ways)
+    links = graph.arcs_as(*PAIR) if both_ways else graph.links
+    return fans.with_link_marks(paths.withColumn("term", adamic_adar_term("hub_degree")), links)
 
 
 def arcs_to_big_hubs(graph: Graph) -> DataFrame:
@@ -55,15 +62,13 @@ class PairCensus:
     @classmethod
     def take(cls, graph: Graph) -> "PairCensus":
         """Take the census. `entries` is computed anew whenever it is read."""
-        terms = fans.fans_within(graph.whole_lists).withColumn("term", adamic_adar_term("hub_degree"))
-        small = fans.with_link_marks(terms, graph.links)
+        small = small_hub_fans(graph)
         n_paths = graph.n_small_walks / 2
         if not graph.n_big:
             return cls(_counted(_totals(fans.by_first_node(small, n_paths)), 1), None)
 
         hub_arcs = arcs_to_big_hubs(graph)
-        touched = snapshot(hub_arcs.selectExpr("explode(array(node, neighbor)) node_a").distinct())
-        near = sized(touched.rows, touched.n_rows)
+        near = materialize(hub_arcs.selectExpr("explode(array(node, neighbor)) node_a").distinct())
         untouched = _totals(fans.by_first_node(small.join(near, "node_a", "left_anti"), n_paths))
         exceptions = materialize(
             _merged(

@@ -14,8 +14,9 @@ from tiecast.sources.scratch import materialize
 
 def usable_changes(changes: DataFrame) -> DataFrame:
     """The changes that count, with a null `group_id` where the node is removed."""
-    usable = changes.where(is_usable_change())
-    return usable.selectExpr("node", "changed_at", "change_id", "if(removed, NULL, group_id) group_id")
+    return changes.where(is_usable_change()).selectExpr(
+        "node", "changed_at", "change_id", "if(removed, NULL, group_id) AS group_id"
+    )
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tiecast.functions.numeric import whole_quotient
 from tiecast.operators.ordering import ranked
 from tiecast.operators.profiles import symmetrize_edges
-from tiecast.session import sized
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.session import measure, sized
+from tiecast.sources.scratch import materialize
 
 # A node with more neighbours than this is "big": its list is cut into blocks of this size.
 BLOCK_SIZE = 1024
@@ -38,17 +38,21 @@ class Graph:
 
     @classmethod
     def from_arcs(cls, arcs: DataFrame, block_size: int = BLOCK_SIZE) -> "Graph":
-        """Build from distinct (`node`, `neighbor`) rows with a `weight`, in both directions."""
+        """Build from distinct (`node`, `neighbor`) rows with a `weight`, in both directions.
+
+        To list only the paths through some hubs, the arcs that leave those hubs are enough.
+        """
         arcs = materialize(arcs.selectExpr("node", "neighbor", "bigint(weight) AS weight"))
-        nodes = snapshot(
-            arcs.groupBy("node").agg(*_sizes()),
-            n_arcs=F.sum("degree"),
-            n_big=F.expr(f"count_if(degree > {block_size})"),
-            n_walks=F.expr("sum(double(degree) * degree)"),
-            n_small_walks=F.expr(f"sum(if(degree > {block_size}, 0, double(degree) * degree))"),
+        nodes = materialize(arcs.groupBy("node").agg(*_sizes()))
+        figures = measure(
+            nodes,
+            n_nodes="count(*)",
+            n_arcs="sum(degree)",
+            n_big=f"count_if(degree > {block_size})",
+            n_walks="sum(double(degree) * degree)",
+            n_small_walks=f"sum(if(degree > {block_size}, 0, double(degree) * degree))",
         )
-        figures = {name: value or 0 for name, value in nodes.figures.items()}
-        return cls(arcs, nodes.rows, block_size, n_nodes=figures.pop("n_rows"), **figures)
+        return cls(arcs, nodes, block_size, *(figure or 0 for figure in figures))
 
     @classmethod
     def from_links(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiecast.session import task_count
-from tiecast.sources.scratch import snapshot
+from tiecast.session import measure, task_count
+from tiecast.sources.scratch import materialize
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int) -> DataFrame:
@@ -15,17 +15,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int) -> D
     other. Both inputs are read twice, and share no column but `key`.
     """
     keys = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    sizes = snapshot(
+    sizes = materialize(
         keys.groupBy(key)
         .agg(F.expr("count_if(is_left) AS _n_left"), F.expr("count_if(NOT is_left) AS _n_right"))
-        .where("_n_left > 0 AND _n_right > 0"),
-        n_matches=F.expr("sum(double(_n_left) * _n_right)"),
+        .where("_n_left > 0 AND _n_right > 0")
     )
+    n_matches = measure(sizes, n="sum(double(_n_left) * _n_right)").n or 0
     tile = [key, "_left_band", "_right_band"]
-    tasks = task_count(left.sparkSession, sizes.figures["n_matches"] or 0)
+    tasks = task_count(left.sparkSession, n_matches)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        banded = rows.join(sizes.rows, key).selectExpr(
+        banded = rows.join(sizes, key).selectExpr(
             *rows.columns,
             f"pmod(xxhash64({', '.join(rows.columns)}), ceil(_n_{own} / {tile_size})) _{own}_band",
             f"explode(sequence(0, ceil(_n_{other} / {tile_size}) - 1)) AS _{other}_band",

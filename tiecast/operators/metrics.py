@@ -86,11 +86,12 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), num_bins: int = CURVE_BIN
 
 def validation_report(scored: DataFrame, num_bins: int = CURVE_BINS) -> DataFrame:
     """One row with the binned curve's `best_f1`, its `threshold`, and the binned `auc`."""
+    all_pairs = F.expr("double(tp_total) * fp_total")
     return (
         _bins(cumulate(score_counts(scored)), (), num_bins)
         .agg(
             F.expr("max(struct(2 * tp / (tp + fp + tp_total) AS best_f1, threshold)) AS best"),
-            F.sum(F.try_divide(winning_pairs(), F.expr("double(tp_total) * fp_total"))).alias("auc"),
+            F.sum(F.try_divide(winning_pairs(), all_pairs)).alias("auc"),
         )
         .select("best.*", "auc")
     )

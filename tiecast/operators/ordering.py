@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiecast.functions.numeric import named, whole_quotient
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -113,16 +113,17 @@ def cut_into_parts(
 
     Only keys with more rows than that are sorted. `rows` is read more than once.
     """
-    long_keys = snapshot(rows.groupBy(key).count().where(F.col("count") > part_size).select(key))
+    long_keys = rows.groupBy(key).count().where(F.col("count") > part_size).select(key)
     single = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
-    if not long_keys.n_rows:
+    if long_keys.isEmpty():
         return rows.withColumns(single)
-    cut = ranked(rows.join(long_keys.rows, key, "left_semi"), [key], order, "_place").select(
+    long_keys = materialize(long_keys)
+    cut = ranked(rows.join(long_keys, key, "left_semi"), [key], order, "_place").select(
         *rows.columns,
         whole_quotient(F.col("_place") - 1, part_size).alias("part"),
         whole_quotient(F.col("_place_total") + (part_size - 1), part_size).alias("n_parts"),
     )
-    return rows.join(long_keys.rows, key, "left_anti").withColumns(single).unionByName(cut)
+    return rows.join(long_keys, key, "left_anti").withColumns(single).unionByName(cut)
 
 
 def join_parts(parts: DataFrame, key: str, values: str) -> DataFrame:

@@ -31,6 +31,13 @@ def bursts(records: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return by_slot.agg(*_folded()).drop("slot")
 
 
+def within_reach(stored: DataFrame, new: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The stored sessions that end late enough for a new burst of their pair to touch them."""
+    earliest = new.groupBy(PAIR).agg(F.min("session_start").alias("earliest"))
+    reached = stored.join(earliest, PAIR).where(~exceeds("session_end", "earliest", gap))
+    return reached.drop("earliest")
+
+
 def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join a pair's bursts or sessions that overlap or lie at most `gap` apart."""
     in_time = Window.partitionBy(PAIR).orderBy("session_start", "session_end")

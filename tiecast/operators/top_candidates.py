@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from tiecast.functions.indices import adamic_adar_term
 from tiecast.functions.numeric import six_decimals, sums
-from tiecast.operators.big_hubs import arcs_to_big_hubs, big_hub_terms
-from tiecast.operators.fans import by_first_node, fans_within, pair_totals, with_link_marks
+from tiecast.operators.big_hubs import arcs_to_big_hubs, big_hub_terms, small_hub_fans
+from tiecast.operators.fans import by_first_node, pair_totals
 from tiecast.operators.graph import Graph
 from tiecast.operators.ordering import count_up_to, ranked, top_k
 from tiecast.schemas import PAIR
-from tiecast.session import sized
-from tiecast.sources.scratch import materialize, snapshot
+from tiecast.sources.scratch import materialize
 
 _SCORES = ("adamic_adar", "common_neighbors")
 
@@ -29,17 +28,17 @@ _TIE_MARGIN = 2e-6
 
 def adamic_adar_suggestions(graph: Graph, k: int = 10) -> DataFrame:
     """The `k` best unlinked candidates of each node, by score at six decimals and then by id."""
-    fans = _small_hub_fans(graph)
+    fans = small_hub_fans(graph, both_ways=True)
     if not graph.n_big:
         return _best(_unlinked_totals(by_first_node(fans, graph.n_small_walks)), k)
 
     hub_arcs = arcs_to_big_hubs(graph)
-    touched = snapshot(_nodes_touched_by_big_hubs(graph, hub_arcs))
-    untouched_fans = fans.join(sized(touched.rows, touched.n_rows), "node_a", "left_anti")
+    touched = materialize(_nodes_touched_by_big_hubs(graph, hub_arcs))
+    untouched_fans = fans.join(touched, "node_a", "left_anti")
     untouched = _unlinked_totals(by_first_node(untouched_fans, graph.n_small_walks))
 
-    touched_fans = fans.join(sized(touched.rows, touched.n_rows), "node_a")
-    n_paths = graph.n_small_walks * touched.n_rows / graph.n_nodes
+    touched_fans = fans.join(touched, "node_a")
+    n_paths = graph.n_small_walks * touched.count() / graph.n_nodes
     contenders = materialize(
         _within_reach(by_first_node(touched_fans.where("NOT big"), n_paths), k)
         # A big node has too many paths for one task, so these are shuffled by pair.
@@ -55,16 +54,10 @@ def adamic_adar_suggestions(graph: Graph, k: int = 10) -> DataFrame:
 
 def small_hub_suggestions(graph: Graph, k: int = 10) -> DataFrame:
     """A cheaper estimate of `adamic_adar_suggestions` that leaves out the terms of big hubs."""
-    fans = by_first_node(_small_hub_fans(graph), graph.n_small_walks)
+    fans = by_first_node(small_hub_fans(graph, both_ways=True), graph.n_small_walks)
     return _best(_unlinked_totals(fans), k).drop("common_neighbors")
 
 
-def _small_hub_fans(graph: Graph) -> DataFrame:
-    fans = fans_within(graph.whole_lists, both_ways=True)
-    with_terms = fans.withColumn("term", adamic_adar_term("hub_degree"))
-    return with_link_marks(with_terms, graph.arcs_as(*PAIR))
-
-
 def _unlinked_totals(fans: DataFrame, *keep: str) -> DataFrame:
     kept = {name: F.max(name) for name in keep}
     totals = pair_totals(fans, adamic_adar=F.sum("term"), common_neighbors=F.count("hub"), **kept)
@@ -118,16 +111,15 @@ def _proposals(graph: Graph, hub_arcs: DataFrame, k: int) -> DataFrame:
             )
         )
         found.append(_meetings(members, k))
-        narrower = snapshot(
+        circles = materialize(
             members.where("NOT meets_all AND place < place_total")
             .selectExpr("circle", "node", "explode(sequence(place + 1, place_total)) AS place")
             .join(hub_arcs, ["node", "place"])
             .selectExpr("array_append(circle, neighbor) AS circle", *state)
         )
-        if not narrower.n_rows:
+        if circles.isEmpty():
             proposed = reduce(DataFrame.unionByName, found).where("node_a <> node_b")
             return proposed.join(graph.arcs_as(*PAIR), PAIR, "left_anti")
-        circles = narrower.rows
 
 
 def _meetings(members: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made analyses of a data folder.
 
-Every public function of the modules in `catalog.AREAS` takes a session and the folder that holds the input
-tables (see `sources.tables`) and returns a DataFrame. Those that run a storing job do so in the
-scratch folder and return what the job stored.
+Every public function of the modules in `catalog.AREAS` takes a session and the folder that holds
+the input tables (see `sources.tables`), and returns a DataFrame. Those that run a storing job do so
+in the scratch folder and return what the job stored.
 """

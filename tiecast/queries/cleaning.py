@@ -42,7 +42,8 @@ def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the possible links between every two groups."""
     nodes = inputs.node_groups(spark, data_dir)
-    return groups.group_links(groups.repair_edge_groups(inputs.edges(spark, data_dir), nodes), nodes)
+    edges = groups.repair_edge_groups(inputs.edges(spark, data_dir), nodes)
+    return groups.group_links(edges, nodes)
 
 
 def group_odds_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT *, least(a, b) AS node_a, greatest(a, b) AS node_b,
-           event_time - lag(event_time) OVER (PARTITION BY node_a, node_b ORDER BY event_time) AS gap
+           event_time - lag(event_time) OVER (PARTITION BY node_a, node_b ORDER BY event_time)
+               AS gap
     FROM valid_records
     WHERE a <> b
 ), numbered AS (

@@ -7,7 +7,9 @@ WITH ties AS (
     HAVING weight > 0
 ), ends AS (
     SELECT *, sum(weight) OVER (PARTITION BY hub) AS strength
-    FROM (SELECT unnest([node_a, node_b]) AS hub, unnest([node_b, node_a]) AS node, weight FROM ties)
+    FROM (
+        SELECT unnest([node_a, node_b]) AS hub, unnest([node_b, node_a]) AS node, weight FROM ties
+    )
 ), totals AS (
     SELECT p.node AS node_a, q.node AS node_b, count(*) AS common_neighbors,
            sum(p.weight + q.weight)::BIGINT AS weighted_common,

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiecast.operators.suggestions import rank_suggestions
 from tiecast.queries import inputs
+from tiecast.schemas import FEED, PAIR_REQUESTS
 from tiecast.sources.scratch import materialize
 from tiecast.sources.store import Store
-from tiecast.sources.tables import load_table
+from tiecast.sources.tables import table_path
 from tiecast.streaming import links, traffic
 from tiecast.streaming.runner import Sink, replay
 
@@ -62,11 +63,11 @@ def stream_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each request for the closeness of two nodes."""
     job = partial(links.score_requests, graph=inputs.graph(spark, data_dir))
-    requests = load_table(spark, data_dir, "pair_requests")
-    return replay(requests, ["request_id"], job).read(links.ANSWERS)
+    requests = table_path(data_dir, "pair_requests")
+    return replay(spark, requests, PAIR_REQUESTS, job).read(links.ANSWERS)
 
 
 def _replay_feed(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Sink], StreamingQuery]
 ) -> Store:
-    return replay(load_table(spark, data_dir, "interaction_feed"), ["logged_at", "record_id"], job)
+    return replay(spark, table_path(data_dir, "interaction_feed"), FEED, job)

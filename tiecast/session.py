@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +37,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def measure(rows: DataFrame, **aggregates: str) -> Row:
+    """Evaluate SQL aggregates over a whole table, to steer the work that follows."""
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0]
+
+
 def task_count(spark: SparkSession, n_rows: float) -> int:
     """How many tasks should share a stage that generates about `n_rows` rows.
 

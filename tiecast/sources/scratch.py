@@ -8,16 +8,12 @@ partitions adaptive execution can split.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tiecast.functions.numeric import named
 from tiecast.sources.folders import OwnFolder
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -64,31 +60,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    """A written table, with the figures that were taken while it was written."""
+    """A table that is written to the scratch folder and read from there as `rows`."""
 
-    rows: DataFrame
-    n_rows: int
-    figures: dict[str, Any]
-    release: Callable[[], None]
+    def __init__(self, rows: DataFrame):
+        self._folder = _current_folder(rows.sparkSession)
+        self._name = f"table-{uuid.uuid4().hex}"
+        path = f"{self._folder.path}/{self._name}"
+        rows.write.parquet(path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the table before its scope ends."""
+        self._folder.remove(self._name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several later uses."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
-
-
-def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
-    """Like `materialize`, but also count the rows and evaluate aggregates in the same pass."""
-    folder, name = _current_folder(rows.sparkSession), f"table-{uuid.uuid4().hex}"
-    observation = Observation()
-    observed = rows.observe(observation, *named({"n_rows": F.count("*"), **figures}))
-    written = _write_and_read(observed, f"{folder.path}/{name}")
-    taken = observation.get
-    return Snapshot(written, taken["n_rows"], taken, lambda: folder.remove(name))
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Snapshot(rows).rows

@@ -64,6 +64,8 @@ class Store:
         version = self.last_version() + 1 if version is None else version
         commit = Commit(self)
         yield commit
+        if not commit.layers:
+            return
         with folders.publishing(self.spark, self._folder(version)) as staging:
             layers = commit.layers.items()
             writes = [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in layers]

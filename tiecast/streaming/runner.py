@@ -1,7 +1,7 @@
 """Reading a folder as a stream, and writing a stream to a store exactly once."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tiecast.plans.backfill import DEFAULT_BATCHES
+from tiecast.sources.parquet_files import read_parquet_table
 from tiecast.sources.scratch import scratch_path, scratch_scope
 from tiecast.sources.store import Commit, Store, Table
 
@@ -22,7 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_ROWS_PER_STATE_PARTITION = 40_000
+_BATCH_ROWS_PER_PARTITION = 25_000
 
 
 def read_stream(
@@ -111,21 +112,28 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def replay(
-    history: DataFrame,
-    arrival: Sequence[str],
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
     job: Callable[[DataFrame, Sink], StreamingQuery],
     n_batches: int = DEFAULT_BATCHES,
 ) -> Store:
-    """Run a streaming job over a stored table, cut into files by `arrival`, into a new store."""
-    spark = history.sparkSession
+    """Run a streaming job over a stored table, in about `n_batches` batches, into a new store.
+
+    The table's own files are the stream. Only a table of too few files is first cut into more.
+    """
+    history = read_parquet_table(spark, path, schema)
+    rows_per_batch = max(1, math.ceil(history.count() / n_batches))
     partitions = min(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil((history.count() + 1) / _ROWS_PER_STATE_PARTITION),
+        math.ceil(rows_per_batch / _BATCH_ROWS_PER_PARTITION),
     )
     store = Store(spark, scratch_path(spark, "store"))
     with scratch_scope(spark):
-        inbox = scratch_path(spark, "inbox")
-        history.repartitionByRange(n_batches * partitions, *arrival).write.parquet(inbox)
-        stream = read_stream(spark, inbox, history.schema, files_per_batch=partitions)
+        if len(history.inputFiles()) < max(n_batches, 2):
+            path = scratch_path(spark, "inbox")
+            history.write.option("maxRecordsPerFile", rows_per_batch).parquet(path)
+        n_files = len(read_parquet_table(spark, path, schema).inputFiles())
+        stream = read_stream(spark, path, schema, files_per_batch=round(n_files / n_batches))
         job(stream, Sink(store, partitions=partitions)).awaitTermination()
     return store

@@ -40,7 +40,9 @@ EDGES = Table(
 )
 QUARANTINE = Table("quarantine", StructType([*schemas.FEED, *schema(reason=STRING)]))
 PROFILES = Table(
-    "profiles", schema(**longs("node", *CHANNELS, "n_contacts"), last_event_time=TIMESTAMP), ["node"]
+    "profiles",
+    schema(**longs("node", *CHANNELS, "n_contacts"), last_event_time=TIMESTAMP),
+    ["node"],
 )
 HOURLY_LINKS = Table(
     "hourly_links",
@@ -115,7 +117,8 @@ def contact_sessions(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
     def update(records: DataFrame, commit: Commit) -> None:
         new = sessions.bursts(records)
-        stored = materialize(sink.store.read(SESSIONS, matching=new.select(PAIR).distinct()))
+        of_these_pairs = sink.store.read(SESSIONS, matching=new.select(PAIR).distinct())
+        stored = materialize(sessions.within_reach(of_these_pairs, new))
         merged = materialize(sessions.merge_sessions(stored.unionByName(new)))
         commit.upsert(
             SESSIONS,
