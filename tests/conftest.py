@@ -24,7 +24,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },

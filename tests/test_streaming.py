@@ -13,7 +13,7 @@ from tiecast.schemas import FEED
 from tiecast.sources.store import Store
 from tiecast.sources.tables import table_path
 from tiecast.streaming import links, traffic
-from tiecast.streaming.runner import Sink, read_stream
+from tiecast.streaming.runner import Sink, read_stream, replay
 
 
 class StopsAtSecondBatch(Store):
@@ -69,6 +69,15 @@ def test_resuming_loses_and_doubles_nothing(
     assert Store(spark, root).last_version() == 2
 
 
+def test_a_table_of_several_files_is_replayed_in_place(spark, data_dirs, tmp_path):
+    folder = deliver(data_dirs["odd"], "interaction_feed", tmp_path / "in")
+    store = replay(spark, folder, FEED, traffic.resolve_groups)
+    expected = defined_result(data_dirs["odd"], "stream_resolve_groups")
+    assert_same_rows(store.read(traffic.NODE_GROUPS).toArrow(), expected)
+    assert store.last_version() == 2
+    assert len(list((tmp_path / "in").iterdir())) == 3
+
+
 def test_invalid_records_are_quarantined_once(spark, data_dirs, tmp_path):
     inbox, root = deliver(data_dirs["odd"], "interaction_feed", tmp_path / "in"), f"{tmp_path}/out"
     cli.main(["stream", "clean_edges", inbox, root, "--files-per-batch", "2"])

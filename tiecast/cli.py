@@ -207,7 +207,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--train-share", type=float)
     parser.add_argument("--seed", type=int)
     parser.add_argument("--served-ids", type=int, nargs=2, metavar=("FIRST", "LAST"))
-    for switch in ("--integer-division", "--refit-scaler", "--single-file"):
+    for switch in ("--simplify", "--integer-division", "--refit-scaler", "--single-file"):
         parser.add_argument(switch, action=argparse.BooleanOptionalAction)
 
 

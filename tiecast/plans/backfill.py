@@ -1,18 +1,22 @@
 """Cutting a stored history into the batches in which it arrived."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiecast.schemas import TIMESTAMP
+
 DEFAULT_BATCHES = 3
 
 
 def arrival_batches(
-    history: DataFrame, arrival: Column, n_batches: int = DEFAULT_BATCHES
+    history: DataFrame, arrival: str, n_batches: int = DEFAULT_BATCHES
 ) -> list[DataFrame]:
-    """Equal, consecutive ranges of `arrival`, a whole number that is never null."""
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
+    """Equal, consecutive ranges of `arrival`, a time or a whole number that is never null."""
+    column, is_time = F.col(arrival), history.schema[arrival].dataType == TIMESTAMP
+    number, bound = (F.unix_micros(column), F.timestamp_micros) if is_time else (column, F.lit)
+    first, last = history.agg(F.min(number), F.max(number)).first()
     if first is None:
         return [history]
     width = (last - first) // n_batches + 1
-    starts = range(first, last + 1, width)
-    return [history.where(arrival.between(start, min(start + width - 1, last))) for start in starts]
+    ranges = ((start, min(start + width - 1, last)) for start in range(first, last + 1, width))
+    return [history.where(column.between(bound(F.lit(lo)), bound(F.lit(hi)))) for lo, hi in ranges]

@@ -16,12 +16,15 @@ RECOMMENDED_SETTINGS = {
     # A hub makes one join partition huge; split it even if that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and job chains repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _ROWS_PER_TASK = 250_000
-_MAX_TASKS_PER_CORE = 128
+_MIN_ROWS_PER_TASK = 20_000
+_MAX_WAVES = 128
 _MAX_TASKS = 200_000
 _NARROW_ROW_BYTES = 100
 _MAX_BROADCAST_BYTES = 128 * 2**20
@@ -46,11 +49,14 @@ def task_count(spark: SparkSession, n_rows: float) -> int:
     """How many tasks should share a stage that generates about `n_rows` rows.
 
     Adaptive execution sizes a stage by the bytes going in, which is far too little for a stage
-    that explodes lists.
+    that explodes lists. The count fills all cores a whole number of times, and for the largest
+    stages it can be raised through `spark.sql.shuffle.partitions`.
     """
+    cores = spark.sparkContext.defaultParallelism
+    waves = min(max(1, round(n_rows / (cores * _ROWS_PER_TASK))), _MAX_WAVES)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = min(_MAX_TASKS, _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return max(1, min(math.ceil(n_rows / _ROWS_PER_TASK), max(most, configured)))
+    wanted = max(min(waves * cores, _MAX_TASKS), min(configured, int(n_rows / _ROWS_PER_TASK)))
+    return max(2, min(wanted, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
 
 
 def sized(rows: DataFrame, n_rows: int, array_bytes: int = 0) -> DataFrame:

@@ -80,22 +80,18 @@ class Store:
         layers = self.layers(table)
         if not layers:
             return small_table(self.spark, [], table.schema)
-        if table.key:
-            stored = StructType([*table.schema, StructField(_DELETED, BOOLEAN)])
-            frames = (
-                self.spark.read.schema(stored).parquet(path).withColumn("_layer", F.lit(number))
-                for number, path in enumerate(layers)
-            )
-            rows = reduce(DataFrame.union, frames)
+        if not table.key:
+            return _restrict(self.spark.read.schema(table.schema).parquet(*layers), matching)
+        reader = self.spark.read.schema(StructType([*table.schema, StructField(_DELETED, BOOLEAN)]))
+        frames = [_restrict(reader.parquet(path), matching) for path in layers]
+        if layers[0].endswith(_WHOLE) and len(layers) > 1:
+            # While the changes are few, this leaves the whole copy unshuffled.
+            changed = reduce(DataFrame.union, map(reader.parquet, layers[1:])).select(*table.key)
+            unchanged = frames[0].join(changed, list(table.key), "left_anti")
+            rows = unchanged.unionByName(_latest(frames[1:], table.key))
         else:
-            rows = self.spark.read.schema(table.schema).parquet(*layers)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if table.key and len(layers) > 1:
-            values = [name for name in (*table.schema.names, _DELETED) if name not in table.key]
-            latest = (F.expr(f"max_by({name}, _layer) AS {name}") for name in values)
-            rows = rows.groupBy(*table.key).agg(*latest)
-        return (rows.where(~F.col(_DELETED)) if table.key else rows).select(table.schema.names)
+            rows = _latest(frames, table.key)
+        return rows.where(~F.col(_DELETED)).select(table.schema.names)
 
     def layers(self, table: Table) -> list[str]:
         """The folders that make up the table: its last whole copy and all changes since."""
@@ -146,6 +142,20 @@ class Commit:
         self.layers[f"{table.name}.{kind}"] = rows
 
 
+def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+
+def _latest(layers: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last layer that has one."""
+    if len(layers) == 1:
+        return layers[0]
+    numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+    values = (name for name in layers[0].columns if name not in key)
+    latest = (F.expr(f"max_by({name}, _layer) AS {name}") for name in values)
+    return reduce(DataFrame.union, numbered).groupBy(*key).agg(*latest)
+
+
 def _live(table: Table, rows: DataFrame) -> DataFrame:
     conformed = rows.to(table.schema)
     return conformed.withColumn(_DELETED, F.lit(False)) if table.key else conformed

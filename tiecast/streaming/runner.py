@@ -126,7 +126,7 @@ def replay(
     rows_per_batch = max(1, math.ceil(history.count() / n_batches))
     partitions = min(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil(rows_per_batch / _BATCH_ROWS_PER_PARTITION),
+        max(2, math.ceil(rows_per_batch / _BATCH_ROWS_PER_PARTITION)),
     )
     store = Store(spark, scratch_path(spark, "store"))
     with scratch_scope(spark):
