@@ -66,8 +66,9 @@ def pending_results(request, spark, data_dirs):
 
     def compute(analysis, data_set):
         session = spark.newSession()
+        folder = [data_dirs[data_set]] if data_set else []
         with scratch_scope(session):
-            return analysis(session, data_dirs[data_set]).toArrow()
+            return analysis(session, *folder).toArrow()
 
     tests = [test for test in request.session.items if "result" in test.fixturenames]
     wanted = [(t.callspec.params["analysis"], t.callspec.params["data_set"]) for t in tests]

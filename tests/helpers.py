@@ -20,6 +20,11 @@ def results_of(*analyses, on=("small", "odd", "empty")):
     return pytest.mark.parametrize(("analysis", "data_set"), cases)
 
 
+def result_of(computation):
+    """Like `results_of`, for a slow function of the session alone that builds its own input."""
+    return results_of(computation, on=[None])
+
+
 def frame(spark, schema, values) -> DataFrame:
     """A DataFrame of the given tuples; the schema may be a DDL string."""
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema

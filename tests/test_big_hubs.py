@@ -11,7 +11,7 @@ from math import log
 import pytest
 
 from tests.comparing import assert_same_rows, defined_result
-from tests.helpers import graph_of, links_frame, neighbor_sets, results_of, rows
+from tests.helpers import graph_of, links_frame, neighbor_sets, result_of, results_of, rows
 from tiecast.algorithms import communities, paths
 from tiecast.operators import backtest, candidates, cleaning, evaluation, top_candidates
 from tiecast.operators.graph import Graph
@@ -87,12 +87,21 @@ def test_small_blocks_match_definition(analysis, result, data_dir):
     assert_same_rows(result, defined_result(data_dir, analysis.__name__))
 
 
-def test_top_lists_are_exact_among_overlapping_hubs(spark):
+def overlapping_hubs():
     draw = random.Random(5)
     shares = {1001: 1.0, 1002: 0.9, 1003: 0.8, 1004: 0.3, 3: 0.2}
     pairs = [(hub, n) for hub, share in shares.items() for n in range(200) if draw.random() < share]
-    pairs += [draw.sample(range(200), 2) for _ in range(120)] + list(combinations(range(6), 2))
-    neighbors = neighbor_sets(pairs)
+    return pairs + [draw.sample(range(200), 2) for _ in range(120)] + [*combinations(range(6), 2)]
+
+
+def top_fours(spark):
+    graph = graph_of(spark, overlapping_hubs(), block_size=16)
+    return top_candidates.adamic_adar_suggestions(graph, k=4)
+
+
+@result_of(top_fours)
+def test_top_lists_are_exact_among_overlapping_hubs(result):
+    neighbors = neighbor_sets(overlapping_hubs())
     expected = []
     for node, own in neighbors.items():
         shared = {other: own & neighbors[other] for other in neighbors.keys() - own - {node}}
@@ -103,28 +112,32 @@ def test_top_lists_are_exact_among_overlapping_hubs(spark):
         }
         best = sorted(scores, key=lambda other: (-scores[other], other))[:4]
         expected += [(node, c, n, scores[c], len(shared[c])) for n, c in enumerate(best, start=1)]
+    assert rows(result) == sorted(expected)
 
-    found = top_candidates.adamic_adar_suggestions(graph_of(spark, pairs, block_size=16), k=4)
-
-    assert rows(found) == sorted(expected)
 
-
-@pytest.fixture(scope="module")
-def star(spark):
+def huge_star(spark):
     """One hub with 100,000 leaves, whose five billion pairs no test could list."""
     return Graph.from_links(spark.range(1, 100_001).selectExpr("0L AS node_a", "id AS node_b"))
 
 
-def test_top_lists_of_a_huge_star(star):
-    found = top_candidates.adamic_adar_suggestions(star, k=2)
-    expected = [(1, 1, 99_999), (2, 1, 1), (2, 2, 99_998), (3, 2, 2)]
-    assert rows(found.groupBy("candidate", "rank").count()) == expected
+def mentions_by_rank(spark):
+    found = top_candidates.adamic_adar_suggestions(huge_star(spark), k=2)
+    return found.groupBy("candidate", "rank").count()
+
+
+@result_of(mentions_by_rank)
+def test_top_lists_of_a_huge_star(result):
+    assert rows(result) == [(1, 1, 99_999), (2, 1, 1), (2, 2, 99_998), (3, 2, 2)]
 
 
-def test_backtest_of_a_huge_star_breaks_ties_by_id(spark, star):
+def star_backtest(spark):
     later = links_frame(spark, [(1, 2), (1, 4), (1, 6), (2, 3)])
-    report = rows(backtest.backtest_heuristics(star, later), "n_pairs", "positives", "auc", "hits")
-    assert report == [(4_999_950_000, 4, 0.5, 2)] * 4
+    return backtest.backtest_heuristics(huge_star(spark), later)
+
+
+@result_of(star_backtest)
+def test_backtest_of_a_huge_star_breaks_ties_by_id(result):
+    assert rows(result, "n_pairs", "positives", "auc", "hits") == [(4_999_950_000, 4, 0.5, 2)] * 4
 
 
 def test_every_pair_of_a_star_is_a_candidate(spark):

@@ -15,6 +15,7 @@ from tests.helpers import (
     neighbors_in,
     query,
     ranked_lists,
+    result_of,
     results_of,
     rows,
 )
@@ -22,6 +23,14 @@ from tiecast.algorithms import components, cores, influence
 from tiecast.operators.graph import Graph
 from tiecast.queries import cleaning, structure, suggestions
 
+CLIQUE_WITH_CHAINS = [
+    *combinations(range(6), 2),
+    *pairwise([0, *range(100, 700)]),
+    *pairwise([1, *range(1000, 1100), 2]),
+]
+ONE_WAY = [*pairwise([*range(1, 8), 1]), (0, 1), *((leaf, 0) for leaf in range(10, 20))]
+RING_ARCS = [(a, b, 3) for a, b in ONE_WAY] + [(b, a, 0) for a, b in ONE_WAY]
+
 
 def reachable(start, neighbors, steps=None, within=None):
     seen, front, taken = {start}, {start}, 0
@@ -75,9 +84,14 @@ def test_components(result, data_dir):
     assert rows(result) == sorted((node, min(own), len(own)) for node, own in islands.items())
 
 
-def test_components_of_a_long_chain(spark):
+def chain_and_pair(spark):
     labels = components.component_labels(links_frame(spark, [*pairwise(range(3000)), (-1, -2)]))
-    assert rows(labels.groupBy("label").count(), "count") == [(2,), (3000,)]
+    return labels.groupBy("label").count()
+
+
+@result_of(chain_and_pair)
+def test_components_of_a_long_chain(result):
+    assert rows(result, "count") == [(2,), (3000,)]
 
 
 @results_of(structure.core_numbers)
@@ -85,11 +99,14 @@ def test_core_numbers(result, data_dir):
     assert rows(result) == peel(neighbors_in(data_dir))
 
 
-def test_core_numbers_tell_a_loose_chain_from_a_held_one(spark):
-    pairs = [*combinations(range(6), 2), *pairwise([0, *range(100, 700)])]
-    pairs += pairwise([1, *range(1000, 1100), 2])
-    found = cores.core_numbers(graph_of(spark, pairs, block_size=4), steps_per_chain_cut=4)
-    assert rows(found) == peel(neighbor_sets(pairs))
+def cores_of_chains(spark):
+    graph = graph_of(spark, CLIQUE_WITH_CHAINS, block_size=4)
+    return cores.core_numbers(graph, steps_per_chain_cut=4)
+
+
+@result_of(cores_of_chains)
+def test_core_numbers_tell_a_loose_chain_from_a_held_one(result):
+    assert rows(result) == peel(neighbor_sets(CLIQUE_WITH_CHAINS))
 
 
 @results_of(structure.pagerank)
@@ -98,11 +115,14 @@ def test_pagerank(result, data_dir):
     assert dict(rows(result)) == pytest.approx(exact_pagerank(arcs), rel=0.001)
 
 
-def test_pagerank_on_a_one_way_ring_fed_by_a_hub(spark):
-    one_way = [*pairwise([*range(1, 8), 1]), (0, 1), *((leaf, 0) for leaf in range(10, 20))]
-    arcs = [(a, b, 3) for a, b in one_way] + [(b, a, 0) for a, b in one_way]
-    graph = Graph.from_arcs(frame(spark, "node long, neighbor long, weight long", arcs), 4)
-    assert dict(rows(influence.pagerank(graph))) == pytest.approx(exact_pagerank(arcs), rel=0.001)
+def ring_ranks(spark):
+    arcs = frame(spark, "node long, neighbor long, weight long", RING_ARCS)
+    return influence.pagerank(Graph.from_arcs(arcs, block_size=4))
+
+
+@result_of(ring_ranks)
+def test_pagerank_on_a_one_way_ring_fed_by_a_hub(result):
+    assert dict(rows(result)) == pytest.approx(exact_pagerank(RING_ARCS), rel=0.001)
 
 
 @results_of(suggestions.rooted_pagerank_suggestions)

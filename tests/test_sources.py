@@ -25,7 +25,7 @@ def test_interaction_columns_are_found_by_name(spark, tmp_path):
         "9,hi, 2 ,1,3,4,2.7,5,6,7,8\n9,hi,x,1,3,4,2,5,6,7,8\n9,hi\n"
     )
     found = csv_files.read_interactions(spark, str(tmp_path)).toArrow()
-    assert (1, 2, 3, 4, 2.7, 5, 6, 7, 8, 9, None) in rows(found)
+    assert (1, 2, 3, 4, 2.7, 5, 6, 7, 8, 9, "hi", None) in rows(found)
     malformed = rows(found, csv_files.MALFORMED_LINE)
     assert malformed == [(None,), ("9,hi",), ("9,hi,x,1,3,4,2,5,6,7,8",)]
 
