@@ -47,6 +47,14 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def true_runs(flags: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of true flags that cross none of the borders."""
+    joined = np.zeros(len(flags) + 1, bool)
+    joined[1:-1] = flags[1:] & flags[:-1]
+    joined[borders] = False
+    return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` consecutive values, in a logarithmic number of passes."""
     covered = 1

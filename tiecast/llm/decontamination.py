@@ -24,7 +24,7 @@ from tiecast.llm.arrays import (
     scramble,
     sliding_minimum,
 )
-from tiecast.llm.documents import ids_and_texts
+from tiecast.llm.documents import ids_and_texts, with_row_key
 from tiecast.llm.lookup import Sieve
 from tiecast.llm.words import Words, byte_class, gram_hashes
 from tiecast.session import measure
@@ -44,7 +44,7 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
     window is `window_words` consecutive words of an item, or the whole of a shorter item.
 
-    Returns `doc_id`, `n_words`, `n_hit`, `spans` (maximal runs of hit words, end exclusive),
+    Returns `doc_id`, `row_key`, `n_words`, `n_hit`, `spans` (runs of hit words, end exclusive),
     `item_ids` (distinct, sorted) and `contaminated`: some, and at least `min_hit_percent` of the
     words are hit. Null and empty texts have no words. Rows with null or repeated ids are judged
     each on its own; an item without an id makes hits but is not listed. Other columns are ignored.
@@ -64,13 +64,15 @@ def find_contamination(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     merged = _merge_hits(scanned.drop("marks").join(per_document, "row_no", "left"))
+    contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
     return merged.selectExpr(
         "doc_id",
+        "row_key",
         "n_words",
         "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit",
         "spans",
         "coalesce(item_ids, array()) AS item_ids",
-    ).withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"))
+    ).withColumn("contaminated", contaminated)
 
 
 @dataclass(frozen=True)
@@ -151,13 +153,14 @@ def _scan_documents(docs: DataFrame, widths: list[int], sieve: np.ndarray) -> Da
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
+                    "row_key": chunk["row_key"],
                     "n_words": words.counts,
                     "marks": list_array(structs, offsets),
                 }
             )
 
-    schema = f"doc_id long, n_words long, marks array<struct<{_MARK}>>"
-    return ids_and_texts(docs).mapInArrow(scan, schema)
+    schema = f"doc_id long, row_key long, n_words long, marks array<struct<{_MARK}>>"
+    return with_row_key(ids_and_texts(docs)).mapInArrow(scan, schema)
 
 
 def _extended_hits(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:

@@ -1,10 +1,28 @@
-"""The view that the operators take of a table of documents."""
+"""The view that the operators take of a table of documents, and the way back from their results."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Together with `doc_id` this tells rows apart even where ids are null or repeated.
+ROW_KEY = "xxhash64(bigint(doc_id), coalesce(string(text), ''))"
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash. A null text becomes empty."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+
+def ids_and_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """Only `doc_id`, `text` and the given columns, so that none can clash. Null text is empty."""
+    return docs.selectExpr(
+        "bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", *others
+    )
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add `row_key`."""
+    return docs.withColumn("row_key", F.expr(ROW_KEY))
+
+
+def join_by_row(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables on `doc_id` and `row_key`, where a null id equals a null id."""
+    theirs = facts.withColumnsRenamed({"doc_id": "their_id", "row_key": "their_key"})
+    same_row = F.expr("row_key = their_key AND coalesce(doc_id = their_id, true)")
+    return rows.join(theirs, same_row, how).drop("their_id", "their_key")

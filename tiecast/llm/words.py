@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tiecast.llm.arrays import binary_array, flat_bytes, offsets_of, scramble
+from tiecast.llm.arrays import binary_array, flat_bytes, offsets_of, scramble, true_runs
 
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,11 +27,7 @@ class Words:
     def __init__(self, texts: pa.Array, word_bytes: bytes):
         data, text_offsets = flat_bytes(pc.ascii_lower(texts))
         inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[text_offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        starts, ends = true_runs(inside, text_offsets)
         self.strings = binary_array(data[inside], offsets_of(ends - starts))
         self.offsets = np.searchsorted(starts, text_offsets)
         self.counts = np.diff(self.offsets)
