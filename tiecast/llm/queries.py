@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tiecast.llm import byte_bpe
 from tiecast.llm.decontamination import find_contamination
+from tiecast.llm.line_dedup import remove_similar_lines
 from tiecast.llm.main_text import extract_main_text, fit_token_weights
 from tiecast.llm.merge_rules import tokenizer_file
+from tiecast.llm.near_duplicates import near_duplicate_groups
 from tiecast.llm.pii import fit_span_model, redact_personal_data
 from tiecast.llm.pii_candidates import KINDS
 from tiecast.llm.pii_examples import invented_examples
+from tiecast.llm.quality import judge_quality
+from tiecast.llm.substring_dedup import remove_repeated_substrings
 from tiecast.llm.token_counts import MergeList, count_tokens
 from tiecast.llm.warc import read_warc, write_warc
 from tiecast.sources.scratch import scratch_path
@@ -29,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes the rules and is no outlier."""
+    return judge_quality(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, with weights learned from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
@@ -52,6 +61,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is cut for repeating 50 bytes of an earlier one, and what is left."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that have a similarity of 0.8 with an earlier line."""
+    return remove_similar_lines(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words inside 13-word windows of benchmark items, and those items."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -65,6 +90,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.85 of three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=3, min_percent=85).drop("row_key")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record after all pages have been written to web archives and read back."""
     archives = scratch_path(spark, "archives")
