@@ -1,7 +1,7 @@
 """Finding and redacting personal data: candidate spans judged by gradient-boosted trees.
 
 Spans that the strict rules find always stay. Of the loosely proposed ones, those whose calibrated
-probability reaches their kind's threshold are added, best first, where no span lies yet.
+probability reaches their kind's threshold are added, best first, unless a better one overlaps.
 """
 
 from collections.abc import Iterator
@@ -106,9 +106,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Per row of `docs`: `doc_id`, the `spans` in the whole text, and the `redacted` text.
 
     A span has a `kind`, `start` and `end` in code points, a `probability`, and is `strict` if a
-    rule found it; only strict spans of different kinds can overlap. Of equally probable candidates
-    the longer, then the earlier wins. A null text is empty. Null and repeated ids pass through,
-    other columns are ignored, and an empty table gives an empty result. There is no shuffle.
+    rule found it; only strict spans can overlap others. Of equally probable candidates the longer,
+    then the earlier wins. A null text is empty. Null and repeated ids pass through, other columns
+    are ignored, and an empty table gives an empty result. There is no shuffle.
     """
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,15 +133,17 @@ def _threshold(probabilities: np.ndarray, y: np.ndarray, precision: float) -> fl
 
 
 def _select(text: str, accepted: list[tuple[float, Span]]) -> list[dict]:
+    """The strict spans, and the best disjoint accepted ones that cover anything more."""
     chosen = [(span, True, 1.0) for span in strict_spans(text)]
-    taken = np.zeros(len(text), bool)
+    ruled, taken = np.zeros((2, len(text)), bool)
     for span, _, _ in chosen:
-        taken[span.start : span.end] = True
+        ruled[span.start : span.end] = True
     best_first = sorted(accepted, key=lambda a: (-a[0], a[1].start - a[1].end, a[1]))
     for probability, span in best_first:
         if not taken[span.start : span.end].any():
             taken[span.start : span.end] = True
-            chosen.append((span, False, probability))
+            if not ruled[span.start : span.end].all():
+                chosen.append((span, False, probability))
     return [
         {"kind": KINDS[kind], "start": start, "end": end, "strict": strict, "probability": chance}
         for (start, kind, end), strict, chance in sorted(chosen)
