@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids`, their number, and a digest of what they decode to, for audits."""
+    """Each document's `token_ids`, their number, and for audits a digest of their decoding."""
     vocabulary = byte_bpe.RankedVocabulary.from_file(tokenizer_file(ENCODING_VOCABULARY))
     return byte_bpe.encode(docs, vocabulary).withColumns(
         {

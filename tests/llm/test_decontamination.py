@@ -61,7 +61,8 @@ def corpus():
 def searched(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs, items = corpus()
-    return find_contamination(documents(spark, docs), with_clashing_columns(frame(spark, ITEMS, items)))
+    benchmark = with_clashing_columns(frame(spark, ITEMS, items))
+    return find_contamination(documents(spark, docs), benchmark)
 
 
 def without_items(spark):

@@ -69,7 +69,8 @@ def test_other_threshold_without_broadcasts(result):
 
 @result_of(with_odd_ids)
 def test_null_and_repeated_ids(result):
-    expected = [(1, "a b\nc d", 2, 0)] * 2 + [(1, "e f", 2, 1), (None, "a b", 1, 0), (2, " \ng", 2, 1)]
+    expected = [(1, "a b\nc d", 2, 0)] * 2
+    expected += [(1, "e f", 2, 1), (None, "a b", 1, 0), (2, " \ng", 2, 1)]
     assert rows(result) == in_order(expected)
 
 

@@ -24,14 +24,14 @@ MENU = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul>"
 
 CASES = [
     (f"<nav>{MENU}</nav><article><h1>Storm</h1><p>{STORY}<p>End.</article>", f"Storm {STORY} End."),
-    ("<article><p>a&amp;b &lt;i&gt; &#233;&#x41;\n\t c<b>d</b>e<br>f</p></article>", "a&b <i> éA cde f"),
+    ("<article><p>a&amp;b &lt;i&gt; &#233;&#x41;\n\t c<b>d</b>e<br>f</p>", "a&b <i> éA cde f"),
     ("<title>T</title><script>x='</p>'</script><style>p{}</style><!-- <p>no --><p>yes", "yes"),
     ("<p title='a>b'>1 < 2 and 3 > 2</P>", "1 < 2 and 3 > 2"),
-    (f"<article><p>One<div class='ad-slot'>{STORY}</div><aside>{STORY}</aside>two</article>", "One two"),
+    (f"<article><p>One<div class='ad-slot'>{STORY}</div><aside>{STORY}</aside>two", "One two"),
     (f"<article>Post<section id=comments><p>{STORY}</section></article><footer>{STORY}", "Post"),
     (f"<article>Post<article>{STORY}</article><p hidden>x</p></article><div>{STORY}</div>", "Post"),
     (f"<form><div class='has-sidebar'><main><p>{STORY}</main></div></form>", STORY),
-    (f"<div>{MENU}</div><div><h1>Storm</h1><p>{STORY}</p></div><div>Imprint</div>", f"Storm {STORY}"),
+    (f"<div>{MENU}</div><div><h1>Storm</h1><p>{STORY}</p></div><div>Imprint", f"Storm {STORY}"),
     (f"<header>{STORY}</header><div id=cookieNotice>{STORY}</div><nav>{MENU}", ""),
     ("<p>cut <a href='", "cut"),
     (f"<p>&#{'9' * 5_000};", "�"),
@@ -84,7 +84,8 @@ def test_labels_teach_a_layout_that_the_priors_get_wrong(spark):
     for _ in range(160):
         lines = writer.prose(3).split("\n")
         cells = [writer.words(6), "".join(f"<p>{line}</p>" for line in lines), writer.words(8)]
-        pages.append((f"<table><tr><td>{'</td><td>'.join(cells)}</td></tr></table>", " ".join(lines)))
+        row = "".join(f"<td>{cell}</td>" for cell in cells)
+        pages.append((f"<table><tr>{row}</tr></table>", " ".join(lines)))
     learned = fit_token_weights(frame(spark, "html string, truth string", pages[:100]), "truth")
 
     def accuracy(weights):

@@ -75,7 +75,8 @@ def test_defaults_equal_brute_force(result):
 
 @result_of(with_odd_ids)
 def test_null_and_repeated_ids(result):
-    expected = [(2, 2, True), (None, None, True)] * 2 + [(None, 2, False), (2, 1, False), (1, 1, True)]
+    expected = [(2, 2, True), (None, None, True)] * 2
+    expected += [(None, 2, False), (2, 1, False), (1, 1, True)]
     assert rows(result, "doc_id", "component_id", "kept") == in_order(expected)
 
 

@@ -116,13 +116,13 @@ def test_trees_learn_an_interaction_with_calibrated_probabilities():
 
 @results_of(queries.personal_data_spans, on=["medium"])
 def test_sample_data(result, data_dir):
-    for (_, text), row in zip(stored(data_dir, "documents", "doc_id", "text"), rows(result), strict=True):
-        _, *counts, digest, spans = row
+    texts = stored(data_dir, "documents", "text")
+    for (text,), (_, *counts, digest, spans) in zip(texts, rows(result), strict=True):
         base = brute_force(text)
         listed = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in base]
         assert counts == [sum(span[1] == kind for span in base) for kind in range(4)]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(spans.split(","))
         for added in set(spans.split(",")) - {"", *listed}:
-            kind, start, end = added.split(":")
+            _, start, end = added.split(":")
             assert re.fullmatch(r"\d{16}|\+1 \(\d{3}\) \d{3}-\d{4}", text[int(start) : int(end)])

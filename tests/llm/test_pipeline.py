@@ -48,7 +48,8 @@ def stages_without_rows(spark):
 
 @result_of(prepared)
 def test_only_clean_text_is_encoded(result):
-    expected = [(i, hashlib.sha256(text.encode()).hexdigest()) for i, _, text in corpus()[0] if text]
+    cases, _ = corpus()
+    expected = [(i, hashlib.sha256(text.encode()).hexdigest()) for i, _, text in cases if text]
     assert rows(result, "doc_id", "decoded_sha256") == in_order(expected)
     assert all(len(ids) == n for ids, n in rows(result, "token_ids", "n_tokens"))
 

@@ -75,7 +75,8 @@ def contaminated_points():
 
 def estimates(spark):
     points = [(c, (c * x).tolist()) for x in contaminated_points() for c in (1, 2)]
-    return CovarianceEstimator([0.01, 0.01]).fit(frame(spark, "cohort int, x array<double>", points))
+    table = frame(spark, "cohort int, x array<double>", points)
+    return CovarianceEstimator([0.01, 0.01]).fit(table)
 
 
 @result_of(judged)

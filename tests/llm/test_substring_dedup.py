@@ -14,6 +14,8 @@ from tiecast.llm import queries
 from tiecast.llm.substring_dedup import remove_repeated_substrings
 from tiecast.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 
+RUNS = st.tuples(st.sampled_from([b"a", b"ab", b"\xff", b"abb"]), st.integers(1, 90))
+
 
 def brute_force(id_text_pairs, length=50):
     first_id, results = {}, []
@@ -40,8 +42,8 @@ def corpus():
     passage, long, digits = writer.words(30), writer.prose(900), "0123456789" * 3 + "x" * 20
     texts = [f"{writer.words(i % 9)} {passage} {writer.words(i % 13)}" for i in range(80)]
     texts += [long, writer.edited(long, 900), "a" * 70_000, "a" * 51, "ab" * 400, "ba" * 30]
-    texts += [digits, f"<{digits}>", f"({digits[:-1]})", digits[:25], digits[25:], "é" * 26, "é" * 25]
-    texts += [passage] * 20 + [writer.words(40) * 3, "\0" * 60, "\0" * 55]
+    texts += [digits, f"<{digits}>", f"({digits[:-1]})", digits[:25], digits[25:]]
+    texts += [passage] * 20 + [writer.words(40) * 3, "\0" * 60, "\0" * 55, "é" * 26, "é" * 25]
     pairs = numbered([*texts, *ODD_TEXTS])
     twice = (7, writer.words(40))
     return [*pairs, twice, twice, (None, passage), (None, "z" * 60), (None, "z" * 60)]
@@ -85,9 +87,10 @@ def test_too_short_a_length_is_refused(spark):
 
 @results_of(queries.repeated_substrings, on=["small"])
 def test_sample_data(result, data_dir):
+    texts = stored(data_dir, "documents", "doc_id", "text")
     assert rows(result) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, kept, spans in brute_force(stored(data_dir, "documents", "doc_id", "text"))
+        for doc_id, size, kept, spans in brute_force(texts)
     ]
 
 
@@ -96,7 +99,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\xff", b"abb"]), st.integers(1, 90)), min_size=1))
+@given(st.lists(RUNS, min_size=1))
 def test_buckets_make_up_the_whole_suffix_array(runs):
     text = b"".join(unit * count for unit, count in runs)
     sorter = SuffixSorter(np.frombuffer(text, np.uint8), depth=len(text))

@@ -20,7 +20,8 @@ def expected_records(pages, min_bytes=0):
     records = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        last = max((i for i, _, h in pages if (h or "") == (html or "") and i is not None), default=0)
+        copies = [i for i, _, other in pages if (other or "") == (html or "") and i is not None]
+        last = max(copies, default=None)
         revisit = page_id is not None and page_id < last and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("revisit", last) if revisit else ("response", None)
@@ -47,7 +48,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path, min_bytes):
     payloads = dict(rows(records, "record_id", "payload"))
     for record in records.to_pylist():
         html = next(html for page_id, _, html in pages if page_id == record["page_id"])
-        assert payloads[record["refers_to_record_id"] or record["record_id"]] == (html or "").encode()
+        response = record["refers_to_record_id"] or record["record_id"]
+        assert payloads[response] == (html or "").encode()
     plain = b"".join(gzip.decompress(part.read_bytes()) for part in folder.glob("part-*"))
     assert plain.count(b"\r\nWARC-Type: ") == len(pages)
 
@@ -56,7 +58,8 @@ def test_round_trip_of_odd_pages(spark, tmp_path, min_bytes):
 def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, n_splits):
     writer = Writer(9)
     inner = b"".join(member(writer.prose(4).encode()) for _ in range(400))
-    blocks = [b"first", inner, b"\x1f\x8b\x08" * 3_000, *(b"%d" % i for i in range(900)), inner[:-9]]
+    blocks = [b"first", inner, b"\x1f\x8b\x08" * 3_000]
+    blocks += [*(b"%d" % i for i in range(900)), inner[:-9]]
     archive = b"".join(member(block, level=0) for block in blocks)
     (tmp_path / "crawl.warc.gz").write_bytes(archive)
     records = read_warc(spark, str(tmp_path), split_bytes=len(archive) // n_splits)

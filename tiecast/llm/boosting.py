@@ -47,7 +47,8 @@ class BoostedTrees:
             pull, mass = (np.bincount(nodes, w, 2**depth) for w in (residuals, curvatures))
             leaves.append(rate * pull / (mass + _LEAF_PENALTY))
             margins += leaves[-1][nodes]
-        return cls(*(np.concatenate(part).reshape(n_trees, -1) for part in (features, cuts, leaves)))
+        parts = features, cuts, leaves
+        return cls(*(np.concatenate(part).reshape(n_trees, -1) for part in parts))
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """The log-odds of each row, before calibration."""

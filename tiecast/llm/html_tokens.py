@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class name that begins like this describes the layout or the topic, as in `has-sidebar`.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
@@ -159,13 +160,13 @@ def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bo
         return True
     if _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    for label in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(label)]
-        if _DESCRIBING_WORDS.isdisjoint(words[:-1]):
-            if not _FURNITURE_WORDS.isdisjoint(words) or (_is_page_header(words) and not in_article):
-                return True
-    return False
+    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    return any(_names_furniture(label, in_article) for label in labels)
 
 
-def _is_page_header(words: list[str]) -> bool:
-    return "header" in words and {"article", "entry", "post", "story"}.isdisjoint(words)
+def _names_furniture(label: str, in_article: bool) -> bool:
+    words = [word.lower() for word in _NAME_WORD.findall(label)]
+    if not _DESCRIBING_WORDS.isdisjoint(words[:-1]):
+        return False
+    is_page_header = "header" in words and not in_article and _ARTICLE_WORDS.isdisjoint(words)
+    return is_page_header or not _FURNITURE_WORDS.isdisjoint(words)

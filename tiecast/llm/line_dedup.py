@@ -68,8 +68,8 @@ def remove_similar_lines(
     n_lines = r"bigint(regexp_count(text, r'[^\x20\x09-\x0D][^\n]*'))"
     return (
         join_by_row(texts.withColumn("n_lines", F.expr(n_lines)), staying, "left")
-        .withColumns({"lines": F.split("text", "\n"), "staying": F.expr("ifnull(staying, array())")})
-        .withColumn("blank", F.expr(blank))
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumns({"blank": F.expr(blank), "staying": F.expr("ifnull(staying, array())")})
         .selectExpr(
             "doc_id",
             f"if(doc_id IS NULL, text, {remaining}) AS text",
@@ -108,7 +108,7 @@ def _frequency_grades(lines: DataFrame) -> DataFrame:
 
 
 def _shared_needed(size: str) -> str:
-    """Lines too long for the bitmap have longer prefixes and must share more than one word there."""
+    """Lines too long for the bitmap have longer prefixes and must share several words there."""
     return f"(1 + {size} div {_BITMAP_BITS})"
 
 
@@ -125,7 +125,10 @@ class _LineJoin:
         marks = settled.withColumn("settled", F.lit(True))
         signatures = Snapshot(unmarked.rows.join(marks, settled.columns, "left").fillna(False))
         unmarked.release()
-        shares = [materialize(self._prefix_pairs(signatures.rows, i, passes)) for i in range(passes)]
+        shares = [
+            materialize(self._prefix_pairs(signatures.rows, share, passes))
+            for share in range(passes)
+        ]
         signatures.release()
         candidates = (
             reduce(DataFrame.union, shares)
@@ -240,13 +243,11 @@ class _LineJoin:
 
         earlier = lines_at(_EARLIER_PLACE).select(*_PLACE, "line").toDF(*_EARLIER_PLACE, "other")
         words = ", ".join(f"array_remove(split({side}, ' '), '')" for side in ("line", "other"))
-        similar = (
-            f"100L * size(array_intersect({words})) >= {self._percent}L * size(array_union({words}))"
-        )
+        shared, either = f"size(array_intersect({words}))", f"size(array_union({words}))"
         matched = materialize(
             pairs.rows.join(earlier, list(_EARLIER_PLACE))
             .join(lines_at(_PLACE), list(_PLACE))
-            .where(similar)
+            .where(f"100L * {shared} >= {self._percent}L * {either}")
             .select(*_PLACE, "row_key")
             .distinct()
         )

@@ -122,7 +122,8 @@ def _full_sets(
     texts: DataFrame, nodes: DataFrame, circles: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The `shingles` of each node in a circle. Nearly all other texts stay out of the shuffle."""
-    wanted = materialize(nodes.join(circles, "node", "left_semi").select("node", "doc_id", "row_key"))
+    origins = nodes.select("node", "doc_id", "row_key")
+    wanted = materialize(origins.join(circles, "node", "left_semi"))
     sieve = Sieve(wanted, "row_key", measure(wanted, n="count(*)").n)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

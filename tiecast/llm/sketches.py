@@ -53,7 +53,8 @@ def fast_sketches(elements: np.ndarray, offsets: np.ndarray, n_bins: int) -> np.
         else:
             bins = throw - n_bins
         values = draws & np.uint64(2**_VALUE_BITS - 1) | np.uint64(throw << _VALUE_BITS)
-        np.minimum.at(sketches.ravel(), np.repeat(unfilled * n_bins, sizes[unfilled]) + bins, values)
+        rows = np.repeat(unfilled, sizes[unfilled])
+        np.minimum.at(sketches.ravel(), rows * n_bins + bins, values)
         still = sketches[unfilled].max(axis=1) == _EMPTY_BIN
         elements, unfilled = elements[np.repeat(still, sizes[unfilled])], unfilled[still]
     return sketches

@@ -38,9 +38,9 @@ def remove_repeated_substrings(
     is binary, because a run can end inside a character. `pack_bytes` and `crowd` only steer how the
     work is spread.
 
-    A null text is empty, and a text shorter than `min_bytes` stays whole. Rows with equal ids do not
-    count against each other, and a null id comes after all others. Other columns are ignored, and
-    an empty table gives an empty result.
+    A null text is empty, and a text shorter than `min_bytes` stays whole. Rows with equal ids do
+    not count against each other, and a null id comes after all others. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -254,7 +254,8 @@ def _unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarra
 
 
 def _replies(envelopes: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    return envelopes.select(["pack", "shard"]).append_column("answer", binary_array(answers, offsets))
+    addresses = envelopes.select(["pack", "shard"])
+    return addresses.append_column("answer", binary_array(answers, offsets))
 
 
 def _answers(replies: pa.Table) -> np.ndarray:

@@ -16,6 +16,8 @@ from tiecast.llm.arrays import run_heads, scramble
 PERIOD = 32
 COVER = (0, 1, 2, 3, 7, 11, 19)
 
+BUCKET_SIZE = 2**17
+
 _WORD_BYTES = 4
 _SPLITTER_SAMPLE = 64
 
@@ -32,7 +34,9 @@ class SuffixSorter:
         self._shifts = (sampled_after[:, None] & sampled_after).argmax(axis=2)
         self._ranks = self._rank_sample(len(text) // PERIOD + 2, depth)
 
-    def sorted_buckets(self, positions: np.ndarray, bucket_size: int = 2**17) -> Iterator[np.ndarray]:
+    def sorted_buckets(
+        self, positions: np.ndarray, bucket_size: int = BUCKET_SIZE
+    ) -> Iterator[np.ndarray]:
         """The suffix array of `positions`, as consecutive buckets of about `bucket_size`."""
         for bucket in self._buckets(positions, bucket_size):
             bucket, heads = self._sort_by_period(bucket)
@@ -43,7 +47,8 @@ class SuffixSorter:
         """Whether each two suffixes agree in their first `length` bytes, four or more."""
         agreeing = np.arange(len(first))
         for at in (*range(length - _WORD_BYTES, 0, -_WORD_BYTES), 0):
-            agreeing = agreeing[self._words[first[agreeing] + at] == self._words[second[agreeing] + at]]
+            words = self._words[at:]
+            agreeing = agreeing[words[first[agreeing]] == words[second[agreeing]]]
         agree = np.zeros(len(first), bool)
         agree[agreeing] = True
         return agree
@@ -68,7 +73,7 @@ class SuffixSorter:
     def _rank_sample(self, n_periods: int, depth: int) -> np.ndarray:
         """The ranks of the sampled suffixes, by prefix doubling, which never leaves the sample."""
         sample = (PERIOD * np.arange(n_periods)[:, None] + COVER).ravel()
-        buckets = map(self._sort_by_period, self._buckets(sample, 2**17))
+        buckets = map(self._sort_by_period, self._buckets(sample, BUCKET_SIZE))
         order, heads = map(np.concatenate, zip(*buckets))
         order = self._sample_number(order)
         ranks, periods = np.empty(len(order), np.int32), 1
@@ -92,7 +97,8 @@ class SuffixSorter:
             picks = scramble((ours[starts] + sizes).view(np.uint64)).view(np.int64) % sizes
             pivots = np.repeat(ours[starts + picks], sizes)
             shifts = self._shifts[ours % PERIOD, pivots % PERIOD]
-            our_ranks, pivot_ranks = (self._ranks[self._sample_number(p + shifts)] for p in (ours, pivots))
+            our_ranks = self._ranks[self._sample_number(ours + shifts)]
+            pivot_ranks = self._ranks[self._sample_number(pivots + shifts)]
             sides = _refine(positions, heads, tied, np.sign(our_ranks - pivot_ranks) + 1)
             tied = tied[sides != 1]
             tied = tied[_tied(heads[tied])]
