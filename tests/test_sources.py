@@ -106,9 +106,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not folders.exists(spark, file)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_never_uses_a_local_folder(monkeypatch):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    unnamed = SimpleNamespace(conf={}, sparkContext=context)
     assert scratch.shared_root(named) == "hdfs:///shared"
+    monkeypatch.setattr(scratch, "qualified", lambda spark, path: f"hdfs://cluster{path}")
+    assert scratch.shared_root(unnamed) == "hdfs://cluster/tmp"
+    monkeypatch.setattr(scratch, "qualified", lambda spark, path: f"file:{path}")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_root(unnamed)

@@ -1 +1,10 @@
-"""Link prediction and contact suggestions for large communication graphs, on Spark."""
+"""Link prediction and contact suggestions for large communication graphs, on Spark.
+
+Code that runs inside tasks travels with them, so executors need no copy of the library.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,7 @@ _MAX_WAVES = 128
 _MAX_TASKS = 200_000
 _NARROW_ROW_BYTES = 100
 _MAX_BROADCAST_BYTES = 128 * 2**20
+_DEFAULT_BROADCAST_THRESHOLD = 10 * 2**20
 
 
 def build_session(
@@ -63,11 +64,13 @@ def sized(rows: DataFrame, n_rows: int, array_bytes: int = 0) -> DataFrame:
     """Broadcast a join side if its counted size allows it, and otherwise leave it to a shuffle.
 
     For sides of a few numeric columns whose size Spark overestimates, for example after a filter.
-    `array_bytes` is the total size of any arrays in the rows.
+    `array_bytes` is the total size of any arrays in the rows. The limit is 128 MB, unless the
+    session has a broadcast threshold of its own.
     """
-    fits = n_rows * _NARROW_ROW_BYTES + array_bytes <= _MAX_BROADCAST_BYTES
-    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return rows.hint("broadcast") if fits and allowed else rows
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit == _DEFAULT_BROADCAST_THRESHOLD:
+        limit = _MAX_BROADCAST_BYTES
+    return rows.hint("broadcast") if n_rows * _NARROW_ROW_BYTES + array_bytes <= limit else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

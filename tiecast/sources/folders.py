@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, as `find` returns paths."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
@@ -24,6 +30,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents."""
     files, location = _locate(spark, path)
@@ -46,6 +59,11 @@ class OwnFolder:
         if not self._files.rename(self._as_location(f"{self.path}/{name}"), destination):
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
+    def publish(self, target: str) -> None:
+        """Rename the whole folder to `target`, which must not exist. It remains this folder."""
+        self.move_out("", target)
+        self.path, self._location = target, self._as_location(target)
+
     def remove(self, name: str = "") -> None:
         """Remove one entry, or the whole folder."""
         self._files.delete(self._as_location(f"{self.path}/{name}"), True)

@@ -5,7 +5,6 @@ so Spark broadcasts it only while it is small, and otherwise joins it by a shuff
 partitions adaptive execution can split.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -14,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiecast.sources.folders import OwnFolder
+from tiecast.sources.folders import OwnFolder, qualified
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
@@ -22,15 +21,19 @@ _lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Where none is configured it is the temporary folder of the default file system, which may be a
+    machine's own disk only in a local session.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    root = qualified(spark, "/tmp")
+    if root.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiecast-"))
-    return context.getCheckpointDir()
+    return root
 
 
 def _current_folder(spark: SparkSession) -> OwnFolder:
