@@ -1,11 +1,4 @@
 """Operators that prepare a text corpus for training language models.
 
-Nothing else in the library imports this package. Its task code travels with the tasks, so
-executors need numpy, pyarrow, regex and xxhash, but no copy of the library.
+Nothing else in the library imports this package. Its tasks need numpy, pyarrow, regex and xxhash.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
