@@ -9,7 +9,7 @@ from tiecast.defaults import NUM_SHARDS
 from tiecast.functions import indices
 from tiecast.functions.numeric import add_up, named
 from tiecast.functions.pairs import shard_of_pair
-from tiecast.operators.fans import ascending_fans, by_first_node, pair_totals, with_link_marks
+from tiecast.operators import fans
 from tiecast.operators.graph import BLOCK_SIZE, Graph
 from tiecast.schemas import EDGE_COUNTERS, PAIR, PAIR_SCORES
 
@@ -29,20 +29,17 @@ def pair_scores(
     Arc weights count parallel edges: a path counts once for each choice of its two edges, and a
     hub's degree includes its repeats.
     """
-    fans = ascending_fans(graph).withColumn("term", indices.adamic_adar_term("hub_strength"))
-    chosen = filter_shards(with_link_marks(fans, graph.links), shards, num_shards)
-    share = 1 if shards is None else len(shards) / num_shards
-    return pair_totals(
-        by_first_node(chosen, share * graph.n_walks / 2),
-        common_neighbors=F.expr("sum(weight_a * weight_b)"),
-        adamic_adar=F.expr("sum(weight_a * weight_b * term)"),
-    ).withColumn("shard", shard_of_pair(num_shards))
+    chosen, n_paths = _chosen_fans(graph, shards, num_shards)
+    return _scores(fans.by_first_node(chosen, n_paths), num_shards)
 
 
 def generate_candidates(
     graph: Graph, shards: Collection[int] | None = None, num_shards: int = NUM_SHARDS
 ) -> DataFrame:
-    """`pair_scores`, and also the pairs of a node with itself that parallel edges give."""
+    """`pair_scores`, and also the pairs of a node with itself that parallel edges give.
+
+    Each partition holds only a few shards, so the result can be stored without another shuffle.
+    """
     hubs = graph.nodes.select("node", indices.adamic_adar_term("strength").alias("term"))
     self_pairs = (
         graph.arcs.where("weight > 1")
@@ -52,8 +49,34 @@ def generate_candidates(
         .agg(F.expr("sum(paths) AS common_neighbors"), F.expr("sum(paths * term) AS adamic_adar"))
         .withColumns({"node_b": F.col("node_a"), "shard": shard_of_pair(num_shards)})
     )
-    different = pair_scores(graph, shards, num_shards).select(PAIR_SCORES.names)
-    return different.unionByName(filter_shards(self_pairs, shards, num_shards))
+    chosen, n_paths = _chosen_fans(graph, shards, num_shards)
+    n_chosen = num_shards if shards is None else len(shards)
+    different = _scores(fans.by_shard(chosen, n_paths, n_chosen, num_shards), num_shards)
+    same = filter_shards(self_pairs, shards, num_shards).hint("rebalance", "shard")
+    return different.select(PAIR_SCORES.names).unionByName(same)
+
+
+def _all_fans(graph: Graph, hub_term: Column) -> DataFrame:
+    paths = fans.ascending_fans(graph).withColumn("term", hub_term)
+    marked = fans.with_link_marks(paths, graph.links)
+    return fans.split_busy_nodes(marked, graph.big_nodes, graph.n_big)
+
+
+def _chosen_fans(
+    graph: Graph, shards: Collection[int] | None, num_shards: int
+) -> tuple[DataFrame, float]:
+    """The fans that start in the shards, and about how many paths they hold."""
+    every = _all_fans(graph, indices.adamic_adar_term("hub_strength"))
+    share = 1 if shards is None else len(shards) / num_shards
+    return filter_shards(every, shards, num_shards), share * graph.n_walks / 2
+
+
+def _scores(placed_fans: DataFrame, num_shards: int) -> DataFrame:
+    return fans.pair_totals(
+        placed_fans,
+        common_neighbors=F.expr("sum(weight_a * weight_b)"),
+        adamic_adar=F.expr("sum(weight_a * weight_b * term)"),
+    ).withColumn("shard", shard_of_pair(num_shards))
 
 
 def similarity_indices(graph: Graph) -> DataFrame:
@@ -104,5 +127,5 @@ def weighted_candidates(graph: Graph) -> DataFrame:
 
 
 def _totals_over_all_hubs(graph: Graph, hub_term: Column, **measures: Column) -> DataFrame:
-    fans = with_link_marks(ascending_fans(graph).withColumn("term", hub_term), graph.links)
-    return pair_totals(by_first_node(fans, graph.n_walks / 2), **measures)
+    placed = fans.by_first_node(_all_fans(graph, hub_term), graph.n_walks / 2)
+    return fans.pair_totals(placed, **measures)

@@ -6,16 +6,23 @@ per pair need no shuffle of single paths. No fan is longer than a block of the g
 hub's paths are spread over the tasks of all its neighbours.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.functions.numeric import named
+from tiecast.functions.pairs import shard_of_pair
 from tiecast.operators.graph import Graph
 from tiecast.schemas import PAIR
-from tiecast.session import task_count
+from tiecast.session import sized, task_count
 
 _HUB = ("node AS hub", "degree AS hub_degree", "strength AS hub_strength")
 
+# Optional columns by which fans are dealt to tasks. Each follows from the pair.
+_PLACEMENT = ("lane", "shard", "bucket")
+_BUCKETS_PER_TASK = 8
+
 
 def ascending_fans(graph: Graph) -> DataFrame:
     """Fans that hold every two-step path of the graph once, from its smaller end."""
@@ -71,12 +78,38 @@ def unfold(fans: DataFrame) -> DataFrame:
     )
 
 
+def split_busy_nodes(fans: DataFrame, busy: DataFrame, n_busy: int) -> DataFrame:
+    """Cut the fans of the `busy` nodes into single paths, each in the `lane` of its partner.
+
+    Such a node starts too many paths for one task, so they are dealt out by pair instead.
+    """
+    if not n_busy:
+        return fans
+    marks = sized(busy.selectExpr("node AS node_a", "true AS is_busy"), n_busy)
+    places = "posexplode_outer(if(is_busy, partners, NULL)) AS (single, lane)"
+    parts = {
+        name: F.expr(f"if(is_busy, slice({name}, single + 1, 1), {name})")
+        for name in ("partners", "partner_weights")
+    }
+    marked = fans.join(marks, "node_a", "left").selectExpr("*", places)
+    return marked.withColumns(parts).drop("is_busy", "single")
+
+
 def by_first_node(fans: DataFrame, n_paths: float) -> DataFrame:
-    """Bring together the fans of each `node_a`, in enough tasks for `n_paths` unfolded rows.
+    """Bring together the fans of each `node_a` and lane, in enough tasks for `n_paths` rows."""
+    return fans.repartition(task_count(fans.sparkSession, n_paths), "node_a", *_placement(fans))
+
+
+def by_shard(fans: DataFrame, n_paths: float, n_chosen: int, num_shards: int) -> DataFrame:
+    """Like `by_first_node`, but a task gets only a few of the `n_chosen` shards that occur.
 
-    Of W two-step walks in a graph at most W^(3/4) start at one node, so this is balanced.
+    It can then write its pairs to their shards' folders as they are, in a few files.
     """
-    return fans.repartition(task_count(fans.sparkSession, n_paths), "node_a")
+    tasks = task_count(fans.sparkSession, n_paths)
+    buckets = F.lit(math.ceil(_BUCKETS_PER_TASK * tasks / max(n_chosen, 1)))
+    bucket = F.pmod(F.xxhash64("node_a", *_placement(fans)), buckets)
+    placed = fans.withColumns({"shard": shard_of_pair(num_shards), "bucket": bucket})
+    return placed.repartition(tasks, "shard", "bucket")
 
 
 def pair_totals(fans: DataFrame, **measures: Column) -> DataFrame:
@@ -86,8 +119,12 @@ def pair_totals(fans: DataFrame, **measures: Column) -> DataFrame:
     """
     return (
         unfold(fans)
-        .groupBy(PAIR)
+        .groupBy(*PAIR, *_placement(fans))
         .agg(*named(measures), F.expr("bit_or(if(hub IS NULL, 1, 2)) AS kinds"))
         .where("kinds >= 2")
         .selectExpr(*PAIR, *measures, "kinds = 3 AS linked")
     )
+
+
+def _placement(fans: DataFrame) -> list[str]:
+    return [name for name in _PLACEMENT if name in fans.columns]

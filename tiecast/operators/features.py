@@ -1,6 +1,6 @@
 """The features that describe a candidate pair to the link model, and its label."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiecast.defaults import NUM_GROUPS, SEED, TRAIN_SHARE
@@ -46,8 +46,17 @@ def label_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def drop_known_edges(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The pairs without an edge, with `linked` false."""
-    return pairs.join(edges.select(PAIR), PAIR, "left_anti").withColumn("linked", F.lit(False))
+    """The distinct pairs without an edge, with `linked` false.
+
+    Edges are sorted in just before their pairs. Unlike a join by pair, this leaves the rows dealt
+    and sorted by `node_a`, as the join with that node's profile needs them.
+    """
+    mixed = pairs.withColumn("linked", F.lit(False)).unionByName(
+        edges.select(*PAIR, F.lit(True).alias("linked")), allowMissingColumns=True
+    )
+    in_order = Window.partitionBy("node_a").orderBy("node_b", F.desc("linked"))
+    unseen = ~F.lag("node_b").over(in_order).eqNullSafe(F.col("node_b"))
+    return mixed.withColumn("unseen", unseen).where("unseen AND NOT linked").drop("unseen")
 
 
 def attach_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -91,6 +100,14 @@ def pair_features(
 
     By default two features are taken in whole numbers, which is what stored models expect.
     """
+    described = attach_profiles(pairs.where("node_a < node_b"), profiles)
+    return derive_features(described, group_links, integer_division)
+
+
+def derive_features(
+    described: DataFrame, group_links: DataFrame, integer_division: bool = True
+) -> DataFrame:
+    """`pair_features` for pairs that have their profiles already. This takes no shuffle."""
     degrees = F.col("degree_a").cast("double"), F.col("degree_b").cast("double")
     odds = indices.group_link_odds(F.col("links"), F.col("potential"), integer_division)
     derived = {
@@ -101,7 +118,6 @@ def pair_features(
         ),
         "group_link_odds": F.zeroifnull(odds),
     }
-    described = attach_profiles(pairs.where("node_a < node_b"), profiles)
     return (
         attach_group_links(described, group_links)
         .withColumns(derived)

@@ -48,6 +48,32 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank
     return running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
+def numbered(rows: DataFrame, order: Order) -> DataFrame:
+    """`ranked` without keys, in one shuffle: rows are numbered in the range that sorts them.
+
+    Their input partition breaks ties, so that even identical rows can fill several ranges.
+    """
+    ranges = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .drop("_origin")
+    )
+    # One row per range.
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(F.min("_id").alias("first"), F.count("*").alias("n"))
+        .selectExpr(
+            "_range",
+            "sum(n) OVER (ORDER BY _range) - n - first + 1 AS _offset",
+            "sum(n) OVER () AS rank_total",
+        )
+    )
+    placed = ranges.join(F.broadcast(materialize(offsets)), "_range")
+    return placed.selectExpr(*rows.columns, "_id + _offset AS rank", "rank_total")
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

@@ -70,13 +70,29 @@ def recommendation_lists(scores: DataFrame, part_size: int = ordering.PART_SIZE)
 
     A long list is sorted in parts by several tasks; only its ids meet in the final row.
     """
-    entries = F.sort_array(F.collect_list(F.struct(-F.col("score"), "candidate")))
-    parts = (
+    return ordering.join_parts(list_parts(scores, part_size), "node", "candidates")
+
+
+def list_parts(scores: DataFrame, part_size: int = ordering.PART_SIZE) -> DataFrame:
+    """Each node's `candidates` and `scores`, best first, in parts that start at `first_rank`."""
+    entries = F.expr("sort_array(collect_list(struct(-score, candidate, score))) AS entries")
+    return (
         ordering.cut_into_parts(scores, "node", best_first(), part_size)
         .groupBy("node", "part", "n_parts")
-        .agg(entries["candidate"].alias("candidates"))
+        .agg(entries)
+        .selectExpr(
+            "* EXCEPT (entries)",
+            f"part * {part_size} + 1 AS first_rank",
+            "entries.candidate AS candidates",
+            "entries.score AS scores",
+        )
     )
-    return ordering.join_parts(parts, "node", "candidates")
+
+
+def list_entries(parts: DataFrame) -> DataFrame:
+    """The rows of `rank_suggestions` from those of `list_parts`, without sorting again."""
+    entries = parts.selectExpr("*", "posexplode(candidates) AS (place, candidate)")
+    return entries.selectExpr(*SUGGESTION, "first_rank + place AS rank", "scores[place] AS score")
 
 
 def recommendation_lines(lists: DataFrame) -> DataFrame:
@@ -90,15 +106,9 @@ def recommendation_lines(lists: DataFrame) -> DataFrame:
 
 def rank_scores(scores: DataFrame) -> DataFrame:
     """All rows in one order by descending score, with `rank` and the `top_percent` they are in."""
-    distinct = scores.groupBy(*SUGGESTION, "score").agg(F.count("*").alias("copies"))
-    order = [F.desc("score"), *SUGGESTION]
-    placed = ordering.running_totals(distinct, [], order, last=F.col("copies"))
-    return (
-        ordering.count_up_to(placed, F.col("copies"), "copy")
-        .selectExpr("last - copies + copy AS rank", *SUGGESTION, "score", "last_total AS n")
-        .withColumn("top_percent", F.expr("int((100 * rank + n - 1) div n)"))
-        .drop("n")
-    )
+    share = "int((100 * rank + rank_total - 1) div rank_total) AS top_percent"
+    in_order = ordering.numbered(scores, [F.desc("score"), *SUGGESTION])
+    return in_order.selectExpr("rank", *SUGGESTION, "score", share)
 
 
 def fresh_suggestions(

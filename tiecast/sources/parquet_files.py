@@ -26,11 +26,14 @@ def finished_shards(spark: SparkSession, path: str) -> set[int]:
 
 
 def write_pair_shards(pair_scores: DataFrame, path: str, shards: Collection[int]) -> None:
-    """Store the given shards in one pass. A shard without pairs gets an empty folder."""
+    """Store the given shards in one pass. A shard without pairs gets an empty folder.
+
+    The rows are not shuffled, so each partition writes a file for every shard that it holds.
+    """
     spark = pair_scores.sparkSession
     with folders.OwnFolder(spark, path, "_staging") as staging:
-        by_shard = pair_scores.select(PAIR_SCORES.names).hint("rebalance", "shard")
-        by_shard.write.partitionBy("shard").parquet(f"{staging.path}/pairs")
+        rows = pair_scores.select(PAIR_SCORES.names)
+        rows.write.partitionBy("shard").parquet(f"{staging.path}/pairs")
         filled = finished_shards(spark, f"{staging.path}/pairs")
         for shard in shards:
             if shard in filled:
