@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+from tests.helpers import graph_of, rows
+from tiecast.operators import candidates, ordering
 from tiecast.operators.joins import tiled_join
 from tiecast.plans.backfill import arrival_batches
-from tiecast.queries import cleaning, evaluation, features, inputs, suggestions
+from tiecast.plans.link_prediction import Folders, LinkPrediction
+from tiecast.queries import cleaning, evaluation, features, inputs, modelling, suggestions
 from tiecast.session import sized, task_count
+from tiecast.sources.csv_files import write_interactions
+from tiecast.sources.scratch import materialize
 from tiecast.sources.tables import load_table
 
 
@@ -39,6 +43,50 @@ def test_paths_are_added_up_and_ranked_where_they_are_unfolded(scattered, data_d
     assert "Exchange" not in after_unfolding
 
 
+def test_shards_are_written_where_their_paths_are_unfolded(scattered, data_dirs, plan_of):
+    pairs = candidates.generate_candidates(inputs.graph(scattered, data_dirs["odd"]))
+    plan = plan_of(pairs)
+    assert "Exchange" not in plan[: plan.index("posexplode(partners")]
+    files = rows(pairs.select("shard", F.spark_partition_id()).distinct())
+    assert len(files) == len(dict(files))
+
+
+def test_the_paths_of_a_big_node_are_shared_by_several_tasks(scattered):
+    legs = [(0, n) for n in range(1, 50)] + [(n, 100 + n) for n in range(1, 50)]
+    pairs = candidates.pair_scores(graph_of(scattered, legs, block_size=8))
+    tasks = rows(pairs.select("node_a", F.spark_partition_id()))
+    assert len({task for node, task in tasks if node == 0}) > 1
+
+
+def test_scoring_shuffles_the_pairs_once_per_end(scattered, data_dirs, plan_of, tmp_path):
+    jobs = LinkPrediction(scattered, Folders.under(str(tmp_path)))
+    write_interactions(load_table(scattered, data_dirs["odd"], "interactions"), jobs.folders.source)
+    for job in (jobs.clean_interactions, jobs.build_graph, jobs.generate_candidates):
+        job()
+    plan = re.sub(r"#\w+", "", plan_of(jobs.unlinked_pairs()))
+    keys = re.findall(r"Exchange \w+\((.*), \d+\)", plan)
+    # Each key occurs once for the pairs and once for the profiles.
+    assert sorted(keys) == ["node_a", "node_a", "node_b", "node_b"]
+
+
+def test_rankings_are_cut_before_their_first_shuffle(scattered, data_dirs, plan_of):
+    plan = plan_of(modelling.compare_model_rankings(scattered, data_dirs["odd"]))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan[plan.rindex("Exchange") :])
+
+
+def test_ranking_all_scores_takes_one_shuffle(scattered, data_dirs, plan_of, monkeypatch):
+    written = []
+
+    def record(table):
+        written.extend([table] if table.sparkSession is scattered else [])
+        return materialize(table)
+
+    monkeypatch.setattr(ordering, "materialize", record)
+    result = suggestions.rank_scores(scattered, data_dirs["odd"])
+    plans = [plan_of(table) for table in (*written, result) if "score" in table.columns]
+    assert re.findall(r"Exchange (\w+)partitioning", "".join(plans)) == ["range"]
+
+
 def test_the_vote_is_one_shuffle_of_partial_counts(spark, data_dirs, plan_of):
     plan = plan_of(cleaning.resolve_groups(spark, data_dirs["small"]))
     assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
@@ -60,6 +108,13 @@ def test_only_a_small_side_is_broadcast(spark, plan_of):
     assert "Broadcast" not in plan_of(table.join(sized(table, 1000, array_bytes=10**10), "id"))
 
 
+def test_a_lower_broadcast_threshold_is_respected(scattered, plan_of):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    table = scattered.range(10**12)
+    assert "Broadcast" in plan_of(table.join(sized(table, 100), "id"))
+    assert "Broadcast" not in plan_of(table.join(sized(table, 1000), "id"))
+
+
 def test_tasks_grow_with_the_work(spark):
     counts = [task_count(spark, n_rows) for n_rows in (0, 10**7, 10**13)]
     assert 1 < counts[0] < counts[1] < counts[2]

@@ -1,14 +1,14 @@
 """Testing four graph scores against the contacts that began after the graph was taken.
 
-All unlinked candidates take part. Those that share nothing but one big hub have scores that depend
-only on that hub and their two degrees, so they are counted by degree instead of being listed.
+All unlinked candidates take part. Those that share nothing but big hubs have scores that depend
+only on these hubs and their two degrees, so they are counted by degree instead of being listed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.functions import indices
-from tiecast.functions.numeric import pairs_among, six_decimals, sums
+from tiecast.functions.numeric import six_decimals, sums
 from tiecast.operators.big_hubs import PairCensus
 from tiecast.operators.closeness import common_neighbor_scores
 from tiecast.operators.graph import Graph
@@ -107,67 +107,46 @@ class _Candidates:
     def __init__(self, graph: Graph):
         census = PairCensus.take(graph)
         self._listed = _scored(graph.with_pair_degrees(census.entries.where("NOT linked")))
-        self._members = None
-        if census.hub_arcs is not None:
-            self._members = census.hub_arcs.selectExpr(
-                "neighbor AS hub", "hub_degree", "node", "degree"
-            )
+        self._presumed = census.presumed
 
     def by_score(self) -> DataFrame:
         """All candidates."""
-        if self._members is None:
+        if not self._presumed:
             return self._listed
         return self._listed.unionByName(self._degree_classes(), allowMissingColumns=True)
 
     def tied_by_first_node(self, cut: DataFrame) -> DataFrame:
         """The candidates with the score of `cut`, told apart by `node_a` at least."""
         tied = self._listed.join(cut, ["heuristic", "score"])
-        if self._members is None:
+        if not self._presumed:
             return tied
         classes = self._degree_classes().drop("n_pairs").join(cut, ["heuristic", "score"])
-        askers = classes.join(self._side("a"), ["hub", "hub_degree", "degree_a"])
-        partners = self._members.selectExpr("hub", "degree AS degree_b", "node AS node_a")
+        askers = classes.join(self._presumed.side("a"), ["circle_a", "degree_a"])
+        partners = self._presumed.side("b").withColumnRenamed("node_b", "node_a")
         # Going down the ids, an asker has passed exactly its partners of higher id.
         passed = running_totals(
             askers.unionByName(partners, allowMissingColumns=True),
-            ["hub", "degree_b"],
+            ["circle_b", "degree_b"],
             [F.desc("node_a"), F.asc_nulls_last("heuristic")],
-            n_pairs=F.col("heuristic").isNull().cast("int"),
+            n_passed=F.col("heuristic").isNull().cast("int"),
         )
-        return tied.unionByName(passed.dropna(subset="heuristic"), allowMissingColumns=True)
+        counted = passed.dropna(subset="heuristic").withColumn("n_pairs", F.expr("sign * n_passed"))
+        return tied.unionByName(counted, allowMissingColumns=True)
 
     def tied_with_first_node(self, cut: DataFrame) -> DataFrame:
         """The candidates with the score and the `node_a` of `cut`, one by one."""
         wanted = F.col("node_a").isin([row.node_a for row in cut.collect()])
         pairs = self._listed
-        if self._members is not None:
-            around = self._side("a").join(self._side("b"), ["hub", "hub_degree"])
-            presumed = _presumed(around.where("node_a < node_b"), F.lit(1))
-            pairs = pairs.unionByName(presumed, allowMissingColumns=True)
+        if self._presumed:
+            around = (
+                self._presumed.side("a")
+                .join(self._presumed.blocks, "circle_a")
+                .join(self._presumed.side("b"), "circle_b")
+                .where("node_a < node_b")
+                .withColumnRenamed("sign", "n_pairs")
+            )
+            pairs = pairs.unionByName(_scored(around), allowMissingColumns=True)
         return pairs.where(wanted).join(cut, ["heuristic", "score", "node_a"])
 
-    def _side(self, side: str) -> DataFrame:
-        return self._members.toDF("hub", "hub_degree", f"node_{side}", f"degree_{side}")
-
     def _degree_classes(self) -> DataFrame:
-        """The presumed pairs per hub and two degrees, counted where `degree_a` <= `degree_b`.
-
-        A graph of m links has at most 2 sqrt(m) distinct degrees.
-        """
-        first, second = (
-            self._side(side)
-            .groupBy("hub", "hub_degree", f"degree_{side}")
-            .agg(F.count("*").alias(f"n_{side}"))
-            for side in "ab"
-        )
-        n_pairs = (
-            F.when(F.expr("degree_a = degree_b"), pairs_among(F.col("n_a")))
-            .when(F.expr("degree_a < degree_b"), F.expr("n_a * n_b"))
-            .otherwise(0)
-        )
-        return _presumed(first.join(second, ["hub", "hub_degree"]), n_pairs)
-
-
-def _presumed(rows: DataFrame, n_pairs: Column) -> DataFrame:
-    scores = {"common_neighbors": F.lit(1), "adamic_adar": indices.adamic_adar_term("hub_degree")}
-    return _scored(rows.withColumns({**scores, "n_pairs": n_pairs}))
+        return _scored(self._presumed.counts(by_degree=True))

@@ -2,19 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.functions.indices import adamic_adar_term
-from tiecast.functions.numeric import sums
+from tiecast.functions.numeric import pairs_among, sums
 from tiecast.operators import fans
-from tiecast.operators.closeness import shared_neighbors
+from tiecast.operators.closeness import shared_neighbors, twin_classes
 from tiecast.operators.graph import Graph
 from tiecast.operators.ordering import ranked
 from tiecast.schemas import PAIR
 from tiecast.session import sized
 from tiecast.sources.scratch import materialize
 
+_SCORES = ("common_neighbors", "adamic_adar")
+
 
 def small_hub_fans(graph: Graph, both_ways: bool = False) -> DataFrame:
     """The fans of the hubs that are not big, with their Adamic-Adar `term`, and all link marks."""
@@ -45,19 +47,83 @@ def big_hub_terms(graph: Graph, pairs: DataFrame, hub_arcs: DataFrame) -> DataFr
     return shared.join(sized(hubs, graph.n_big), "hub").drop("hub")
 
 
+@dataclass(frozen=True)
+class PresumedPairs:
+    """The pairs that share a big hub, as if they were unlinked and shared no small one.
+
+    Attributes:
+        members: `circle`, `node` and `degree`. A circle holds the neighbours of one big hub, or
+            the nodes that have the very same two or more big hubs.
+        blocks: rows that stand for all pairs between `circle_a` and `circle_b`, in both orders,
+            with their two scores and a `sign`. Each hub has a block as if its pairs shared it
+            alone. Where circles share several hubs, blocks of sign -1 take that back.
+    """
+
+    members: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def around(cls, graph: Graph, hub_arcs: DataFrame) -> "PresumedPairs":
+        """The circles and blocks of the rows of `arcs_to_big_hubs`."""
+        classes = twin_classes(hub_arcs.where("place_total > 1"))
+        firsts = classes.where("node = twin")
+        related = _pairs_that_may_share_two_hubs(graph, hub_arcs.join(firsts, "node", "left_semi"))
+        related = related.distinct().union(firsts.select("node", "twin"))
+        terms = materialize(big_hub_terms(graph, related, hub_arcs))
+        several = materialize(terms.groupBy(PAIR).agg(*sums(_SCORES)).where("common_neighbors > 1"))
+        corrections = several.withColumn("sign", F.lit(1)).unionByName(
+            terms.join(several, PAIR, "left_semi").withColumn("sign", F.lit(-1))
+        )
+        orders = "explode(array_distinct(array(array(node_a, node_b), array(node_b, node_a)))) ends"
+        between_classes = corrections.selectExpr("*", orders).select(
+            _circle("class", "ends[0]"), _circle("class", "ends[1]"), *_SCORES, "sign"
+        )
+        own = _circle("hub", "node")
+        of_hubs = graph.big_nodes.select(own, own, F.lit(1), adamic_adar_term("degree"), F.lit(1))
+        members = hub_arcs.select(_circle("hub", "neighbor"), "node", "degree").union(
+            graph.with_degree(classes, "node", "degree").select(
+                _circle("class", "twin"), "node", "degree"
+            )
+        )
+        blocks = of_hubs.union(between_classes).toDF("circle_a", "circle_b", *_SCORES, "sign")
+        return cls(materialize(members.toDF("circle", "node", "degree")), materialize(blocks))
+
+    def side(self, side: str) -> DataFrame:
+        """`members` with the suffix `_a` or `_b`."""
+        return self.members.toDF(*(f"{name}_{side}" for name in self.members.columns))
+
+    def counts(self, by_degree: bool = False) -> DataFrame:
+        """The blocks, on request cut by both degrees, with their signed `n_pairs`.
+
+        Of a block's two orders one gets the count. A graph of m links has at most 2 sqrt(m)
+        distinct degrees.
+        """
+        blocks, cells = self.blocks, []
+        for side in "ab":
+            cell = [f"circle_{side}", f"degree_{side}"] if by_degree else [f"circle_{side}"]
+            sizes = self.side(side).groupBy(cell).agg(F.count("*").alias(f"n_{side}"))
+            blocks = blocks.join(sizes, f"circle_{side}")
+            cells.append(F.struct(cell))
+        n_pairs = (
+            F.when(cells[0] == cells[1], pairs_among(F.col("n_a")))
+            .when(cells[0] < cells[1], F.expr("n_a * n_b"))
+            .otherwise(0)
+        )
+        return blocks.withColumn("n_pairs", F.col("sign") * n_pairs)
+
+
 @dataclass(frozen=True)
 class PairCensus:
     """An exact account of all candidates of a simple graph, for reports that only count them.
 
-    Every two neighbours of a big hub are *presumed* to be unlinked and to share that hub alone.
-    Such pairs can be counted by arithmetic on `hub_arcs`, which is None without big hubs.
+    The pairs around big hubs are `presumed` and counted by arithmetic; None without big hubs.
 
     `entries` holds the rest: each other candidate with its `common_neighbors`, `adamic_adar`,
     `linked` and `n_pairs` = 1, and each wrong presumption once more with `n_pairs` = -1.
     """
 
     entries: DataFrame
-    hub_arcs: DataFrame | None
+    presumed: PresumedPairs | None
 
     @classmethod
     def take(cls, graph: Graph) -> "PairCensus":
@@ -74,15 +140,19 @@ class PairCensus:
             _merged(
                 _totals(small.join(near, "node_a", "left_semi")),
                 graph.links.join(near, "node_a", "left_semi").withColumn("linked", F.lit(True)),
-                _pairs_that_may_share_two_hubs(graph, hub_arcs),
             )
         )
-        presumed = materialize(big_hub_terms(graph, exceptions, hub_arcs))
+        terms = big_hub_terms(graph, exceptions, hub_arcs)
+        presumed = materialize(terms.groupBy(PAIR).agg(*sums(_SCORES)))
         corrected = _merged(exceptions, presumed).where("common_neighbors > 0")
         entries = _counted(untouched.unionByName(corrected), 1).unionByName(
             _counted(presumed, -1), allowMissingColumns=True
         )
-        return cls(entries.fillna(False, "linked"), hub_arcs)
+        return cls(entries.fillna(False, "linked"), PresumedPairs.around(graph, hub_arcs))
+
+
+def _circle(kind: str, node: str) -> Column:
+    return F.expr(f"concat('{kind} ', {node})")
 
 
 def _totals(pair_fans: DataFrame) -> DataFrame:
@@ -96,8 +166,7 @@ def _counted(pairs: DataFrame, n_pairs: int) -> DataFrame:
 def _merged(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
-    scores = sums(["common_neighbors", "adamic_adar"])
-    return first.groupBy(PAIR).agg(*scores, F.bool_or("linked").alias("linked"))
+    return first.groupBy(PAIR).agg(*sums(_SCORES), F.bool_or("linked").alias("linked"))
 
 
 def _pairs_that_may_share_two_hubs(graph: Graph, hub_arcs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tiecast.functions.numeric import named
 from tiecast.functions.pairs import ordered_pair
 from tiecast.operators.graph import Graph
 from tiecast.schemas import PAIR
+from tiecast.sources.scratch import materialize
 
 
 def from_smaller_end(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -50,6 +51,17 @@ def with_common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     return pairs.join(counts, PAIR, "left").fillna(0, "common_neighbors")
 
 
+def twin_classes(arcs: DataFrame) -> DataFrame:
+    """Each `node` of distinct arcs with its `twin`: the smallest node with the same neighbours.
+
+    Sets are compared by their size and a 128-bit hash, so that no list has to be collected.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "neighbor")) for seed in range(2))
+    sets = materialize(arcs.groupBy("node").agg(F.array(F.count("*"), *hashes).alias("set")))
+    firsts = sets.groupBy("set").agg(F.min("node").alias("twin"))
+    return materialize(sets.join(firsts, "set").drop("set"))
+
+
 def answer_requests(graph: Graph, requests: DataFrame) -> DataFrame:
     """For each request, how `node` and `peer` stand to each other, and four similarity indices."""
     asked = requests.select(

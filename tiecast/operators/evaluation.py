@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiecast.functions.numeric import pairs_among, six_decimals, sums
+from tiecast.functions.numeric import six_decimals, sums
 from tiecast.operators.big_hubs import PairCensus
 from tiecast.operators.closeness import common_neighbor_scores, with_common_neighbors
 from tiecast.operators.graph import BLOCK_SIZE, Graph
@@ -11,7 +11,6 @@ from tiecast.operators.ordering import running_totals, top_k
 from tiecast.operators.suggestions import SUGGESTION, best_first, mirror_scores
 from tiecast.operators.top_candidates import adamic_adar_suggestions
 from tiecast.schemas import PAIR
-from tiecast.session import task_count
 from tiecast.sources.scratch import materialize
 
 
@@ -55,14 +54,16 @@ def suggestion_exposure(graph: Graph, suggestions: DataFrame) -> DataFrame:
 
 def closure_by_common_neighbors(graph: Graph, later_links: DataFrame) -> DataFrame:
     """By number of common neighbours, how many pairs are linked and how many became so later."""
-    counted = PairCensus.take(graph).entries.selectExpr(
+    census = PairCensus.take(graph)
+    counted = census.entries.selectExpr(
         "common_neighbors", "n_pairs", "int(linked) AS n_linked", "0 AS n_new"
     )
-    presumed = graph.big_nodes.select(F.lit(1), pairs_among(F.col("degree")), F.lit(0), F.lit(0))
+    if census.presumed:
+        presumed = census.presumed.counts().selectExpr("common_neighbors", "n_pairs", "0", "0")
+        counted = counted.union(presumed)
     new = common_neighbor_scores(graph, later_links.join(graph.links, PAIR, "left_anti"))
     return (
-        counted.union(presumed)
-        .union(new.selectExpr("common_neighbors", "0", "0", "1"))
+        counted.union(new.selectExpr("common_neighbors", "0", "0", "1"))
         .groupBy("common_neighbors")
         .agg(*sums(["n_pairs", "n_linked", "n_new"]))
         .where("n_pairs > 0")
@@ -74,15 +75,14 @@ def closure_by_common_neighbors(graph: Graph, later_links: DataFrame) -> DataFra
     )
 
 
-def compare_rankings(
-    pairs: DataFrame, n_pairs: int, first: str, second: str, k: int = 10
-) -> DataFrame:
-    """How far each node's top `k` differs between two score columns of `n_pairs` candidates."""
+def compare_rankings(pairs: DataFrame, first: str, second: str, k: int = 10) -> DataFrame:
+    """How far each node's top `k` differs between two score columns of the candidates.
+
+    Every task keeps only its own top `k` of each node before the shuffle.
+    """
     rounded = pairs.withColumns({name: six_decimals(F.col(name)) for name in (first, second)})
-    entries = (
-        mirror_scores(rounded, first, second)
-        .repartition(task_count(pairs.sparkSession, 2 * n_pairs), "node")
-        .select(*SUGGESTION, F.posexplode(F.array(first, second)).alias("model", "score"))
+    entries = mirror_scores(rounded, first, second).select(
+        *SUGGESTION, F.posexplode(F.array(first, second)).alias("model", "score")
     )
     return (
         top_k(entries, ["node", "model"], best_first(), k)
