@@ -136,8 +136,7 @@ def test_rooted_pagerank(result, data_dir):
     for root in roots:
         listed, true = lists.get(root, {}), dict(zip(nodes, shares[:, nodes.index(root)]))
         strangers = reachable(root, neighbors) - neighbors[root] - {root}
-        assert len(listed) <= 10 and set(listed) <= strangers
-        assert listed or not strangers
+        assert len(listed) == min(10, len(strangers)) and set(listed) <= strangers
         tenth = min(listed.values()) if len(listed) == 10 else 0
         for node in strangers:
             assert true[node] <= listed.get(node, tenth) + 0.0005 * len(neighbors[node])

@@ -59,16 +59,19 @@ def label_communities(graph: Graph, steps: int = 10) -> DataFrame:
 def modularity_communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
     """Connected communities that no merger of two would improve by more than `tolerance`.
 
-    Propagated labels are split into their connected pieces, and the pieces are merged while that
-    pays; neither lowers modularity. If one label floods half the graph, merging is also tried
-    from single nodes, and the better division wins.
+    Communities are merged while that pays, from two starts, and the better division wins. One start
+    is the connected pieces of propagated labels, so the result is never worse than those labels.
+    The other is single nodes, for graphs in which one label floods everything.
     """
     alone = graph.nodes.selectExpr("node", "node AS label")
-    inside = _inside_links(graph, propagate_labels(graph))
-    pieces = materialize(relabel(alone, component_labels(inside)))
-    largest = pieces.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    starts = [pieces, alone] if 2 * largest > graph.n_nodes else [pieces]
-    divisions = [_merge_while_it_pays(graph, start, tolerance) for start in starts]
+
+    def from_labels() -> tuple[float, DataFrame]:
+        inside = _inside_links(graph, propagate_labels(graph))
+        pieces = materialize(relabel(alone, component_labels(inside)))
+        return _merge_while_it_pays(graph, pieces, tolerance)
+
+    from_nodes = partial(_merge_while_it_pays, graph, alone, tolerance)
+    divisions = side_by_side(graph.spark, from_labels, from_nodes)
     modularity, labels = max(divisions, key=lambda division: round(division[0], 9))
     return name_by_smallest_member(labels, "community").withColumn("modularity", F.lit(modularity))
 

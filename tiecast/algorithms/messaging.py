@@ -10,20 +10,27 @@ from tiecast.session import sized
 from tiecast.sources.scratch import Snapshot
 
 
-def spread(graph: Graph, state: DataFrame, sends: Column | bool = True) -> DataFrame:
+def spread(
+    graph: Graph, state: DataFrame, sends: Column | bool = True, first: str | None = None
+) -> DataFrame:
     """Address each row of `state` to its own node and, where `sends` holds, to all neighbours.
 
     `state` needs `node` and `degree`. In the result `node` is the addressee, `own` marks the row
     that a node keeps for itself, and `weight` is that of the arc. A big node sends block by block.
+    If `first` names a column, a row goes only to that many neighbours, those of smallest id.
 
     `state` is read once, so the plan of several chained steps grows only linearly.
     """
-    last_block = F.when(F.lit(sends), F.expr(f"(degree - 1) div {graph.block_size}")).otherwise(-1)
+    size, reach, members = graph.block_size, "degree", "members"
+    if first:
+        reach = f"least(degree, {first})"
+        members = f"slice(members, 1, int(least({first} - block * {size}, {size})))"
+    last_block = F.when(F.lit(sends), F.expr(f"({reach} - 1) div {size}")).otherwise(-1)
     lists = sized(graph.blocks.drop("degree", "strength"), graph.n_nodes, 16 * graph.n_arcs)
     return (
         state.withColumn("block", F.explode_outer(F.sequence(F.lit(-1), last_block)))
         .join(lists, ["node", "block"], "left")
-        .selectExpr("*", "posexplode_outer(members) AS (place, addressee)")
+        .selectExpr("*", f"posexplode_outer({members}) AS (place, addressee)")
         .selectExpr(
             "coalesce(addressee, node) AS node",
             *(name for name in state.columns if name != "node"),

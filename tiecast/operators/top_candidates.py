@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tiecast.functions.indices import adamic_adar_term
 from tiecast.functions.numeric import six_decimals, sums
 from tiecast.operators.big_hubs import arcs_to_big_hubs, big_hub_terms, small_hub_fans
-from tiecast.operators.fans import by_first_node, pair_totals
+from tiecast.operators.fans import by_first_node, pair_totals, split_busy_nodes
 from tiecast.operators.graph import Graph
 from tiecast.operators.ordering import count_up_to, ranked, top_k
 from tiecast.schemas import PAIR
+from tiecast.session import sized
 from tiecast.sources.scratch import materialize
 
 _SCORES = ("adamic_adar", "common_neighbors")
@@ -52,10 +53,40 @@ def adamic_adar_suggestions(graph: Graph, k: int = 10) -> DataFrame:
     return _best(untouched, k).unionByName(_best(completed, k))
 
 
-def small_hub_suggestions(graph: Graph, k: int = 10) -> DataFrame:
-    """A cheaper estimate of `adamic_adar_suggestions` that leaves out the terms of big hubs."""
-    fans = by_first_node(small_hub_fans(graph, both_ways=True), graph.n_small_walks)
-    return _best(_unlinked_totals(fans), k).drop("common_neighbors")
+def estimated_suggestions(graph: Graph, k: int = 10) -> DataFrame:
+    """A cheaper `adamic_adar_suggestions`, in which scores may lack the small terms of big hubs.
+
+    Every node still gets `k` candidates, or all that it has: a list that small hubs leave short is
+    filled with the first members of the node's big hubs.
+    """
+    fans = split_busy_nodes(small_hub_fans(graph, both_ways=True), graph.big_nodes, graph.n_big)
+    lists = _best(_unlinked_totals(by_first_node(fans, graph.n_small_walks)), k)
+    if graph.n_big:
+        lists = materialize(lists)
+        short = graph.nodes.join(lists.where(F.col("rank") == k), "node", "left_anti")
+        listed = lists.drop("rank").toDF(*PAIR, *_SCORES)
+        filled = listed.unionByName(_first_members_of_big_hubs(graph, short, k))
+        lists = _best(filled.groupBy(PAIR).agg(*sums(_SCORES)), k)
+    return lists.drop("common_neighbors")
+
+
+def _first_members_of_big_hubs(graph: Graph, nodes: DataFrame, k: int) -> DataFrame:
+    """Paths from the nodes to strangers. The first k + degree members of a hub include `k`."""
+    big = sized(graph.big_nodes.select("node", "degree"), graph.n_big)
+    seats = ranked(graph.arcs.join(big, "node"), ["node"], ["neighbor"], "seat")
+    seekers = (
+        seats.selectExpr("node AS hub", "degree AS hub_degree", "neighbor AS node_a")
+        .join(nodes.selectExpr("node AS node_a", "degree"), "node_a")
+        .selectExpr("*", f"least({k} + degree, hub_degree) AS n_seats")
+    )
+    return (
+        count_up_to(seekers, F.col("n_seats"), "seat")
+        .join(seats.selectExpr("node AS hub", "seat", "neighbor AS node_b"), ["hub", "seat"])
+        .where("node_a <> node_b")
+        .join(graph.arcs_as(*PAIR), PAIR, "left_anti")
+        .select(*PAIR, adamic_adar_term("hub_degree"), F.lit(1))
+        .toDF(*PAIR, *_SCORES)
+    )
 
 
 def _unlinked_totals(fans: DataFrame, *keep: str) -> DataFrame:
