@@ -1,22 +1,35 @@
 """Groups for the nodes that never report one, taken from their contacts."""
 
+from collections import Counter, defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiecast.algorithms.components import component_labels
 from tiecast.defaults import NUM_GROUPS
 from tiecast.functions.pairs import both_ends
 from tiecast.functions.validity import joins_two_nodes
 from tiecast.operators.groups import endpoint_groups, leading_group
 from tiecast.sources.scratch import materialize
 
+ARCS_PER_PIECE = 1_000_000
 
-def infer_missing_groups(interactions: DataFrame, num_groups: int = NUM_GROUPS) -> DataFrame:
+_FIRST_SPLIT = 6
+
+
+def infer_missing_groups(
+    interactions: DataFrame, num_groups: int = NUM_GROUPS, arcs_per_piece: int = ARCS_PER_PIECE
+) -> DataFrame:
     """For each linked node without a report, the `group_id` that reaches it and its `round_no`.
 
     Groups spread outward from the reporting nodes one link at a time, and a node takes the
     commonest among those that reach it first. Both columns are null if none ever does.
+
+    What the first waves leave, such as long chains, falls into connected pieces. Those of at most
+    `arcs_per_piece` are finished side by side, each in one step. Larger ones go on wave by wave,
+    and are split again whenever the number of waves has doubled.
     """
     reports = endpoint_groups(interactions).where("node IS NOT NULL")
     known = materialize(_commonest_group(reports, num_groups))
@@ -27,18 +40,60 @@ def infer_missing_groups(interactions: DataFrame, num_groups: int = NUM_GROUPS)
         .join(silent, "node", "left_semi")
         .distinct()
     )
-    waves = []
+    linked = arcs.select("node").distinct()
+    reached, wave, next_split = [], 0, _FIRST_SPLIT
     front = known.where("group_id IS NOT NULL")
     while True:
         votes = arcs.join(front.selectExpr("node AS neighbor", "group_id"), "neighbor")
         # Links go both ways, so a wave borders no earlier one than itself and the one before.
-        for wave in waves[-2:]:
-            votes = votes.join(wave.select("node"), "node", "left_anti")
-        front = materialize(_commonest_group(votes, num_groups))
-        waves.append(front.withColumn("round_no", F.lit(len(waves) + 1)))
+        for earlier in reached[-2:]:
+            votes = votes.join(earlier.select("node"), "node", "left_anti")
+        front, wave = materialize(_commonest_group(votes, num_groups)), wave + 1
+        reached.append(front.withColumn("round_no", F.lit(wave)))
         if front.isEmpty():
-            reached = reduce(DataFrame.union, waves)
-            return arcs.select("node").distinct().join(reached, "node", "left")
+            return linked.join(reduce(DataFrame.union, reached), "node", "left")
+        if wave == next_split:
+            so_far = reduce(DataFrame.union, reached)
+            pieces = _pieces(arcs.join(so_far, "node", "left_anti"), front)
+            is_small = F.col("n_arcs") <= arcs_per_piece
+            reached = [materialize(so_far.union(_finish_pieces(pieces.where(is_small), wave)))]
+            arcs, next_split = pieces.where(~is_small).select("node", "neighbor"), 2 * wave
+
+
+def _pieces(arcs: DataFrame, front: DataFrame) -> DataFrame:
+    """The arcs of unreached nodes with their `piece`, its `n_arcs`, and any front node's group."""
+    arcs = materialize(arcs.join(front.toDF("neighbor", "group_id"), "neighbor", "left"))
+    inner = arcs.where("group_id IS NULL AND node < neighbor")
+    labels = component_labels(inner.selectExpr("node AS node_a", "neighbor AS node_b"))
+    placed = materialize(
+        arcs.join(labels, "node", "left").selectExpr(*arcs.columns, "ifnull(label, node) AS piece")
+    )
+    sizes = materialize(placed.groupBy("piece").agg(F.count("*").alias("n_arcs")))
+    return placed.join(sizes, "piece")
+
+
+def _finish_pieces(pieces: DataFrame, waves_done: int) -> DataFrame:
+    """All further waves of each piece."""
+
+    def finish(piece: pa.Table) -> pa.Table:
+        neighbors, votes, found, wave = defaultdict(list), defaultdict(Counter), {}, waves_done
+        for arc in piece.select(["node", "neighbor", "group_id"]).to_pylist():
+            if arc["group_id"] is None:
+                neighbors[arc["node"]].append(arc["neighbor"])
+            else:
+                votes[arc["node"]][arc["group_id"]] += 1
+        while votes:
+            front = {node: max(sorted(own), key=own.get) for node, own in votes.items()}
+            votes, wave = defaultdict(Counter), wave + 1
+            for node, group in front.items():
+                found[node] = {"node": node, "group_id": group, "round_no": wave}
+                for other in neighbors[node]:
+                    if other not in found and other not in front:
+                        votes[other][group] += 1
+        columns = {"node": pa.int64(), "group_id": pa.int64(), "round_no": pa.int32()}
+        return pa.Table.from_pylist(list(found.values()), pa.schema(columns))
+
+    return pieces.groupBy("piece").applyInArrow(finish, "node long, group_id long, round_no int")
 
 
 def _commonest_group(votes: DataFrame, num_groups: int) -> DataFrame:

@@ -1,16 +1,24 @@
 """One-to-one matching of scored pairs, best scores first."""
 
+import math
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiecast.algorithms.components import component_labels
 from tiecast.algorithms.messaging import Iteration
 from tiecast.functions.pairs import ordered_pair
-from tiecast.operators.ordering import top_k
+from tiecast.operators.ordering import ranked, top_k
 from tiecast.schemas import PAIR
 from tiecast.sources.scratch import materialize
 
+PAIRS_PER_WALK = 1_000_000
+
+# A pass that leaves more than this share of the pairs has met chains or ties.
+_SLOW_PASS = 0.75
+
 
 def locally_best_pairs(pairs: DataFrame) -> DataFrame:
     """The pairs that come first for both their ends, by descending `score` and then by ids."""
@@ -19,20 +27,48 @@ def locally_best_pairs(pairs: DataFrame) -> DataFrame:
     return choices.groupBy(*PAIR, "score").count().where("count = 2").drop("count")
 
 
-def match_introductions(scores: DataFrame) -> DataFrame:
+def match_introductions(scores: DataFrame, pairs_per_walk: int = PAIRS_PER_WALK) -> DataFrame:
     """The pairs that a walk down all scores would choose, skipping nodes that are taken.
 
-    A pair that comes first for both its ends is chosen whatever happens elsewhere. So each pass
-    takes all of those and drops the pairs that they block; with scores in no special order, the
-    passes number O(log n).
+    A pair that comes first for both its ends is chosen whatever happens elsewhere. So a pass takes
+    all of those and drops the pairs that they block; with scores in no special order, the passes
+    number O(log n). After a pass that achieves little, the connected pieces of what remains are
+    walked side by side, each through its best `pairs_per_walk` pairs.
     """
     suggested = scores.where("node <> candidate").groupBy(ordered_pair("node", "candidate"))
     waiting = Iteration(materialize(suggested.agg(F.max("score").alias("score"))))
-    chosen = []
-    while True:
-        chosen.append(materialize(locally_best_pairs(waiting.rows)))
-        if waiting.advance(lambda pairs: _unblocked(pairs, chosen[-1])).isEmpty():
-            return reduce(DataFrame.union, chosen)
+    chosen, n_waiting, slow = [], waiting.rows.count(), False
+    while n_waiting or not chosen:
+        if slow:
+            chosen.append(materialize(_walk_pieces(waiting.rows, n_waiting, pairs_per_walk)))
+        else:
+            chosen.append(materialize(locally_best_pairs(waiting.rows)))
+        n_left = waiting.advance(lambda pairs: _unblocked(pairs, chosen[-1])).count()
+        n_waiting, slow = n_left, n_left > _SLOW_PASS * n_waiting
+    return reduce(DataFrame.union, chosen)
+
+
+def _walk_pieces(pairs: DataFrame, n_pairs: int, pairs_per_walk: int) -> DataFrame:
+    """The choices among the first pairs of bundles of whole pieces; no later pair affects them."""
+
+    def walk(bundle: pa.Table) -> pa.Table:
+        bundle, taken, chosen = bundle.sort_by("rank"), set(), []
+        for row, ends in enumerate(zip(bundle["node_a"].to_pylist(), bundle["node_b"].to_pylist())):
+            if taken.isdisjoint(ends):
+                taken.update(ends)
+                chosen.append(row)
+        return bundle.take(chosen).select(["node_a", "node_b", "score"])
+
+    n_bundles = math.ceil(4 * n_pairs / pairs_per_walk)
+    bundles = component_labels(pairs.select(PAIR)).selectExpr(
+        "node AS node_a", f"pmod(xxhash64(label), {n_bundles}) AS bundle"
+    )
+    return (
+        ranked(pairs.join(bundles, "node_a"), ["bundle"], [F.desc("score"), *PAIR])
+        .where(F.col("rank") <= pairs_per_walk)
+        .groupBy("bundle")
+        .applyInArrow(walk, "node_a long, node_b long, score double")
+    )
 
 
 def _unblocked(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
