@@ -4,6 +4,7 @@ Pooling adjacent violators gives the same fit in whatever order they are pooled.
 are pooled in parallel, and their few remaining steps are pooled again, level by level.
 """
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +58,7 @@ def _pool_runs(steps: DataFrame, run_length: int) -> DataFrame:
 
     def pool(run: pd.DataFrame) -> pd.DataFrame:
         run = run.sort_values("first_no", ignore_index=True)
-        pooled = []
-        for first, (rows, hits) in enumerate(zip(run.n_rows.tolist(), run.positives.tolist())):
-            while pooled and pooled[-1][2] * rows >= hits * pooled[-1][1]:
-                first, earlier_rows, earlier_hits = pooled.pop()
-                rows, hits = rows + earlier_rows, hits + earlier_hits
-            pooled.append((first, rows, hits))
-        firsts, n_rows, positives = map(list, zip(*pooled))
+        firsts, n_rows, positives = _rising_steps(run.n_rows.to_numpy(), run.positives.to_numpy())
         ends = run.iloc[[first - 1 for first in firsts[1:]] + [-1]]
         return run.iloc[firsts].assign(
             last_no=ends.last_no.values,
@@ -76,6 +71,27 @@ def _pool_runs(steps: DataFrame, run_length: int) -> DataFrame:
     return runs.applyInPandas(pool, _STEP_SCHEMA)
 
 
+def _rising_steps(n_rows: np.ndarray, positives: np.ndarray) -> list[list[int]]:
+    """The first index, the rows and the positives of each step.
+
+    All falling runs are pooled at once while that removes a tenth of the steps; a stack does the
+    few that remain.
+    """
+    firsts, n_before = np.arange(len(n_rows)), np.inf
+    while len(firsts) < 0.9 * n_before:
+        n_before = len(firsts)
+        rises = np.flatnonzero(np.diff(positives / n_rows, prepend=-1) > 0)
+        firsts = firsts[rises]
+        n_rows, positives = np.add.reduceat(n_rows, rises), np.add.reduceat(positives, rises)
+    pooled = []
+    for first, rows, hits in zip(firsts.tolist(), n_rows.tolist(), positives.tolist()):
+        while pooled and pooled[-1][2] * rows >= hits * pooled[-1][1]:
+            first, earlier_rows, earlier_hits = pooled.pop()
+            rows, hits = rows + earlier_rows, hits + earlier_hits
+        pooled.append((first, rows, hits))
+    return [list(values) for values in zip(*pooled)]
+
+
 def _look_up(points: DataFrame, steps: DataFrame) -> DataFrame:
     """Join each score to its step, by buckets of score numbers to keep it an equi-join."""
     buckets = f"sequence(first_no div {_LOOKUP_BUCKET}, last_no div {_LOOKUP_BUCKET})"

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiecast.defaults import TRAINING_SHARDS
+from tiecast.functions.numeric import sums
 from tiecast.operators.features import NUMERIC_FEATURES
-from tiecast.operators.ordering import running_totals
 from tiecast.operators.scaling import feature_moments
 
+_SKETCH_SIZE = 16_384
+_MERGING_TASKS = 64
+
 
 def scaler_drift(examples: DataFrame, shards: Collection[int] = TRAINING_SHARDS) -> DataFrame:
     """Each feature's mean and deviation in the training shards and among all unlinked pairs.
@@ -96,17 +99,26 @@ def _comoments_per_task(values: DataFrame) -> DataFrame:
 def feature_quantiles(
     examples: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Quantiles of every numeric feature per label.
+    """Quantiles of every numeric feature per label, whose ranks are off by about 0.0002 at most.
 
-    The features derive from counts and repeat a lot, so each task reduces its rows to a histogram
-    of distinct values. That is exact, and unlike quantile summaries, histograms merge in parallel.
+    Each task keeps one KLL sketch (Karnin, Lang and Liberty, 2016) of bounded size per feature and
+    label. The sketches are merged in two levels, so that no task has to merge them all.
     """
-    values = F.posexplode(F.array(*NUMERIC_FEATURES)).alias("slot", "estimate")
-    histogram = examples.select("label", values).groupBy("label", "slot", "estimate").count()
+    sketches = F.array(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE) for name in NUMERIC_FEATURES))
+    ranks = ", ".join(f"{percent / 100}D" for percent in percents)
     return (
-        running_totals(histogram, ["label", "slot"], ["estimate"], reached=F.col("count"))
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .where("percent * reached_total BETWEEN 100 * (reached - count) + 1 AND 100 * reached")
-        .withColumn("feature", F.lit(list(NUMERIC_FEATURES))[F.col("slot")])
-        .selectExpr("int(label) label", "feature", "percent", "reached_total n_rows", "estimate")
+        examples.withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("label", "merger")
+        .agg(F.count("*").alias("n_rows"), sketches.alias("sketches"))
+        .select("label", "n_rows", F.posexplode("sketches").alias("slot", "sketch"))
+        .groupBy("label", "slot")
+        .agg(*sums(["n_rows"]), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_double(sketch, array({ranks})))")
+        .select(
+            F.col("label").cast("int"),
+            F.lit(list(NUMERIC_FEATURES))[F.col("slot")].alias("feature"),
+            F.lit(list(percents))[F.col("pos")].alias("percent"),
+            "n_rows",
+            F.col("col").alias("estimate"),
+        )
     )
