@@ -1,5 +1,8 @@
 """Appends, upserts, deletes and atomic commits of stored tables."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +54,28 @@ def test_a_failed_commit_changes_no_table(store):
         commit.append(LOG, table.withColumn("value", F.raise_error("stopped")))
     assert store.last_version() == 0
     assert rows(store.read(KEYED)) == rows(store.read(LOG)) == [(1, "a")]
+
+
+def test_a_lookup_reads_only_the_part_of_its_key(store):
+    table = Table("parted", KEYED.schema, KEYED.key, n_parts=8)
+    with store.commit() as commit:
+        commit.replace(table, frame(store.spark, table.schema, [(key, "a") for key in range(100)]))
+    with store.commit() as commit:
+        commit.upsert(table, frame(store.spark, table.schema, [(key, "b") for key in range(50)]))
+    assert rows(store.read(table)) == [(key, "ba"[key // 50]) for key in range(100)]
+    for file in Path(store.root).rglob("part-*"):
+        if 7 not in pq.read_table(file)["key"].to_pylist():
+            file.write_text("deliberately broken for the test")
+    assert rows(store.read(table, frame(store.spark, "key long", [(7,)]))) == [(7, "b")]
+    assert rows(store.read(table, frame(store.spark, "key long", []))) == []
+
+
+def test_only_copies_from_the_same_run_are_removed(store):
+    change(store, [(1, "earlier run")])
+    later = Store(store.spark, store.root)
+    for value in ("replaced", "current"):
+        with later.commit() as commit:
+            commit.replace(KEYED, frame(store.spark, KEYED.schema, [(1, value)]))
+    earlier, _ = later.superseded(KEYED)
+    assert later.remove_superseded(KEYED) == [earlier]
+    assert rows(later.read(KEYED)) == [(1, "current")]

@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, defined_result
 from tests.helpers import query, rows
 from tiecast import cli
+from tiecast.operators.suggestions import rank_suggestions
+from tiecast.queries import inputs
 from tiecast.schemas import FEED
 from tiecast.sources.store import Store
-from tiecast.sources.tables import table_path
+from tiecast.sources.tables import INPUT_TABLES, table_path
 from tiecast.streaming import links, traffic
 from tiecast.streaming.runner import Sink, read_stream, replay
 
@@ -24,12 +26,13 @@ class StopsAtSecondBatch(Store):
         self.after_publishing = after_publishing
 
     @contextmanager
-    def commit(self, version=None):
-        with super().commit(version) as commit:
+    def commit(self, label=None):
+        is_second = self.last_version() == 0
+        with super().commit(label) as commit:
             yield commit
-            if version == 1 and not self.after_publishing:
+            if is_second and not self.after_publishing:
                 raise OSError("stopped")
-        if version == 1:
+        if is_second:
             raise OSError("stopped")
 
 
@@ -50,18 +53,29 @@ def deliver(data_dir, name, inbox):
         (traffic.hourly_group_links, traffic.HOURLY_LINKS, "stream_group_links", False),
         (traffic.contact_sessions, traffic.SESSIONS, "stream_contact_sessions", False),
         (links.candidate_counts, links.CANDIDATE_COUNTS, "stream_candidate_counts", True),
+        (traffic.resolve_groups, traffic.NODE_GROUPS, "stream_resolve_groups", True),
+        (links.new_links, links.NEW_LINKS, "stream_new_links", False),
+        (links.suggestion_hits, links.HITS, "stream_suggestion_hits", True),
+        (links.score_requests, links.ANSWERS, "stream_score_requests", True),
     ],
 )
 def test_resuming_loses_and_doubles_nothing(
     spark, data_dirs, tmp_path, job, table, definition, after_publishing
 ):
-    inbox, root = deliver(data_dirs["odd"], "interaction_feed", tmp_path / "in"), f"{tmp_path}/out"
+    odd, root = data_dirs["odd"], f"{tmp_path}/out"
+    source = "pair_requests" if job is links.score_requests else "interaction_feed"
+    inbox, static = deliver(odd, source, tmp_path / "in"), []
+    if job in (links.new_links, links.score_requests):
+        static = [inputs.graph(spark, odd)]
+    elif job is links.suggestion_hits:
+        static = [rank_suggestions(inputs.suggested(spark, odd))]
+    arriving = read_stream(spark, inbox, INPUT_TABLES[source], files_per_batch=1)
     failing = Sink(StopsAtSecondBatch(spark, root, after_publishing), partitions=2)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        job(read_stream(spark, inbox, FEED, files_per_batch=1), failing).awaitTermination()
+        job(arriving, failing, *static).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
-    cli.main(["stream", job.__name__, inbox, root, "--files-per-batch", "1"])
+    cli.main(["stream", job.__name__, inbox, root, "--files-per-batch", "1", "--data-dir", odd])
 
     stored, expected = Store(spark, root).read(table), defined_result(data_dirs["odd"], definition)
     shared = [name for name in stored.columns if name in expected.column_names]
@@ -96,3 +110,13 @@ def test_a_restart_answers_only_the_new_requests(spark, data_dirs, tmp_path):
         cli.main(command)
     answers = Store(spark, root).read(links.ANSWERS)
     assert_same_rows(answers.toArrow(), defined_result(data_dirs["odd"], "stream_score_requests"))
+
+
+def test_streams_lose_nothing_in_a_store_that_other_jobs_use(spark, data_dirs, tmp_path):
+    inbox, root = deliver(data_dirs["odd"], "interaction_feed", tmp_path / "in"), f"{tmp_path}/out"
+    (tmp_path / "edges.csv").write_text("1,2,3,4,5,6,7,8,9,10")
+    cli.main(["load", "edges", str(tmp_path / "edges.csv"), root])
+    for job, table in (("clean_edges", traffic.EDGES), ("resolve_groups", traffic.NODE_GROUPS)):
+        cli.main(["stream", job, inbox, root])
+        expected = defined_result(data_dirs["odd"], f"stream_{job}")
+        assert_same_rows(Store(spark, root).read(table).toArrow(), expected)

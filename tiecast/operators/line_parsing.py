@@ -20,7 +20,7 @@ def _line_pattern(fields: list[str]) -> str:
     return r"\A" + ",".join(f"[{PADDING}]*{field}[{PADDING}]*" for field in fields)
 
 
-def _file_layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame) -> DataFrame:
     """For each file whose header has all names, its `width` and the `places` of the columns."""
     lowered = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in INTERACTIONS.names)
@@ -53,7 +53,7 @@ def parse_interaction_lines(lines: DataFrame) -> DataFrame:
         for slot, field in enumerate(INTERACTIONS)
     }
     return (
-        body.join(materialize(_file_layouts(lines)), "file_name", "left")
+        body.join(materialize(file_layouts(lines)), "file_name", "left")
         .withColumn("fields", split_fields("line"))
         .selectExpr("*", f"array({picks}) AS values")
         .withColumn("status", status)

@@ -11,10 +11,10 @@ from tiecast.sources.store import Store, Table
 _ORIGIN = schema(file_name=STRING, line_no=LONG)
 
 INTERACTION_ROWS = Table("interactions", StructType([*_ORIGIN, *INTERACTIONS]))
-BAD_LINES = Table("bad_lines", StructType([*LINES, *schema(status=STRING)]))
+BAD_LINES = Table("bad_lines", StructType([*LINES, *schema(status=STRING)]), _ORIGIN.names)
 INTERACTION_FILES = Table("interaction_files", schema(file_name=STRING))
 
-EDGE_ROWS = Table("edges", StructType([*_ORIGIN, *EDGES]))
+EDGE_ROWS = Table("supplier_edges", StructType([*_ORIGIN, *EDGES]))
 EDGE_FILES = Table("edge_files", schema(file_name=STRING, n_lines=LONG))
 REFUSED_FILES = Table(
     "refused_files", StructType([*LINES, *schema(**longs("n_lines", "n_bad"))]), ["file_name"]
@@ -22,13 +22,18 @@ REFUSED_FILES = Table(
 
 
 def ingest_interaction_files(store: Store, lines: DataFrame) -> None:
-    """Add good lines to `INTERACTION_ROWS`, and the others with their reason to `BAD_LINES`."""
+    """Add good lines to `INTERACTION_ROWS`, and the others with their reason to `BAD_LINES`.
+
+    A file that is refused for its header can be sent again, and then replaces its bad lines.
+    """
     new = lines.join(store.read(INTERACTION_FILES), "file_name", "left_anti")
     with scratch_scope(store.spark), store.commit() as commit:
         parsed = materialize(line_parsing.parse_interaction_lines(new))
+        bad = parsed.where("status <> 'ok'")
+        bad_before = store.read(BAD_LINES, matching=new.select("file_name").distinct())
         commit.append(INTERACTION_ROWS, parsed.where("status = 'ok'"))
-        commit.append(BAD_LINES, parsed.where("status <> 'ok'"))
-        commit.append(INTERACTION_FILES, new.select("file_name").distinct())
+        commit.upsert(BAD_LINES, bad, deleted=bad_before.join(bad, _ORIGIN.names, "left_anti"))
+        commit.append(INTERACTION_FILES, line_parsing.file_layouts(new))
 
 
 def load_edge_files(store: Store, lines: DataFrame) -> None:

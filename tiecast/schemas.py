@@ -26,6 +26,9 @@ CHANNELS = {"messages": "c", "calls": "d", "files": "s"}
 PAIR = ["node_a", "node_b"]
 EDGE_COUNTERS = tuple(f"{channel}_{side}" for channel in CHANNELS for side in "ab")
 
+# Columns of an edge as one of its ends sees it.
+ARC = ["node", "neighbor"]
+
 
 def schema(**columns: DataType) -> StructType:
     """A schema of nullable columns in the given order."""

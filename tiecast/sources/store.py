@@ -1,8 +1,8 @@
 """Tables that change batch by batch, kept as numbered Parquet folders.
 
 A batch writes only the rows that it changes, to `<root>/<version>/<table>.<kind>`, and one rename
-publishes all its tables together. So readers never see half a batch, and a job can tell from the
-version number whether a batch is applied already. Nothing is rewritten or removed in place.
+publishes all its tables together. So readers never see half a batch, and a job can tell from a
+batch's label whether it is applied already. Nothing is rewritten in place.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,27 +10,50 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tiecast.schemas import BOOLEAN
+from tiecast.schemas import BOOLEAN, INT
 from tiecast.session import side_by_side
 from tiecast.sources import folders
 from tiecast.sources.tables import small_table
 
-_DELETED = "_deleted"
+_DELETED, _PART = "_deleted", "key_part"
 _WHOLE, _CHANGES = "whole", "changes"
 _VERSION_GLOB = "[0-9]*"
 
+# The number of parts of the library's tables that batches look rows up in.
+LOOKUP_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a key, its latest row per key counts; without, rows only add up."""
+    """A stored table. With a key, its latest row per key counts; without, rows only add up.
+
+    A table that is looked up by its first column is laid out in `n_parts` folders by a hash of that
+    column, and sorted by it. Like the schema, this number cannot change once rows are stored.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
+    n_parts: int = 1
+
+    @property
+    def lookup_column(self) -> str:
+        """The column that decides a row's part."""
+        return self.schema.names[0]
+
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        return F.pmod(F.xxhash64(self.lookup_column), F.lit(self.n_parts)).cast("int")
+
+    def stored_schema(self) -> StructType:
+        """The columns of the table's folders."""
+        deleted = [StructField(_DELETED, BOOLEAN)] if self.key else []
+        part = [StructField(_PART, INT)] if self.n_parts > 1 else []
+        return StructType([*self.schema, *deleted, *part])
 
 
 class Store:
@@ -44,6 +67,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.max_layers = max_layers
+        self._own_versions: list[folders.OwnFolder] = []
 
     def last_version(self) -> int:
         """The number of the latest published batch, or -1 for an empty store."""
@@ -54,39 +78,50 @@ class Store:
         """Whether nothing has been published yet."""
         return self.last_version() < 0
 
-    def has_version(self, version: int) -> bool:
-        """Whether that batch has been published."""
-        return folders.exists(self.spark, self._folder(version))
+    def has_batch(self, label: str) -> bool:
+        """Whether a batch with that label has been published."""
+        return bool(folders.find(self.spark, f"{self.root}/{_VERSION_GLOB}/_{label}"))
 
     @contextmanager
-    def commit(self, version: int | None = None) -> Iterator["Commit"]:
-        """Collect the changes of one batch, by default the next; then write and publish them."""
-        version = self.last_version() + 1 if version is None else version
-        commit = Commit(self)
+    def commit(self, label: str | None = None) -> Iterator["Commit"]:
+        """Collect the changes of one batch; then write and publish them as the next version."""
+        version, commit = self.last_version() + 1, Commit(self)
         yield commit
         if not commit.layers:
             return
-        with folders.publishing(self.spark, self._folder(version)) as staging:
+        folder = folders.OwnFolder(self.spark, self.root, "_staging")
+        try:
             layers = commit.layers.items()
-            writes = [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in layers]
+            writes = [partial(_write, *layer, f"{folder.path}/{name}") for name, layer in layers]
             side_by_side(self.spark, *writes)
+            if label:
+                folders.create(self.spark, f"{folder.path}/_{label}")
+            folder.publish(folders.qualified(self.spark, f"{self.root}/{version:012d}"))
+        except Exception:
+            folder.remove()
+            raise
+        self._own_versions.append(folder)
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows; later commits do not change the returned frame.
 
-        `matching` holds values of some key columns and restricts the table to them before the
-        layers are merged.
+        `matching` holds values of some columns, the first among them, and restricts the table to
+        those before the layers are merged. Only the parts that hold them are read.
         """
         layers = self.layers(table)
         if not layers:
             return small_table(self.spark, [], table.schema)
+        reader, within = self.spark.read.schema(table.stored_schema()), _extent(table, matching)
+        if table.key or table.n_parts > 1:
+            scans = [reader.parquet(path).where(within).drop(_PART) for path in layers]
+        else:
+            scans = [reader.parquet(*layers)]
         if not table.key:
-            return _restrict(self.spark.read.schema(table.schema).parquet(*layers), matching)
-        reader = self.spark.read.schema(StructType([*table.schema, StructField(_DELETED, BOOLEAN)]))
-        frames = [_restrict(reader.parquet(path), matching) for path in layers]
+            return _restrict(reduce(DataFrame.union, scans), matching)
+        frames = [_restrict(scan, matching) for scan in scans]
         if layers[0].endswith(_WHOLE) and len(layers) > 1:
             # While the changes are few, this leaves the whole copy unshuffled.
-            changed = reduce(DataFrame.union, map(reader.parquet, layers[1:])).select(*table.key)
+            changed = reduce(DataFrame.union, scans[1:]).select(*table.key)
             unchanged = frames[0].join(changed, list(table.key), "left_anti")
             rows = unchanged.unionByName(_latest(frames[1:], table.key))
         else:
@@ -104,19 +139,24 @@ class Store:
         history, current = self._history(table), self.layers(table)
         return [path for path in history if path not in current]
 
+    def remove_superseded(self, table: Table) -> list[str]:
+        """Remove the superseded folders that this object wrote itself, and return all others."""
+        own = {folder.path: folder for folder in self._own_versions}
+        for version, _, name in (path.rpartition("/") for path in self.superseded(table)):
+            if version in own:
+                own[version].remove(name)
+        return self.superseded(table)
+
     def _history(self, table: Table) -> list[str]:
         return folders.find(self.spark, f"{self.root}/{_VERSION_GLOB}/{table.name}.*")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/{version:012d}"
-
 
 @dataclass(frozen=True)
 class Commit:
     """The changes of one batch, at most one per table."""
 
     store: Store
-    layers: dict[str, DataFrame] = field(default_factory=dict)
+    layers: dict[str, tuple[Table, DataFrame]] = field(default_factory=dict)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -139,7 +179,26 @@ class Commit:
             self.replace(table, kept.unionByName(rows.select(table.schema.names)))
 
     def _add(self, table: Table, rows: DataFrame, kind: str) -> None:
-        self.layers[f"{table.name}.{kind}"] = rows
+        self.layers[f"{table.name}.{kind}"] = table, rows
+
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    if table.n_parts == 1:
+        rows.write.parquet(path)
+    else:
+        by_part = rows.withColumn(_PART, table.part()).hint("rebalance", _PART)
+        in_order = by_part.sortWithinPartitions(_PART, table.lookup_column)
+        in_order.write.partitionBy(_PART).parquet(path)
+
+
+def _extent(table: Table, matching: DataFrame | None) -> Column:
+    """A filter by which a scan skips the parts, and the row groups, that cannot match."""
+    if matching is None or table.n_parts == 1:
+        return F.lit(True)
+    column = F.col(table.lookup_column)
+    extent = matching.agg(F.collect_set(table.part()), F.min(column), F.max(column))
+    parts, lowest, highest = extent.collect()[0]
+    return F.col(_PART).isin(parts) & column.between(lowest, highest)
 
 
 def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:

@@ -11,10 +11,11 @@ from tiecast.operators import closeness
 from tiecast.operators.candidate_updates import dated_path_changes
 from tiecast.operators.cleaning import once_per_record
 from tiecast.operators.graph import BLOCK_SIZE, Graph
+from tiecast.operators.profiles import symmetrize_edges
 from tiecast.operators.suggestions import SUGGESTION
-from tiecast.schemas import BOOLEAN, DOUBLE, LONG, PAIR, STRING, TIMESTAMP, longs, schema
+from tiecast.schemas import ARC, BOOLEAN, DOUBLE, LONG, PAIR, STRING, TIMESTAMP, longs, schema
 from tiecast.sources.scratch import materialize
-from tiecast.sources.store import Commit, Table
+from tiecast.sources.store import LOOKUP_PARTS, Commit, Table
 from tiecast.streaming.runner import Sink
 
 NEW_LINKS = Table(
@@ -33,9 +34,12 @@ HITS = Table(
     schema(**longs(*SUGGESTION, "rank"), score=DOUBLE, n_records=LONG, first_event_time=TIMESTAMP),
     SUGGESTION,
 )
-DATED_LINKS = Table("dated_links", schema(**longs(*PAIR), since=TIMESTAMP), PAIR)
+DATED_ARCS = Table("dated_arcs", schema(**longs(*ARC), since=TIMESTAMP), ARC, LOOKUP_PARTS)
 CANDIDATE_COUNTS = Table(
-    "candidate_counts", schema(**longs(*PAIR, "common_neighbors"), candidate_since=TIMESTAMP), PAIR
+    "candidate_counts",
+    schema(**longs(*PAIR, "common_neighbors"), candidate_since=TIMESTAMP),
+    PAIR,
+    LOOKUP_PARTS,
 )
 ANSWERS = Table(
     "answers",
@@ -65,7 +69,7 @@ def new_links(feed: DataFrame, sink: Sink, graph: Graph) -> StreamingQuery:
         unlinked = materialize(changed.join(graph.links, PAIR, "left_anti"))
         commit.upsert(NEW_LINKS, closeness.with_common_neighbors(graph, unlinked))
 
-    return sink.apply(pairs, update)
+    return sink.apply(pairs, NEW_LINKS, update)
 
 
 def suggestion_hits(feed: DataFrame, sink: Sink, ranked: DataFrame) -> StreamingQuery:
@@ -78,25 +82,27 @@ def suggestion_hits(feed: DataFrame, sink: Sink, ranked: DataFrame) -> Streaming
     def update(changed: DataFrame, commit: Commit) -> None:
         commit.upsert(HITS, changed.join(ranked, SUGGESTION))
 
-    return sink.apply(pairs, update)
+    return sink.apply(pairs, HITS, update)
 
 
 def candidate_counts(feed: DataFrame, sink: Sink, block_size: int = BLOCK_SIZE) -> StreamingQuery:
-    """Grow `DATED_LINKS` from answered exchanges, and keep their `CANDIDATE_COUNTS`.
+    """Grow `DATED_ARCS` from answered exchanges, and keep their `CANDIDATE_COUNTS`.
 
-    A batch forms only the paths that use one of its new or back-dated links.
+    A batch reads only the links of its own nodes, and forms only the paths that use one of its new
+    or back-dated links.
     """
 
     def update(records: DataFrame, commit: Commit) -> None:
-        known = sink.store.read(DATED_LINKS)
+        seen = symmetrize_edges(records, "event_time")
+        known = materialize(sink.store.read(DATED_ARCS, matching=seen.select("node").distinct()))
         changed = materialize(
-            records.groupBy(PAIR)
+            seen.groupBy(ARC)
             .agg(F.min("event_time").alias("since"))
-            .join(known.withColumnRenamed("since", "known_since"), PAIR, "left")
+            .join(known.withColumnRenamed("since", "known_since"), ARC, "left")
             .where("known_since IS NULL OR since < known_since")
-            .selectExpr(*PAIR, "since", "if(known_since IS NULL, 2, 1) AS change")
+            .selectExpr(*ARC, "since", "if(known_since IS NULL, 2, 1) AS change")
         )
-        unchanged = known.join(changed, PAIR, "left_anti").withColumn("change", F.lit(0))
+        unchanged = known.join(changed, ARC, "left_anti").withColumn("change", F.lit(0))
         gains = materialize(dated_path_changes(unchanged.unionByName(changed), block_size))
         counts = (
             sink.store.read(CANDIDATE_COUNTS, matching=gains.select(PAIR))
@@ -104,11 +110,12 @@ def candidate_counts(feed: DataFrame, sink: Sink, block_size: int = BLOCK_SIZE)
             .groupBy(PAIR)
             .agg(*sums(["common_neighbors"]), F.min("candidate_since").alias("candidate_since"))
         )
-        commit.upsert(DATED_LINKS, changed)
+        commit.upsert(DATED_ARCS, changed)
         commit.upsert(CANDIDATE_COUNTS, counts)
 
     linking = feed.where(is_dated_contact() & is_answered())
-    return sink.apply(linking.select(*ordered_pair("a", "b"), "event_time"), update)
+    exchanges = linking.select(*ordered_pair("a", "b"), "event_time")
+    return sink.apply(exchanges, CANDIDATE_COUNTS, update)
 
 
 def score_requests(requests: DataFrame, sink: Sink, graph: Graph) -> StreamingQuery:
@@ -117,7 +124,7 @@ def score_requests(requests: DataFrame, sink: Sink, graph: Graph) -> StreamingQu
     def update(batch: DataFrame, commit: Commit) -> None:
         commit.append(ANSWERS, closeness.answer_requests(graph, batch))
 
-    return sink.apply(requests, update)
+    return sink.apply(requests, ANSWERS, update)
 
 
 def _first_and_count() -> list[Column]:

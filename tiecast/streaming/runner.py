@@ -1,5 +1,6 @@
 """Reading a folder as a stream, and writing a stream to a store exactly once."""
 
+import json
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tiecast.plans.backfill import DEFAULT_BATCHES
+from tiecast.sources.folders import read_text
 from tiecast.sources.parquet_files import read_parquet_table
 from tiecast.sources.scratch import scratch_path, scratch_scope
 from tiecast.sources.store import Commit, Store, Table
@@ -40,8 +42,8 @@ def read_stream(
 class Sink:
     """Where and how a streaming job writes. Starting it again on the same store resumes it.
 
-    A micro-batch becomes the store version of its own number, so a batch that Spark repeats after
-    a stop is recognized and not applied twice.
+    A micro-batch is committed under the id of its stream and its own number. So a batch that Spark
+    repeats after a stop is not applied twice, whichever other jobs have used the store meanwhile.
 
     Attributes:
         interval: such as '1 minute' to keep running; None to stop when the input is used up.
@@ -55,12 +57,12 @@ class Sink:
 
     def upsert(self, changed_rows: DataFrame, table: Table) -> StreamingQuery:
         """Start keeping `table` equal to a streaming aggregate."""
-        return self._start(changed_rows, lambda batch, commit: commit.upsert(table, batch))
+        return self._start(changed_rows, table, lambda batch, commit: commit.upsert(table, batch))
 
     def apply(
-        self, stream: DataFrame, update: Callable[[DataFrame, Commit], None]
+        self, stream: DataFrame, table: Table, update: Callable[[DataFrame, Commit], None]
     ) -> StreamingQuery:
-        """Start calling `update` with each batch, which it may read any number of times."""
+        """Start keeping `table` by calling `update`, which may read its batch many times."""
 
         def update_from_copy(batch: DataFrame, commit: Commit) -> None:
             # The copy is read by the store's session, as a stream's own does not plan adaptively.
@@ -68,17 +70,21 @@ class Sink:
             batch.write.parquet(path)
             update(self.store.spark.read.schema(batch.schema).parquet(path), commit)
 
-        return self._start(stream, update_from_copy)
+        return self._start(stream, table, update_from_copy)
 
     def _start(
-        self, stream: DataFrame, update: Callable[[DataFrame, Commit], None]
+        self, stream: DataFrame, table: Table, update: Callable[[DataFrame, Commit], None]
     ) -> StreamingQuery:
+        checkpoint = f"{self.store.root}/_checkpoints/{table.name}"
+
         def write_batch(batch: DataFrame, number: int) -> None:
-            if self.store.has_version(number):
+            stream_id = json.loads(read_text(self.store.spark, f"{checkpoint}/metadata"))["id"]
+            label = f"stream-{stream_id}-batch-{number}"
+            if self.store.has_batch(label):
                 # The tables have this batch, but the stream's state must still take it in.
                 batch.write.format("noop").mode("append").save()
                 return
-            with scratch_scope(self.store.spark), self.store.commit(number) as commit:
+            with scratch_scope(self.store.spark), self.store.commit(label) as commit:
                 update(batch, commit)
 
         settings = dict(_STATE_SETTINGS)
@@ -88,7 +94,7 @@ class Sink:
         with _settings(stream.sparkSession, settings):
             return (
                 stream.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.store.root}/_checkpoint")
+                .option("checkpointLocation", checkpoint)
                 .foreachBatch(write_batch)
                 .trigger(**trigger)
                 .start()

@@ -27,13 +27,13 @@ from tiecast.operators.cleaning import (
 from tiecast.operators.profiles import directed_activity, symmetrize_edges
 from tiecast.schemas import BOOLEAN, CHANNELS, LONG, PAIR, STRING, TIMESTAMP, longs, schema
 from tiecast.sources.scratch import materialize
-from tiecast.sources.store import Commit, Table
+from tiecast.sources.store import LOOKUP_PARTS, Commit, Table
 from tiecast.streaming.runner import Sink
 
 LATE_AFTER = timedelta(hours=24)
 
 EDGES = Table(
-    "edges",
+    "feed_edges",
     StructType(
         [*schema(record_id=LONG, event_time=TIMESTAMP), *schemas.EDGES, *schema(late=BOOLEAN)]
     ),
@@ -63,6 +63,7 @@ SESSIONS = Table(
         b_began=BOOLEAN,
     ),
     [*PAIR, "session_start"],
+    LOOKUP_PARTS,
 )
 
 
@@ -75,7 +76,7 @@ def clean_edges(feed: DataFrame, sink: Sink) -> StreamingQuery:
         commit.append(EDGES, canonicalize_edges(valid, ["record_id", "event_time", "late"]))
         commit.append(QUARANTINE, invalid_records(records))
 
-    return sink.apply(once_per_record(feed), update)
+    return sink.apply(once_per_record(feed), EDGES, update)
 
 
 def node_profiles(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -127,4 +128,4 @@ def contact_sessions(feed: DataFrame, sink: Sink) -> StreamingQuery:
         )
 
     exchanges = valid_records(feed.where("a <> b")).select("a", "b", "event_time", "c_ab", "c_ba")
-    return sink.apply(exchanges, update)
+    return sink.apply(exchanges, SESSIONS, update)
