@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, defined_result
-from tests.helpers import files_under, frame, query, rows
+from tests.helpers import files_under, frame, graph_of, query, rows
 from tiecast import cli
 from tiecast.operators.candidates import pair_scores
 from tiecast.operators.feed_reports import daily_volume
 from tiecast.operators.graph import Graph
+from tiecast.operators.top_candidates import adamic_adar_suggestions
 from tiecast.plans import ingest, landing, maintenance, publishing
 from tiecast.queries import inputs
 from tiecast.sources.csv_files import EXPORT_HEADER
@@ -51,6 +52,19 @@ def test_an_export_is_loaded_once(store, tmp_path):
     assert rows(store.read(ingest.BAD_LINES).drop("file_name")) == [(3, "1,2", "bad_width")]
 
 
+def test_an_export_with_a_bad_header_can_be_sent_again(store, tmp_path):
+    command = ["load", "interactions", str(tmp_path / "export.csv"), store.root]
+    (tmp_path / "export.csv").write_text(f"A,B\n{GOOD_LINE}\n")
+    for _ in range(2):
+        cli.main(command)
+    assert rows(store.read(ingest.BAD_LINES), "status") == [("bad_header",)]
+
+    (tmp_path / "export.csv").write_text(f"{','.join(EXPORT_HEADER)}\n{GOOD_LINE}\n")
+    cli.main(command)
+    assert store.read(ingest.INTERACTION_ROWS).count() == 1
+    assert store.read(ingest.BAD_LINES).isEmpty()
+
+
 def test_a_refused_edge_file_can_be_sent_again(store, tmp_path):
     (tmp_path / "good.csv").write_text(GOOD_LINE)
     (tmp_path / "mended.csv").write_text(f"{GOOD_LINE}\nmade-up junk\n\n")
@@ -116,6 +130,11 @@ def test_a_purge_keeps_everybody_else_and_is_not_repeated(spark, odd, store):
     listed = store.read(maintenance.ADJACENCY).agg(F.sum(F.size("neighbors")))
     counted = store.read(maintenance.PROFILES).agg(F.sum("degree"))
     assert rows(listed) == rows(counted) == [(2 * len(edges),)]
+    leavers = {node for (node,) in query(odd, "FROM leavers")}
+    for file in files_under(store.root):
+        for row in pq.read_table(file).to_pylist():
+            named = [*map(row.get, ("node", "node_a", "node_b")), *row.get("neighbors", ())]
+            assert leavers.isdisjoint(named)
     with pytest.raises(RuntimeError, match="still names"):
         maintenance.verify_absent(store, frame(spark, "node long", [edges[0][:1]]))
 
@@ -128,6 +147,19 @@ def test_publishing_replaces_the_whole_table(data_dirs, odd, store):
     assert_same_rows(old.toArrow(), defined_result(odd, "fresh_suggestions"))
 
 
+def test_updated_lists_equal_new_ones_and_a_second_update_changes_nothing(spark, odd, store):
+    for _ in range(2):
+        cli.main(["update-lists", odd, store.root])
+    assert store.last_version() == 1
+    links = query(
+        odd,
+        """FROM (SELECT * FROM links UNION SELECT node_a, node_b FROM answered_pairs)
+           WHERE COLUMNS(*) NOT IN (FROM leavers)""",
+    )
+    fresh = adamic_adar_suggestions(graph_of(spark, links))
+    assert rows(store.read(publishing.LISTS)) == rows(fresh, "node", "candidate", "rank")
+
+
 def test_an_analysis_can_be_stored(spark, odd, tmp_path):
     cli.main(["analyze", "group_sizes", odd, "--output", str(tmp_path / "sizes")])
     assert_same_rows(pq.read_table(tmp_path / "sizes"), defined_result(odd, "group_sizes"))

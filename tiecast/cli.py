@@ -22,6 +22,8 @@ from tiecast.sources.text_files import read_lines
 from tiecast.streaming import links, traffic
 from tiecast.streaming.runner import Sink, read_stream
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 JOBS = (
@@ -85,7 +87,7 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
 def merge_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a batch of feed records to the traffic per pair."""
     store = Store(spark, options.store)
-    if store.is_empty():
+    if not store.layers(maintenance.TRAFFIC):
         edges = inputs.edges(spark, options.data_dir)
         maintenance.start_traffic(store, cleaning.simplify_edges(edges))
     maintenance.merge_feed_batch(store, _feed(spark, options))
@@ -94,7 +96,7 @@ def merge_feed(spark: SparkSession, options: argparse.Namespace) -> None:
 def apply_changes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a batch of directory changes into the node groups."""
     store = Store(spark, options.store)
-    if store.is_empty():
+    if not store.layers(maintenance.MEMBERS):
         maintenance.start_members(store, inputs.node_groups(spark, options.data_dir))
     maintenance.apply_change_batch(store, _changes(spark, options))
 
@@ -102,7 +104,7 @@ def apply_changes(spark: SparkSession, options: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update the pair scores for the new links in a batch of feed records."""
     store = Store(spark, options.store)
-    if store.is_empty():
+    if not store.layers(maintenance.PAIR_SCORES):
         maintenance.start_pair_scores(store, inputs.links(spark, options.data_dir))
     maintenance.refresh_pair_scores(store, cleaning.answered_links(_feed(spark, options)))
 
@@ -110,12 +112,13 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def purge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the nodes that have left, by the data folder's change log, out of the stored graph."""
     store = Store(spark, options.store)
-    if store.is_empty():
+    if not store.layers(maintenance.EDGES):
         nodes = inputs.node_groups(spark, options.data_dir)
         edges = groups.repair_edge_groups(inputs.edges(spark, options.data_dir), nodes)
         maintenance.start_graph(store, edges, nodes)
     changes = load_table(spark, options.data_dir, "group_changes")
-    maintenance.purge_nodes(store, directory.departed_nodes(changes))
+    for path in maintenance.purge_nodes(store, directory.departed_nodes(changes)):
+        log.warning("remove %s: an earlier run wrote it, and it may name purged nodes", path)
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,6 +128,16 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publishing.publish_fresh_suggestions(Store(spark, options.store), *tables)
 
 
+def update_lists(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the stored Adamic-Adar lists up to date after new contacts and departures."""
+    store, known = Store(spark, options.store), inputs.links(spark, options.data_dir)
+    if not store.layers(publishing.LISTS):
+        publishing.start_lists(store, known)
+    current = known.union(inputs.later_links(spark, options.data_dir))
+    changes = load_table(spark, options.data_dir, "group_changes")
+    publishing.update_lists(store, current, directory.departed_nodes(changes))
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
     job, static = STREAMS[options.job], []
@@ -186,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     add(land, "batch", "store")
     for command in (merge_feed, apply_changes, refresh):
         add(command, "data_dir", "batch", "store")
-    for command in (purge, publish):
+    for command in (purge, publish, update_lists):
         add(command, "data_dir", "store")
     streaming = add(stream, "job", "inbox", "store")
     streaming.add_argument("--data-dir", **_ARGUMENTS["data_dir"])
@@ -207,8 +220,9 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--train-share", type=float)
     parser.add_argument("--seed", type=int)
     parser.add_argument("--served-ids", type=int, nargs=2, metavar=("FIRST", "LAST"))
-    for switch in ("--simplify", "--integer-division", "--refit-scaler", "--single-file"):
-        parser.add_argument(switch, action=argparse.BooleanOptionalAction)
+    parser.add_argument("--num-files", type=int)
+    for switch in ("simplify", "integer-division", "refit-scaler", "single-file", "keep-ranking"):
+        parser.add_argument(f"--{switch}", action=argparse.BooleanOptionalAction)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -75,14 +75,17 @@ def link_overlap(graph: Graph) -> DataFrame:
     )
 
 
-def similar_neighborhoods(graph: Graph, threshold: float = 0.5, min_degree: int = 3) -> DataFrame:
+def similar_neighborhoods(
+    graph: Graph, threshold: float = 0.5, min_degree: int = 3, among: DataFrame | None = None
+) -> DataFrame:
     """All pairs whose contacts have a Jaccard index of at least `threshold`.
 
     This is prefix filtering with positions (Xiao et al., 2008), which misses no pair. Contacts are
     ordered from the least connected, and two similar nodes must share one of their first few, so
-    hubs, which come last, propose next to nothing.
+    hubs, which come last, propose next to nothing. `among` restricts the nodes that are compared.
     """
-    sized_arcs = graph.with_degree(graph.arcs.drop("weight"), "node", "degree")
+    arcs = graph.arcs if among is None else graph.arcs.join(among, "node", "left_semi")
+    sized_arcs = graph.with_degree(arcs.drop("weight"), "node", "degree")
     contacts = graph.with_degree(
         sized_arcs.where(F.col("degree") >= min_degree), "neighbor", "hub_degree"
     )

@@ -1,15 +1,31 @@
-"""Publishing the suggestions that are still worth showing."""
+"""Publishing the suggestions that are still worth showing, and keeping them up to date."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiecast.operators import suggestions
 from tiecast.operators.cleaning import distinct_links
 from tiecast.operators.directory import departed_nodes
-from tiecast.schemas import DOUBLE, ID_COLUMNS, INT, longs, schema
+from tiecast.operators.graph import Graph
+from tiecast.operators.suggestions import SUGGESTION
+from tiecast.operators.top_candidates import adamic_adar_suggestions
+from tiecast.schemas import DOUBLE, ID_COLUMNS, INT, PAIR, STRING, longs, schema
 from tiecast.sources.scratch import materialize, scratch_scope
 from tiecast.sources.store import Store, Table
 
 SUGGESTIONS = Table("suggestions", schema(**longs("node", "candidate"), rank=INT, score=DOUBLE))
+LISTS = Table("lists", schema(**longs(*SUGGESTION), rank=INT), SUGGESTION)
+LIST_CHANGES = Table(
+    "list_changes",
+    schema(**longs("version", *SUGGESTION), old_rank=INT, new_rank=INT, change=STRING),
+)
+
+_REASON = """CASE
+    WHEN old_rank IS NULL THEN 'added'
+    WHEN new_rank IS NOT NULL THEN 'moved'
+    WHEN node_left OR candidate_left THEN 'left'
+    WHEN linked THEN 'linked'
+    ELSE 'dropped' END"""
 
 
 def publish_fresh_suggestions(
@@ -29,3 +45,44 @@ def publish_fresh_suggestions(
     with scratch_scope(store.spark), store.commit() as commit:
         departed = materialize(departed_nodes(changes))
         commit.replace(SUGGESTIONS, suggestions.fresh_suggestions(suggested, met, departed, k))
+
+
+def start_lists(store: Store, links: DataFrame, k: int = 10) -> None:
+    """Write each node's `k` best candidates by Adamic-Adar to `LISTS`."""
+    with scratch_scope(store.spark), store.commit() as commit:
+        commit.replace(LISTS, adamic_adar_suggestions(Graph.from_links(links), k))
+
+
+def update_lists(store: Store, links: DataFrame, departed: DataFrame, k: int = 10) -> None:
+    """Bring `LISTS` in line with the `links` among the nodes that have not `departed`.
+
+    Only the entries that differ are written, and `LIST_CHANGES` gets each with its reason and the
+    store's new `version`. If none differs, as when an update is repeated, nothing is written.
+    """
+    with scratch_scope(store.spark):
+        departed = materialize(departed.select("node"))
+        for end in PAIR:
+            links = links.join(departed.toDF(end), end, "left_anti")
+        graph = Graph.from_links(links.distinct())
+        old = store.read(LISTS).withColumnRenamed("rank", "old_rank")
+        new = adamic_adar_suggestions(graph, k).selectExpr(*SUGGESTION, "rank AS new_rank")
+        differing = old.join(new, SUGGESTION, "full").where("NOT old_rank <=> new_rank")
+        changes = materialize(_with_reasons(differing, graph, departed))
+        if changes.isEmpty():
+            return
+        listed = changes.withColumnRenamed("new_rank", "rank").where("rank IS NOT NULL")
+        version = F.lit(store.last_version() + 1)
+        with store.commit() as commit:
+            commit.upsert(LISTS, listed, deleted=changes.where("new_rank IS NULL"))
+            commit.append(LIST_CHANGES, changes.withColumn("version", version))
+
+
+def _with_reasons(entries: DataFrame, graph: Graph, departed: DataFrame) -> DataFrame:
+    facts = {
+        "node_left": departed,
+        "candidate_left": departed.toDF("candidate"),
+        "linked": graph.arcs_as(*SUGGESTION),
+    }
+    for name, holders in facts.items():
+        entries = entries.join(holders.withColumn(name, F.lit(True)), holders.columns, "left")
+    return entries.withColumn("change", F.expr(_REASON)).drop(*facts)

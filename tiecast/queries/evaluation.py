@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiecast.functions.pairs import group_pair_key
-from tiecast.operators import backtest, evaluation, groups, metrics
+from tiecast.operators import backtest, evaluation, groups, metrics, significance
 from tiecast.operators.top_candidates import adamic_adar_suggestions
 from tiecast.queries import inputs
 
@@ -36,6 +36,11 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranking_quality(inputs.trials(spark, data_dir), _SCORER)
 
 
+def scorer_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scorer beats another by more than chance, on the pairs that both scored."""
+    return significance.scorer_significance(inputs.trials(spark, data_dir))
+
+
 def quality_by_group_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's ROC AUC between every two groups."""
     trials = groups.with_end_groups(

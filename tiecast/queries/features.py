@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiecast.algorithms import paths
-from tiecast.operators import candidates, feature_statistics, features, scaling
+from tiecast.operators import candidates, feature_statistics, features, point_in_time, scaling
 from tiecast.operators.cleaning import simplify_edges
 from tiecast.queries import inputs
 from tiecast.schemas import PAIR
@@ -57,3 +57,9 @@ def katz_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested pairs scored by their walks of up to three steps."""
     requests = load_table(spark, data_dir, "pair_requests")
     return paths.katz_scores(inputs.graph(spark, data_dir), requests)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every new contact of the feed, described by graph and traffic just before it began."""
+    feed_edges = inputs.feed_edges(spark, data_dir, "event_time")
+    return point_in_time.point_in_time_features(inputs.edges(spark, data_dir), feed_edges)

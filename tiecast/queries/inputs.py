@@ -21,10 +21,10 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.canonicalize_edges(valid_rows(spark, data_dir))
 
 
-def feed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One oriented edge per valid feed record."""
+def feed_edges(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """One oriented edge per valid feed record, with the record's columns in `keep`."""
     records = cleaning.valid_records(load_table(spark, data_dir, "interaction_feed"))
-    return cleaning.canonicalize_edges(records)
+    return cleaning.canonicalize_edges(records, keep)
 
 
 def node_groups(spark: SparkSession, data_dir: str) -> DataFrame:

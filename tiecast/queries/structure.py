@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiecast.algorithms import communities, components, cores, influence, paths, reach
 from tiecast.operators import cleaning, structure
 from tiecast.operators.profiles import node_degrees
+from tiecast.plans import persons
 from tiecast.queries import inputs
 from tiecast.sources.tables import load_table
 
@@ -65,3 +66,10 @@ def approx_neighborhood_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that share at least half of their contacts, such as second accounts."""
     return structure.similar_neighborhoods(inputs.graph(spark, data_dir))
+
+
+def merge_second_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's person, where unlinked accounts that share most contacts are one person."""
+    store = inputs.new_store(spark)
+    persons.merge_second_accounts(store, inputs.links(spark, data_dir))
+    return persons.accounts_with_degrees(store)
