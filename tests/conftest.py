@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests import odd_tables
+from tests import odd_tables, worked_tables
 from tiecast.session import build_session
 from tiecast.sources.scratch import scratch_scope
 
@@ -42,16 +42,21 @@ def scattered(spark):
     return session
 
 
+class DataFolders(dict):
+    """The folder of each data set. Only the sample data needs TEST_DATA_DIR."""
+
+    def __missing__(self, name):
+        scale = {"small": "sf0.001", "medium": "sf0.01"}[name]
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """The folder of each data set."""
-    root = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{root}/sf0.001",
-        "medium": f"{root}/sf0.01",
-        "odd": odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.make()),
-        "empty": odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """The sample data, and the data sets that the tests make themselves."""
+    made = {"odd": odd_tables.make(), "worked": worked_tables.TABLES, "empty": {}}
+    return DataFolders(
+        {name: odd_tables.write(tmp_path_factory.mktemp(name), made[name]) for name in made}
+    )
 
 
 @pytest.fixture
