@@ -50,7 +50,7 @@ def test_round_trip_of_odd_pages(spark, tmp_path, min_bytes):
         html = next(html for page_id, _, html in pages if page_id == record["page_id"])
         response = record["refers_to_record_id"] or record["record_id"]
         assert payloads[response] == (html or "").encode()
-    plain = b"".join(gzip.decompress(part.read_bytes()) for part in folder.glob("part-*"))
+    plain = b"".join(gzip.decompress(part.read_bytes()) for part in folder.glob("*.warc.gz"))
     assert plain.count(b"\r\nWARC-Type: ") == len(pages)
 
 

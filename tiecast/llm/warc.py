@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiecast.llm.arrays import CHUNK_BYTES, chunks
 from tiecast.llm.warc_records import RECORD_START, page_record, parse_record
 from tiecast.session import measure
+from tiecast.sources import folders
 from tiecast.sources.scratch import materialize
 
 RECORDS = pa.schema(
@@ -66,7 +67,14 @@ def write_warc(
             yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
     members = _with_originals(pages, min_revisit_bytes).mapInArrow(compress, "member binary")
-    members.selectExpr("string(member)").write.text(path, compression="none", lineSep="\0")
+    spark = pages.sparkSession
+    with folders.publishing(spark, path) as output:
+        with folders.OwnFolder(spark, output, "_unnamed") as unnamed:
+            writer = members.selectExpr("string(member)").write
+            writer.text(unnamed.path, compression="none", lineSep="\0")
+            for file in folders.find(spark, f"{unnamed.path}/part-*"):
+                name = file.rpartition("/")[2]
+                unnamed.move_out(name, f"{output}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 * 2**20) -> DataFrame:
