@@ -58,7 +58,7 @@ def twin_classes(arcs: DataFrame) -> DataFrame:
     """
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "neighbor")) for seed in range(2))
     sets = materialize(arcs.groupBy("node").agg(F.array(F.count("*"), *hashes).alias("set")))
-    firsts = sets.groupBy("set").agg(F.min("node").alias("twin"))
+    firsts = materialize(sets.groupBy("set").agg(F.min("node").alias("twin")))
     return materialize(sets.join(firsts, "set").drop("set"))
 
 
