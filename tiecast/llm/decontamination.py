@@ -25,7 +25,7 @@ from tiecast.llm.arrays import (
     sliding_minimum,
 )
 from tiecast.llm.documents import ids_and_texts, with_row_key
-from tiecast.llm.lookup import Sieve
+from tiecast.llm.lookup import Sieve, pass_sieve
 from tiecast.llm.words import Words, byte_class, gram_hashes
 from tiecast.session import measure
 from tiecast.sources.scratch import materialize
@@ -51,13 +51,9 @@ def find_contamination(
     No items give no hits, and no documents an empty result.
     """
     item_marks = materialize(_item_marks(items, window_words).distinct())
-    summary = measure(item_marks, n="count(*)", widths="collect_set(width)")
-    sieve = Sieve(item_marks, "fingerprint", summary.n).collect()
-    scanned = materialize(
-        _scan_documents(docs, sorted(summary.widths) or [window_words], sieve).withColumn(
-            "row_no", F.monotonically_increasing_id()
-        )
-    )
+    widths = sorted(measure(item_marks, widths="collect_set(width)").widths) or [window_words]
+    scanned = _scan_documents(docs, widths, Sieve(item_marks, "fingerprint").collect())
+    scanned = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()))
     hits = _extended_hits(scanned.selectExpr("row_no", "inline(marks)"), item_marks)
     per_document = hits.groupBy("row_no").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits"),
@@ -144,7 +140,7 @@ def _scan_documents(docs: DataFrame, widths: list[int], sieve: np.ndarray) -> Da
             tables = []
             for winnower in map(_Winnower, widths):
                 positions, fingerprints = winnower.select(words, np.arange(chunk.num_rows))
-                passing = Sieve.passing(sieve, fingerprints)
+                passing = pass_sieve(sieve, fingerprints)
                 tables.append(winnower.marks(words, positions[passing], fingerprints[passing]))
             marks = pa.concat_tables(tables).sort_by("text")
             offsets = np.searchsorted(marks["text"].to_numpy(), np.arange(chunk.num_rows + 1))

@@ -12,13 +12,12 @@ does not turn into all its pairs.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve, dense_array
 from tiecast.llm.shuffles import short_lived_shuffles
-from tiecast.session import measure
 from tiecast.sources.scratch import Snapshot, materialize
 
 _PLACE = ("doc_id", "line_no")
@@ -26,6 +25,7 @@ _EARLIER_PLACE = ("earlier_id", "earlier_no")
 _SUMMARY = (*_PLACE, "size", "even_bits", "odd_bits")
 
 _FREQUENCY_SLOTS = 2**20
+_FILES_PER_COUNTING_TASK = 8
 _GRADES_PER_DOUBLING = 3
 _GRADE_SHIFT = 56
 _CROWDED_GRADE = 10 * _GRADES_PER_DOUBLING
@@ -65,11 +65,11 @@ def remove_similar_lines(
     places = "sequence(0, size(lines) - 1)"
     blank = rf"filter({places}, i -> lines[i] NOT RLIKE r'[^\x20\x09-\x0D]')"
     remaining = r"array_join(transform(sort_array(blank || staying), i -> lines[i]), '\n')"
-    n_lines = r"bigint(regexp_count(text, r'[^\x20\x09-\x0D][^\n]*'))"
     return (
-        join_by_row(texts.withColumn("n_lines", F.expr(n_lines)), staying, "left")
+        join_by_row(texts, staying, "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumns({"blank": F.expr(blank), "staying": F.expr("ifnull(staying, array())")})
+        .withColumn("n_lines", F.expr("bigint(size(lines) - size(blank))"))
         .selectExpr(
             "doc_id",
             f"if(doc_id IS NULL, text, {remaining}) AS text",
@@ -81,13 +81,16 @@ def remove_similar_lines(
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:
-    """Each distinct `line` that has a word, its white space made blanks, where it first occurs."""
+    """Each distinct `line` that has a word, its white space made blanks, where it first occurs.
+
+    The hash in the key only spares the sort most comparisons of long strings.
+    """
     blanked = F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")
     return (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", "row_key", F.posexplode(F.split(blanked, "\n")).alias("line_no", "line"))
         .where("trim(line) <> ''")
-        .groupBy("line")
+        .groupBy(F.xxhash64("line"), "line")
         .agg(F.min(F.struct(*_PLACE, "row_key")).alias("first"))
         .select("first.*", "line")
     )
@@ -96,15 +99,19 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
 def _frequency_grades(lines: DataFrame) -> DataFrame:
     """The logarithm of how often the words of each hash slot occur, as one array.
 
-    The filters are exact for any fixed order of the words, so words may share a slot.
+    The filters are exact for any fixed order of the words, so words may share a slot. A task's
+    counts are bounded too, so less is shuffled if it takes several files.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     counts = (
-        lines.selectExpr("explode(split(line, ' ')) AS word")
+        lines.coalesce(max(cores, len(lines.inputFiles()) // _FILES_PER_COUNTING_TASK))
+        .selectExpr("explode_outer(split(line, ' ')) AS word")
         .groupBy(F.expr(f"xxhash64(word) & {_FREQUENCY_SLOTS - 1} AS slot"))
         .count()
     )
     grade = f"int(least({_GRADES_PER_DOUBLING} * log2(count), 127))"
-    return dense_array(counts.selectExpr("slot", f"{grade} AS value"), _FREQUENCY_SLOTS)
+    grades = dense_array(counts.selectExpr("slot", f"{grade} AS value"), _FREQUENCY_SLOTS)
+    return grades.selectExpr("cast(cells AS array<tinyint>)")
 
 
 def _shared_needed(size: str) -> str:
@@ -112,6 +119,18 @@ def _shared_needed(size: str) -> str:
     return f"(1 + {size} div {_BITMAP_BITS})"
 
 
+def _maybe_among(places: DataFrame) -> Column:
+    """A test that the lines at `places` pass, and few others."""
+    return Sieve(places, "xxhash64(doc_id, line_no)").passes()
+
+
+def _with_marks(signatures: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add whether each line is `settled`. Only those that may be are joined."""
+    maybe, marks = _maybe_among(settled), settled.withColumn("settled", F.lit(True))
+    joined = materialize(signatures.where(maybe).join(marks, settled.columns, "left"))
+    return signatures.where(~maybe).unionByName(joined, allowMissingColumns=True).fillna(False)
+
+
 class _LineJoin:
     """The self-join of distinct `lines` at a similarity of `percent`."""
 
@@ -120,15 +139,10 @@ class _LineJoin:
 
     def later_matches(self, passes: int) -> DataFrame:
         """The place and `row_key` of every line that is similar to an earlier one."""
-        unmarked = Snapshot(self._signatures())
-        settled = self._verified(self._likely_pairs(unmarked.rows))
-        marks = settled.withColumn("settled", F.lit(True))
-        signatures = Snapshot(unmarked.rows.join(marks, settled.columns, "left").fillna(False))
-        unmarked.release()
-        shares = [
-            materialize(self._prefix_pairs(signatures.rows, share, passes))
-            for share in range(passes)
-        ]
+        signatures = Snapshot(self._signatures())
+        settled = self._verified(self._likely_pairs(signatures.rows))
+        marked = _with_marks(signatures.rows, settled)
+        shares = [materialize(self._prefix_pairs(marked, share, passes)) for share in range(passes)]
         signatures.release()
         candidates = (
             reduce(DataFrame.union, shares)
@@ -139,7 +153,7 @@ class _LineJoin:
         return settled.union(self._verified(candidates))
 
     def _signatures(self) -> DataFrame:
-        """Per line its `size`, its `prefix` of tokens, the tokens after it as `kin`, and a bitmap.
+        """Per line its `size`, its `prefix` of tokens, its end as `kin`, and a bitmap.
 
         A token is a word's hash below its frequency grade, so that tokens sort by rarity. Each
         flips one bit of the bitmap; two bitmaps differ in no more bits than the sets in tokens.
@@ -147,11 +161,9 @@ class _LineJoin:
         hashes = "array_except(transform(split(line, ' '), w -> xxhash64(w)), array(xxhash64('')))"
         grade = f"bigint(grades[int(h & {_FREQUENCY_SLOTS - 1})])"
         token = f"coalesce(shiftleft({grade}, {_GRADE_SHIFT}) | shiftrightunsigned(h, 8), 0L)"
-
-        def bitmap(parity: int) -> str:
-            flipped = f"if((t & 64) = {64 * parity}, bits ^ shiftleft(1L, int(t & 63)), bits)"
-            return f"aggregate(tokens, 0L, (bits, t) -> {flipped})"
-
+        flipped = "bits ^ shiftleft(1L, int(t & 63))"
+        all_bits = f"aggregate(tokens, 0L, (bits, t) -> {flipped})"
+        even_bits = f"aggregate(tokens, 0L, (bits, t) -> if((t & 64) = 0, {flipped}, bits))"
         size = "size(tokens)"
         length = f"int({100 - self._percent}L * {size} div 100 + {_shared_needed(size)})"
         return (
@@ -161,8 +173,8 @@ class _LineJoin:
                 *_PLACE,
                 "row_key",
                 f"bigint({size}) AS size",
-                f"{bitmap(0)} AS even_bits",
-                f"{bitmap(1)} AS odd_bits",
+                f"{even_bits} AS even_bits",
+                f"{all_bits} ^ even_bits AS odd_bits",
                 f"slice(tokens, 1, {length}) AS prefix",
                 f"xxhash64(slice(tokens, {length}, 2)) AS kin",
             )
@@ -235,21 +247,22 @@ class _LineJoin:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The later lines of those pairs whose words are similar enough."""
         pairs = Snapshot(candidates.where("earlier_id < doc_id OR earlier_no < line_no"))
-        n_pairs = measure(pairs.rows, n="count(*)").n
-
-        def lines_at(place: tuple[str, str]) -> DataFrame:
-            sieve = Sieve(pairs.rows, f"xxhash64({', '.join(place)})", n_pairs)
-            return self._lines.where(sieve.passes("xxhash64(doc_id, line_no)"))
-
-        earlier = lines_at(_EARLIER_PLACE).select(*_PLACE, "line").toDF(*_EARLIER_PLACE, "other")
-        words = ", ".join(f"array_remove(split({side}, ' '), '')" for side in ("line", "other"))
-        shared, either = f"size(array_intersect({words}))", f"size(array_union({words}))"
+        ends = "stack(2, doc_id, line_no, earlier_id, earlier_no) AS (doc_id, line_no)"
+        named = Snapshot(
+            self._lines.where(_maybe_among(pairs.rows.selectExpr(ends))).selectExpr(
+                *_PLACE, "row_key", "array_except(split(line, ' '), array('')) AS words"
+            )
+        )
+        p, shared = self._percent, "size(array_intersect(words, others))"
         matched = materialize(
-            pairs.rows.join(earlier, list(_EARLIER_PLACE))
-            .join(lines_at(_PLACE), list(_PLACE))
-            .where(f"100L * {shared} >= {self._percent}L * {either}")
+            named.rows.drop("row_key")
+            .toDF(*_EARLIER_PLACE, "others")
+            .join(pairs.rows, list(_EARLIER_PLACE))
+            .join(named.rows, list(_PLACE))
+            .where(f"{100 + p}L * {shared} >= {p}L * (size(words) + size(others))")
             .select(*_PLACE, "row_key")
             .distinct()
         )
         pairs.release()
+        named.release()
         return matched

@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiecast.sources.scratch import materialize
+
 _SIEVE_BITS_PER_KEY = 64
 _MIN_SIEVE_BITS = 2**20
 _MAX_SIEVE_BITS = 2**27
@@ -22,35 +24,30 @@ def dense_array(cells: DataFrame, size: int) -> DataFrame:
 
 
 class Sieve:
-    """A bit set of at most 16 MB over the `n_keys` 64-bit hashes in the column `key` of `rows`.
+    """A bit set of at most 16 MB over the 64-bit hashes that the SQL `key` gives for `rows`.
 
     Every such hash passes and most others do not. It only thins out the input of an exact join,
-    so a sieve that is too small for its keys costs time, but never changes a result.
+    so a sieve that is too small for its keys costs time, but never changes a result. `rows` is
+    read twice.
     """
 
-    def __init__(self, rows: DataFrame, key: str, n_keys: int):
-        wanted = 1 << (n_keys * _SIEVE_BITS_PER_KEY).bit_length()
-        self._n_cells = min(max(wanted, _MIN_SIEVE_BITS), _MAX_SIEVE_BITS) // 32
-        cells = rows.selectExpr(f"{self._slot(key)} AS slot", f"{self._bit(key)} AS value")
-        self._cells = dense_array(cells, self._n_cells)
-
-    def _slot(self, key: str) -> str:
-        return f"int(shiftright({key}, 5) & {self._n_cells - 1})"
+    def __init__(self, rows: DataFrame, key: str):
+        wanted = 1 << (rows.count() * _SIEVE_BITS_PER_KEY).bit_length()
+        n_cells = min(max(wanted, _MIN_SIEVE_BITS), _MAX_SIEVE_BITS) // 32
+        self._slot = F.expr(f"int(shiftright({key}, 5) & {n_cells - 1})")
+        self._bit = F.expr(f"shiftleft(1, int({key} & 31))")
+        cells = rows.select(self._slot.alias("slot"), self._bit.alias("value"))
+        self._cells = materialize(dense_array(cells, n_cells))
 
-    @staticmethod
-    def _bit(key: str) -> str:
-        return f"shiftleft(1, int({key} & 31))"
-
-    def passes(self, key: str) -> Column:
-        """Whether the hash that the SQL expression `key` gives may be among the keys."""
-        cell = F.get(self._cells.scalar(), F.expr(self._slot(key)))
-        return cell.bitwiseAND(F.expr(self._bit(key))) != 0
+    def passes(self) -> Column:
+        """Whether a row's `key` may be among the hashes."""
+        return F.get(self._cells.scalar(), self._slot).bitwiseAND(self._bit) != 0
 
     def collect(self) -> np.ndarray:
-        """The bits, for use with `passing` inside a task."""
+        """The bits, for `pass_sieve`."""
         return self._cells.toArrow()["cells"][0].values.to_numpy()
 
-    @staticmethod
-    def passing(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """`passes` for an array of hashes."""
-        return (cells[(keys >> 5) & (len(cells) - 1)] >> (keys & 31) & 1).astype(bool)
+
+def pass_sieve(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """`Sieve.passes` inside a task, for an array of hashes."""
+    return (cells[(keys >> 5) & (len(cells) - 1)] >> (keys & 31) & 1).astype(bool)

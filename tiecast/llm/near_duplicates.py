@@ -22,7 +22,6 @@ from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve
 from tiecast.llm.shuffles import short_lived_shuffles
 from tiecast.llm.sketches import Banding, linked_groups, shingle_sets
-from tiecast.session import measure
 from tiecast.sources.scratch import Snapshot, materialize
 
 _SHINGLES_PER_SEAT = 1_000
@@ -124,14 +123,13 @@ def _full_sets(
     """The `shingles` of each node in a circle. Nearly all other texts stay out of the shuffle."""
     origins = nodes.select("node", "doc_id", "row_key")
     wanted = materialize(origins.join(circles, "node", "left_semi"))
-    sieve = Sieve(wanted, "row_key", measure(wanted, n="count(*)").n)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             sets = binary_array(*shingle_sets(chunk["text"], shingle_words))
             yield pa.record_batch({"node": chunk["node"], "shingles": sets})
 
-    likely = texts.where(sieve.passes("row_key")).dropDuplicates(["doc_id", "row_key"])
+    likely = texts.where(Sieve(wanted, "row_key").passes()).dropDuplicates(["doc_id", "row_key"])
     chosen = join_by_row(likely, wanted).select("node", "text")
     return chosen.mapInArrow(shingle, "node long, shingles binary")
 
