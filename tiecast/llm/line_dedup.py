@@ -12,12 +12,13 @@ does not turn into all its pairs.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve, dense_array
 from tiecast.llm.shuffles import short_lived_shuffles
+from tiecast.operators.ordering import top_k
 from tiecast.sources.scratch import Snapshot, materialize
 
 _PLACE = ("doc_id", "line_no")
@@ -30,7 +31,9 @@ _GRADES_PER_DOUBLING = 3
 _GRADE_SHIFT = 56
 _CROWDED_GRADE = 10 * _GRADES_PER_DOUBLING
 _JOIN_KEY_MASK = 2**40 - 1
-_LIKELY_PARTNERS = 8
+_KIN_FIRSTS = 8
+_LIKELY_PARTNERS = 24
+_PARTNERS_VERIFIED = 2
 _BITMAP_BITS = 128
 
 # Of two lines `x` and `y`: whether `y` comes first, and a lower bound on the words in only one.
@@ -189,18 +192,27 @@ class _LineJoin:
         )
 
     def _likely_pairs(self, signatures: DataFrame) -> DataFrame:
-        """Each line with the nearest of the first few lines whose prefix ends like its own."""
-        lines = signatures.select("kin", *_SUMMARY)
-        arrival = F.row_number().over(Window.partitionBy("kin").orderBy(*_PLACE))
-        firsts = lines.withColumn("arrival", arrival).where(f"arrival <= {_LIKELY_PARTNERS}")
-        nearest = f"min(struct({_DIFFERENCE}, y.doc_id AS earlier_id, y.line_no AS earlier_no))"
-        return (
-            lines.alias("x")
-            .join(firsts.alias("y"), F.expr(f"x.kin = y.kin AND {_Y_FIRST} AND {self._alike()}"))
-            .groupBy("x.doc_id", "x.line_no")
-            .agg(F.expr(nearest).alias("nearest"))
-            .select(*_PLACE, "nearest.earlier_id", "nearest.earlier_no")
+        """Each line with the nearest of a few early lines that have the tokens ending its prefix.
+
+        Edits bring rare words, so the prefix of a heavily edited copy ends where those of better
+        copies go on. The first lines of a large kin therefore stand in for those kins too.
+        """
+        shared = materialize(signatures.groupBy("kin").count().where("count > 1"))
+        related = signatures.where(Sieve(shared, "kin").passes())
+        firsts = top_k(related, ["kin"], _PLACE, _KIN_FIRSTS)
+        is_large = f"count(*) OVER (PARTITION BY kin) = {_KIN_FIRSTS}"
+        shorter = "transform(slice(prefix, 2, size(prefix)), (t, i) -> xxhash64(prefix[i], t))"
+        offers = firsts.withColumn("is_large", F.expr(is_large)).selectExpr(
+            f"explode(array_append(if(is_large, {shorter}, array()), kin)) AS kin", *_SUMMARY
+        )
+        partners = materialize(top_k(offers, ["kin"], _PLACE, _LIKELY_PARTNERS))
+        pairs = (
+            related.alias("x")
+            .join(partners.alias("y"), F.expr(f"x.kin = y.kin AND {_Y_FIRST} AND {self._alike()}"))
+            .selectExpr("x.doc_id", "x.line_no", "y.doc_id", "y.line_no", _DIFFERENCE)
+            .toDF(*_PLACE, *_EARLIER_PLACE, "difference")
         )
+        return top_k(pairs, _PLACE, ["difference", *_EARLIER_PLACE], _PARTNERS_VERIFIED)
 
     def _prefix_pairs(self, signatures: DataFrame, share: int, passes: int) -> DataFrame:
         """The pairs with an unsettled later line that pass all filters at a share of the tokens.
