@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiecast.sources.folders import OwnFolder, qualified
 
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
@@ -64,13 +66,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 class Snapshot:
-    """A table that is written to the scratch folder and read from there as `rows`."""
+    """A table that is written to the scratch folder and read from there as `rows`.
+
+    `plain` skips dictionaries and compression, which only cost time on a table of hashes.
+    """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, plain: bool = False):
         self._folder = _current_folder(rows.sparkSession)
         self._name = f"table-{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{self._name}"
-        rows.write.parquet(path)
+        rows.write.options(**(_PLAIN if plain else {})).parquet(path)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
