@@ -14,7 +14,7 @@ _MAX_SIEVE_BITS = 2**27
 def dense_array(cells: DataFrame, size: int) -> DataFrame:
     """One row with an array of `size` integers: each `slot` of `cells` holds its `value`s, or-ed.
 
-    Slots without a cell hold 0. `size` bounds what one task and the driver program hold of it.
+    Slots without a cell hold 0. The array does not grow with `cells`.
     """
     blanks = cells.sparkSession.range(size).selectExpr("id AS slot", "0 AS value")
     filled = blanks.unionByName(cells).groupBy("slot").agg(F.bit_or("value").alias("value"))

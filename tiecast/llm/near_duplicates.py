@@ -110,7 +110,8 @@ def _circles(nodes: DataFrame) -> DataFrame:
     highest, and is the node that most of them are linked to.
     """
     entries = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
-    shared = entries.groupBy("bucket").count().where("count > 1")
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    entries = entries.where(Sieve(shared, "bucket").passes())
     centrality = F.sum("count").over(Window.partitionBy("node"))
     members = materialize(entries.join(shared, "bucket").withColumn("centrality", centrality))
     leaders = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS leader"))
@@ -129,9 +130,9 @@ def _full_sets(
             sets = binary_array(*shingle_sets(chunk["text"], shingle_words))
             yield pa.record_batch({"node": chunk["node"], "shingles": sets})
 
-    likely = texts.where(Sieve(wanted, "row_key").passes()).dropDuplicates(["doc_id", "row_key"])
-    chosen = join_by_row(likely, wanted).select("node", "text")
-    return chosen.mapInArrow(shingle, "node long, shingles binary")
+    likely = texts.where(Sieve(wanted, "row_key").passes())
+    chosen = join_by_row(likely, wanted).dropDuplicates(["row_key", "node"])
+    return chosen.select("node", "text").mapInArrow(shingle, "node long, shingles binary")
 
 
 class _Verifier:
@@ -144,11 +145,13 @@ class _Verifier:
 
     def links(self, circles: DataFrame) -> DataFrame:
         """Links between nodes that connect what the similar pairs of all circles connect."""
-        near_leader = materialize(self._connect(self._leader_tiles(circles)))
-        elsewhere = self._connect(self._crossing_tiles(near_leader))
+        connected = materialize(self._connect(self._leader_tiles(circles), self._sets))
+        crossing = materialize(self._crossing_tiles(connected))
+        if not crossing.isEmpty():
+            sets = self._sets.where(Sieve(crossing, "xxhash64(node)").passes())
+            connected = connected.union(self._connect(crossing, sets))
         return (
-            near_leader.union(elsewhere)
-            .where("node <> root")
+            connected.where("node <> root")
             .selectExpr("least(node, root) AS node_a", "greatest(node, root) AS node_b")
             .distinct()
         )
@@ -186,7 +189,7 @@ class _Verifier:
             .selectExpr(*member, "least(own, other) AS block", "greatest(own, other) other_block")
         )
 
-    def _connect(self, tiles: DataFrame) -> DataFrame:
+    def _connect(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """Each node of a tile with the `root` of its group there: the leader, if that is in it."""
         min_percent = self._min_percent
 
@@ -198,7 +201,7 @@ class _Verifier:
             return members.append_column("root", tile["node"].take(firsts))
 
         return (
-            tiles.join(self._sets, "node")
+            tiles.join(sets, "node")
             .groupBy("leader", "block", "other_block")
             .applyInArrow(connect, "leader long, node long, n_shingles long, block long, root long")
         )
