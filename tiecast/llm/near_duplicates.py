@@ -6,6 +6,9 @@ Circles are cut into blocks of bounded size, and a task compares the full sets o
 and reports only which of them are connected. First each block is taken with its leader; only nodes
 that do not reach the leader then meet the other blocks. So pairs are never listed, and a big group
 of near copies takes linear work.
+
+Summaries per bucket, circle or component are written down before they are joined back, because only
+then can adaptive execution split the join of a very large one.
 """
 
 from collections.abc import Iterator
@@ -51,7 +54,7 @@ def near_duplicate_groups(
         labels = component_labels(_Verifier(sets.rows, min_percent, block_size).links(circles))
         sets.release()
         linked = materialize(nodes.select("node", "doc_id").join(labels, "node"))
-        names = linked.groupBy("label").agg(F.min("doc_id").alias("smallest"))
+        names = materialize(linked.groupBy("label").agg(F.min("doc_id").alias("smallest")))
         components = materialize(
             nodes.join(linked.join(names, "label").select("node", "smallest"), "node", "left")
             .where("copies > 1 OR smallest IS NOT NULL")
@@ -115,7 +118,8 @@ def _circles(nodes: DataFrame) -> DataFrame:
     centrality = F.sum("count").over(Window.partitionBy("node"))
     members = materialize(entries.join(shared, "bucket").withColumn("centrality", centrality))
     leaders = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS leader"))
-    return members.join(leaders, "bucket").select("leader", "node", "n_shingles").distinct()
+    led = members.join(materialize(leaders), "bucket")
+    return led.select("leader", "node", "n_shingles").distinct()
 
 
 def _full_sets(
@@ -161,7 +165,7 @@ class _Verifier:
         sizes = circles.groupBy("leader").agg(F.expr(f"ceil(sum({self._share_of_block})) AS n"))
         blocks = "if(node = leader, sequence(0, n - 1), array(pmod(xxhash64(node), n)))"
         return (
-            circles.join(sizes, "leader")
+            circles.join(materialize(sizes), "leader")
             .selectExpr(*circles.columns, f"explode({blocks}) AS block")
             .withColumn("other_block", F.col("block"))
         )
@@ -183,7 +187,7 @@ class _Verifier:
         others = "sequence(0, n_loose + if(loose, n_attached, 0) - 1)"
         member = ("leader", "node", "n_shingles")
         return (
-            members.join(sizes, "leader")
+            members.join(materialize(sizes), "leader")
             .selectExpr(*member, f"{own} AS own", f"explode({others}) AS other")
             .where("own <> other")
             .selectExpr(*member, "least(own, other) AS block", "greatest(own, other) other_block")
