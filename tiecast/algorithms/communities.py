@@ -2,15 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.algorithms.components import component_labels, name_by_smallest_member, relabel
-from tiecast.algorithms.matching import locally_best_pairs
 from tiecast.algorithms.messaging import Iteration, kept, spread
 from tiecast.functions.numeric import sums
 from tiecast.functions.pairs import ordered_pair
 from tiecast.operators.graph import Graph
+from tiecast.operators.ordering import running_totals, top_k
 from tiecast.operators.profiles import node_degrees, symmetrize_edges
 from tiecast.schemas import PAIR
 from tiecast.session import measure, side_by_side
@@ -96,37 +96,51 @@ def _ties_between(ties: DataFrame, labels: DataFrame) -> DataFrame:
 def _merge_while_it_pays(
     graph: Graph, start: DataFrame, tolerance: float
 ) -> tuple[float, DataFrame]:
-    """Merge communities that are each other's best partner; return modularity and labels.
-
-    Such pairs are disjoint, so their gains add up, and the best merger of all is among them.
-    """
+    """Merge communities while a pass gains over `tolerance`; return modularity and labels."""
     n_links = max(graph.n_arcs / 2, 1.0)
     labels = Iteration(start)
     ties = Iteration(graph.links.withColumn("links", F.lit(1)))
     ties.advance(lambda rows: _ties_between(rows, start))
     while True:
+        arcs = symmetrize_edges(ties.rows, "links")
         communities = materialize(
-            symmetrize_edges(ties.rows, "links")
-            .groupBy("node")
-            .agg(
-                (F.sum("links") / (2 * n_links)).alias("share"),
-                (F.expr("sum(if(node = neighbor, links, 0))") / (2 * n_links)).alias("inside"),
+            arcs.groupBy("node").agg(
+                F.expr("sum(links) AS volume"), F.expr("sum(if(node = neighbor, links, 0)) inside")
             )
         )
-        shares = communities.select("node", "share")
-        gains = (
-            ties.rows.where("node_a < node_b")
-            .join(shares.toDF("node_a", "share_a"), "node_a")
-            .join(shares.toDF("node_b", "share_b"), "node_b")
-            .withColumn("score", F.col("links") / n_links - F.expr("2 * share_a * share_b"))
-        )
-        mergers = materialize(locally_best_pairs(gains.where("score > 0")))
-        if (measure(mergers, gain="sum(score)").gain or 0.0) <= tolerance:
-            modularity = measure(communities, total="sum(inside - share * share)").total
-            return modularity or 0.0, labels.rows
-        renames = mergers.selectExpr("node_b AS node", "node_a AS label")
+        mergers = _mergers(arcs, communities.select("node", "volume"), n_links)
+        if (measure(mergers, gain="sum(gain)").gain or 0.0) <= tolerance:
+            terms = f"sum(inside / {2 * n_links}D - pow(volume / {2 * n_links}D, 2))"
+            return measure(communities, total=terms).total or 0.0, labels.rows
+        renames = mergers.selectExpr("node", "neighbor AS label")
         side_by_side(
             graph.spark,
             partial(labels.advance, partial(relabel, renames=renames)),
             partial(ties.advance, partial(_ties_between, labels=renames)),
         )
+
+
+def _mergers(arcs: DataFrame, volumes: DataFrame, n_links: float) -> DataFrame:
+    """Communities that join their best partner, if that is larger and stays where it is.
+
+    Those that join one partner are taken in turn, and each `gain` allows for the earlier ones. So
+    modularity rises by at least the sum of the gains, and the best merger of all is among them.
+    """
+
+    def gain(partner_volume: str) -> Column:
+        return F.expr(f"(links - volume / {2 * n_links}D * ({partner_volume})) / {n_links}D")
+
+    offers = (
+        arcs.where("node <> neighbor")
+        .join(volumes, "node")
+        .join(volumes.toDF("neighbor", "their_volume"), "neighbor")
+        .withColumn("gain", gain("their_volume"))
+    )
+    best = top_k(offers.where("gain > 0"), ["node"], [F.desc("gain"), "neighbor"], 1)
+    wishes = materialize(best.where("array(volume, node) < array(their_volume, neighbor)"))
+    granted = wishes.join(wishes.selectExpr("node AS neighbor"), "neighbor", "left_anti")
+    return (
+        running_totals(granted, ["neighbor"], [F.desc("gain"), "node"], joined=F.col("volume"))
+        .withColumn("gain", gain("their_volume + joined - volume"))
+        .where("gain > 0")
+    )
