@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiecast.llm.arrays import chunks
 from tiecast.llm.html_tokens import FURNITURE, INLINE, LINK_WORDS, WORDS, Token, tokenize
+from tiecast.llm.sampling import bounded_sample
 
 # Elements that structure running text rather than the page.
 _PROSE = frozenset(
@@ -100,13 +101,9 @@ def fit_token_weights(
     """
     truth = F.col(label) if label else F.lit(None)
     is_labelled = truth.isNotNull() if label else F.col("html").rlike(r"(?i)<(article|main)\b")
-    sample = (
-        pages.where(is_labelled & (F.length("html") <= max_page_chars))
-        .select("html", truth.cast("string").alias("truth"), F.xxhash64("html").alias("draw"))
-        .orderBy("draw", "truth")
-        .limit(max_pages)
-    )
-    examples = [example for row in sample.collect() for example in _examples(row.html, row.truth)]
+    labelled = pages.where(is_labelled & (F.length("html") <= max_page_chars))
+    sample = bounded_sample(labelled.select("html", truth.cast("string").alias("truth")), max_pages)
+    examples = [example for row in sample for example in _examples(row.html, row.truth)]
     weights = TokenWeights()
     for _ in range(passes):
         if not sum(weights.learn(*example) for example in examples):
