@@ -26,6 +26,7 @@ from tiecast.llm.pii_candidates import (
     span_features,
     strict_spans,
 )
+from tiecast.llm.sampling import bounded_sample
 
 _CANDIDATES_AT_ONCE = 20_000
 _HELD_OUT_EVERY = 4
@@ -75,17 +76,12 @@ def fit_span_model(
     three quarters of them. The rest calibrate the margins and set each kind's threshold: the lowest
     probability, one half or more, from which on `precision` of the accepted spans are right.
     """
-    sample = (
-        labelled.where(F.length("text") <= max_example_chars)
-        .select("text", "spans", F.xxhash64("text").alias("draw"))
-        .orderBy("draw")
-        .limit(max_examples)
-    )
+    short = labelled.where(F.length("text") <= max_example_chars).select("text", "spans")
     rows = []
-    for text, spans, draw in sample.collect():
+    for number, (text, spans) in enumerate(bounded_sample(short, max_examples)):
         truth = {Span(span.start, KINDS.index(span.kind), span.end) for span in spans or ()}
         rows += [
-            (span_features(text, span), span in truth, span.kind, draw % _HELD_OUT_EVERY == 0)
+            (span_features(text, span), span in truth, span.kind, number % _HELD_OUT_EVERY == 0)
             for span in proposed_spans(text)
         ]
     if len({(is_true, held_out) for _, is_true, _, held_out in rows}) < 4:

@@ -9,11 +9,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiecast.llm.documents import ids_and_texts
 from tiecast.llm.pii_candidates import KIND_CUES, KINDS, OTHER_CUES
+from tiecast.llm.sampling import bounded_sample
 
 # Formats: `#` is any digit, `N` one from 2 to 9, `H` a hexadecimal digit and `W` a word.
 _PERSONAL_FORMATS = (
@@ -46,18 +46,17 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
-def invented_examples(docs: DataFrame, n_documents: int = 200, n_examples: int = 8_000) -> DataFrame:
+def invented_examples(
+    docs: DataFrame, n_documents: int = 200, n_examples: int = 8_000
+) -> DataFrame:
     """`n_examples` short texts with their true `spans`, in the words of `n_documents` documents.
 
-    The documents are drawn by a hash, so a corpus always gives the same examples.
+    The documents are drawn by a hash, so a corpus always gives the same examples. Each lends the
+    words of its first 2,000 characters, which only serve as filler.
     """
-    sample = (
-        ids_and_texts(docs)
-        .select(F.xxhash64("text").alias("draw"), F.left("text", F.lit(_SOURCE_CHARS)).alias("text"))
-        .orderBy("draw")
-        .limit(n_documents)
-    )
-    words = [word for row in sample.collect() for word in row.text.split() if word.isalpha()]
+    openings = ids_and_texts(docs).selectExpr(f"left(text, {_SOURCE_CHARS}) AS text")
+    sample = bounded_sample(openings, n_documents)
+    words = [word for row in sample for word in row.text.split() if word.isalpha()]
     writer = _Writer(words + _FALLBACK_WORDS)
     examples = pa.Table.from_pylist([writer.example() for _ in range(n_examples)], _EXAMPLES)
     return docs.sparkSession.createDataFrame(examples, from_arrow_schema(_EXAMPLES))
