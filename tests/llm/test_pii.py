@@ -23,6 +23,7 @@ PERSONAL = {
     "😀 write to jo.doe@example.org, or 10.0.0.255": "😀 write to [EMAIL], or [IP]",
     "pay with 4111 1111 1111 1111 today": "pay with [CARD] today",
     "she typed 4111 1111 1111 1112 by mistake": "she typed [CARD] by mistake",
+    "use 4111111111111112 5500000000000005 or cash": "use [CARD] [CARD] or cash",
     "dial +1 (202) 555-0143 now": "dial [PHONE] now",
     "our office is on (202) 555-0143, weekdays": "our office is on [PHONE], weekdays",
     "Tel: 2025550143": "Tel: [PHONE]",

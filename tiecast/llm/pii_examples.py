@@ -39,6 +39,7 @@ _AMBIGUOUS_FORMATS = {
     "phone": "N#########|N########|N## ### ###|N##-####|0##########|N######",
     "card": "4############|N#################|N#############|6##################",
 }
+_SURROUNDINGS = [("", "")] * 6 + [('"', '"'), ("", "."), ("", ","), ("", "!")]
 _FALLBACK_WORDS = "and from here more some that the this with".split()
 _SOURCE_CHARS = 2_000
 
@@ -68,16 +69,19 @@ class _Writer:
         self._random = random.Random(0)
 
     def example(self) -> dict:
-        """A few words, one personal or harmless value, and a few more words."""
+        """One personal or harmless value, or two in a row, between a few words."""
         choose = self._random.choice
-        kind, cue, formats = self._case()
-        value = "".join(self._fill(choose(formats.split("|"))))
-        lead = " ".join(self._random.choices(self._words, k=choose(range(6))))
-        opening, closing = choose([("", "")] * 6 + [('"', '"'), ("", "."), ("", ","), ("", "!")])
-        before = f"{lead} {cue}{choose([' ', ': ']) if cue else ''}{opening}".lstrip()
-        after = " ".join([closing, *self._random.choices(self._words, k=choose(range(3)))])
-        span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
-        return {"text": before + value + after, "spans": [span] if kind else []}
+        text, spans = " ".join(self._random.choices(self._words, k=choose(range(6)))), []
+        for _ in range(choose([1, 1, 1, 2])):
+            kind, cue, formats = self._case()
+            value = "".join(self._fill(choose(formats.split("|"))))
+            opening, closing = choose(_SURROUNDINGS)
+            text = f"{text} {cue}{choose([' ', ': ']) if cue else ''}{opening}".lstrip()
+            if kind:
+                spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += value + closing
+        following = self._random.choices(self._words, k=choose(range(3)))
+        return {"text": " ".join([text, *following]), "spans": spans}
 
     def _case(self) -> tuple[str | None, str, str]:
         """The kind of a value, if it is personal, the word before it, and its possible formats."""
