@@ -94,6 +94,18 @@ def test_labels_teach_a_layout_that_the_priors_get_wrong(spark):
     assert accuracy(TokenWeights()) < 0.1 and accuracy(learned) >= 0.95
 
 
+def test_marked_pages_teach_the_weights_for_pages_of_plain_divs(spark):
+    writer, pages = Writer(14), []
+    for _ in range(160):
+        story, advert, imprint = writer.prose(3), writer.words(12), writer.words(15)
+        body = f"<article><p>{story.replace(chr(10), '<p>')}</article><footer>{imprint}</footer>"
+        pages.append((f"<nav>{MENU}</nav><aside>{advert}</aside>{body}", " ".join(story.split())))
+    learned = fit_token_weights(frame(spark, "html string", [page[:1] for page in pages[:100]]))
+    for page, truth in pages[100:]:
+        plain = re.sub(r"(nav|aside|article|footer)>", "div>", page)
+        assert main_text_of(plain, TokenWeights()) != truth == main_text_of(plain, learned)
+
+
 @results_of(queries.page_texts, on=["medium"])
 def test_sample_data(result, data_dir):
     expected = []

@@ -6,6 +6,7 @@ Elements that are invisible, or that name themselves as page furniture, are redu
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from typing import NamedTuple
 
 # HTML elements by the way they are parsed and shown.
@@ -68,8 +69,13 @@ class _Element(NamedTuple):
     main: int
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tokens of a page in order. Unclosed and stray tags are tolerated."""
+def tokenize(
+    page: str, disguised: Collection[str] = (), read_attributes: bool = True
+) -> list[Token]:
+    """The tokens of a page in order. Unclosed and stray tags are tolerated.
+
+    For training, the `disguised` elements can be read as `div`, and attributes can be left unread.
+    """
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -78,11 +84,11 @@ def tokenize(page: str) -> list[Token]:
         closing, name, attributes = markup.groups()
         if not name:
             continue
-        name = name.lower()
+        name = "div" if name.lower() in disguised else name.lower()
         if closing:
             reader.close(name)
         elif name not in _RAW_TEXT:
-            reader.open(name, attributes)
+            reader.open(name, attributes if read_attributes else "")
         elif not attributes.endswith("/"):
             end = _RAW_TEXT_ENDS[name].search(page, position)
             position = end.end() if end else len(page)

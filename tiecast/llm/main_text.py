@@ -22,9 +22,12 @@ _PROSE = frozenset(
     tbody td th thead tr ul""".split()
 )
 
-# Where a token lies: in the page's largest `article` or `main` element, beside it, or on a page
-# without such an element.
-_INSIDE, _BESIDE, _UNMARKED = "inside", "beside", "unmarked"
+_CONTENT_ELEMENTS = ("article", "main")
+_LANDMARKS = (*_CONTENT_ELEMENTS, "aside", "footer", "header", "nav")
+
+# Where a token lies: in the page's largest content element, beside it, on a page that has none but
+# names some furniture, or on a page that tells nothing about its parts.
+_INSIDE, _BESIDE, _UNMARKED, _BARE = "inside", "beside", "unmarked", "bare"
 
 _SMALLEST_WORD_SCORE = 0.01
 _SMALLEST_TAG_COST = 0.0001
@@ -61,7 +64,8 @@ class TokenWeights:
         if not any(amount for (_, kind), amount in difference.items() if _is_text(kind)):
             return False
         shortfall = 1 - sum(self[feature] * amount for feature, amount in difference.items())
-        del difference[_INSIDE, WORDS], difference[_UNMARKED, WORDS]
+        for place in (_INSIDE, _UNMARKED, _BARE):
+            del difference[place, WORDS]
         norm = sum(amount**2 for amount in difference.values())
         step = min(shortfall / max(norm, 1), _LARGEST_STEP)
         for feature, amount in difference.items():
@@ -95,8 +99,8 @@ def fit_token_weights(
     """Learn weights from at most `max_pages` labelled pages of at most `max_page_chars` each.
 
     The column `label` gives a page's true main text. Without one, the pages that have an `article`
-    or `main` element label themselves by it. Each page is also shown with that element disguised
-    as a `div`, which teaches the weights for pages that lack it. The sample is drawn by a hash of
+    or `main` element label themselves by it. Each page is also shown with its telling elements
+    disguised, which teaches the weights for pages that lack them. The sample is drawn by a hash of
     the html. Without any labelled page, the prior weights remain.
     """
     truth = F.col(label) if label else F.lit(None)
@@ -147,7 +151,7 @@ def _prior(place: str, kind: str) -> float:
         return -0.001
     if kind in INLINE or kind in _PROSE:
         return -0.15
-    if kind in ("article", "main"):
+    if kind in _CONTENT_ELEMENTS:
         return -20.0
     return -1.0 if kind == FURNITURE else -4.0
 
@@ -163,7 +167,8 @@ def _terms(tokens: Sequence[Token]) -> list[_Term]:
         if element and amount and _is_text(token.kind):
             words[element] += amount
     largest = max(words, key=words.get, default=None)
-    elsewhere = _BESIDE if words else _UNMARKED
+    names_furniture = any(token.kind == FURNITURE for token in tokens)
+    elsewhere = _BESIDE if words else _UNMARKED if names_furniture else _BARE
     return [
         ((_INSIDE if element == largest else elsewhere, token.kind), amount)
         for token, element, amount in zip(tokens, elements, amounts)
@@ -172,20 +177,13 @@ def _terms(tokens: Sequence[Token]) -> list[_Term]:
 
 def _examples(page: str, truth: str | None) -> Iterator[tuple[list[_Term], int, int]]:
     """A labelled page's terms with the bounds of its main text, as it is and in disguise."""
-    tokens = tokenize(page)
-    terms = _terms(tokens)
+    versions = tokenize(page), tokenize(page, _CONTENT_ELEMENTS), tokenize(page, _LANDMARKS, False)
     if truth is None:
-        wanted = [i for i, ((place, _), _) in enumerate(terms) if place == _INSIDE]
-    else:
-        wanted = _covering(tokens, truth)
-    wanted = [i for i in wanted if tokens[i].text.strip()]
-    if wanted:
-        disguised = [
-            ((_UNMARKED, "div" if kind in ("article", "main") else kind), amount)
-            for (_, kind), amount in terms
-        ]
-        yield terms, wanted[0], wanted[-1] + 1
-        yield disguised, wanted[0], wanted[-1] + 1
+        places = (place for (place, _), _ in _terms(versions[0]))
+        truth = "".join(token.text for token, place in zip(versions[0], places) if place == _INSIDE)
+    for tokens in versions:
+        if wanted := _covering(tokens, truth):
+            yield _terms(tokens), wanted[0], wanted[-1] + 1
 
 
 def _covering(tokens: Sequence[Token], truth: str) -> list[int]:
@@ -194,8 +192,8 @@ def _covering(tokens: Sequence[Token], truth: str) -> list[int]:
     wanted = "".join(truth.split())
     first = "".join(pieces).find(wanted)
     covering, position = [], 0
-    for index, piece in enumerate(pieces):
-        if first >= 0 and first < position + len(piece) and position < first + len(wanted):
+    for index, piece in enumerate(pieces if wanted and first >= 0 else ()):
+        if first < position + len(piece) and position < first + len(wanted):
             covering.append(index)
         position += len(piece)
     return covering
