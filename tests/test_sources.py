@@ -107,12 +107,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
 
 
 def test_a_cluster_never_uses_a_local_folder(monkeypatch):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
-    unnamed = SimpleNamespace(conf={}, sparkContext=context)
+    def cluster(file_system, **settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context, file_system=file_system)
+
+    def qualified(spark, path):
+        is_made_up = isinstance(spark, SimpleNamespace)
+        return spark.file_system + path if is_made_up else folders.qualified(spark, path)
+
+    monkeypatch.setattr(scratch, "qualified", qualified)
+    named = cluster("file:", **{"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch.shared_root(named) == "hdfs:///shared"
-    monkeypatch.setattr(scratch, "qualified", lambda spark, path: f"hdfs://cluster{path}")
-    assert scratch.shared_root(unnamed) == "hdfs://cluster/tmp"
-    monkeypatch.setattr(scratch, "qualified", lambda spark, path: f"file:{path}")
+    assert scratch.shared_root(cluster("hdfs://cluster")) == "hdfs://cluster/tmp"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(unnamed)
+        scratch.shared_root(cluster("file:"))
