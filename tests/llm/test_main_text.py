@@ -33,6 +33,7 @@ CASES = [
     (f"<form><div class='has-sidebar'><main><p>{STORY}</main></div></form>", STORY),
     (f"<div>{MENU}</div><div><h1>Storm</h1><p>{STORY}</p></div><div>Imprint", f"Storm {STORY}"),
     (f"<header>{STORY}</header><div id=cookieNotice>{STORY}</div><nav>{MENU}", ""),
+    (f"<div class='post comments-open'>{STORY}</div><div class='related post'>{STORY}", STORY),
     ("<p>cut <a href='", "cut"),
     (f"<p>&#{'9' * 5_000};", "�"),
     ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),

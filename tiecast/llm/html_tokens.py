@@ -167,6 +167,8 @@ def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bo
     if _HIDING_STYLE.search(attributes.get("style", "")):
         return True
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    if labels and labels[0].lower() in _ARTICLE_WORDS:
+        return False
     return any(_names_furniture(label, in_article) for label in labels)
 
 
