@@ -3,7 +3,7 @@
 The words of each distinct line are ordered by rarity. Two lines can only be similar if they share
 one of their rarest words (prefix filter), if enough words follow it in both (positional filter),
 and if their sizes are close (length filter); see Xiao et al., 2008. Pairs that pass are verified on
-their words. Everything is a DataFrame operation.
+their whole word sets, with 64-bit hashes for words. Everything is a DataFrame operation.
 
 One earlier match is enough to remove a line. So each line first tries a few likely partners, and
 the join looks for the earlier matches of the others only. A big group of near copies therefore
@@ -11,6 +11,7 @@ does not turn into all its pairs.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from tiecast.llm.shuffles import short_lived_shuffles
 from tiecast.operators.ordering import top_k
 from tiecast.sources.scratch import Snapshot, materialize
 
+# The ASCII white space besides blank and line feed.
+_OTHER_SPACE = "\t\v\f\r"
+_WORD_SET = "array_except(transform(split(line, ' '), w -> xxhash64(w)), array(xxhash64('')))"
+
 _PLACE = ("doc_id", "line_no")
 _EARLIER_PLACE = ("earlier_id", "earlier_no")
 _SUMMARY = (*_PLACE, "size", "even_bits", "odd_bits")
@@ -65,8 +70,8 @@ def remove_similar_lines(
         .groupBy("doc_id", "row_key")
         .agg(F.collect_list("line_no").alias("staying"))
     )
-    places = "sequence(0, size(lines) - 1)"
-    blank = rf"filter({places}, i -> lines[i] NOT RLIKE r'[^\x20\x09-\x0D]')"
+    is_blank = r"ascii(lines[i]) <= 32 AND lines[i] NOT RLIKE r'[^\x20\x09-\x0D]'"
+    blank = f"filter(sequence(0, size(lines) - 1), i -> {is_blank})"
     remaining = r"array_join(transform(sort_array(blank || staying), i -> lines[i]), '\n')"
     return (
         join_by_row(texts, staying, "left")
@@ -84,16 +89,15 @@ def remove_similar_lines(
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:
-    """Each distinct `line` that has a word, its white space made blanks, where it first occurs.
-
-    The hash in the key only spares the sort most comparisons of long strings.
-    """
-    blanked = F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")
+    """Each distinct `line` that has a word, its white space made blanks, where it first occurs."""
+    has_other_space = reduce(or_, (F.col("text").contains(space) for space in _OTHER_SPACE))
+    replaced = F.regexp_replace("text", f"[{_OTHER_SPACE}]", " ")
+    blanked = F.when(has_other_space, replaced).otherwise(F.col("text"))
     return (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", "row_key", F.posexplode(F.split(blanked, "\n")).alias("line_no", "line"))
         .where("trim(line) <> ''")
-        .groupBy(F.xxhash64("line"), "line")
+        .groupBy("line")
         .agg(F.min(F.struct(*_PLACE, "row_key")).alias("first"))
         .select("first.*", "line")
     )
@@ -142,7 +146,7 @@ class _LineJoin:
 
     def later_matches(self, passes: int) -> DataFrame:
         """The place and `row_key` of every line that is similar to an earlier one."""
-        signatures = Snapshot(self._signatures())
+        signatures = Snapshot(self._signatures(), plain=True)
         settled = self._verified(self._likely_pairs(signatures.rows))
         marked = _with_marks(signatures.rows, settled)
         shares = [materialize(self._prefix_pairs(marked, share, passes)) for share in range(passes)]
@@ -161,7 +165,6 @@ class _LineJoin:
         A token is a word's hash below its frequency grade, so that tokens sort by rarity. Each
         flips one bit of the bitmap; two bitmaps differ in no more bits than the sets in tokens.
         """
-        hashes = "array_except(transform(split(line, ' '), w -> xxhash64(w)), array(xxhash64('')))"
         grade = f"bigint(grades[int(h & {_FREQUENCY_SLOTS - 1})])"
         token = f"coalesce(shiftleft({grade}, {_GRADE_SHIFT}) | shiftrightunsigned(h, 8), 0L)"
         flipped = "bits ^ shiftleft(1L, int(t & 63))"
@@ -171,7 +174,7 @@ class _LineJoin:
         length = f"int({100 - self._percent}L * {size} div 100 + {_shared_needed(size)})"
         return (
             self._lines.withColumn("grades", _frequency_grades(self._lines).scalar())
-            .withColumn("tokens", F.expr(f"sort_array(transform({hashes}, h -> {token}))"))
+            .withColumn("tokens", F.expr(f"sort_array(transform({_WORD_SET}, h -> {token}))"))
             .selectExpr(
                 *_PLACE,
                 "row_key",
@@ -262,8 +265,9 @@ class _LineJoin:
         ends = "stack(2, doc_id, line_no, earlier_id, earlier_no) AS (doc_id, line_no)"
         named = Snapshot(
             self._lines.where(_maybe_among(pairs.rows.selectExpr(ends))).selectExpr(
-                *_PLACE, "row_key", "array_except(split(line, ' '), array('')) AS words"
-            )
+                *_PLACE, "row_key", f"{_WORD_SET} AS words"
+            ),
+            plain=True,
         )
         p, shared = self._percent, "size(array_intersect(words, others))"
         matched = materialize(
@@ -272,8 +276,10 @@ class _LineJoin:
             .join(pairs.rows, list(_EARLIER_PLACE))
             .join(named.rows, list(_PLACE))
             .where(f"{100 + p}L * {shared} >= {p}L * (size(words) + size(others))")
-            .select(*_PLACE, "row_key")
+            # A key unlike the join's leaves Spark free to split a line with very many candidates.
+            .select(F.struct(*_PLACE, "row_key").alias("later"))
             .distinct()
+            .select("later.*")
         )
         pairs.release()
         named.release()
