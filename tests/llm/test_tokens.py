@@ -87,6 +87,19 @@ def test_any_text(texts):
     assert vocabulary().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_planes_with_letters_are_split_as_the_libraries_split_them():
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    # A character that is no letter, number or white space takes the apostrophe that follows it.
+    texts = ["'s".join(characters[at : at + 256]) for at in range(0, len(characters), 256)]
+    counts, id_lists = merge_list().count(texts), vocabulary().encode(texts).to_pylist()
+    differing = [
+        hex(ord(text[0]))
+        for text, count, ids in zip(texts, counts, id_lists)
+        if count != library_count(text) or ids != library_ids(text)
+    ]
+    assert differing == []
+
+
 @result_of(counted)
 def test_counts_of_odd_rows(result):
     expected = [(i, len((text or "").encode()), library_count(text)) for i, text in corpus()]

@@ -2,10 +2,11 @@
 
 import heapq
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from tiecast.llm.arrays import offsets_of
@@ -14,6 +15,22 @@ from tiecast.llm.arrays import offsets_of
 # rest, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers assigned after Unicode 16. `regex` knows them, but the tokenizers' own
+# libraries do not, and split them like any unassigned code point.
+_AFTER_UNICODE_16 = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_UNASSIGNED = "\uffff"
+
 NO_MERGE = np.iinfo(np.int32).max
 
 # Array merging takes time quadratic in a pre-token's length. Longer ones go through a heap.
@@ -28,6 +45,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _split(texts: list[str], pattern: str) -> Iterator[list[str]]:
+    """The matches of a split pattern in each text, by the character classes of Unicode 16."""
+    splitter = regex.compile(pattern)
+    with_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _AFTER_UNICODE_16)
+    for text, has_newer in zip(texts, with_newer.to_pylist()):
+        if has_newer:
+            masked = regex.sub(_AFTER_UNICODE_16, _UNASSIGNED, text)
+            yield [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+        else:
+            yield splitter.findall(text)
+
+
 class PreTokens:
     """The matches of a split pattern in several texts; each distinct one is merged only once.
 
@@ -35,8 +64,7 @@ class PreTokens:
     """
 
     def __init__(self, texts: Iterable[str], pattern: str):
-        split = regex.compile(pattern).findall
-        matches = [pa.array(split(text), pa.string()) for text in texts]
+        matches = [pa.array(found, pa.string()) for found in _split(list(texts), pattern)]
         coded = pa.concat_arrays(matches).cast(pa.binary()).dictionary_encode()
         self.distinct = coded.dictionary
         self.codes = coded.indices.to_numpy()
