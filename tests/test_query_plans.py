@@ -28,6 +28,16 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def jobs(scattered, data_dirs, tmp_path):
+    """The batch jobs on the awkward tables, run as far as the stored candidates."""
+    jobs = LinkPrediction(scattered, Folders.under(str(tmp_path)))
+    write_interactions(load_table(scattered, data_dirs["odd"], "interactions"), jobs.folders.source)
+    for job in (jobs.clean_interactions, jobs.build_graph, jobs.generate_candidates):
+        job()
+    return jobs
+
+
 @pytest.mark.parametrize(
     "run", [features.pair_features, evaluation.f1_by_threshold, suggestions.rank_scores]
 )
@@ -58,11 +68,14 @@ def test_the_paths_of_a_big_node_are_shared_by_several_tasks(scattered):
     assert len({task for node, task in tasks if node == 0}) > 1
 
 
-def test_scoring_shuffles_the_pairs_once_per_end(scattered, data_dirs, plan_of, tmp_path):
-    jobs = LinkPrediction(scattered, Folders.under(str(tmp_path)))
-    write_interactions(load_table(scattered, data_dirs["odd"], "interactions"), jobs.folders.source)
-    for job in (jobs.clean_interactions, jobs.build_graph, jobs.generate_candidates):
-        job()
+def test_pairs_of_a_node_with_itself_need_no_files_of_their_own(jobs):
+    pairs = jobs.pair_scores()
+    assert not pairs.where("node_a = node_b").isEmpty()
+    shard_folders = [file.rpartition("/")[0] for file in pairs.inputFiles()]
+    assert len(shard_folders) == len(set(shard_folders))
+
+
+def test_scoring_shuffles_the_pairs_once_per_end(jobs, plan_of):
     plan = re.sub(r"#\w+", "", plan_of(jobs.unlinked_pairs()))
     keys = re.findall(r"Exchange \w+\((.*), \d+\)", plan)
     # Each key occurs once for the pairs and once for the profiles.

@@ -29,7 +29,7 @@ def pair_scores(
     Arc weights count parallel edges: a path counts once for each choice of its two edges, and a
     hub's degree includes its repeats.
     """
-    chosen, n_paths = _chosen_fans(graph, shards, num_shards)
+    chosen, n_paths = _chosen_fans(graph, _marked_fans(graph), shards, num_shards)
     return _scores(fans.by_first_node(chosen, n_paths), num_shards)
 
 
@@ -40,40 +40,35 @@ def generate_candidates(
 
     Each partition holds only a few shards, so the result can be stored without another shuffle.
     """
-    hubs = graph.nodes.select("node", indices.adamic_adar_term("strength").alias("term"))
-    self_pairs = (
-        graph.arcs.where("weight > 1")
-        .join(hubs, "node")
-        .selectExpr("neighbor AS node_a", "weight * (weight - 1) div 2 AS paths", "term")
-        .groupBy("node_a")
-        .agg(F.expr("sum(paths) AS common_neighbors"), F.expr("sum(paths * term) AS adamic_adar"))
-        .withColumns({"node_b": F.col("node_a"), "shard": shard_of_pair(num_shards)})
-    )
-    chosen, n_paths = _chosen_fans(graph, shards, num_shards)
+    paths = fans.ascending_fans(graph).unionByName(fans.round_trip_fans(graph))
+    chosen, n_paths = _chosen_fans(graph, paths, shards, num_shards)
     n_chosen = num_shards if shards is None else len(shards)
-    different = _scores(fans.by_shard(chosen, n_paths, n_chosen, num_shards), num_shards)
-    same = filter_shards(self_pairs, shards, num_shards).hint("rebalance", "shard")
-    return different.select(PAIR_SCORES.names).unionByName(same)
+    placed = fans.by_shard(chosen, n_paths, n_chosen, num_shards)
+    return _scores(placed, num_shards, round_trips=True).select(PAIR_SCORES.names)
+
+
+def _marked_fans(graph: Graph) -> DataFrame:
+    return fans.with_link_marks(fans.ascending_fans(graph), graph.links)
 
 
-def _all_fans(graph: Graph, hub_term: Column) -> DataFrame:
-    paths = fans.ascending_fans(graph).withColumn("term", hub_term)
-    marked = fans.with_link_marks(paths, graph.links)
-    return fans.split_busy_nodes(marked, graph.big_nodes, graph.n_big)
+def _split_with_terms(graph: Graph, paths: DataFrame, hub_term: Column) -> DataFrame:
+    with_terms = paths.withColumn("term", F.when(F.isnotnull("hub"), hub_term))
+    return fans.split_busy_nodes(with_terms, graph.big_nodes, graph.n_big)
 
 
 def _chosen_fans(
-    graph: Graph, shards: Collection[int] | None, num_shards: int
+    graph: Graph, paths: DataFrame, shards: Collection[int] | None, num_shards: int
 ) -> tuple[DataFrame, float]:
     """The fans that start in the shards, and about how many paths they hold."""
-    every = _all_fans(graph, indices.adamic_adar_term("hub_strength"))
+    every = _split_with_terms(graph, paths, indices.adamic_adar_term("hub_strength"))
     share = 1 if shards is None else len(shards) / num_shards
     return filter_shards(every, shards, num_shards), share * graph.n_walks / 2
 
 
-def _scores(placed_fans: DataFrame, num_shards: int) -> DataFrame:
+def _scores(placed_fans: DataFrame, num_shards: int, round_trips: bool = False) -> DataFrame:
     return fans.pair_totals(
         placed_fans,
+        round_trips,
         common_neighbors=F.expr("sum(weight_a * weight_b)"),
         adamic_adar=F.expr("sum(weight_a * weight_b * term)"),
     ).withColumn("shard", shard_of_pair(num_shards))
@@ -127,5 +122,5 @@ def weighted_candidates(graph: Graph) -> DataFrame:
 
 
 def _totals_over_all_hubs(graph: Graph, hub_term: Column, **measures: Column) -> DataFrame:
-    placed = fans.by_first_node(_all_fans(graph, hub_term), graph.n_walks / 2)
-    return fans.pair_totals(placed, **measures)
+    every = _split_with_terms(graph, _marked_fans(graph), hub_term)
+    return fans.pair_totals(fans.by_first_node(every, graph.n_walks / 2), **measures)

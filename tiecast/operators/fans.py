@@ -61,19 +61,35 @@ def _fans_between_blocks(graph: Graph) -> DataFrame:
     )
 
 
+def round_trip_fans(graph: Graph) -> DataFrame:
+    """Fans that lead from a node back to itself, weighted by the choices of two parallel edges."""
+    hubs = graph.nodes.select("node", "degree", "strength")
+    repeated = graph.arcs.where("weight > 1").select("node", "neighbor", "weight")
+    return repeated.join(hubs, "node").selectExpr(
+        *_HUB,
+        "neighbor AS node_a",
+        "1L AS weight_a",
+        "array(neighbor) AS partners",
+        "array(weight * (weight - 1) div 2) AS partner_weights",
+    )
+
+
 def with_link_marks(fans: DataFrame, links: DataFrame) -> DataFrame:
     """Add a fan without hub for each link, so that `pair_totals` knows links without a join."""
     marks = links.selectExpr("node_a", "array(node_b) AS partners")
     return fans.unionByName(marks, allowMissingColumns=True)
 
 
-def unfold(fans: DataFrame) -> DataFrame:
-    """One row per path between different nodes, with the partner as `node_b` and `weight_b`."""
+def unfold(fans: DataFrame, round_trips: bool = False) -> DataFrame:
+    """One row per path, with the partner as `node_b` and `weight_b`.
+
+    Paths that end where they began are kept only with `round_trips`.
+    """
     # No fan is empty. The outer generator only keeps Spark from slicing again to find that out.
     return (
         fans.selectExpr("*", "posexplode_outer(partners) AS (place, node_b)")
         .selectExpr("*", "partner_weights[place] AS weight_b")
-        .where("node_a <> node_b")
+        .where(F.lit(round_trips) | F.expr("node_a <> node_b"))
         .drop("place", "partners", "partner_weights")
     )
 
@@ -112,13 +128,13 @@ def by_shard(fans: DataFrame, n_paths: float, n_chosen: int, num_shards: int) ->
     return placed.repartition(tasks, "shard", "bucket")
 
 
-def pair_totals(fans: DataFrame, **measures: Column) -> DataFrame:
+def pair_totals(fans: DataFrame, round_trips: bool = False, **measures: Column) -> DataFrame:
     """Aggregate the paths of each pair that has any, and tell whether it is marked as `linked`.
 
     The columns of marks are null, so aggregates of columns ignore them.
     """
     return (
-        unfold(fans)
+        unfold(fans, round_trips)
         .groupBy(*PAIR, *_placement(fans))
         .agg(*named(measures), F.expr("bit_or(if(hub IS NULL, 1, 2)) AS kinds"))
         .where("kinds >= 2")
