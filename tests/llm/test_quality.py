@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import frame, result_of, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, in_order, stored, with_clashing_columns
 from tiecast.llm import queries
-from tiecast.llm.quality import COUNTS, judge_quality
+from tiecast.llm.quality import COUNTS, judge_quality, text_statistics
 from tiecast.llm.robust_covariance import CovarianceEstimator, chi_square_quantile
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -122,3 +122,12 @@ def test_verdicts_agree_with_labels_never_seen(result, data_dir):
     verdicts = rows(result, "doc_id", "base_failed", "kept")
     agree = [kept == good[i] for i, failed, kept in verdicts if i in good and not failed]
     assert np.mean(agree) >= 0.99
+
+
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    n_words = 300_000
+    hashes = spark.range(n_words - 2).selectExpr("hash(string(id), string(id + 1), string(id + 2))")
+    assert hashes.distinct().count() < n_words - 2
+    text = " ".join(map(str, range(n_words))) + " 7 8 9"
+    docs = spark.createDataFrame([(1, text, "en", "web")], ["doc_id", "text", "lang", "source"])
+    assert rows(text_statistics(docs), "n_repeat_words") == [(6,)]

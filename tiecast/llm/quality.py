@@ -49,7 +49,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         f"regexp_extract_all(text, r'{_WORD_CHARACTER}+', 0) AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE r'{_WORD_CHARACTER}') AS lines",
     )
-    window = "struct(concat_ws(' ', word, get(words, i + 1), get(words, i + 2)) AS gram, i AS i)"
     neighbors = "get(windows, n - 1).gram, get(windows, n + 1).gram"
     repeated = f"filter(windows, (w, n) -> w.gram IN ({neighbors}))"
     covered = f"array_distinct(flatten(transform({repeated}, w -> array(w.i, w.i + 1, w.i + 2))))"
@@ -63,12 +62,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_non_letters": r"regexp_count(text, r'[^\p{L}\s\p{M}]')",
     }
-    windows = F.expr(f"sort_array(transform(words, (word, i) -> {window}))")
-    return split.withColumn("windows", windows).selectExpr(
+    return _with_suspect_windows(split).selectExpr(
         *keys, *(f"bigint({count}) AS {name}" for name, count in counts.items())
     )
 
 
+def _with_suspect_windows(split: DataFrame) -> DataFrame:
+    """Add the three-word `windows` that share a hash with another, sorted by their words.
+
+    Sorting hashes, each with its position in the low half, is much cheaper than sorting strings.
+    """
+    code = "shiftleft(bigint(hash(word, get(words, i + 1), get(words, i + 2))), 32) | i"
+    neighbors = "shiftright(get(codes, n - 1), 32), shiftright(get(codes, n + 1), 32)"
+    suspects = f"filter(codes, (code, n) -> shiftright(code, 32) IN ({neighbors}))"
+    positions = f"transform({suspects}, code -> int(code & {2**31 - 1}))"
+    window = "struct(concat_ws(' ', words[i], get(words, i + 1), get(words, i + 2)) gram, i AS i)"
+    coded = split.withColumn("codes", F.expr(f"sort_array(transform(words, (word, i) -> {code}))"))
+    return coded.withColumn("windows", F.expr(f"sort_array(transform({positions}, i -> {window}))"))
+
+
 def judge_quality(docs: DataFrame, level: float = 0.9999, min_cohort_size: int = 50) -> DataFrame:
     """Per row of `docs`: `doc_id`, `COUNTS`, `base_failed`, `kept`, `distance` and `row_key`.
 
