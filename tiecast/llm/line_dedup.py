@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve, dense_array
-from tiecast.llm.shuffles import short_lived_shuffles
+from tiecast.llm.shuffles import Lanes, short_lived_shuffles
 from tiecast.operators.ordering import top_k
 from tiecast.sources.scratch import Snapshot, materialize
 
@@ -209,9 +209,12 @@ class _LineJoin:
             f"explode(array_append(if(is_large, {shorter}, array()), kin)) AS kin", *_SUMMARY
         )
         partners = materialize(top_k(offers, ["kin"], _PLACE, _LIKELY_PARTNERS))
+        lanes = Lanes(shared, "kin", min_rows=2 * _LIKELY_PARTNERS)
+        condition = f"x.kin = y.kin AND x.lane = y.lane AND {_Y_FIRST} AND {self._alike()}"
         pairs = (
-            related.alias("x")
-            .join(partners.alias("y"), F.expr(f"x.kin = y.kin AND {_Y_FIRST} AND {self._alike()}"))
+            lanes.deal(related, F.xxhash64(*_PLACE))
+            .alias("x")
+            .join(lanes.repeat(partners).alias("y"), F.expr(condition))
             .selectExpr("x.doc_id", "x.line_no", "y.doc_id", "y.line_no", _DIFFERENCE)
             .toDF(*_PLACE, *_EARLIER_PLACE, "difference")
         )

@@ -1,12 +1,18 @@
-"""Keeping the disk use of an operator with several steps at that of its largest step."""
+"""Keeping the shuffles of an operator short-lived and evenly spread."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tiecast.session import measure
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_LANES_PER_TASK = 4
+_MAX_HOT_KEYS = 2**18
+
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -20,3 +26,30 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_CLEANUP, previous)
+
+
+class Lanes:
+    """Salt for a join of many rows per `key`, whose `count` is known, with a few rows per key.
+
+    Joined on `key` and `lane`, the two sides give the same pairs as on `key` alone. A key gets
+    several lanes if it has over `min_rows` and over a fixed share of all rows. So there are at most
+    `_MAX_HOT_KEYS` such keys whatever the input, and they can be broadcast.
+    """
+
+    def __init__(self, counts: DataFrame, key: str, min_rows: int):
+        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_rows = measure(counts, n="ifnull(sum(count), 0)").n
+        per_lane = max(min_rows, n_rows // min(_LANES_PER_TASK * tasks, _MAX_HOT_KEYS))
+        hot = counts.selectExpr(key, f"ceil(count / {per_lane}) AS n_lanes").where("n_lanes > 1")
+        self._key, self._hot = key, F.broadcast(hot)
+
+    def deal(self, rows: DataFrame, salt: Column) -> DataFrame:
+        """Put each row into the one `lane` of its key that the integer `salt` picks."""
+        return self._with_lane(rows, F.pmod(salt, F.expr("ifnull(n_lanes, 1)")))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Put each row into every `lane` of its key."""
+        return self._with_lane(rows, F.expr("explode(sequence(0, ifnull(n_lanes, 1) - 1))"))
+
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.join(self._hot, self._key, "left").select(*rows.columns, lane.alias("lane"))
