@@ -15,11 +15,16 @@ def chunks(
     """Cut batches into runs of rows with about `max_bytes` in `column`. No row is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // max_bytes))
-        for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
+        for first, end in portions(sizes, max_bytes):
             yield batch.slice(first, end - first)
 
 
+def portions(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
+    """The bounds of consecutive runs that cost less than `budget` without their last element."""
+    firsts = np.flatnonzero(run_heads(offsets_of(costs)[:-1] // budget)).tolist()
+    return zip(firsts, [*firsts[1:], len(costs)])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by the end of the last."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

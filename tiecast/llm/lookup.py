@@ -1,9 +1,13 @@
 """Summaries of a table that have a fixed size, for tasks to consult before anything is shuffled."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiecast.llm.arrays import chunks
 from tiecast.sources.scratch import materialize
 
 _SIEVE_BITS_PER_KEY = 64
@@ -11,6 +15,27 @@ _MIN_SIEVE_BITS = 2**20
 _MAX_SIEVE_BITS = 2**27
 
 
+def slot_totals(
+    rows: DataFrame, column: str, slots_of: Callable[[pa.Array], np.ndarray], size: int
+) -> np.ndarray:
+    """How often `slots_of` names each of `size` slots, over a whole text or binary column.
+
+    Every task sends one count per slot, so a slot that all rows name is no hot key.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for chunk in chunks(batches, column):
+            counts += np.bincount(slots_of(chunk[column]), minlength=size)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    per_task = rows.select(column).mapInArrow(count, "slot long, count long")
+    slots, counts = per_task.groupBy("slot").sum("count").toArrow().columns
+    totals = np.zeros(size, np.int64)
+    totals[slots.to_numpy()] = counts.to_numpy()
+    return totals
+
+
 def dense_array(cells: DataFrame, size: int) -> DataFrame:
     """One row with an array of `size` integers: each `slot` of `cells` holds its `value`s, or-ed.
 

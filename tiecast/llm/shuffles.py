@@ -1,15 +1,17 @@
 """Keeping the shuffles of an operator short-lived and evenly spread."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiecast.operators.ordering import Order, top_k
 from tiecast.session import measure
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_HEATS = 64
 _LANES_PER_TASK = 4
 _MAX_HOT_KEYS = 2**18
 
@@ -28,6 +30,16 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP, previous)
 
 
+def heat_winners(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first `k` rows of each key in each `heat`, one of 64 shares of the input partitions.
+
+    They include the key's first `k` rows. However many tasks hold rows of a key, a second step
+    then has at most 64 `k` of them to bring together.
+    """
+    dealt = rows.withColumn("heat", F.spark_partition_id() % _HEATS)
+    return top_k(dealt, [*keys, "heat"], order, k).drop("rank")
+
+
 class Lanes:
     """Salt for a join of many rows per `key`, whose `count` is known, with a few rows per key.
 

@@ -1,6 +1,8 @@
 """Words and word n-grams of a batch of texts, as flat arrays of 64-bit hashes."""
 
 import re
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,10 @@ def byte_class(pattern: bytes) -> bytes:
     return bytes(re.fullmatch(pattern, bytes([value])) is not None for value in range(256))
 
 
+# ASCII digits, ASCII letters once they are in lower case, and every character beyond ASCII.
+ALPHANUMERIC = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+
+
 class Words:
     """The maximal runs of `word_bytes` in several texts, with A-Z in lower case.
 
@@ -31,10 +37,17 @@ class Words:
         self.strings = binary_array(data[inside], offsets_of(ends - starts))
         self.offsets = np.searchsorted(starts, text_offsets)
         self.counts = np.diff(self.offsets)
-        coded = self.strings.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        self.hashes = hashes[coded.indices.to_numpy()]
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hash_each(self.strings, xxhash.xxh3_64_intdigest)
+
+
+def hash_each(strings: pa.Array, function: Callable[[bytes], int]) -> np.ndarray:
+    """An unsigned hash of every string, computed once per distinct one."""
+    coded = strings.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(function, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
