@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tiecast.llm import byte_bpe
 from tiecast.llm.decontamination import find_contamination
+from tiecast.llm.importance import resample_towards
+from tiecast.llm.lexical_search import search_documents
 from tiecast.llm.line_dedup import remove_similar_lines
 from tiecast.llm.main_text import extract_main_text, fit_token_weights
 from tiecast.llm.merge_rules import tokenizer_file
@@ -17,15 +19,46 @@ from tiecast.llm.pii import fit_span_model, redact_personal_data
 from tiecast.llm.pii_candidates import KINDS
 from tiecast.llm.pii_examples import invented_examples
 from tiecast.llm.quality import judge_quality
+from tiecast.llm.sharding import NumberedCorpus, read_shards
 from tiecast.llm.substring_dedup import remove_repeated_substrings
 from tiecast.llm.token_counts import MergeList, count_tokens
 from tiecast.llm.warc import read_warc, write_warc
-from tiecast.sources.scratch import scratch_path
+from tiecast.sources.scratch import scratch_path, scratch_scope
 from tiecast.sources.tables import table_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 512
+TRAINING_SHARDS = 16
+
+# What `best_matches` returns, for DuckDB. It is written for clarity, not for scale.
+BEST_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark),
+terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+bags AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM bags),
+norms AS (
+    SELECT doc_id, 10 + 90 * sum(tf) * n_docs // n_terms AS norm
+    FROM bags, corpus GROUP BY doc_id, n_docs, n_terms),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM bags, corpus GROUP BY term, n_docs),
+scores AS (
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+    JOIN bags USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +160,35 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         ids_sha256("token_ids").alias("ids_sha256"),
         F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 written shards, with size and checksum of the text stored there.
+
+    The shards are even in `rows`. With one more of them most rows would move, so none is foretold.
+    """
+    shards = scratch_path(spark, "shards")
+    with scratch_scope(spark):
+        corpus = NumberedCorpus(read_table(spark, data_dir, "documents"))
+        corpus.write_shards(shards, TRAINING_SHARDS)
+    return read_shards(spark, shards).selectExpr(
+        "doc_id",
+        "ifnull(octet_length(text), 0) + 1L AS size",
+        "crc32(binary(ifnull(text, ''))) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's words, and its rank in a draw of a tenth."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample_towards(docs, target)
