@@ -181,10 +181,11 @@ class _Search:
             "norm", F.expr(f"{100 - b} + ({b * n_docs}BD * n_terms) div {n_terms}")
         )
         id_type = items.schema["item_id"].dataType.simpleString()
-        best = self._best_classes(self._classes(listed), index, weights, id_type)
-        order = [F.desc("score"), "doc_id"]
+        offered = self._best_classes(self._classes(listed), index, weights, id_type)
+        order = [F.desc("score"), F.col("members")[0]]
+        best = top_k(heat_winners(offered, ["item"], order, self.k), ["item"], order, self.k)
         expanded = best.selectExpr("item", "item_id", "score", "explode(members) AS doc_id")
-        ranked = top_k(heat_winners(expanded, ["item"], order, self.k), ["item"], order, self.k)
+        ranked = top_k(expanded, ["item"], [F.desc("score"), "doc_id"], self.k)
         lists = materialize(ranked.select("item_id", "rank", "doc_id", "score"))
         bags.release()
         return lists
