@@ -87,6 +87,17 @@ def test_any_text(texts):
     assert vocabulary().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.sampled_from(["a", "aaaa", "in", "ter", "nation", "al", "é", "中"]), min_size=20),
+    st.integers(1, 24),
+)
+def test_a_pre_token_merged_in_pieces_of_any_width(parts, width):
+    text = "".join(parts)
+    ids = vocabulary().merge_in_pieces(np.frombuffer(text.encode(), np.uint8), width)
+    assert ids.tolist() == library_ids(text)
+
+
 def test_all_planes_with_letters_are_split_as_the_libraries_split_them():
     characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
     # A character that is no letter, number or white space takes the apostrophe that follows it.

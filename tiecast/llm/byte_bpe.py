@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, on padded matrices of pre-tokens of similar length.
 
 In every step each row of a matrix merges its leftmost pair of lowest rank and closes the gap, so
-the matrix loses a column. Rows without a mergeable pair leave it.
+the matrix loses a column. Rows without a mergeable pair leave it. A pre-token that is wider than the
+widest matrix passes through it in overlapping pieces.
 """
 
 import base64
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tiecast.llm.arrays import binary_array, chunks, flat_bytes, list_array, offsets_of, ranges
 from tiecast.llm.documents import ids_and_texts
-from tiecast.llm.merge_rules import MAX_ARRAY_WIDTH, NO_MERGE, SPLIT_PATTERN, MergeRules, PreTokens
+from tiecast.llm.merge_rules import NO_MERGE, SPLIT_PATTERN, MergeRules, PreTokens
 
-_BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, MAX_ARRAY_WIDTH)
+_BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1_024, 2_048, 4_096)
 _PAD = np.iinfo(np.int32).max
 
 # Numbers of pre-tokens, how many ids each has, and those ids end to end.
@@ -78,22 +79,49 @@ class RankedVocabulary:
         buckets = np.where(whole >= 0, -1, np.searchsorted(_BUCKET_WIDTHS, lengths))
         for bucket, width in enumerate(_BUCKET_WIDTHS):
             numbers = np.flatnonzero(buckets == bucket)
-            matrix = np.full((len(numbers), width + 1), _PAD, np.int32)
-            filled = np.arange(width + 1) < lengths[numbers, None]
-            content = data[ranges(offsets[numbers], lengths[numbers])]
-            matrix[filled] = self._rules.byte_symbols[content]
-            yield from _merge_rows(numbers, matrix, self._rules)
+            yield from self._merge(data, numbers, offsets[numbers], lengths[numbers], width)
         for long in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
-            ids = self._rules.merge_long(data[offsets[long] : offsets[long + 1]])
-            yield np.array([long]), np.array([len(ids)]), np.array(ids, np.int32)
+            ids = self.merge_in_pieces(data[offsets[long] : offsets[long + 1]], _BUCKET_WIDTHS[-1])
+            yield np.array([long]), np.array([len(ids)]), ids
+
+    def merge_in_pieces(self, data: np.ndarray, width: int) -> np.ndarray:
+        """The ids of one pre-token from rows of `width`, as a single row would take quadratic time.
+
+        Tokens are the encoding of their bytes if every two neighbours are the encoding of theirs.
+        So two pieces fit together if the second begins with the token at which the first was cut.
+        If it does not, the first is merged again in a row twice as wide.
+        """
+        pieces: list[tuple[int, np.ndarray]] = []
+        start, row = 0, np.zeros(1, np.int64)
+        while True:
+            length = min(width, len(data) - start)
+            merged = self._merge(data, row, row + start, row + length, length)
+            ids = np.concatenate([ids for _, _, ids in merged])
+            if pieces and ids[0] != pieces[-1][1][-1]:
+                start, width = pieces.pop()[0], 2 * width
+            elif start + length == len(data):
+                return np.concatenate([*(piece[:-1] for _, piece in pieces), ids])
+            elif cut := len(ids) * 7 // 8:
+                pieces.append((start, ids[: cut + 1]))
+                start += self._tokens.take(ids[:cut]).total_values_length
+            else:
+                width *= 2
+
+    def _merge(
+        self, data: np.ndarray, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
+    ) -> Iterator[_Encoded]:
+        matrix = np.full((len(numbers), width + 1), _PAD, np.int32)
+        filled = np.arange(width + 1) < sizes[:, None]
+        matrix[filled] = self._rules.byte_symbols[data[ranges(starts, sizes)]]
+        return _merge_rows(numbers, matrix, self._rules)
 
 
 def encode(docs: DataFrame, vocabulary: RankedVocabulary) -> DataFrame:
     """Per row of `docs`: `doc_id` and the `token_ids` of the whole text. No shuffle.
 
-    There are no special tokens. A null or empty text has no ids. Null and repeated ids pass
-    through, each row encoded on its own. Other columns are ignored, and an empty table gives an
-    empty result.
+    There are no special tokens. A null or empty text has no ids, and a long one is held whole, in
+    memory linear in its length. Null and repeated ids pass through, each row encoded on its own.
+    Other columns are ignored, and an empty table gives an empty result.
     """
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +153,9 @@ def _merge_rows(numbers: np.ndarray, symbols: np.ndarray, rules: MergeRules) ->
         sites = ranks.argmin(axis=1)
         lowest = ranks[np.arange(len(numbers)), sites]
         merging = lowest != NO_MERGE
-        finished = symbols[~merging]
-        yield numbers[~merging], (finished != _PAD).sum(axis=1), finished[finished != _PAD]
+        if not merging.all():
+            finished = symbols[~merging]
+            yield numbers[~merging], (finished != _PAD).sum(axis=1), finished[finished != _PAD]
         numbers, sites, rows = numbers[merging], sites[merging], np.arange(merging.sum())
         symbols, ranks = _close_gaps(symbols[merging], sites), _close_gaps(ranks[merging], sites)
         symbols[rows, sites] = rules.products[lowest[merging]]

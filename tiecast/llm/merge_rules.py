@@ -1,6 +1,5 @@
 """What both byte-level BPE operators need: pre-tokens, and a hash table of mergeable pairs."""
 
-import heapq
 import os
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -33,9 +32,6 @@ _UNASSIGNED = "\uffff"
 
 NO_MERGE = np.iinfo(np.int32).max
 
-# Array merging takes time quadratic in a pre-token's length. Longer ones go through a heap.
-MAX_ARRAY_WIDTH = 512
-
 _FREE = -1
 _SLOT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,36 +113,3 @@ class MergeRules:
             found = self._keys[slots[searching]]
             searching = searching[(found != keys[searching]) & (found != _FREE)]
         return self._ranks[slots]
-
-    def rank(self, left: int, right: int) -> int:
-        """`ranks` for a single pair."""
-        key = left << 32 | right
-        slot = key * int(_SLOT_MULTIPLIER) % 2**64 >> (64 - self._bits)
-        while self._keys.item(slot) not in (key, _FREE):
-            slot = (slot + 1) % len(self._keys)
-        return self._ranks.item(slot)
-
-    def merge_long(self, data: np.ndarray) -> list[int]:
-        """The symbols of one pre-token of any length: leftmost lowest rank first, by a heap."""
-        initial = self.byte_symbols[data]
-        symbols = initial.tolist()
-        ranks = [*self.ranks(initial[:-1], initial[1:]).tolist(), NO_MERGE]
-        size = len(symbols)
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        queue = [(rank, at) for at, rank in enumerate(ranks) if rank != NO_MERGE]
-        heapq.heapify(queue)
-        while queue:
-            rank, at = heapq.heappop(queue)
-            if ranks[at] != rank:
-                continue
-            absorbed = after[at]
-            symbols[at], symbols[absorbed] = self.products.item(rank), None
-            ranks[at] = ranks[absorbed] = NO_MERGE
-            after[at] = after[absorbed]
-            before[after[at]] = at
-            for left in (before[at], at):
-                if left >= 0 and after[left] < size:
-                    ranks[left] = self.rank(symbols[left], symbols[after[left]])
-                    if ranks[left] != NO_MERGE:
-                        heapq.heappush(queue, (ranks[left], left))
-        return [symbol for symbol in symbols if symbol is not None]

@@ -1,7 +1,8 @@
 """Token counts under a byte-level BPE, by rank-synchronous merging of ragged arrays.
 
 The distinct pre-tokens of a chunk of texts lie end to end in one array. In every step each of them
-merges all occurrences of its own lowest-ranked pair, and leaves the array once it has none.
+merges all occurrences of its own lowest-ranked pair, and leaves the array once it has none. Ranks
+only rise, so however long a pre-token is, it takes no more steps than there are merges.
 """
 
 import json
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tiecast.llm.arrays import CHUNK_BYTES, chunks, flat_bytes, offsets_of, run_heads
 from tiecast.llm.documents import ids_and_texts
-from tiecast.llm.merge_rules import MAX_ARRAY_WIDTH, NO_MERGE, SPLIT_PATTERN, MergeRules, PreTokens
+from tiecast.llm.merge_rules import NO_MERGE, SPLIT_PATTERN, MergeRules, PreTokens
 
 # The bytes that stand for themselves in a byte-level vocabulary. The others are written, in
 # order, as the characters from U+0100 on.
@@ -66,8 +67,9 @@ def count_tokens(docs: DataFrame, tokenizer: MergeList) -> DataFrame:
     """Per row of `docs`: `doc_id`, and `n_bytes` and `n_tokens` of the whole text. No shuffle.
 
     No begin or end token is counted; an added token's string inside a text is one token. A null or
-    empty text has none. Null and repeated ids pass through, each row counted on its own. Other
-    columns are ignored, and an empty table gives an empty result.
+    empty text has none, and a long one is held whole, in memory linear in its length. Null and
+    repeated ids pass through, each row counted on its own. Other columns are ignored, and an empty
+    table gives an empty result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +101,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
 def _surviving_symbols(pre_tokens: pa.Array, rules: MergeRules) -> np.ndarray:
     """How many symbols are left of each pre-token when nothing merges any more."""
     data, offsets = flat_bytes(pre_tokens)
-    counts = np.diff(offsets)
-    short = counts <= MAX_ARRAY_WIDTH
-    symbols = rules.byte_symbols[data[np.repeat(short, counts)]]
-    counts[short] = _merge_in_step(symbols, counts[short], rules)
-    for long in np.flatnonzero(~short):
-        counts[long] = len(rules.merge_long(data[offsets[long] : offsets[long + 1]]))
-    return counts
+    return _merge_in_step(rules.byte_symbols[data], np.diff(offsets), rules)
 
 
 def _merge_in_step(symbols: np.ndarray, lengths: np.ndarray, rules: MergeRules) -> np.ndarray:
