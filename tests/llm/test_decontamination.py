@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     stored,
     with_clashing_columns,
 )
-from tiecast.llm import queries
+from tiecast.llm import decontamination, queries
 from tiecast.llm.decontamination import find_contamination
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -78,6 +78,24 @@ def test_equals_brute_force(result):
     assert rows(result, *COLUMNS) == brute_force(*corpus())
 
 
+def test_a_preamble_of_many_items_is_extended_once_per_document(scattered, monkeypatch):
+    writer, n_joined, confirm = Writer(15), [], decontamination._confirmed_hits
+
+    def count_and_confirm(*tables):
+        hits = confirm(*tables)
+        n_joined.extend([hits.count()] if hits.sparkSession is scattered else [])
+        return hits
+
+    monkeypatch.setattr(decontamination, "_confirmed_hits", count_and_confirm)
+    preamble = writer.words(20)
+    docs = [(n, f"{preamble} document {writer.words(30)}") for n in range(100)]
+    for n_items in (1, 300):
+        items = [(n, f"{preamble} item{n} {writer.words(10)}") for n in range(n_items)]
+        found = find_contamination(documents(scattered, docs), frame(scattered, ITEMS, items))
+        assert rows(found, *COLUMNS) == brute_force(docs, items)
+    assert n_joined[0] <= n_joined[1] < 2 * n_joined[0]
+
+
 @result_of(without_items)
 def test_empty_benchmark(result):
     assert rows(result, *COLUMNS) == [(1, 2, 0, [], False)]

@@ -2,8 +2,11 @@
 
 Every window of words keeps the smallest hash of its k-grams as a fingerprint. Two texts that share
 a whole window therefore share a fingerprint at the same place in it. Fingerprints of documents and
-items are joined, and each hit is extended over the actual words around it, so no window is missed
-and no hash collision counts.
+items are joined, and each hit is extended to the windows around it, whose actual words are then
+compared. So no window is missed and no hash collision counts.
+
+Each join finds at most one partner per row. A passage that many items share is thus extended once
+per document, and the ids of its items are attached last.
 """
 
 import math
@@ -26,14 +29,12 @@ from tiecast.llm.arrays import (
 )
 from tiecast.llm.documents import ids_and_texts, with_row_key
 from tiecast.llm.lookup import Sieve, pass_sieve
-from tiecast.llm.words import Words, byte_class, gram_hashes
+from tiecast.llm.words import ALPHANUMERIC, Words, gram_hashes
 from tiecast.session import measure
 from tiecast.sources.scratch import materialize
 
-_WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-
-# `before` holds the words ahead of the k-gram, nearest first; `onward` those from its start on.
-_MARK = "fingerprint long, width int, position long, before array<binary>, onward array<binary>"
+# `context` holds the words, from `position` on, of all windows of `width` around a chosen k-gram.
+_MARK = "fingerprint long, width int, position long, context array<string>"
 
 
 def find_contamination(
@@ -48,17 +49,14 @@ def find_contamination(
     `item_ids` (distinct, sorted) and `contaminated`: some, and at least `min_hit_percent` of the
     words are hit. Null and empty texts have no words. Rows with null or repeated ids are judged
     each on its own; an item without an id makes hits but is not listed. Other columns are ignored.
-    No items give no hits, and no documents an empty result.
+    No items give no hits, and no documents an empty result. A text is scanned whole, in memory
+    linear in its length, and only its possible hits leave the task.
     """
     item_marks = materialize(_item_marks(items, window_words).distinct())
     widths = sorted(measure(item_marks, widths="collect_set(width)").widths) or [window_words]
     scanned = _scan_documents(docs, widths, Sieve(item_marks, "fingerprint").collect())
     scanned = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()))
-    hits = _extended_hits(scanned.selectExpr("row_no", "inline(marks)"), item_marks)
-    per_document = hits.groupBy("row_no").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    per_document = _hits_and_items(scanned.selectExpr("row_no", "inline(marks)"), item_marks)
     merged = _merge_hits(scanned.drop("marks").join(per_document, "row_no", "left"))
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
     return merged.selectExpr(
@@ -100,16 +98,14 @@ class _Winnower:
         in_text = positions - words.offsets[texts]
         n_before = np.minimum(in_text, self.width - self.gram_words)
         n_onward = np.minimum(words.offsets[texts + 1] - positions, self.width)
-        before = words.strings.take(-ranges(1 - positions, n_before))
-        onward = words.strings.take(ranges(positions, n_onward))
+        context = words.strings.take(ranges(positions - n_before, n_before + n_onward))
         return pa.table(
             {
                 "text": texts,
                 "fingerprint": fingerprints,
                 "width": np.full(len(positions), self.width, np.int32),
-                "position": in_text,
-                "before": list_array(before, offsets_of(n_before)),
-                "onward": list_array(onward, offsets_of(n_onward)),
+                "position": in_text - n_before,
+                "context": list_array(context.cast(pa.string()), offsets_of(n_before + n_onward)),
             }
         )
 
@@ -117,7 +113,7 @@ class _Winnower:
 def _item_marks(items: DataFrame, window_words: int) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            words = Words(chunk["text"], _WORD_BYTES)
+            words = Words(chunk["text"], ALPHANUMERIC)
             widths = np.minimum(words.counts, window_words)
             for width in np.unique(widths[widths > 0]).tolist():
                 winnower = _Winnower(width)
@@ -128,7 +124,7 @@ def _item_marks(items: DataFrame, window_words: int) -> DataFrame:
 
     texts = items.selectExpr("item_id", "string(text) AS text")
     id_type = texts.schema["item_id"].dataType.simpleString()
-    return texts.mapInArrow(winnow, f"item_id {id_type}, {_MARK}").drop("position")
+    return texts.mapInArrow(winnow, f"item_id {id_type}, {_MARK}")
 
 
 def _scan_documents(docs: DataFrame, widths: list[int], sieve: np.ndarray) -> DataFrame:
@@ -136,7 +132,7 @@ def _scan_documents(docs: DataFrame, widths: list[int], sieve: np.ndarray) -> Da
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            words = Words(chunk["text"], _WORD_BYTES)
+            words = Words(chunk["text"], ALPHANUMERIC)
             tables = []
             for winnower in map(_Winnower, widths):
                 positions, fingerprints = winnower.select(words, np.arange(chunk.num_rows))
@@ -159,27 +155,46 @@ def _scan_documents(docs: DataFrame, widths: list[int], sieve: np.ndarray) -> Da
     return with_row_key(ids_and_texts(docs)).mapInArrow(scan, schema)
 
 
-def _extended_hits(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
-    """The runs of equal words around shared fingerprints that are at least a window long."""
+def _windows(marks: DataFrame, owner: str) -> DataFrame:
+    """Each mark extended to every whole `window` around it, with its `start` and `end`."""
+    return marks.selectExpr("*", "explode(sequence(0, size(context) - width)) AS shift").selectExpr(
+        owner,
+        "position + shift AS start",
+        "position + shift + width AS end",
+        "array_join(slice(context, shift + 1, width), ' ') AS window",
+    )
 
-    def n_equal(side: str) -> str:
-        agreement = f"zip_with({side}, item_{side}, (ours, theirs) -> ours <=> theirs)"
-        return f"(array_position(array_append({agreement}, false), false) - 1)"
 
-    theirs = item_marks.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+def _hits_and_items(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
+    """Per `row_no`, the windows that it shares with items as `hits`, and those `item_ids`."""
+    windows = materialize(
+        _windows(item_marks, "item_id")
+        .groupBy("window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("holders", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    )
+    by_holders = materialize(
+        _confirmed_hits(doc_marks, item_marks, windows.drop("item_ids"))
+        .groupBy("row_no", "holders")
+        .agg(F.collect_set(F.struct("start", "end")).alias("hits"))
+    )
+    holders = materialize(windows.drop("window").distinct())
     return (
-        doc_marks.join(theirs, ["fingerprint", "width"])
-        .selectExpr(
-            "row_no",
-            "item_id",
-            "width",
-            f"position - {n_equal('before')} AS start",
-            f"position + {n_equal('onward')} AS end",
+        by_holders.join(holders, "holders")
+        .groupBy("row_no")
+        .agg(
+            F.expr("sort_array(flatten(collect_list(hits))) AS hits"),
+            F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"),
         )
-        .where("end - start >= width")
     )
 
 
+def _confirmed_hits(doc_marks: DataFrame, item_marks: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows around shared fingerprints that are, word for word, among the items' own."""
+    shared = doc_marks.join(item_marks, "fingerprint", "left_semi")
+    return _windows(shared, "row_no").join(windows, "window")
+
+
 def _merge_hits(rows: DataFrame) -> DataFrame:
     """Add the `spans` that `hits` cover. A gap opens where the i-th start follows i ends."""
     bounds = rows.withColumns(
