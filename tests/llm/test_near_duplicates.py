@@ -10,7 +10,7 @@ from tests.helpers import result_of, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, in_order, numbered, stored
 from tiecast.llm import queries
 from tiecast.llm.arrays import offsets_of
-from tiecast.llm.near_duplicates import near_duplicate_groups
+from tiecast.llm.near_duplicates import _Verifier, near_duplicate_groups
 from tiecast.llm.sketches import Banding, fast_sketches
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -54,6 +54,25 @@ def grouped(spark):
     return near_duplicate_groups(documents(spark, corpus()))
 
 
+def templated(n_pages):
+    """Pages that share 150 words and have 25 of their own, so that no two are similar enough."""
+    writer = Writer(16)
+    template = writer.words(150)
+    return template, [f"{template} {writer.words(25)}" for _ in range(n_pages)]
+
+
+def templated_with_relatives():
+    """Pages whose own words are so few, or so much alike, that some are linked after all."""
+    (template, texts), writer, two_words = templated(150), Writer(17), Writer(18, vocabulary_size=3)
+    texts += [f"{template} {writer.words(10 + n % 9)}" for n in range(27)]
+    texts += [f"{two_words.words(60)} {template} {writer.words(9)}" for _ in range(60)]
+    return numbered(texts + [writer.edited(text, 4) for text in texts[:30]])
+
+
+def grouped_templates(spark):
+    return near_duplicate_groups(documents(spark, templated_with_relatives()), 3, 85, block_size=4)
+
+
 def with_odd_ids(spark):
     odd = [(2, "a b"), (2, "a b"), (None, "a b"), (None, "c"), (2, "d"), (1, "d"), (None, None)]
     return near_duplicate_groups(documents(spark, odd))
@@ -73,6 +92,27 @@ def test_defaults_equal_brute_force(result):
     assert rows(result, *COLUMNS) == brute_force(corpus(), 5, 80)
 
 
+@result_of(grouped_templates)
+def test_the_prefix_filter_loses_no_link_within_a_template(result):
+    assert rows(result, *COLUMNS) == brute_force(templated_with_relatives(), 3, 85)
+
+
+def test_the_sets_shipped_for_a_template_grow_in_proportion(spark, monkeypatch):
+    session, connect, n_shipped = spark.newSession(), _Verifier._connect, []
+
+    def count_and_connect(verifier, tiles, sets):
+        if tiles.sparkSession is session:
+            n_shipped[-1] += tiles.count()
+        return connect(verifier, tiles, sets)
+
+    monkeypatch.setattr(_Verifier, "_connect", count_and_connect)
+    for n_pages in (1_000, 4_000):
+        n_shipped.append(0)
+        groups = near_duplicate_groups(documents(session, numbered(templated(n_pages)[1])), 3, 85)
+        assert groups.where("kept").count() == n_pages
+    assert n_shipped[1] <= 5 * n_shipped[0]
+
+
 @result_of(with_odd_ids)
 def test_null_and_repeated_ids(result):
     expected = [(2, 2, True), (None, None, True)] * 2

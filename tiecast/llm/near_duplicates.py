@@ -3,9 +3,12 @@
 Documents with equal shingle sets become one node. The most central node of a band's bucket leads
 it, and all buckets of one leader form a circle, so every candidate pair lies in some circle.
 Circles are cut into blocks of bounded size, and a task compares the full sets of one or two blocks
-and reports only which of them are connected. First each block is taken with its leader; only nodes
-that do not reach the leader then meet the other blocks. So pairs are never listed, and a big group
-of near copies takes linear work.
+and reports only which of them are connected. First each block is taken with its leader, so pairs
+are never listed, and a big group of near copies takes linear work.
+
+That leaves large circles which do not hang together, such as the pages of one template. Their nodes
+are sorted anew by their rarest shingles, with exact prefix, positional and length filters. Only
+those that pass form circles again, in which nodes that miss the leader meet all other blocks.
 
 Summaries per bucket, circle or component are written down before they are joined back, because only
 then can adaptive execution split the join of a very large one.
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiecast.algorithms.components import component_labels
-from tiecast.llm.arrays import binary_array, chunks, flat_bytes, list_array
+from tiecast.llm.arrays import binary_array, chunks, flat_bytes, list_array, owners_of
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve
 from tiecast.llm.shuffles import short_lived_shuffles
@@ -42,16 +45,17 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Rows with null or repeated ids are
     linked like any other, so equal rows get equal results, and a component without any id has a
-    null `component_id` and is kept. Other columns are ignored; no rows give no rows.
+    null `component_id` and is kept. Other columns are ignored; no rows give no rows. A text is
+    shingled whole, in memory linear in its length, and a long one takes more of a block's room.
     """
     texts = with_row_key(ids_and_texts(docs))
     with short_lived_shuffles(docs.sparkSession):
         banding = Banding.for_similarity(min_percent / 100)
         sketched = materialize(_sketch(texts, shingle_words, banding))
         nodes = materialize(_distinct_sets(sketched))
-        circles = materialize(_circles(nodes))
+        circles = _circles(nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket"))
         sets = Snapshot(_full_sets(texts, nodes, circles, shingle_words))
-        labels = component_labels(_Verifier(sets.rows, min_percent, block_size).links(circles))
+        labels = _Verifier(sets.rows, min_percent, block_size).labels(circles)
         sets.release()
         linked = materialize(nodes.select("node", "doc_id").join(labels, "node"))
         names = materialize(linked.groupBy("label").agg(F.min("doc_id").alias("smallest")))
@@ -106,20 +110,19 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _circles(nodes: DataFrame) -> DataFrame:
+def _circles(entries: DataFrame) -> DataFrame:
     """Each `leader` with every `node` of its buckets, itself included.
 
     A node's centrality is the total size of its buckets. The original of many edited copies has the
     highest, and is the node that most of them are linked to.
     """
-    entries = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
     entries = entries.where(Sieve(shared, "bucket").passes())
     centrality = F.sum("count").over(Window.partitionBy("node"))
     members = materialize(entries.join(shared, "bucket").withColumn("centrality", centrality))
     leaders = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS leader"))
     led = members.join(materialize(leaders), "bucket")
-    return led.select("leader", "node", "n_shingles").distinct()
+    return materialize(led.select("leader", "node", "n_shingles").distinct())
 
 
 def _full_sets(
@@ -139,6 +142,31 @@ def _full_sets(
     return chosen.select("node", "text").mapInArrow(shingle, "node long, shingles binary")
 
 
+def _each_shingle(sets: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "shingles"):
+            data, offsets = flat_bytes(chunk["shingles"])
+            nodes = chunk["node"].take(owners_of(np.diff(offsets) // 8))
+            yield pa.record_batch({"node": nodes, "bucket": data.view(np.int64)})
+
+    return sets.mapInArrow(unpack, "node long, bucket long")
+
+
+def _links(connected: DataFrame) -> DataFrame:
+    ends = ("least(node, root) AS node_a", "greatest(node, root) AS node_b")
+    return connected.where("node <> root").selectExpr(*ends).distinct()
+
+
+def _unsettled_nodes(connected: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes of the circles that have several blocks and are not all connected yet."""
+    members = materialize(
+        connected.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    )
+    is_open = F.expr("min(block) < max(block) AND min(label) < max(label) AS open")
+    circles = materialize(members.groupBy("leader").agg(is_open).where("open"))
+    return members.join(circles, "leader").select("node", "n_shingles", "label").distinct()
+
+
 class _Verifier:
     """Compares the full `sets` within circles, in tiles of at most about two blocks."""
 
@@ -147,18 +175,52 @@ class _Verifier:
         seats = f"ceil(n_shingles / {_SHINGLES_PER_SEAT})"
         self._share_of_block = f"least({seats} / {block_size}, 0.5D)"
 
-    def links(self, circles: DataFrame) -> DataFrame:
-        """Links between nodes that connect what the similar pairs of all circles connect."""
+    def labels(self, circles: DataFrame) -> DataFrame:
+        """A `label` for each linked node, shared by all that the circles' similar pairs connect."""
         connected = materialize(self._connect(self._leader_tiles(circles), self._sets))
-        crossing = materialize(self._crossing_tiles(connected))
-        if not crossing.isEmpty():
-            sets = self._sets.where(Sieve(crossing, "xxhash64(node)").passes())
-            connected = connected.union(self._connect(crossing, sets))
-        return (
-            connected.where("node <> root")
-            .selectExpr("least(node, root) AS node_a", "greatest(node, root) AS node_b")
-            .distinct()
+        labels = component_labels(_links(connected))
+        unsettled = materialize(_unsettled_nodes(connected, labels))
+        if unsettled.isEmpty() or (entries := self._prefix_entries(unsettled)).isEmpty():
+            return labels
+        sets = self._sets_of(entries)
+        again = materialize(self._connect(self._leader_tiles(_circles(entries)), sets))
+        crossed = self._connect(self._crossing_tiles(again), sets)
+        return component_labels(_links(connected.union(again).union(crossed)))
+
+    def _sets_of(self, nodes: DataFrame) -> DataFrame:
+        return self._sets.where(Sieve(nodes, "xxhash64(node)").passes())
+
+    def _prefix_entries(self, nodes: DataFrame) -> DataFrame:
+        """As `bucket`, each shingle that can be a node's rarest in common with a similar one.
+
+        If `rest` shingles of a set are no rarer than that one, the other set can be no larger than
+        `reach`. A shingle stays if its holders' sizes allow that both ways, and if they are not all
+        connected already.
+        """
+        p, shingles = self._min_percent, _each_shingle(self._sets_of(nodes))
+        repeated = Snapshot(shingles.groupBy("bucket").count().where("count > 1"))
+        prefixes = Snapshot(
+            shingles.join(repeated.rows, "bucket")
+            .groupBy("node")
+            .agg(F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS shared"))
+            .join(nodes, "node")
+            .selectExpr(*nodes.columns, "size(shared) n", "posexplode(shared) AS (place, bucket)")
+            .selectExpr(*nodes.columns, "bucket", "bigint(n - place) AS rest")
+            .where(f"100 * rest >= {p} * n_shingles")
+            .withColumn("reach", F.expr(f"{100 + p} * rest div {p} - n_shingles"))
+        )
+        extremes = prefixes.rows.groupBy("bucket").agg(
+            F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")
+        )
+        fitting = materialize(
+            prefixes.rows.join(materialize(extremes), "bucket")
+            .where("reach >= smallest AND n_shingles <= furthest")
+            .select(*nodes.columns, "bucket")
         )
+        repeated.release()
+        prefixes.release()
+        mixed = fitting.groupBy("bucket").agg(F.expr("min(label) < max(label) mixed")).where("mixed")
+        return materialize(fitting.join(materialize(mixed), "bucket", "left_semi"))
 
     def _leader_tiles(self, circles: DataFrame) -> DataFrame:
         """One tile per block, with the leader in each."""
