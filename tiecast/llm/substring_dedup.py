@@ -8,8 +8,8 @@ brought to one shard, whose suffix array `suffix_sort` builds block by block:
    and answer which windows also start under a smaller id.
 3. Packs cut those windows out.
 
-No task holds more than a pack or a shard, and their number grows with the corpus. All steps are
-deterministic, so Spark can redo any of them after the loss of an executor.
+Packs and shards are dealt to tasks by their number, which grows with the corpus, and a task holds
+one at a time. All steps are deterministic, so Spark can redo any after the loss of an executor.
 """
 
 import math
@@ -25,7 +25,7 @@ from tiecast.session import measure
 
 _ROW_BYTES = 32
 _MAX_TASKS = 100_000
-_ADDRESS = "pack long, shard long"
+_ADDRESS = "pack int, shard int"
 
 
 def remove_repeated_substrings(
@@ -40,7 +40,8 @@ def remove_repeated_substrings(
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Rows with equal ids do
     not count against each other, and a null id comes after all others. Other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. A text is never cut between packs, so a very long one
+    adds its length to its pack, and the task's memory grows in proportion.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -50,13 +51,13 @@ def remove_repeated_substrings(
     layout = Layout(min_bytes, n_packs, crowd)
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(min(n_packs, _MAX_TASKS), key).groupBy(key)
+        return rows.repartitionById(min(n_packs, _MAX_TASKS), key).groupBy(key)
 
     def cut(pack: pa.Table, replies: pa.Table) -> pa.Table:
         parts = (replies.filter(pc.field("step") == step) for step in (1, 2))
         return Pack(pack, layout).without_repeats(*parts)
 
-    packs = grouped(texts.withColumn("pack", F.expr(f"pmod({ROW_KEY}, {n_packs})")), "pack")
+    packs = grouped(texts.withColumn("pack", F.expr(f"int(pmod({ROW_KEY}, {n_packs}))")), "pack")
     anchors = packs.applyInArrow(
         lambda pack: Pack(pack, layout).anchor_envelopes(), f"{_ADDRESS}, keys binary, uses binary"
     )

@@ -141,7 +141,7 @@ class Pack:
 
     def _envelopes(self, shards: np.ndarray, **contents: pa.Array) -> pa.Table:
         pack = pa.repeat(self._docs["pack"][0], len(shards))
-        return pa.table({"pack": pack, "shard": shards, **contents})
+        return pa.table({"pack": pack, "shard": shards.astype(np.int32), **contents})
 
 
 def judge_anchors(envelopes: pa.Table, layout: Layout) -> pa.Table:
