@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, result_of, results_of, rows
 from tests.llm.corpora import Writer, in_order, stored, with_clashing_columns
-from tiecast.llm import queries
+from tiecast.llm import main_text, queries
+from tiecast.llm.html_tokens import Page
 from tiecast.llm.main_text import (
     TokenWeights,
     best_subsequence,
@@ -17,6 +19,7 @@ from tiecast.llm.main_text import (
     fit_token_weights,
     main_text_of,
 )
+from tiecast.llm.page_examples import invented_pages
 
 PAGES = "page_id long, url string, html string"
 STORY = "The harbour was closed for three days while the storm moved slowly along the coast."
@@ -39,9 +42,42 @@ CASES = [
     ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
     ("<article>" + "<p>long text</p>" * 30_000, " ".join(["long text"] * 30_000)),
     ("", ""),
+    (f"<div class='content-sidebar-wrap'><article><p>{STORY}</article></div>", STORY),
+    (f"<article class='hentry comments-open'><p>{STORY}</article>", STORY),
+    (f"<article><div class='text-widget'><p>{STORY}</div></article>", STORY),
+    (f"<body><nav>{MENU}<article><h1>Storm</h1><p>{STORY}</article></body>", f"Storm {STORY}"),
+    *(
+        (f"<article><h1>Storm</h1><p>{STORY}</p>{ending}</article>", f"Storm {STORY}{text}")
+        for ending, text in [
+            ("<section id='related-work'><h2>Others</h2><p>None.</section>", " Others None."),
+            ("<h2 id='Social_history'>People</h2>", " People"),
+            ("<pre><code>x = 1 <span class='comment'># one</span></code></pre>", " x = 1 # one"),
+            (f"<div class='responses'><p>{STORY}<p>{STORY}</div>", ""),
+            (MENU, ""),
+            (f"{MENU}<p>{STORY}", f" Home About us {STORY}"),
+        ]
+    ),
 ]
 
 
+@pytest.fixture(scope="module")
+def weights(spark):
+    """The weights that invented pages alone teach."""
+    return fit_token_weights(frame(spark, PAGES, []))
+
+
+def best_of_all_regions(scores):
+    totals = [0, *accumulate(scores)]
+    regions = ((a, b) for b in range(len(totals)) for a in reversed(range(b + 1)))
+    return max(regions, key=lambda region: totals[region[1]] - totals[region[0]])
+
+
+def articles_of(data_dir):
+    for page_id, url, page in stored(data_dir, "pages", "page_id", "url", "html"):
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
+        yield page_id, url, page, " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def odd_pages():
     pages = [(i, f"u{i}", *case) for i, case in enumerate(CASES)]
     return [*pages, pages[0], (None, None, None, "")]
@@ -58,9 +94,20 @@ def extracted_none(spark):
 
 
 @pytest.mark.parametrize("case", range(len(CASES)))
-def test_prior_weights(case):
+def test_hand_written_pages(weights, case):
     page, text = CASES[case]
-    assert main_text_of(page, TokenWeights()) == text
+    assert main_text_of(page, weights) == text
+
+
+def test_words_score_above_zero_and_tags_below(weights):
+    for page in (Page(source) for source, _ in invented_pages(50, seed=1)):
+        for token, score in zip(page.tokens, weights.scores(page, weights.chances(page))):
+            assert score < 0 if token.n_words is None else (score > 0) == (token.n_words > 0)
+
+
+def test_held_out_pages_of_many_layouts(weights):
+    pages = list(invented_pages(500, seed=1))
+    assert sum(main_text_of(page, weights) == truth for page, truth in pages) >= 0.9 * 500
 
 
 @result_of(extracted)
@@ -109,9 +156,19 @@ def test_marked_pages_teach_the_weights_for_pages_of_plain_divs(spark):
 
 @results_of(queries.page_texts, on=["medium"])
 def test_sample_data(result, data_dir):
-    expected = []
-    for page_id, url, page in stored(data_dir, "pages", "page_id", "url", "html"):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
-    assert rows(result) == expected
+    assert rows(result) == [(i, url, text, len(text)) for i, url, _, text in articles_of(data_dir)]
+
+
+@results_of(queries.page_texts, on=["small"])
+def test_sample_data_needs_the_best_region_and_the_weights(spark, result, data_dir, monkeypatch):
+    learned = fit_token_weights(queries.read_table(spark, data_dir, "pages"))
+    found = dict(rows(result, "page_id", "text"))
+    pages = [(page, found[page_id]) for page_id, _, page, _ in articles_of(data_dir)]
+
+    def agreement(weights, region):
+        monkeypatch.setattr(main_text, "best_subsequence", region)
+        return sum(main_text_of(page, weights) == text for page, text in pages) / len(pages)
+
+    assert agreement(learned, best_of_all_regions) == 1
+    assert agreement(learned, lambda scores: (0, len(scores))) < 0.05
+    assert agreement(TokenWeights(), best_subsequence) < 0.05

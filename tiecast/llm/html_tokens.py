@@ -1,40 +1,23 @@
 """A web page as a flat sequence of tags and runs of text, in one forgiving pass.
 
-Elements that are invisible, or that name themselves as page furniture, are reduced to one tag.
+All visible text becomes tokens. Only what a browser would not show as text is left out.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # HTML elements by the way they are parsed and shown.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_NOT_TEXT = frozenset("audio canvas datalist object select svg template video".split())
 INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s
     samp small span strike strong sub sup time tt u var wbr""".split()
 )
-_ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
-
-# Elements, ARIA roles and words of class names or ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form menu nav object select svg template
-    video""".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class name that begins like this describes the layout or the topic, as in `has-sidebar`.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -42,139 +25,125 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in _RAW_TEXT}
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-WORDS, LINK_WORDS, FURNITURE = "#words", "#link-words", "#furniture"
-
 
 class Token(NamedTuple):
-    """A tag name or one of the three kinds above, with what it adds to the text.
+    """A run of text or, if `n_words` is None, a tag; with the number of the element it is of."""
 
-    `article` and `main` number the enclosing element of that kind from 1, and are 0 outside.
-    """
-
-    kind: str
     text: str
-    article: int
-    main: int
+    n_words: int | None
+    element: int
+
 
+@dataclass(slots=True)
+class Element:
+    """An element, whose tokens and those of its descendants run from `first` up to `end`.
+
+    `block` is the number of the nearest element that is not inline, which may be this one.
+    """
 
-class _Element(NamedTuple):
     name: str
-    furniture: str | None
-    article: int
-    main: int
+    attributes: dict[str, str]
+    parent: int
+    block: int
+    in_link: bool
+    hidden: bool
+    first: int
+    end: int = 0
 
+    def holds(self, other: "Element") -> bool:
+        return self.first <= other.first < self.end
 
-def tokenize(
-    page: str, disguised: Collection[str] = (), read_attributes: bool = True
-) -> list[Token]:
-    """The tokens of a page in order. Unclosed and stray tags are tolerated.
 
-    For training, the `disguised` elements can be read as `div`, and attributes can be left unread.
-    """
-    reader, position = _Reader(), 0
-    while markup := _MARKUP.search(page, position):
-        if markup.start() > position:
-            reader.text(page[position : markup.start()])
-        position = markup.end()
-        closing, name, attributes = markup.groups()
-        if not name:
-            continue
-        name = "div" if name.lower() in disguised else name.lower()
-        if closing:
-            reader.close(name)
-        elif name not in _RAW_TEXT:
-            reader.open(name, attributes if read_attributes else "")
-        elif not attributes.endswith("/"):
-            end = _RAW_TEXT_ENDS[name].search(page, position)
-            position = end.end() if end else len(page)
-    if position < len(page):
-        reader.text(page[position:])
-    return reader.tokens
-
-
-class _Reader:
-    """Keeps the stack of open elements and collects the tokens."""
-
-    def __init__(self) -> None:
-        self.tokens: list[Token] = []
-        self._stack = [_Element("", None, 0, 0)]
-        self._n_open: Counter[str] = Counter()
+class Page:
+    """The `tokens` and `elements` of a page in order. Unclosed and stray tags are tolerated.
 
-    def text(self, source: str) -> None:
-        if not self._stack[-1].furniture:
-            if "&" in source:
-                source = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source))
-            self._emit(LINK_WORDS if self._n_open["a"] else WORDS, source)
+    Element 0 stands for the page itself.
+    """
 
-    def open(self, name: str, source: str) -> None:
-        top = self._stack[-1].name
-        ends_paragraph = top == "p" and name not in INLINE and name not in _VOID
-        if ends_paragraph or (top == name and name in _ENDED_BY_SIBLING):
+    def __init__(self, source: str):
+        self.tokens: list[Token] = [Token("", 0, 0)]
+        self.elements = [Element("", {}, 0, 0, False, False, 0)]
+        self._current = 0
+        self._n_open: Counter[str] = Counter()
+        position = 0
+        while markup := _MARKUP.search(source, position):
+            self._text(source[position : markup.start()])
+            position = markup.end()
+            closing, name, attributes = markup.groups()
+            if not name:
+                continue
+            name = name.lower()
+            if closing:
+                self._close(name)
+            elif name not in _RAW_TEXT:
+                self._open(name, attributes)
+            elif not attributes.endswith("/"):
+                end = _RAW_TEXT_ENDS[name].search(source, position)
+                position = end.end() if end else len(source)
+        self._text(source[position:])
+        while self._current:
+            self._pop()
+        self.elements[0].end = len(self.tokens)
+
+    def _text(self, source: str) -> None:
+        if "&" in source:
+            source = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source))
+        if source:
+            self._emit(source, len(source.split()))
+
+    def _open(self, name: str, source: str) -> None:
+        around = self.elements[self._current]
+        if name not in INLINE and name not in _VOID and name not in _NOT_TEXT:
+            if self.elements[around.block].name == "p":
+                self._close("p")
+        if self.elements[self._current].name == name and name in _ENDED_BY_SIBLING:
             self._pop()
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-        _, furniture, article, main = self._stack[-1]
-        is_main = name == "main" or attributes.get("role") == "main"
-        if not is_main and _is_furniture(name, attributes, in_article=bool(article)):
-            self._emit(FURNITURE, "" if name in INLINE else " ")
-            furniture = name if furniture in (None, "form") else furniture
-        else:
-            self._emit_tag(name)
-            # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-            if is_main or (name == "article" and furniture == "form"):
-                furniture = None
-            number = len(self.tokens) + 1
-            main = main or (number if is_main else 0)
-            article = article or (number if name == "article" else 0)
-        if name not in _VOID and not (name == "svg" and source.endswith("/")):
-            self._stack.append(_Element(name, furniture, article, main))
-            self._n_open[name] += 1
-
-    def close(self, name: str) -> None:
-        closed = None
-        while self._n_open[name] and (closed is None or closed.name != name):
-            closed = self._pop()
-        if not (closed and closed.furniture):
-            self._emit_tag(name)
-
-    def _pop(self) -> _Element:
-        self._n_open[self._stack[-1].name] -= 1
-        return self._stack.pop()
+        parent, number = self.elements[self._current], len(self.elements)
+        block = parent.block if name in INLINE else number
+        hidden = parent.hidden or _is_hidden(name, attributes)
+        in_link = parent.in_link or (name == "a" and "href" in attributes)
+        self.elements.append(
+            Element(name, attributes, self._current, block, in_link, hidden, len(self.tokens))
+        )
+        self._current = number
+        self._n_open[name] += 1
+        self._emit_tag(name)
+        if name in _VOID or (name == "svg" and source.endswith("/")):
+            self._pop()
+
+    def _close(self, name: str) -> None:
+        while self._n_open[name] and self.elements[self._current].name != name:
+            self._emit_tag(self.elements[self._current].name)
+            self._pop()
+        self._emit_tag(name)
+        if self._n_open[name]:
+            self._pop()
+
+    def _pop(self) -> None:
+        element = self.elements[self._current]
+        element.end, self._current = len(self.tokens), element.parent
+        self._n_open[element.name] -= 1
 
     def _emit_tag(self, name: str) -> None:
-        self._emit(name, "" if name in INLINE else " ")
+        self._emit("" if name in INLINE else " ", None)
 
-    def _emit(self, kind: str, text: str) -> None:
-        _, furniture, article, main = self._stack[-1]
-        if not furniture:
-            self.tokens.append(Token(kind, text, article, main))
+    def _emit(self, text: str, n_words: int | None) -> None:
+        if not self.elements[self._current].hidden:
+            self.tokens.append(Token(text, n_words, self._current))
 
 
-def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """An article's own header holds its title; an article inside it is a reader's comment."""
-    if name in _FURNITURE_TAGS or name == ("article" if in_article else "header"):
-        return True
+def _is_hidden(name: str, attributes: dict[str, str]) -> bool:
+    """A page that hides itself as a whole does so only until its scripts have run."""
     if not attributes or name in ("html", "body"):
-        return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    if labels and labels[0].lower() in _ARTICLE_WORDS:
-        return False
-    return any(_names_furniture(label, in_article) for label in labels)
-
-
-def _names_furniture(label: str, in_article: bool) -> bool:
-    words = [word.lower() for word in _NAME_WORD.findall(label)]
-    if not _DESCRIBING_WORDS.isdisjoint(words[:-1]):
-        return False
-    is_page_header = "header" in words and not in_article and _ARTICLE_WORDS.isdisjoint(words)
-    return is_page_header or not _FURNITURE_WORDS.isdisjoint(words)
+        return name in _NOT_TEXT
+    return (
+        name in _NOT_TEXT
+        or "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    )

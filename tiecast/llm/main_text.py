@@ -1,80 +1,80 @@
 """The main text of web pages as a maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Words score above zero and tags below, and one linear scan finds the run of tokens with the highest
-sum. The weights are learned from labelled pages, so that this run is the labelled one.
+sum. How much they score is learned from labelled pages, by a logistic model over the tags, roles,
+class words and shapes of the elements around them. It gives each element the chances of being
+*content*, an *insert* such as an advert between two paragraphs, or *outside* the article. A word
+scores its chance of being content, and a tag costs in proportion to its chance of being outside.
+The scan thus passes over inserts, whose words are then left out of the region's text.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.llm.arrays import chunks
-from tiecast.llm.html_tokens import FURNITURE, INLINE, LINK_WORDS, WORDS, Token, tokenize
+from tiecast.llm.html_features import element_features
+from tiecast.llm.html_tokens import INLINE, Page
+from tiecast.llm.page_examples import disguised, invented_pages
 from tiecast.llm.sampling import bounded_sample
+from tiecast.llm.softmax import fit_log_odds
 
-# Elements that structure running text rather than the page.
-_PROSE = frozenset(
-    """blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table
-    tbody td th thead tr ul""".split()
-)
-
-_CONTENT_ELEMENTS = ("article", "main")
-_LANDMARKS = (*_CONTENT_ELEMENTS, "aside", "footer", "header", "nav")
-
-# Where a token lies: in the page's largest content element, beside it, on a page that has none but
-# names some furniture, or on a page that tells nothing about its parts.
-_INSIDE, _BESIDE, _UNMARKED, _BARE = "inside", "beside", "unmarked", "bare"
+_CONTENT, _INSERT, _OUTSIDE = range(3)
+_Chances = list[tuple[float, float, float]]
 
-_SMALLEST_WORD_SCORE = 0.01
-_SMALLEST_TAG_COST = 0.0001
-_LARGEST_STEP = 0.1
+# Elements that structure running text rather than the page.
+_PROSE = INLINE | frozenset("blockquote br h1 h2 h3 h4 h5 h6 hr p pre".split())
 
-_Feature = tuple[str, str]
-_Term = tuple[_Feature, int]
+# The chances below which the words of a region are no article, and an element is no insert.
+_UNLIKELY, _NEGLIGIBLE = 0.1, 0.01
+_TAG_COSTS = (0.5, 1.0, 2.0)
 
 
-@dataclass
+@dataclass(frozen=True)
 class TokenWeights:
-    """The score of one word or tag by its place and kind. What was not learned has a prior."""
-
-    learned: dict[_Feature, float] = field(default_factory=dict)
+    """What each feature adds to the log-odds of content and of an insert, and what a tag can cost."""
 
-    def __getitem__(self, feature: _Feature) -> float:
-        return self.learned.get(feature) or _prior(*feature)
+    odds: dict[str, tuple[float, float]] = field(default_factory=dict)
+    tag_cost: float = 1.0
 
-    def best_region(self, terms: Sequence[_Term]) -> tuple[int, int]:
-        """The bounds of the best run of a page's tokens."""
-        return best_subsequence(self[feature] * amount for feature, amount in terms)
+    def chances(self, page: Page) -> _Chances:
+        """For each element its chances of being content, an insert and outside.
 
-    def learn(self, terms: Sequence[_Term], start: int, end: int) -> bool:
-        """One passive-aggressive step towards a labelled region; whether it was needed.
-
-        A word of running text stays at 1, which fixes the scale. No weight changes its sign.
+        Whatever lies within a likely insert shares its chances.
         """
-        found_start, found_end = self.best_region(terms)
-        difference: Counter[_Feature] = Counter()
-        for feature, amount in terms[start:end]:
-            difference[feature] += amount
-        for feature, amount in terms[found_start:found_end]:
-            difference[feature] -= amount
-        if not any(amount for (_, kind), amount in difference.items() if _is_text(kind)):
-            return False
-        shortfall = 1 - sum(self[feature] * amount for feature, amount in difference.items())
-        for place in (_INSIDE, _UNMARKED, _BARE):
-            del difference[place, WORDS]
-        norm = sum(amount**2 for amount in difference.values())
-        step = min(shortfall / max(norm, 1), _LARGEST_STEP)
-        for feature, amount in difference.items():
-            weight = self[feature] + step * amount
-            if _is_text(feature[1]):
-                self.learned[feature] = max(weight, _SMALLEST_WORD_SCORE)
-            else:
-                self.learned[feature] = min(weight, -_SMALLEST_TAG_COST)
-        return True
+        inherited, chances = [], []
+        for element, (passed, own) in zip(page.elements, element_features(page)):
+            inherited.append(self._add(inherited[element.parent] if inherited else (0, 0), passed))
+            if chances and chances[element.parent][_INSERT] > 1 - _UNLIKELY:
+                chances.append(chances[element.parent])
+                continue
+            content, insert = self._add(inherited[-1], own)
+            top = max(content, insert, 0)
+            shares = math.exp(content - top), math.exp(insert - top), math.exp(-top)
+            total = sum(shares)
+            chances.append((shares[0] / total, shares[1] / total, shares[2] / total))
+        return chances
+
+    def scores(self, page: Page, chances: _Chances) -> list[float]:
+        """The score of each token."""
+        return [
+            -self.tag_cost * chances[element][_OUTSIDE]
+            if n_words is None
+            else n_words * chances[element][_CONTENT]
+            for _, n_words, element in page.tokens
+        ]
+
+    def _add(self, odds: tuple[float, float], features: list[str]) -> tuple[float, float]:
+        content, insert = odds
+        for more_content, more_insert in filter(None, map(self.odds.get, features)):
+            content, insert = content + more_content, insert + more_insert
+        return content, insert
 
 
 def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
@@ -89,111 +89,126 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
     return bounds
 
 
+def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
+    """Per row of `pages`: `page_id`, `url` and the main `text` of the whole `html`. No shuffle.
+
+    Character references are decoded, and blocks and words are separated by one space. Of regions
+    with equal scores the first wins. A null html, or one without content, gives an empty text. Time
+    and memory are linear in a page's length, however deep it nests. Null and repeated ids pass
+    through, other columns are ignored, and no rows give no rows.
+    """
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "html"):
+            texts = [main_text_of(source, weights) for source in chunk["html"].to_pylist()]
+            yield chunk.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
+
+    return pages.selectExpr(
+        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(html, '') AS html"
+    ).mapInArrow(extract, "page_id long, url string, text string")
+
+
+def main_text_of(source: str, weights: TokenWeights) -> str:
+    """The main text of one page."""
+    page = Page(source)
+    return _best_text(page, weights.chances(page), weights)
+
+
 def fit_token_weights(
     pages: DataFrame,
     label: str | None = None,
     max_pages: int = 500,
     max_page_chars: int = 100_000,
-    passes: int = 5,
+    n_invented: int = 2_500,
 ) -> TokenWeights:
     """Learn weights from at most `max_pages` labelled pages of at most `max_page_chars` each.
 
-    The column `label` gives a page's true main text. Without one, the pages that have an `article`
-    or `main` element label themselves by it. Each page is also shown with its telling elements
-    disguised, which teaches the weights for pages that lack them. The sample is drawn by a hash of
-    the html. Without any labelled page, the prior weights remain.
+    The column `label` gives a page's true main text. Without one, a page labels itself if it has
+    one `article` with nothing but prose in it. Each page is also shown without the names of its
+    parts, and `n_invented` made-up pages add the layouts that the sample lacks. The sample is drawn
+    by a hash of the html.
     """
     truth = F.col(label) if label else F.lit(None)
-    is_labelled = truth.isNotNull() if label else F.col("html").rlike(r"(?i)<(article|main)\b")
+    is_labelled = truth.isNotNull() if label else F.col("html").rlike(r"(?i)<article\b")
     labelled = pages.where(is_labelled & (F.length("html") <= max_page_chars))
     sample = bounded_sample(labelled.select("html", truth.cast("string").alias("truth")), max_pages)
-    examples = [example for row in sample for example in _examples(row.html, row.truth)]
-    weights = TokenWeights()
-    for _ in range(passes):
-        if not sum(weights.learn(*example) for example in examples):
-            break
-    return weights
+    known = [(source, text if label else _plain_article(Page(source))) for source, text in sample]
+    known += [(disguised(source), text) for source, text in known]
+    examples = [(Page(s), t) for s, t in (*known, *invented_pages(n_invented)) if t is not None]
+    odds = fit_log_odds(Counter(row for known in examples for row in _training_rows(*known)), 3)
+    judged = [(page, TokenWeights(odds).chances(page), text.split()) for page, text in examples]
 
+    def n_right(weights: TokenWeights) -> int:
+        return sum(_best_text(*page, weights).split() == words for *page, words in judged)
 
-def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
-    """Per row of `pages`: `page_id`, `url` and the main `text` of the whole `html`. No shuffle.
+    return max((TokenWeights(odds, cost) for cost in _TAG_COSTS), key=n_right)
 
-    Character references are decoded, and blocks and words are separated by one space. Of regions
-    with equal scores the first wins. A null html, or one without content, gives an empty text.
-    Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
-    """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "html"):
-            texts = [main_text_of(page, weights) for page in chunk["html"].to_pylist()]
-            yield chunk.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
+def _best_text(page: Page, chances: _Chances, weights: TokenWeights) -> str:
+    start, end = best_subsequence(weights.scores(page, chances))
+    parts, surplus = [], 0.0
+    for text, n_words, element in page.tokens[start:end]:
+        content, insert, _ = chances[element]
+        if not n_words or insert <= max(content, _NEGLIGIBLE):
+            parts.append(text)
+            surplus += (n_words or 0) * (content - _UNLIKELY)
+    return " ".join("".join(parts).split()) if surplus > 0 else ""
 
-    return pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(html, '') AS html"
-    ).mapInArrow(extract, "page_id long, url string, text string")
 
+def _plain_article(page: Page) -> str | None:
+    articles = [element for element in page.elements if element.name == "article"]
+    if len(articles) != 1:
+        return None
+    (article,) = articles
+    if any(e.name not in _PROSE for e in page.elements if article.holds(e) and e is not article):
+        return None
+    return "".join(token.text for token in page.tokens[article.first : article.end])
 
-def main_text_of(page: str, weights: TokenWeights) -> str:
-    """The main text of one page."""
-    tokens = tokenize(page)
-    start, end = weights.best_region(_terms(tokens))
-    return " ".join("".join(token.text for token in tokens[start:end]).split())
-
-
-def _is_text(kind: str) -> bool:
-    return kind in (WORDS, LINK_WORDS)
-
-
-def _prior(place: str, kind: str) -> float:
-    if _is_text(kind):
-        return (1.0 if kind == WORDS else 0.25) * (0.05 if place == _BESIDE else 1.0)
-    if place == _INSIDE:
-        return -0.001
-    if kind in INLINE or kind in _PROSE:
-        return -0.15
-    if kind in _CONTENT_ELEMENTS:
-        return -20.0
-    return -1.0 if kind == FURNITURE else -4.0
-
-
-def _terms(tokens: Sequence[Token]) -> list[_Term]:
-    """For each token its feature, and how often that counts: once per word, or once for a tag."""
-    amounts = [len(token.text.split()) if _is_text(token.kind) else 1 for token in tokens]
-    elements = [token.article for token in tokens]
-    if not any(elements):
-        elements = [token.main for token in tokens]
-    words: Counter[int] = Counter()
-    for token, element, amount in zip(tokens, elements, amounts):
-        if element and amount and _is_text(token.kind):
-            words[element] += amount
-    largest = max(words, key=words.get, default=None)
-    names_furniture = any(token.kind == FURNITURE for token in tokens)
-    elsewhere = _BESIDE if words else _UNMARKED if names_furniture else _BARE
-    return [
-        ((_INSIDE if element == largest else elsewhere, token.kind), amount)
-        for token, element, amount in zip(tokens, elements, amounts)
-    ]
-
-
-def _examples(page: str, truth: str | None) -> Iterator[tuple[list[_Term], int, int]]:
-    """A labelled page's terms with the bounds of its main text, as it is and in disguise."""
-    versions = tokenize(page), tokenize(page, _CONTENT_ELEMENTS), tokenize(page, _LANDMARKS, False)
-    if truth is None:
-        places = (place for (place, _), _ in _terms(versions[0]))
-        truth = "".join(token.text for token, place in zip(versions[0], places) if place == _INSIDE)
-    for tokens in versions:
-        if wanted := _covering(tokens, truth):
-            yield _terms(tokens), wanted[0], wanted[-1] + 1
-
-
-def _covering(tokens: Sequence[Token], truth: str) -> list[int]:
-    """The tokens that spell `truth`, white space aside; none if the page does not contain it."""
-    pieces = ["".join(token.text.split()) for token in tokens]
+
+def _training_rows(page: Page, truth: str) -> Iterator[tuple[tuple[str, ...], int]]:
+    """All features of each element with its class; nothing if the page does not hold `truth`.
+
+    An insert is whatever else has words in the `article`, or else the smallest element, that holds
+    all the content.
+    """
+    runs = _runs_spelling(page, truth)
+    if runs is None:
+        return
+    first, last = min(runs, default=-1), max(runs, default=-1)
+    holders = [e for e in reversed(page.elements) if e.first <= first and last < e.end]
+    frame = max(holders, key=lambda element: element.name == "article", default=None)
+    n_worded = [0, *accumulate(bool(token.n_words) for token in page.tokens)]
+    n_true = [0, *accumulate(at in runs for at in range(len(page.tokens)))]
+    true_blocks = {page.elements[page.tokens[at].element].block for at in runs}
+    inherited: list[tuple[str, ...]] = []
+    for element, (passed, own) in zip(page.elements, element_features(page)):
+        inherited.append((*(inherited[element.parent] if inherited else ()), *passed))
+        has_content = n_true[element.end] > n_true[element.first]
+        if frame and frame.holds(element) and element is not frame:
+            has_words = n_worded[element.end] > n_worded[element.first]
+            kind = _INSERT if has_words and not has_content else _CONTENT
+        else:
+            kind = _CONTENT if has_content and element.block in true_blocks else _OUTSIDE
+        if not element.hidden:
+            yield (*inherited[-1], *own), kind
+
+
+def _runs_spelling(page: Page, truth: str) -> set[int] | None:
+    """The numbers of runs of text that together spell `truth`, white space aside."""
     wanted = "".join(truth.split())
-    first = "".join(pieces).find(wanted)
-    covering, position = [], 0
-    for index, piece in enumerate(pieces if wanted and first >= 0 else ()):
-        if first < position + len(piece) and position < first + len(wanted):
-            covering.append(index)
-        position += len(piece)
-    return covering
+    # By the character that has to follow: the lengths spelled so far, each with its chain of runs.
+    reached: dict[str, dict[int, tuple]] = defaultdict(dict, {wanted[:1]: {0: ()}})
+    for at, token in enumerate(page.tokens):
+        if token.n_words and not reached[""]:
+            piece = "".join(token.text.split())
+            for length, chain in list(reached[piece[0]].items()):
+                if wanted.startswith(piece, length):
+                    end = length + len(piece)
+                    reached[wanted[end : end + 1]][end] = (at, chain)
+    if not reached[""]:
+        return None
+    runs, chain = set(), reached[""][len(wanted)]
+    while chain:
+        at, chain = chain
+        runs.add(at)
+    return runs
