@@ -5,6 +5,7 @@ Every address and number in this file is made up for the tests.
 
 import hashlib
 import re
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -15,8 +16,8 @@ from tests.helpers import frame, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, in_order, numbered, stored
 from tiecast.llm import queries
 from tiecast.llm.boosting import BoostedTrees, Calibration
-from tiecast.llm.pii import fit_span_model, redact_personal_data
-from tiecast.llm.pii_candidates import KINDS, strict_spans
+from tiecast.llm.pii import _select, fit_span_model, redact_personal_data
+from tiecast.llm.pii_candidates import KINDS, Span, strict_spans
 from tiecast.llm.pii_examples import invented_examples
 
 PERSONAL = {
@@ -30,6 +31,13 @@ PERSONAL = {
     "appelez le 01 99 00 12 34 demain": "appelez le [PHONE] demain",
     "ask jo [at] example [dot] org about it": "ask [EMAIL] about it",
     "seen from 2001:db8:85a3::7334 twice": "seen from [IP] twice",
+    "tel 00 33 1 99 00 12 34": "tel [PHONE]",
+    f"to {'é' * 90} [at] {'a.' * 12}org now": "to [EMAIL] now",
+    "Überweisung an DE89 3704 0044 0532 0130 00 bitte": "Überweisung an [ACCOUNT] bitte",
+    "IBAN NL91ABNA0417164300.": "IBAN [ACCOUNT].",
+    "her number, 987-65-4321, was leaked": "her number, [ACCOUNT], was leaked",
+    "my password is Tr0ub4dor&3 by the way": "my password is [SECRET] by the way",
+    'API_KEY="c2Vj7mV0LXRo9W5nLWZ4ci10ZXN0cw"': 'API_KEY="[SECRET]"',
 }
 HARMLESS = [
     "order 2025550143 was shipped on 2024-03-15 at 12:30:45",
@@ -37,8 +45,12 @@ HARMLESS = [
     "from 1990-2005 pi stayed 3.14159265",
     "ISBN 978-3-161-48410-0",
     "commit 9b0b3c6a43eb78aa99cbd7049c572391524f37a8 by me @ home",
+    "the key point is that a secret stays secret",
 ]
 
+# The cards, phone numbers and access tokens of the sample documents.
+SAMPLE_VALUE = re.compile(r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b[0-9A-Fa-f]{40}\b")
+
 
 def brute_force(text):
     def digits(value):
@@ -97,6 +109,21 @@ def test_held_out_precision_and_recall(spark, model):
     assert len(truth & added) >= 0.98 * len(added) > 0.5 * len(truth)
 
 
+@given(st.sets(st.tuples(st.integers(0, 20), st.integers(1, 8), st.sampled_from([0.6, 0.9])), max_size=7))
+def test_selection_is_the_best_of_all_disjoint_choices(candidates):
+    text = "see 10.0.0.1 and nothing more"
+    ranked = sorted(candidates, key=lambda c: (-c[2], -c[1], c[0]))
+    covered = [set(range(start, start + length)) for start, length, _ in ranked]
+    choices = (
+        [n for n, taken in enumerate(flags) if taken] for flags in product([1, 0], repeat=len(ranked))
+    )
+    best = next(c for c in choices if not any(covered[a] & covered[b] for a, b in combinations(c, 2)))
+    added = [covered[n] for n in best if not covered[n] <= set(range(4, 12))]
+    found = _select(text, [(p, Span(start, 3, start + length)) for start, length, p in candidates])
+    expected = [(4, 12, True), *((min(span), max(span) + 1, False) for span in added)]
+    assert sorted((s["start"], s["end"], s["strict"]) for s in found) == sorted(expected)
+
+
 def test_empty_tables(spark, model):
     assert redact_personal_data(documents(spark, []), model).count() == 0
     assert invented_examples(documents(spark, []), n_examples=5).count() == 5
@@ -118,7 +145,7 @@ def test_trees_learn_an_interaction_with_calibrated_probabilities():
 @results_of(queries.personal_data_spans, on=["medium"])
 def test_sample_data(result, data_dir):
     texts = stored(data_dir, "documents", "text")
-    for (text,), (_, *counts, digest, spans) in zip(texts, rows(result), strict=True):
+    for (text,), (_, *counts, digest, spans, _) in zip(texts, rows(result), strict=True):
         base = brute_force(text)
         listed = [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in base]
         assert counts == [sum(span[1] == kind for span in base) for kind in range(4)]
@@ -126,4 +153,14 @@ def test_sample_data(result, data_dir):
         assert set(listed) <= set(spans.split(","))
         for added in set(spans.split(",")) - {"", *listed}:
             _, start, end = added.split(":")
-            assert re.fullmatch(r"\d{16}|\+1 \(\d{3}\) \d{3}-\d{4}", text[int(start) : int(end)])
+            assert SAMPLE_VALUE.fullmatch(text[int(start) : int(end)])
+
+
+@results_of(queries.personal_data_spans, on=["medium"])
+def test_recall_on_values_that_the_training_examples_did_not_make(result, data_dir):
+    redacted = []
+    for (text,), (*_, spans, _) in zip(stored(data_dir, "documents", "text"), rows(result)):
+        by_rule = {(start, end) for start, _, end in brute_force(text)}
+        beyond_rules = [m.span() for m in SAMPLE_VALUE.finditer(text) if m.span() not in by_rule]
+        redacted += [f":{start}:{end}," in f"{spans}," for start, end in beyond_rules]
+    assert len(redacted) > 20 and np.mean(redacted) >= 0.9

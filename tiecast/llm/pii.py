@@ -87,7 +87,7 @@ def fit_span_model(
     if len({(is_true, held_out) for _, is_true, _, held_out in rows}) < 4:
         raise ValueError("too few true and false candidates to fit and to calibrate a model")
     x, y, kinds, held_out = map(np.array, zip(*rows))
-    trees = BoostedTrees.fit(x[~held_out], y[~held_out])
+    trees = BoostedTrees.fit(x[~held_out], y[~held_out], n_trees=80, depth=6)
     margins, y, kinds = trees.margins(x[held_out]), y[held_out], kinds[held_out]
     calibration = Calibration.fit(margins, y)
     probabilities = calibration.probabilities(margins)
@@ -104,7 +104,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A span has a `kind`, `start` and `end` in code points, a `probability`, and is `strict` if a
     rule found it; only strict spans can overlap others. Of equally probable candidates the longer,
     then the earlier wins. A null text is empty. Null and repeated ids pass through, other columns
-    are ignored, and an empty table gives an empty result. There is no shuffle.
+    are ignored, and an empty table gives an empty result. There is no shuffle, and time and memory
+    are linear in the length of a text.
     """
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,10 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone")
-EMAIL, IP, CARD, PHONE = range(len(KINDS))
+# Only the first four kinds have strict rules. An account is one with a bank or with the state.
+STRICT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*STRICT_KINDS, "account", "secret")
+EMAIL, IP, CARD, PHONE, ACCOUNT, SECRET = range(len(KINDS))
 
 # Words in English, French, German and Spanish that announce each kind, and other numbers.
 KIND_CUES = (
@@ -17,9 +19,13 @@ KIND_CUES = (
     "address adresse client host ip login server servidor".split(),
     "amex card carte credit karte kreditkarte mastercard tarjeta visa".split(),
     "call fax handy mobile móvil phone portable tel telefon teléfono téléphone".split(),
+    "account bank compte cuenta iban konto security ssn".split(),
+    """apikey bearer clave contraseña key passe passphrase passwd password passwort pwd secret
+    token""".split(),
 )
-OTHER_CUES = """bestellung build commande date datum factura facture fecha invoice isbn item order
-    pedido price rechnung release section serial sku timestamp total tracking version""".split()
+OTHER_CUES = """bestellung build checksum commande commit date datum digest factura facture fecha
+    file hash invoice isbn item order pedido price rechnung release revision section serial sha sku
+    timestamp total tracking version""".split()
 
 _CUE_SETS = [frozenset(cues) for cues in (*KIND_CUES, OTHER_CUES)]
 _CONTEXT_CHARS = 32
@@ -34,20 +40,31 @@ _STRICT_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AT = r"@|[\[({](?:at|AT)[\])}]"
 _AT_SIGN = re.compile(_AT)
 _DOT = r"(?:\.| ?[\[({](?:dot|DOT)[\])}] ?| dot )"
-_MAILBOX = re.compile(rf"(?<![\w%+-])[\w%+-]++(?:{_DOT}[\w%+-]++)*+ ?\Z")
-_DOMAIN = re.compile(rf" ?[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{0,8}}")
+_MAILBOX = re.compile(rf"[\w%+-]++(?:{_DOT}[\w%+-]++)*+( ?(?:{_AT}))?")
+_DOMAIN = re.compile(rf" ?[\w-]++(?:{_DOT}[\w-]++)*+")
 _NUMBER_RUN = re.compile(r"[0-9]++(?:(?:[ ./-]|\) ?| ?\()[0-9]++)*+")
 _DIGIT_GROUP = re.compile(r"[0-9]+")
 _COLON_PAIR = r":[0-9A-Fa-f]{0,4}:"
 _COLON_GROUPS = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
 _DATE = re.compile(r"(?:19|20)\d\d([./-])\d\d?\1\d\d?\b|\b\d\d?([./-])\d\d?\2(?:19|20)\d\d")
 _WORD = re.compile(r"[^\W\d_]+")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+_IBAN_GROUP = re.compile(r" ?[A-Z0-9]++")
+_SECRET_CUE = f"(?i:{'|'.join(KIND_CUES[SECRET])})"
+_NAMED_VALUE = re.compile(
+    rf"""{_SECRET_CUE}["']?(?: ?[:=]| (?:is|ist|est|es) | ) ?["']?([^\s"',;]*[^\s"',;.!?])"""
+)
+_OPAQUE_RUN = re.compile(r"[A-Za-z0-9_+/-]{20,}+=*+")
+_CHARACTER_RUN = re.compile(r"[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+")
+_HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
 
-_MAILBOX_CHARS = 80
-_MAX_GROUPS = 6
+# How many digits or characters each kind of number has by its standard. A phone number can have
+# the three of an exit code before its fifteen.
+_PHONE_DIGITS, _CARD_DIGITS, _IBAN_CHARS = range(7, 19), range(13, 20), range(15, 35)
+_SOCIAL_SECURITY_DIGITS = 9
 
 # A text without a match of this pattern has no span of any kind.
-TRIGGER = f"[0-9]|{_AT}|{_COLON_PAIR}"
+TRIGGER = f"[0-9]|{_AT}|{_COLON_PAIR}|{_SECRET_CUE}"
 
 
 class Span(NamedTuple):
@@ -64,6 +81,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * value, 10)) for value in values[1::2])) % 10 == 0
 
 
+def iban_remainder(value: str) -> int:
+    """The remainder by 97 that is 1 for a valid international bank account number."""
+    compact = value.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
+
+
 def strict_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap and that pass the kind's check."""
     spans = []
@@ -82,24 +105,44 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def proposed_spans(text: str) -> Iterator[Span]:
-    """Everything that has the rough shape of an address, a card number or a phone number."""
-    for sign in _AT_SIGN.finditer(text):
-        mailbox = _MAILBOX.search(text, max(sign.start() - _MAILBOX_CHARS, 0), sign.start())
-        if mailbox and (domain := _DOMAIN.match(text, sign.end())):
-            yield Span(mailbox.start(), EMAIL, domain.end())
+    """Everything that has the rough shape of one of the kinds."""
+    if _AT_SIGN.search(text):
+        for mailbox in _MAILBOX.finditer(text):
+            if mailbox[1] and (domain := _DOMAIN.match(text, mailbox.end())):
+                yield Span(mailbox.start(), EMAIL, domain.end())
     if re.search(_COLON_PAIR, text):
         yield from (Span(m.start(), IP, m.end()) for m in _COLON_GROUPS.finditer(text))
+    yield from _proposed_numbers(text)
+    yield from _proposed_bank_accounts(text)
+    values = {match.span(1) for match in _NAMED_VALUE.finditer(text)}
+    values |= {m.span() for m in _OPAQUE_RUN.finditer(text) if _DIGIT_GROUP.search(m[0])}
+    yield from (Span(start, SECRET, end) for start, end in sorted(values))
+
+
+def _proposed_numbers(text: str) -> Iterator[Span]:
+    """Every run of digit groups, however many, that has as many digits as a kind of number."""
     for run in _NUMBER_RUN.finditer(text):
         groups = [group.span() for group in _DIGIT_GROUP.finditer(text, *run.span())]
         for first, (start, _) in enumerate(groups):
-            start -= text[start - 1 : start] in ("+", "(")
-            n_digits = 0
-            for group_start, end in groups[first : first + _MAX_GROUPS]:
-                n_digits += end - group_start
-                if 7 <= n_digits <= 15:
-                    yield Span(start, PHONE, end)
-                if 13 <= n_digits <= 19:
-                    yield Span(groups[first][0], CARD, end)
+            n_digits, last = 0, first
+            while last < len(groups) and n_digits < _CARD_DIGITS.stop:
+                group_start, end = groups[last]
+                n_digits, last = n_digits + end - group_start, last + 1
+                if n_digits in _PHONE_DIGITS:
+                    yield Span(start - (text[start - 1 : start] in ("+", "(")), PHONE, end)
+                if n_digits in _CARD_DIGITS:
+                    yield Span(start, CARD, end)
+                if n_digits == _SOCIAL_SECURITY_DIGITS:
+                    yield Span(start, ACCOUNT, end)
+
+
+def _proposed_bank_accounts(text: str) -> Iterator[Span]:
+    for opening in _IBAN_START.finditer(text):
+        n_chars, end = len(opening[0]), opening.end()
+        while n_chars < _IBAN_CHARS.stop and (group := _IBAN_GROUP.match(text, end)):
+            n_chars, end = n_chars + len(group[0].lstrip()), group.end()
+            if n_chars in _IBAN_CHARS:
+                yield Span(opening.start(), ACCOUNT, end)
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -121,7 +164,12 @@ def span_features(text: str, span: Span) -> list[float]:
         min(sizes),
         max(sizes),
         int(digits[:1] or -1),
+        digits.startswith("00"),
         passes_luhn(digits),
+        span.kind == ACCOUNT and value[0].isalpha() and iban_remainder(value) == 1,
+        len(_CHARACTER_RUN.findall(value)) / len(value),
+        _HEXADECIMAL.fullmatch(value) is not None,
+        value.isalpha(),
         *map(value.count, (" ", ".", "-", "/", ":", "::", "(", "+", "@")),
         value.count("(") == value.count(")"),
         len(re.findall(_DOT, _AT_SIGN.split(value)[-1])),

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiecast.llm.documents import ids_and_texts
-from tiecast.llm.pii_candidates import KIND_CUES, KINDS, OTHER_CUES
+from tiecast.llm.pii_candidates import KIND_CUES, KINDS, OTHER_CUES, iban_remainder
 from tiecast.llm.sampling import bounded_sample
 
-# Formats: `#` is any digit, `N` one from 2 to 9, `H` a hexadecimal digit and `W` a word.
+# Formats: `#` is any digit, `N` one from 2 to 9, `H` a hexadecimal digit, `U` a capital or digit,
+# `*` any letter or digit, `W` a word, and `??` the check digits of a bank account.
 _PERSONAL_FORMATS = (
     "W@W.com|W.W@W.example.org|W##@W#.de|Wé@Wü.fr|W [at] W [dot] com|W(at)W.net|W.W @ W.org"
     "|W{at}W{dot}es|W [AT] W.info|W@W dot com",
@@ -25,7 +26,11 @@ _PERSONAL_FORMATS = (
     "|################|4###############|34#############|#### #### #### ####",
     "(N##) N##-####|N##-N##-####|N##.N##.####|1-8##-N##-####|+1 (###) N##-####|0# ## ## ## ##"
     "|0#.##.##.##.##|0N# #######|0N##/######|+N# ### ######|00N# ### #######|+N## ######"
-    "|0N## ### ####|N## N## ####|+N##########",
+    "|0N## ### ####|N## N## ####|+N##########|00 N# # ## ## ## ##|+N# # ## ## ## ##"
+    "|00 N# ## ## ## ## ##|00 N# ### ### ###|011 N# ## #### ####|0N# #### ####|(0N#) ######",
+    "DE?? #### #### #### #### ##|FR?? #### #### #### #### #### ###|GB?? UUUU #### #### #### ##"
+    "|ES??####################|BE?? #### #### ####|GB??UUUU##############|###-##-####",
+    f"sk-{'*' * 32}|key_{'*' * 24}|pat_{'*' * 36}|{'*' * 40}|{'*' * 22}==|AK{'U' * 17}#",
 )
 _HARMLESS_FORMATS = (
     "20##-0N-1#|1#.0N.19##|0N/2#/20##|20##-1#-0N 1#:##:##|1#:##:##|#:##:##|19##-20##|N ### ###"
@@ -33,29 +38,32 @@ _HARMLESS_FORMATS = (
     "|N#.#.####.###|###-####|## ## ## ##|# # # # # # #|19## 19## 20##|1############|W@W|W @ W"
     "|W@N.#.#|W @ N#.##|HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH|a##########fHH|##########cHHHH"
     "|HHe################b|HHHHHHHH-####-####-####-HHHHHHHHHHHH|add::bad|N::N|$N######"
+    "|key W|token W|secret W|password is W|W-W-W-W-20##|W/W/20##/0N/W-W|W_W_W_W_vN"
 )
 # These are personal or not according to the word before them; without one they are harmless.
 _AMBIGUOUS_FORMATS = {
     "phone": "N#########|N########|N## ### ###|N##-####|0##########|N######",
     "card": "4############|N#################|N#############|6##################",
+    "account": "N########|N## ## ####",
+    "secret": f"{'H' * 32}|{'H' * 40}|{'H' * 64}|WN#|W!20##|W$W#|***#****|U**#**&***#|W-W-N",
 }
 _SURROUNDINGS = [("", "")] * 6 + [('"', '"'), ("", "."), ("", ","), ("", "!")]
+_AFTER_CUES = [" ", " ", ": ", ": ", " is ", " = ", "="]
 _FALLBACK_WORDS = "and from here more some that the this with".split()
-_SOURCE_CHARS = 2_000
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 def invented_examples(
-    docs: DataFrame, n_documents: int = 200, n_examples: int = 8_000
+    docs: DataFrame, n_documents: int = 200, n_examples: int = 8_000, filler_chars: int = 2_000
 ) -> DataFrame:
     """`n_examples` short texts with their true `spans`, in the words of `n_documents` documents.
 
     The documents are drawn by a hash, so a corpus always gives the same examples. Each lends the
-    words of its first 2,000 characters, which only serve as filler.
+    words of its first `filler_chars` characters, which only serve as filler.
     """
-    openings = ids_and_texts(docs).selectExpr(f"left(text, {_SOURCE_CHARS}) AS text")
+    openings = ids_and_texts(docs).selectExpr(f"left(text, {filler_chars}) AS text")
     sample = bounded_sample(openings, n_documents)
     words = [word for row in sample for word in row.text.split() if word.isalpha()]
     writer = _Writer(words + _FALLBACK_WORDS)
@@ -75,8 +83,10 @@ class _Writer:
         for _ in range(choose([1, 1, 1, 2])):
             kind, cue, formats = self._case()
             value = "".join(self._fill(choose(formats.split("|"))))
+            if "??" in value:
+                value = value.replace("??", f"{98 - iban_remainder(value.replace('??', '00')):02}")
             opening, closing = choose(_SURROUNDINGS)
-            text = f"{text} {cue}{choose([' ', ': ']) if cue else ''}{opening}".lstrip()
+            text = f"{text} {cue}{choose(_AFTER_CUES) if cue else ''}{opening}".lstrip()
             if kind:
                 spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += value + closing
@@ -100,4 +110,6 @@ class _Writer:
 
     def _fill(self, template: str) -> Iterator[str]:
         choices = {"#": string.digits, "N": "23456789", "H": "0123456789abcdef", "W": self._words}
+        choices["U"] = string.ascii_uppercase + string.digits
+        choices["*"] = string.ascii_letters + string.digits
         return (self._random.choice(choices.get(mark, mark)) for mark in template)

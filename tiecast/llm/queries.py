@@ -16,7 +16,7 @@ from tiecast.llm.main_text import extract_main_text, fit_token_weights
 from tiecast.llm.merge_rules import tokenizer_file
 from tiecast.llm.near_duplicates import near_duplicate_groups
 from tiecast.llm.pii import fit_span_model, redact_personal_data
-from tiecast.llm.pii_candidates import KINDS
+from tiecast.llm.pii_candidates import STRICT_KINDS
 from tiecast.llm.pii_examples import invented_examples
 from tiecast.llm.quality import judge_quality
 from tiecast.llm.sharding import NumberedCorpus, read_shards
@@ -88,9 +88,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.withColumn("strict", F.expr("filter(spans, s -> s.strict)")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(strict, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        *(f"bigint(size(filter(strict, s -> s.kind = '{k}'))) AS n_{k}" for k in STRICT_KINDS),
         f"sha2({listed('strict')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
     )
 
 
