@@ -3,13 +3,16 @@
 import base64
 import gzip
 import hashlib
+import pickle
 
+import pyarrow.fs as arrow_fs
 import pytest
 from pyspark.errors import PythonException
 
 from tests.helpers import frame, results_of, rows
 from tests.llm.corpora import Writer, in_order, stored, with_clashing_columns
 from tiecast.llm import queries
+from tiecast.llm.file_systems import file_system_of, path_within
 from tiecast.llm.warc import read_warc, write_warc
 
 PAGES = "page_id long, url string, html string"
@@ -46,6 +49,7 @@ def test_round_trip_of_odd_pages(spark, tmp_path, min_bytes):
     records = read_warc(spark, str(folder), split_bytes=30_000).toArrow()
     assert rows(records, *SUMMARY) == expected_records(pages, min_bytes)
     payloads = dict(rows(records, "record_id", "payload"))
+    assert len(payloads) == len(pages)
     for record in records.to_pylist():
         html = next(html for page_id, _, html in pages if page_id == record["page_id"])
         response = record["refers_to_record_id"] or record["record_id"]
@@ -82,6 +86,55 @@ def test_damage_fails_the_job(spark, tmp_path):
         read_warc(spark, str(tmp_path), split_bytes=2 * len(record)).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [50, 10_000])
+def test_damage_can_be_skipped_and_is_reported_once(spark, tmp_path, split_bytes):
+    # The junk and the cut records are made up for the test.
+    parts = [b"junk", member(b"a"), member(b"b"), member(b"cut")[:-12], member(b"c")]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(parts) + member(b"end")[:20])
+    records = read_warc(spark, str(tmp_path), split_bytes, skip_damage=True)
+    found = [payload or kind for _, kind, payload in rows(records, "offset", "record_type", "payload")]
+    assert found == ["damaged", b"a", b"b", "damaged", b"c", "damaged"]
+
+
+def test_tasks_read_through_a_given_file_system(spark, tmp_path):
+    mirror = tmp_path / "mirror" / tmp_path.relative_to("/")
+    mirror.mkdir(parents=True)
+    for folder, block in ((tmp_path, b"listed"), (mirror, b"opened")):
+        (folder / "crawl.warc.gz").write_bytes(member(block, level=0))
+    rooted = arrow_fs.SubTreeFileSystem(f"{tmp_path}/mirror", arrow_fs.LocalFileSystem())
+    records = read_warc(spark, f"{tmp_path}/*.gz", file_system=rooted)
+    assert rows(records, "payload") == [(b"opened",)]
+
+
+def test_cloud_paths_get_the_settings_of_the_session(spark):
+    # The hosts and keys are made up for the test, and nothing is opened.
+    session = spark.newSession()
+    settings = {
+        "fs.s3a.access.key": "id",
+        "fs.s3a.secret.key": "key",
+        "fs.s3a.endpoint.region": "eu-west-1",
+        "fs.s3a.endpoint": "other.invalid",
+        "fs.s3a.bucket.crawl.endpoint": "store.invalid",
+        "fs.azure.account.key.team.blob.core.windows.net": "a2V5",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    expected = {
+        "s3a://crawl/a%20b/c.warc.gz": arrow_fs.S3FileSystem(
+            access_key="id", secret_key="key", region="eu-west-1", endpoint_override="store.invalid"
+        ),
+        "wasbs://crawl@team.blob.core.windows.net/a%20b/c.warc.gz": arrow_fs.AzureFileSystem(
+            "team", account_key="a2V5"
+        ),
+    }
+    for uri, file_system in expected.items():
+        assert pickle.loads(pickle.dumps(file_system_of(session, uri))).equals(file_system)
+        assert path_within(uri) == "crawl/a b/c.warc.gz"
+    assert path_within("hdfs://names:8020/crawl/c.warc.gz") == "/crawl/c.warc.gz"
+    with pytest.raises(ValueError, match="pass a file system"):
+        file_system_of(session, "ftp://host/crawl")
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), str(tmp_path / "none"))
     assert read_warc(spark, str(tmp_path / "none")).count() == 0

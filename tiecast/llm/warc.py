@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiecast.llm.arrays import CHUNK_BYTES, chunks
+from tiecast.llm.file_systems import file_system_of, path_within
 from tiecast.llm.warc_records import RECORD_START, page_record, parse_record
+from tiecast.operators.ordering import count_up_to
 from tiecast.session import measure
 from tiecast.sources import folders
 from tiecast.sources.scratch import materialize
@@ -54,9 +56,10 @@ def write_warc(
     """Write a record per row of `pages` (`page_id`, `url`, `html`) into the new folder `path`.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the largest `page_id` is a
-    response and the others revisit it. Repeated rows give repeated records, and a page without an
-    id is always a response. A null html is empty, a missing url becomes `about:blank`, and other
-    columns are ignored. An empty table gives a folder without records.
+    response and the others revisit it. Repeated rows give records that differ only in their record
+    ids, and a page without an id is always a response. A null html is empty, a long one is held
+    whole, a missing url becomes `about:blank`, and other columns are ignored. An empty table gives
+    a folder without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -77,12 +80,24 @@ def write_warc(
                 unnamed.move_out(name, f"{output}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 * 2**20) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    split_bytes: int = 32 * 2**20,
+    file_system: arrow_fs.FileSystem | None = None,
+    skip_damage: bool = False,
+) -> DataFrame:
     """Every record of the archives in a file, folder or glob, with the columns of `RECORDS`.
 
-    A revisit has no `payload`, but the size and digest of the one it stands for. A damaged archive
-    fails the job. Tasks open the files through pyarrow, which reads local, HDFS and cloud paths.
+    A revisit has no `payload`, but the size and digest of the one it stands for. A record is held
+    whole. Spark lists the files, and tasks open them through `file_system`: by default pyarrow's
+    counterpart of a local, HDFS, S3, Azure or Google Cloud path.
+
+    A damaged archive fails the job. With `skip_damage`, each damaged stretch gives one row of type
+    `damaged` instead, and reading goes on at the next valid member. That can then also be one of
+    an archive which lies uncompressed inside a payload.
     """
+    file_system = file_system or file_system_of(spark, folders.qualified(spark, path))
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     splits = files.selectExpr(
         "_metadata.file_path AS file",
@@ -91,27 +106,43 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 * 2**20) ->
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
-            file_system, location = arrow_fs.FileSystem.from_uri(split["file"])
-            with file_system.open_input_file(location) as file:
+            with file_system.open_input_file(path_within(split["file"])) as file:
                 archive = _Archive(file, split["file"])
-                yield from _in_batches(archive.records(split["start"], split_bytes))
+                records = archive.salvaged_records if skip_damage else archive.records
+                yield from _in_batches(records(split["start"], split_bytes))
 
     tasks = max(measure(splits, n="count(*)").n, 1)
     return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Only digests are aggregated. SHA-256 decides equality, as SHA-1 collisions can be made."""
+    """Each page with the `original` that it revisits, and a `serial` that is 0 for originals only.
+
+    Only digests are aggregated. SHA-256 decides equality, as SHA-1 collisions can be made.
+    """
     payloads = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload"
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     repeated = materialize(
         payloads.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("content", "page_id", "url")
+        .count()
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("copies"))
+        .agg(F.expr("max(struct(page_id, url, count)) AS last"), F.expr("sum(count) AS copies"))
         .where("copies > 1")
     )
-    return payloads.join(repeated, "content", "left").selectExpr(
+    is_last = F.expr("last IS NOT NULL AND page_id <=> last.page_id AND url <=> last.url")
+    serial = F.when(is_last, 0).otherwise(F.monotonically_increasing_id() + 1)
+    rows = payloads.join(repeated, "content", "left").withColumn("serial", serial)
+    if not (ambiguous := repeated.where("last.count > 1")).isEmpty():
+        # Nothing tells the repeats of an original apart, so they are made anew from one of them.
+        one_each = payloads.join(ambiguous, "content").where(is_last).distinct()
+        repeats = count_up_to(one_each, F.col("last.count"), "serial")
+        rows = rows.where(~is_last | F.expr("last.count = 1")).unionByName(
+            repeats.withColumn("serial", 1 - F.col("serial"))
+        )
+    return rows.selectExpr(
+        "serial",
         "page_id",
         "url",
         "payload",
@@ -136,7 +167,7 @@ def _in_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for record in records:
         rows.append(record)
-        size += len(record["payload"] or b"") + len(record["file"])
+        size += len(record.get("payload") or b"") + len(record["file"])
         if size >= CHUNK_BYTES:
             yield pa.RecordBatch.from_pylist(rows, RECORDS)
             rows, size = [], 0
@@ -167,6 +198,23 @@ class _Archive:
             if offset >= end and not self._is_boundary(offset):
                 raise ValueError(f"{self._name} is damaged after byte {offset}")
 
+    def salvaged_records(self, start: int, length: int) -> Iterator[dict]:
+        """Like `records`, but past damage, which the owner of the record before it reports."""
+        end, is_in_step, offset = min(start + length, self._size), start == 0, start
+        while offset < end or (is_in_step and offset < self._size):
+            try:
+                record, following = self._member(offset)
+            except ValueError:
+                if is_in_step:
+                    yield {"file": self._name, "offset": offset, "record_type": "damaged"}
+                is_in_step, offset = False, next(self._magics(offset + 1, end), end)
+                continue
+            if offset >= end:
+                return
+            if record:
+                yield {"file": self._name, "offset": offset, **record}
+            is_in_step, offset = True, following
+
     def _read(self, offset: int, length: int) -> bytes:
         at = offset - self._buffer_start
         if at < 0 or at + min(length, self._size - offset) > len(self._buffer):

@@ -78,8 +78,8 @@ def _target(page: dict) -> str:
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
-    """Derived from the content, so that a repeated task writes the same id."""
-    name = f"{page['page_id']} {_target(page)} {digest} {date}"
+    """Derived from the content, so that a revisit can name its original without a lookup."""
+    name = f"{page['page_id']} {_target(page)} {digest} {date} {page.get('serial', 0)}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
