@@ -1,5 +1,7 @@
 """The features that describe a candidate pair to the link model, and its label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,10 @@ from tiecast.defaults import NUM_GROUPS, SEED, TRAIN_SHARE
 from tiecast.functions import indices
 from tiecast.functions.pairs import group_pair_key, pair_draw
 from tiecast.operators.groups import GROUP_PAIR
+from tiecast.operators.lanes import MIN_LANE_ROWS, Lanes
 from tiecast.schemas import CHANNELS, PAIR
+from tiecast.session import fits_broadcast
+from tiecast.sources.scratch import materialize
 
 # The scaled features, in the order of their model slots. Side a is the smaller id.
 NUMERIC_FEATURES = (
@@ -45,23 +50,44 @@ def label_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return pairs.join(positives, PAIR, "left").fillna(False, "linked")
 
 
-def drop_known_edges(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """The distinct pairs without an edge, with `linked` false.
+def drop_known_edges(
+    pairs: DataFrame,
+    edges: DataFrame,
+    profiles: DataFrame | None = None,
+    min_lane_rows: int = MIN_LANE_ROWS,
+) -> DataFrame:
+    """The distinct pairs without an edge, with `linked` false and on request their `profiles`.
 
-    Edges are sorted in just before their pairs. Unlike a join by pair, this leaves the rows dealt
-    and sorted by `node_a`, as the join with that node's profile needs them.
+    Edges that are too many to broadcast are sorted in just before their pairs. Unlike a join by
+    pair, this leaves the rows dealt by `node_a`, as the join with that node's profile needs them.
+    A node with over `min_lane_rows` pairs and more than its share of a task has them dealt to lanes
+    by the other end, where their edges go too.
     """
-    mixed = pairs.withColumn("linked", F.lit(False)).unionByName(
-        edges.select(*PAIR, F.lit(True).alias("linked")), allowMissingColumns=True
+    links = materialize(edges.select(PAIR).distinct())
+    unlinked = pairs.withColumn("linked", F.lit(False))
+    if fits_broadcast(pairs.sparkSession, links.count()):
+        unlinked = unlinked.join(F.broadcast(links), PAIR, "left_anti")
+        return unlinked if profiles is None else attach_profiles(unlinked, profiles)
+
+    first, second = Lanes.sampled(pairs.select(PAIR).union(links), PAIR, min_lane_rows)
+    mixed = unlinked.unionByName(links.withColumn("linked", F.lit(True)), allowMissingColumns=True)
+    in_order = Window.partitionBy(first.keys).orderBy("node_b", F.desc("linked"))
+    unlinked = (
+        first.deal(mixed, F.xxhash64("node_b"))
+        .withColumn("unseen", ~F.lag("node_b").over(in_order).eqNullSafe(F.col("node_b")))
+        .where("unseen AND NOT linked")
+        .drop("unseen")
     )
-    in_order = Window.partitionBy("node_a").orderBy("node_b", F.desc("linked"))
-    unseen = ~F.lag("node_b").over(in_order).eqNullSafe(F.col("node_b"))
-    return mixed.withColumn("unseen", unseen).where("unseen AND NOT linked").drop("unseen")
+    if profiles is None:
+        return unlinked.drop(first.column)
+    return attach_profiles(unlinked, profiles, (first, second))
 
 
-def attach_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def attach_profiles(
+    pairs: DataFrame, profiles: DataFrame, lanes: Sequence[Lanes] = tuple(map(Lanes, PAIR))
+) -> DataFrame:
     """Add group, degree and traffic totals of both ends. An unknown node fails the job."""
-    for side in "ab":
+    for side, other_side, end in zip("ab", "ba", lanes):
         profile = profiles.selectExpr(
             f"node AS node_{side}",
             f"group_id AS group_{side}",
@@ -69,7 +95,7 @@ def attach_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
             *(f"{channel} AS total_{channel}_{side}" for channel in CHANNELS),
         )
         pairs = _require(
-            pairs.join(profile, f"node_{side}", "left"),
+            end.join(pairs, profile, F.xxhash64(f"node_{other_side}"), "left"),
             f"degree_{side}",
             F.format_string("node %d has no profile", f"node_{side}"),
         )

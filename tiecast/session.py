@@ -67,10 +67,16 @@ def sized(rows: DataFrame, n_rows: int, array_bytes: int = 0) -> DataFrame:
     `array_bytes` is the total size of any arrays in the rows. The limit is 128 MB, unless the
     session has a broadcast threshold of its own.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    is_small = fits_broadcast(rows.sparkSession, n_rows, array_bytes)
+    return rows.hint("broadcast") if is_small else rows
+
+
+def fits_broadcast(spark: SparkSession, n_rows: int, array_bytes: int = 0) -> bool:
+    """Whether `sized` would broadcast a table."""
+    limit = spark._jconf.autoBroadcastJoinThreshold()
     if limit == _DEFAULT_BROADCAST_THRESHOLD:
         limit = _MAX_BROADCAST_BYTES
-    return rows.hint("broadcast") if n_rows * _NARROW_ROW_BYTES + array_bytes <= limit else rows
+    return n_rows * _NARROW_ROW_BYTES + array_bytes <= limit
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
