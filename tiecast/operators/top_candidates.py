@@ -27,9 +27,17 @@ _SCORES = ("adamic_adar", "common_neighbors")
 _TIE_MARGIN = 2e-6
 
 
-def adamic_adar_suggestions(graph: Graph, k: int = 10) -> DataFrame:
-    """The `k` best unlinked candidates of each node, by score at six decimals and then by id."""
-    fans = small_hub_fans(graph, both_ways=True)
+def adamic_adar_suggestions(graph: Graph, k: int = 10, nodes: DataFrame | None = None) -> DataFrame:
+    """The `k` best unlinked candidates of each node, by score at six decimals and then by id.
+
+    With `nodes`, only their lists are made. The graph then needs no links but theirs and those of
+    their neighbours.
+    """
+
+    def wanted(pairs: DataFrame) -> DataFrame:
+        return pairs if nodes is None else pairs.join(nodes.toDF("node_a"), "node_a", "left_semi")
+
+    fans = wanted(small_hub_fans(graph, both_ways=True))
     if not graph.n_big:
         return _best(_unlinked_totals(by_first_node(fans, graph.n_small_walks)), k)
 
@@ -44,7 +52,7 @@ def adamic_adar_suggestions(graph: Graph, k: int = 10) -> DataFrame:
         _within_reach(by_first_node(touched_fans.where("NOT big"), n_paths), k)
         # A big node has too many paths for one task, so these are shuffled by pair.
         .unionByName(_unlinked_totals(touched_fans.where("big")))
-        .unionByName(_proposals(graph, hub_arcs, k), allowMissingColumns=True)
+        .unionByName(wanted(_proposals(graph, hub_arcs, k)), allowMissingColumns=True)
         .groupBy(PAIR)
         .agg(*sums(_SCORES))
     )

@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiecast.functions.pairs import ordered_pair
 from tiecast.operators import suggestions
 from tiecast.operators.cleaning import distinct_links
 from tiecast.operators.directory import departed_nodes
-from tiecast.operators.graph import Graph
+from tiecast.operators.graph import BLOCK_SIZE, Graph
+from tiecast.operators.profiles import symmetrize_edges
 from tiecast.operators.suggestions import SUGGESTION
 from tiecast.operators.top_candidates import adamic_adar_suggestions
-from tiecast.schemas import DOUBLE, ID_COLUMNS, INT, PAIR, STRING, longs, schema
+from tiecast.schemas import ARC, DOUBLE, ID_COLUMNS, INT, PAIR, STRING, longs, schema
 from tiecast.sources.scratch import materialize, scratch_scope
-from tiecast.sources.store import Store, Table
+from tiecast.sources.store import LOOKUP_PARTS, Store, Table
 
 SUGGESTIONS = Table("suggestions", schema(**longs("node", "candidate"), rank=INT, score=DOUBLE))
-LISTS = Table("lists", schema(**longs(*SUGGESTION), rank=INT), SUGGESTION)
+LISTS = Table("lists", schema(**longs(*SUGGESTION), rank=INT), SUGGESTION, LOOKUP_PARTS)
 LIST_CHANGES = Table(
     "list_changes",
     schema(**longs("version", *SUGGESTION), old_rank=INT, new_rank=INT, change=STRING),
 )
 
+# What the lists were made from. The links of a node that has left stay, as it can come back.
+CONTACTS = Table("contacts", schema(**longs(*ARC)), ARC, LOOKUP_PARTS)
+DEPARTED = Table("departed", schema(**longs("node")), ["node"])
+
 _REASON = """CASE
     WHEN old_rank IS NULL THEN 'added'
     WHEN new_rank IS NOT NULL THEN 'moved'
@@ -48,33 +54,71 @@ def publish_fresh_suggestions(
 
 
 def start_lists(store: Store, links: DataFrame, k: int = 10) -> None:
-    """Write each node's `k` best candidates by Adamic-Adar to `LISTS`."""
+    """Write the links to `CONTACTS`, and each node's `k` best by Adamic-Adar to `LISTS`."""
     with scratch_scope(store.spark), store.commit() as commit:
-        commit.replace(LISTS, adamic_adar_suggestions(Graph.from_links(links), k))
+        graph = Graph.from_links(links)
+        commit.replace(CONTACTS, graph.arcs)
+        commit.replace(LISTS, adamic_adar_suggestions(graph, k))
+
 
+def update_lists(
+    store: Store, links: DataFrame, departed: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE
+) -> int:
+    """Add those of the `links` that are new, and take `departed` as all nodes that have left.
 
-def update_lists(store: Store, links: DataFrame, departed: DataFrame, k: int = 10) -> None:
-    """Bring `LISTS` in line with the `links` among the nodes that have not `departed`.
+    A list can only change if its node or one of its neighbours gains or loses a link. Only those
+    lists are made anew, from the links within two steps of their nodes; their number is returned.
 
     Only the entries that differ are written, and `LIST_CHANGES` gets each with its reason and the
-    store's new `version`. If none differs, as when an update is repeated, nothing is written.
+    store's new `version`. An update that is repeated writes nothing.
     """
     with scratch_scope(store.spark):
-        departed = materialize(departed.select("node"))
-        for end in PAIR:
-            links = links.join(departed.toDF(end), end, "left_anti")
-        graph = Graph.from_links(links.distinct())
-        old = store.read(LISTS).withColumnRenamed("rank", "old_rank")
-        new = adamic_adar_suggestions(graph, k).selectExpr(*SUGGESTION, "rank AS new_rank")
-        differing = old.join(new, SUGGESTION, "full").where("NOT old_rank <=> new_rank")
+        arcs = materialize(symmetrize_edges(links.distinct()))
+        new = materialize(arcs.join(store.read(CONTACTS, matching=arcs), ARC, "left_anti"))
+        departed, gone_before = materialize(departed.select("node")), store.read(DEPARTED)
+        left, returned = departed.subtract(gone_before), gone_before.subtract(departed)
+        moved = materialize(left.union(returned))
+        if new.isEmpty() and moved.isEmpty():
+            return 0
+        around = _Surroundings(store, new, departed)
+        stale = around.with_neighbors(around.with_neighbors(moved).union(new.select("node")))
+        graph = Graph.from_links(around.links_within_two_steps(stale), block_size=block_size)
+        old = store.read(LISTS, matching=stale).withColumnRenamed("rank", "old_rank")
+        fresh = adamic_adar_suggestions(graph, k, stale).selectExpr(*SUGGESTION, "rank AS new_rank")
+        differing = old.join(fresh, SUGGESTION, "full").where("NOT old_rank <=> new_rank")
         changes = materialize(_with_reasons(differing, graph, departed))
-        if changes.isEmpty():
-            return
         listed = changes.withColumnRenamed("new_rank", "rank").where("rank IS NOT NULL")
         version = F.lit(store.last_version() + 1)
         with store.commit() as commit:
+            commit.upsert(CONTACTS, new)
+            commit.upsert(DEPARTED, left, deleted=returned)
             commit.upsert(LISTS, listed, deleted=changes.where("new_rank IS NULL"))
             commit.append(LIST_CHANGES, changes.withColumn("version", version))
+        return stale.count()
+
+
+class _Surroundings:
+    """Lookups in the stored `CONTACTS` and the `new` arcs together."""
+
+    def __init__(self, store: Store, new: DataFrame, departed: DataFrame):
+        self._store, self._new, self._departed = store, new, departed
+
+    def with_neighbors(self, nodes: DataFrame) -> DataFrame:
+        """The nodes, and those of their neighbours that have not left."""
+        neighbors = self._arcs_from(nodes).selectExpr("neighbor AS node")
+        present = neighbors.join(self._departed, "node", "left_anti")
+        return materialize(present.union(nodes).distinct())
+
+    def links_within_two_steps(self, nodes: DataFrame) -> DataFrame:
+        """The links of the nodes and of their neighbours, unless one end has left."""
+        arcs = self._arcs_from(self.with_neighbors(nodes))
+        for end in ARC:
+            arcs = arcs.join(self._departed.toDF(end), end, "left_anti")
+        return arcs.select(ordered_pair(*ARC)).distinct()
+
+    def _arcs_from(self, nodes: DataFrame) -> DataFrame:
+        new = self._new.join(nodes, "node", "left_semi")
+        return self._store.read(CONTACTS, matching=nodes).unionByName(new)
 
 
 def _with_reasons(entries: DataFrame, graph: Graph, departed: DataFrame) -> DataFrame:

@@ -30,6 +30,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     files, location = _locate(spark, path)

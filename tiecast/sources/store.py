@@ -3,9 +3,13 @@
 A batch writes only the rows that it changes, to `<root>/<version>/<table>.<kind>`, and one rename
 publishes all its tables together. So readers never see half a batch, and a job can tell from a
 batch's label whether it is applied already. Nothing is rewritten in place.
+
+A batch should cost what it changes. Sums and latest values are therefore added as deltas, without
+a look at the stored rows, and tables that must be looked into are laid out so that Parquet's page
+index skips nearly everything else.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -19,48 +23,61 @@ from tiecast.session import side_by_side
 from tiecast.sources import folders
 from tiecast.sources.tables import small_table
 
-_DELETED, _PART = "_deleted", "key_part"
-_WHOLE, _CHANGES = "whole", "changes"
+_DELETED, _HASH, _PART = "_deleted", "_hash", "key_part"
+_WHOLE, _CHANGES, _GATHERED = "whole", "changes", "gathered"
 _VERSION_GLOB = "[0-9]*"
 
 # The number of parts of the library's tables that batches look rows up in.
 LOOKUP_PARTS = 32
 
+# A lookup of up to this many values reads only their pages. More go through all pages.
+MAX_PAGE_LOOKUPS = 1_024
+_SMALL_PAGES = {"parquet.page.row.count.limit": "64", "parquet.page.size.row.check.min": "64"}
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. With a key, its latest row per key counts; without, rows only add up.
 
-    A table that is looked up by its first column is laid out in `n_parts` folders by a hash of that
-    column, and sorted by it. Like the schema, this number cannot change once rows are stored.
+    A table with a key and a `fold` takes deltas instead: a key's row is all its rows combined by the
+    SQL aggregate that `fold` gives for each other column, in any order and grouping.
+
+    A table that is looked up by its first column has `n_parts` above 1. It is sorted by a hash of
+    that column, in small pages, and a whole copy has a folder per part. Like the schema, this
+    number cannot change once rows are stored.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     n_parts: int = 1
+    fold: Mapping[str, str] | None = None
 
     @property
     def lookup_column(self) -> str:
         """The column that decides a row's part."""
         return self.schema.names[0]
 
+    def hash(self) -> Column:
+        """The value by which rows are sorted."""
+        return F.hash(F.col(self.lookup_column).cast(self.schema[0].dataType))
+
     def part(self) -> Column:
-        """The part that a row belongs to."""
-        return F.pmod(F.xxhash64(self.lookup_column), F.lit(self.n_parts)).cast("int")
+        """The part that a row belongs to. Each is one range of hashes."""
+        return F.shiftright((self.hash() + 2**31) * self.n_parts, 32).cast("int")
 
     def stored_schema(self) -> StructType:
         """The columns of the table's folders."""
         deleted = [StructField(_DELETED, BOOLEAN)] if self.key else []
-        part = [StructField(_PART, INT)] if self.n_parts > 1 else []
-        return StructType([*self.schema, *deleted, *part])
+        placement = [StructField(_HASH, INT), StructField(_PART, INT)] if self.n_parts > 1 else []
+        return StructType([*self.schema, *deleted, *placement])
 
 
 class Store:
     """The tables under one root folder. One job writes to it at a time.
 
-    A keyed table is written whole again once it has `max_layers` folders, which bounds the cost
-    of reading it.
+    A keyed table has at most `max_layers` folders, which bounds the cost of reading it. Then its
+    changes are gathered into one, or into a new whole copy if they are a quarter of the last.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_layers: int = 16):
@@ -106,14 +123,14 @@ class Store:
         """The table's current rows; later commits do not change the returned frame.
 
         `matching` holds values of some columns, the first among them, and restricts the table to
-        those before the layers are merged. Only the parts that hold them are read.
+        those before the layers are merged. Only the parts and pages that hold them are read.
         """
         layers = self.layers(table)
         if not layers:
             return small_table(self.spark, [], table.schema)
         reader, within = self.spark.read.schema(table.stored_schema()), _extent(table, matching)
         if table.key or table.n_parts > 1:
-            scans = [reader.parquet(path).where(within).drop(_PART) for path in layers]
+            scans = [reader.parquet(path).where(within).drop(_HASH, _PART) for path in layers]
         else:
             scans = [reader.parquet(*layers)]
         if not table.key:
@@ -123,16 +140,22 @@ class Store:
             # While the changes are few, this leaves the whole copy unshuffled.
             changed = reduce(DataFrame.union, scans[1:]).select(*table.key)
             unchanged = frames[0].join(changed, list(table.key), "left_anti")
-            rows = unchanged.unionByName(_latest(frames[1:], table.key))
+            earlier = [frames[0].join(changed, list(table.key), "left_semi")] if table.fold else []
+            rows = unchanged.unionByName(_combined(earlier + frames[1:], table))
         else:
-            rows = _latest(frames, table.key)
+            rows = _combined(frames, table)
         return rows.where(~F.col(_DELETED)).select(table.schema.names)
 
     def layers(self, table: Table) -> list[str]:
         """The folders that make up the table: its last whole copy and all changes since."""
-        history = self._history(table)
-        copies = [place for place, path in enumerate(history) if path.endswith(_WHOLE)]
-        return history[copies[-1] :] if copies else history
+        layers: list[str] = []
+        for path in self._history(table):
+            if path.endswith(_WHOLE):
+                layers = []
+            elif path.endswith(_GATHERED):
+                layers = [layer for layer in layers if layer.endswith(_WHOLE)]
+            layers.append(path)
+        return layers
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
@@ -172,11 +195,24 @@ class Commit:
         if deleted is not None:
             tombstones = deleted.select(*table.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if len(self.store.layers(table)) < self.store.max_layers:
+        self._change(table, changes)
+
+    def fold_in(self, table: Table, deltas: DataFrame) -> None:
+        """Combine `deltas` with the rows of a table that has a `fold`. No key may occur twice."""
+        self._change(table, _live(table, deltas))
+
+    def _change(self, table: Table, changes: DataFrame) -> None:
+        spark, layers = self.store.spark, self.store.layers(table)
+        if len(layers) < self.store.max_layers:
             self._add(table, changes, _CHANGES)
+            return
+        reader = spark.read.schema(table.stored_schema())
+        frames = [*(reader.parquet(path).drop(_HASH, _PART) for path in layers), changes]
+        first, *later = (folders.size(spark, path) for path in layers)
+        if layers[0].endswith(_WHOLE) and 4 * sum(later) < first:
+            self._add(table, _combined(frames[1:], table), _GATHERED)
         else:
-            kept = self.store.read(table).join(changes, list(table.key), "left_anti")
-            self.replace(table, kept.unionByName(rows.select(table.schema.names)))
+            self._add(table, _combined(frames, table).where(~F.col(_DELETED)), _WHOLE)
 
     def _add(self, table: Table, rows: DataFrame, kind: str) -> None:
         self.layers[f"{table.name}.{kind}"] = table, rows
@@ -185,34 +221,47 @@ class Commit:
 def _write(table: Table, rows: DataFrame, path: str) -> None:
     if table.n_parts == 1:
         rows.write.parquet(path)
-    else:
-        by_part = rows.withColumn(_PART, table.part()).hint("rebalance", _PART)
-        in_order = by_part.sortWithinPartitions(_PART, table.lookup_column)
-        in_order.write.partitionBy(_PART).parquet(path)
+        return
+    placed = rows.withColumns({_HASH: table.hash(), _PART: table.part()}).hint("rebalance", _PART)
+    writer = placed.sortWithinPartitions(_PART, _HASH, *table.key).write.options(**_SMALL_PAGES)
+    writer.parquet(path, partitionBy=_PART if path.endswith(_WHOLE) else None)
 
 
 def _extent(table: Table, matching: DataFrame | None) -> Column:
-    """A filter by which a scan skips the parts, and the row groups, that cannot match."""
+    """A filter by which a scan skips the parts and the pages that cannot match."""
     if matching is None or table.n_parts == 1:
         return F.lit(True)
-    column = F.col(table.lookup_column)
-    extent = matching.agg(F.collect_set(table.part()), F.min(column), F.max(column))
-    parts, lowest, highest = extent.collect()[0]
-    return F.col(_PART).isin(parts) & column.between(lowest, highest)
+    places = matching.select(table.hash().alias(_HASH), table.part()).distinct()
+    found = places.orderBy(_HASH).take(MAX_PAGE_LOOKUPS + 1)
+    if not 0 < len(found) <= MAX_PAGE_LOOKUPS:
+        return F.lit(bool(found))
+    hashes, parts = zip(*found)
+    return F.col(_PART).isin(*set(parts)) & F.expr(_is_one_of(hashes))
+
+
+def _is_one_of(hashes: Sequence[int]) -> str:
+    """A search tree over ascending values. Of an `IN` list, pages are tested only for the range."""
+    if len(hashes) <= 4:
+        return " OR ".join(f"{_HASH} = {value}" for value in hashes)
+    lower, upper = hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]
+    return (
+        f"{_HASH} < {upper[0]} AND ({_is_one_of(lower)})"
+        f" OR {_HASH} >= {upper[0]} AND ({_is_one_of(upper)})"
+    )
 
 
 def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
 
-def _latest(layers: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last layer that has one."""
+def _combined(layers: list[DataFrame], table: Table) -> DataFrame:
+    """Each key's rows by the table's `fold`, or else its row from the last layer that has one."""
     if len(layers) == 1:
         return layers[0]
     numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
-    values = (name for name in layers[0].columns if name not in key)
-    latest = (F.expr(f"max_by({name}, _layer) AS {name}") for name in values)
-    return reduce(DataFrame.union, numbered).groupBy(*key).agg(*latest)
+    latest = {name: f"max_by({name}, _layer)" for name in layers[0].columns if name not in table.key}
+    values = (F.expr(f"{sql} AS {name}") for name, sql in {**latest, **(table.fold or {})}.items())
+    return reduce(DataFrame.unionByName, numbered).groupBy(*table.key).agg(*values)
 
 
 def _live(table: Table, rows: DataFrame) -> DataFrame:

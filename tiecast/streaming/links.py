@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiecast.functions.numeric import sums
 from tiecast.functions.pairs import ordered_pair
 from tiecast.functions.validity import is_answered, is_dated_contact
 from tiecast.operators import closeness
@@ -39,7 +38,7 @@ CANDIDATE_COUNTS = Table(
     "candidate_counts",
     schema(**longs(*PAIR, "common_neighbors"), candidate_since=TIMESTAMP),
     PAIR,
-    LOOKUP_PARTS,
+    fold={"common_neighbors": "sum(common_neighbors)", "candidate_since": "min(candidate_since)"},
 )
 ANSWERS = Table(
     "answers",
@@ -88,8 +87,8 @@ def suggestion_hits(feed: DataFrame, sink: Sink, ranked: DataFrame) -> Streaming
 def candidate_counts(feed: DataFrame, sink: Sink, block_size: int = BLOCK_SIZE) -> StreamingQuery:
     """Grow `DATED_ARCS` from answered exchanges, and keep their `CANDIDATE_COUNTS`.
 
-    A batch reads only the links of its own nodes, and forms only the paths that use one of its new
-    or back-dated links.
+    A batch reads only the links of its own nodes, forms only the paths that use one of its new or
+    back-dated links, and adds their counts without reading the stored ones.
     """
 
     def update(records: DataFrame, commit: Commit) -> None:
@@ -103,15 +102,9 @@ def candidate_counts(feed: DataFrame, sink: Sink, block_size: int = BLOCK_SIZE)
             .selectExpr(*ARC, "since", "if(known_since IS NULL, 2, 1) AS change")
         )
         unchanged = known.join(changed, ARC, "left_anti").withColumn("change", F.lit(0))
-        gains = materialize(dated_path_changes(unchanged.unionByName(changed), block_size))
-        counts = (
-            sink.store.read(CANDIDATE_COUNTS, matching=gains.select(PAIR))
-            .unionByName(gains)
-            .groupBy(PAIR)
-            .agg(*sums(["common_neighbors"]), F.min("candidate_since").alias("candidate_since"))
-        )
+        gains = dated_path_changes(unchanged.unionByName(changed), block_size)
         commit.upsert(DATED_ARCS, changed)
-        commit.upsert(CANDIDATE_COUNTS, counts)
+        commit.fold_in(CANDIDATE_COUNTS, gains)
 
     linking = feed.where(is_dated_contact() & is_answered())
     exchanges = linking.select(*ordered_pair("a", "b"), "event_time")
