@@ -13,7 +13,7 @@ import pytest
 from tests.comparing import assert_same_rows, defined_result
 from tests.helpers import graph_of, links_frame, neighbor_sets, result_of, results_of, rows
 from tiecast.algorithms import communities, paths
-from tiecast.operators import backtest, candidates, cleaning, evaluation, top_candidates
+from tiecast.operators import backtest, candidates, cleaning, evaluation, lift, top_candidates
 from tiecast.operators.graph import Graph
 from tiecast.operators.profiles import symmetrize_edges
 from tiecast.plans import maintenance
@@ -50,6 +50,11 @@ def backtest_heuristics(spark, data_dir):
     return backtest.backtest_heuristics(graph, inputs.later_links(spark, data_dir))
 
 
+def suggestion_lift(spark, data_dir):
+    tables = inputs.scores(spark, data_dir), inputs.later_links(spark, data_dir)
+    return lift.suggestion_lift(inputs.graph(spark, data_dir, BLOCK), *tables)
+
+
 def request_distances(spark, data_dir):
     requests = load_table(spark, data_dir, "pair_requests")
     return paths.request_distances(inputs.graph(spark, data_dir, BLOCK), requests)
@@ -72,6 +77,7 @@ def stream_candidate_counts(spark, data_dir):
 
 
 @results_of(
+    suggestion_lift,
     generate_candidates,
     weighted_candidates,
     adamic_adar_suggestions,

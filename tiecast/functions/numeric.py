@@ -40,12 +40,17 @@ def pairs_among(count: Column) -> Column:
     return whole_quotient(count * (count - 1), 2)
 
 
+def millionths(value: Column) -> Column:
+    """A non-negative score as the nearest whole number of millionths."""
+    return F.floor(value * 1e6 + 0.5)
+
+
 def six_decimals(value: Column) -> Column:
     """A non-negative score at six decimals, so that the order of a sum cannot break ties.
 
     Spark's own `round` goes through BigDecimal, which is too slow for one call per pair.
     """
-    return F.floor(value * 1e6 + 0.5) / 1e6
+    return millionths(value) / 1e6
 
 
 def sigmoid(margin: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiecast.functions.pairs import group_pair_key
-from tiecast.operators import backtest, evaluation, groups, metrics, significance
+from tiecast.operators import backtest, evaluation, groups, lift, metrics, significance
 from tiecast.operators.top_candidates import adamic_adar_suggestions
 from tiecast.queries import inputs
 
@@ -75,3 +75,12 @@ def suggestion_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity bias: how often the Adamic-Adar top tens name each node."""
     graph = inputs.graph(spark, data_dir)
     return evaluation.suggestion_exposure(graph, adamic_adar_suggestions(graph))
+
+
+def suggestion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether suggested pairs get in touch more often than equally close pairs that were not."""
+    return lift.suggestion_lift(
+        inputs.graph(spark, data_dir),
+        inputs.scores(spark, data_dir),
+        inputs.later_links(spark, data_dir),
+    )
