@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiecast import schemas
+from tiecast import defaults, schemas
 from tiecast.operators import cleaning, directory, groups, suggestions
 from tiecast.plans import ingest, landing, maintenance, publishing
 from tiecast.plans.link_prediction import Folders, LinkPrediction, Settings
+from tiecast.plans.sharded_graph import ShardedGraph
 from tiecast.queries import catalog, inputs
 from tiecast.session import build_session
 from tiecast.sources import folders
@@ -130,12 +131,17 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def update_lists(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored Adamic-Adar lists up to date after new contacts and departures."""
-    store, known = Store(spark, options.store), inputs.links(spark, options.data_dir)
-    if not store.layers(publishing.LISTS):
-        publishing.start_lists(store, known)
-    current = known.union(inputs.later_links(spark, options.data_dir))
-    changes = load_table(spark, options.data_dir, "group_changes")
-    publishing.update_lists(store, current, directory.departed_nodes(changes))
+    store = Store(spark, options.store)
+    if not store.layers(publishing.CONTACTS):
+        publishing.start_lists(store, inputs.links(spark, options.data_dir))
+    departed = directory.departed_nodes(load_table(spark, options.data_dir, "group_changes"))
+    publishing.update_lists(store, inputs.later_links(spark, options.data_dir), departed)
+
+
+def partition(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the graph in shards of even size that keep contacts together."""
+    sharded = ShardedGraph(spark, options.output)
+    sharded.write(inputs.links(spark, options.data_dir), options.num_shards)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -171,6 +177,7 @@ _ARGUMENTS = {
     "work_dir": {"help": "folder under which the jobs keep their input and output"},
     "data_dir": {"help": "folder of the input tables"},
     "store": {"help": "folder of the stored tables; made on first use"},
+    "output": {"help": "new folder"},
     "batch": {"help": "Parquet file or folder of the rows to apply"},
     "files": {"help": "text file, folder or glob"},
     "inbox": {"help": "folder in which Parquet files arrive"},
@@ -201,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         add(command, "data_dir", "batch", "store")
     for command in (purge, publish, update_lists):
         add(command, "data_dir", "store")
+    sharding = add(partition, "data_dir", "output")
+    sharding.add_argument("--num-shards", type=int, default=defaults.NUM_SHARDS)
     streaming = add(stream, "job", "inbox", "store")
     streaming.add_argument("--data-dir", **_ARGUMENTS["data_dir"])
     streaming.add_argument("--files-per-batch", type=int)
@@ -221,6 +230,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--seed", type=int)
     parser.add_argument("--served-ids", type=int, nargs=2, metavar=("FIRST", "LAST"))
     parser.add_argument("--num-files", type=int)
+    parser.add_argument("--min-lane-rows", type=int)
     for switch in ("simplify", "integer-division", "refit-scaler", "single-file", "keep-ranking"):
         parser.add_argument(f"--{switch}", action=argparse.BooleanOptionalAction)
 

@@ -6,7 +6,9 @@ from tiecast.algorithms import communities, components, cores, influence, paths,
 from tiecast.operators import cleaning, structure
 from tiecast.operators.profiles import node_degrees
 from tiecast.plans import persons
+from tiecast.plans.sharded_graph import ShardedGraph
 from tiecast.queries import inputs
+from tiecast.sources.scratch import scratch_path
 from tiecast.sources.tables import load_table
 
 
@@ -58,6 +60,13 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.modularity_communities(inputs.graph(spark, data_dir))
 
 
+def partition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's place after the graph is stored in 100 even shards that keep contacts together."""
+    sharded = ShardedGraph(spark, scratch_path(spark, "shards"))
+    sharded.write(inputs.links(spark, data_dir))
+    return sharded.nodes()
+
+
 def approx_neighborhood_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people each node reaches in two and in three steps."""
     return reach.neighborhood_reach(inputs.graph(spark, data_dir))
