@@ -9,8 +9,8 @@ import pytest
 from tests.helpers import frame, result_of, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, in_order, stored, with_clashing_columns
 from tiecast.llm import queries
-from tiecast.llm.quality import COUNTS, judge_quality, text_statistics
-from tiecast.llm.robust_covariance import CovarianceEstimator, chi_square_quantile
+from tiecast.llm.quality import _RESOLUTIONS, COUNTS, judge_quality, text_statistics
+from tiecast.llm.robust_covariance import CovarianceEstimator, chi_square_cdf, chi_square_quantile
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -67,6 +67,51 @@ def judged_none(spark):
     return judge_quality(frame(spark, SCHEMA, []))
 
 
+def sentences():
+    """Texts whose capitals go with their full stops, then two that have many of only one kind."""
+    writer = Writer(19)
+
+    def text(capital_every, stop_every):
+        words = enumerate(writer.words(writer.random.randint(300, 900)).split())
+        return " ".join(
+            (word if i % capital_every else word.capitalize()) + "." * (i % stop_every == 0)
+            for i, word in words
+        )
+
+    return [text(n, n) for n in [*range(3, 13)] * 30] + [text(4, 11), text(11, 4)]
+
+
+def judged_sentences(spark):
+    return judge_quality(frame(spark, SCHEMA, ((*row, "en", "web") for row in enumerate(sentences()))))
+
+
+def plain_distances(x):
+    """Distances by a reweighted minimum covariance determinant from 50 random starts."""
+    size, ridge = x.shape[1], np.diag(np.square(list(_RESOLUTIONS.values())))
+
+    def fit(members, share):
+        scale = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
+        covariance = scale * np.cov(x[members].T, bias=True) + ridge
+        offsets = x - x[members].mean(axis=0)
+        return np.linalg.det(covariance), (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+
+    def concentrate(seed):
+        fitted = fit(np.random.default_rng(seed).choice(len(x), size + 1), 0.5)
+        for _ in range(20):
+            fitted = fit(np.argsort(fitted[1])[: len(x) // 2 + 1], 0.5)
+        return fitted
+
+    _, raw = min(map(concentrate, range(50)), key=lambda fitted: fitted[0])
+    return np.sqrt(fit(raw <= chi_square_quantile(0.975, size), 0.975)[1])
+
+
+def vector_of(text):
+    n_words, chars, symbols, _, repeated, _ = counts_of(text)
+    capitals, stops = sum(map(str.isupper, text)) / chars, text.count(".") / chars
+    shares = np.arcsin(np.sqrt([capitals, stops, 0, symbols, 0, repeated / n_words]))
+    return [np.log(chars / n_words), np.sqrt(1 / n_words), *shares]
+
+
 def contaminated_points():
     random = np.random.default_rng(0)
     clean = random.multivariate_normal([1, -2], [[4, 3], [3, 4]], 3_000)
@@ -92,7 +137,29 @@ def test_outliers_of_their_own_cohort_are_rejected(result):
 
 @result_of(judged_few)
 def test_a_tiny_corpus_is_left_to_the_base_rules(result):
-    assert rows(result, "kept", "distance") == [(True, None)] * 4
+    assert rows(result, "kept", "trust") == [(True, 0.01)] * 4
+
+
+@result_of(judged)
+def test_trust_grows_smoothly_with_the_cohort(result):
+    trust = dict(rows(result, "doc_id", "trust"))
+    by_source = {case[3]: trust[case[0]] for case in corpus() if case[2] == "en" and case[4]}
+    assert [by_source[name] for name in ("site 0", "rare", "tables", "web")] == [
+        round(1 - np.exp(-((n / 40) ** 2)), 3) for n in (1, 2, 55, 186)
+    ]
+
+
+@result_of(judged_sentences)
+def test_a_text_that_is_ordinary_on_each_axis_but_breaks_a_correlation_is_rejected(result):
+    x = np.array([vector_of(text) for text in sentences()])
+    assert (x[:-2].min(axis=0) <= x[-2:]).all() and (x[-2:] <= x[:-2].max(axis=0)).all()
+    assert [kept for _, kept in rows(result, "doc_id", "kept")] == [True] * 300 + [False] * 2
+
+
+@result_of(judged_sentences)
+def test_distances_match_a_plain_estimate(result):
+    expected = plain_distances(np.array([vector_of(text) for text in sentences()]))
+    assert [d for _, d in rows(result, "doc_id", "distance")] == pytest.approx(expected, rel=0.05)
 
 
 @result_of(judged_none)

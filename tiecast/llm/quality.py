@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, with_row_key
-from tiecast.llm.robust_covariance import CovarianceEstimator, chi_square_quantile
+from tiecast.llm.robust_covariance import CovarianceEstimator
 from tiecast.llm.shuffles import short_lived_shuffles
-from tiecast.session import measure, sized
+from tiecast.session import measure
 from tiecast.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -17,16 +17,19 @@ MAX_REPEAT_PERCENT = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Each statistic in the transform that steadies its variance, with the difference that is too small
-# to say anything about quality. Length is left out: a long document is not a bad one.
+# Each statistic in the transform that steadies its variance, and the deviation that is added to
+# the fitted one. Length is left out: a long document is not a bad one. The first four vary in all
+# prose, and their deviation is only there to keep the covariance invertible. The others are exactly
+# zero in the typical half of a cohort, which thus says nothing on how much of them is harmless.
 _RESOLUTIONS = {
-    "ln(word_chars / n_words)": 0.1,
-    "sqrt(n_symbols / n_words)": 0.07,
-    "sqrt(n_lines / n_words)": 0.1,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.3,
-    "asin(sqrt(n_repeat_words / n_words))": 0.3,
-    "asin(sqrt(least(n_capitals / word_chars, 1)))": 0.1,
-    "asin(sqrt(least(n_non_letters / word_chars, 1)))": 0.1,
+    "ln(word_chars / n_words)": 0.002,
+    "sqrt(n_lines / n_words)": 0.002,
+    "asin(sqrt(least(n_capitals / word_chars, 1)))": 0.002,
+    "asin(sqrt(least(n_punctuation / word_chars, 1)))": 0.002,
+    "asin(sqrt(least(n_digits / word_chars, 1)))": 0.05,
+    "sqrt(n_symbols / n_words)": 0.03,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.1,
+    "asin(sqrt(n_repeat_words / n_words))": 0.1,
 }
 
 # A document's language and source, its language, and the whole corpus. Null is a value of its own.
@@ -60,7 +63,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": f"size({covered})",
         "n_lines": "size(lines)",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
-        "n_non_letters": r"regexp_count(text, r'[^\p{L}\s\p{M}]')",
+        "n_punctuation": r"regexp_count(text, r'[^\p{L}\s\p{M}0-9]')",
+        "n_digits": "regexp_count(text, '[0-9]')",
     }
     return _with_suspect_windows(split).selectExpr(
         *keys, *(f"bigint({count}) AS {name}" for name, count in counts.items())
@@ -81,18 +85,22 @@ def _with_suspect_windows(split: DataFrame) -> DataFrame:
     return coded.withColumn("windows", F.expr(f"sort_array(transform({positions}, i -> {window}))"))
 
 
-def judge_quality(docs: DataFrame, level: float = 0.9999, min_cohort_size: int = 50) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `COUNTS`, `base_failed`, `kept`, `distance` and `row_key`.
+def judge_quality(docs: DataFrame, max_distance: float = 12, trusted_size: int = 40) -> DataFrame:
+    """Per row of `docs`: `doc_id`, `COUNTS`, `base_failed`, `kept`, `distance`, `trust`, `row_key`.
 
     A document fails the base rules with under 50 words, or with over half of them repeated. The
-    others are kept unless their squared Mahalanobis `distance` from the minimum covariance
-    determinant estimate of their language and source exceeds the chi-square quantile `level`.
-    Where those are fewer than `min_cohort_size`, the language stands in, then the whole corpus; in
-    a corpus smaller than that, the distance is null and the base rules alone decide.
+    others are kept unless their Mahalanobis `distance` from the minimum covariance determinant
+    estimate of their language and source exceeds `max_distance`. That is far above the quantiles
+    of normal data, because short texts give prose heavy tails.
+
+    Few documents make a poor estimate. So that of n documents counts with the `trust`
+    1 - exp(-(n / `trusted_size`)^2), and that of their language for the rest. A language leans on
+    the whole corpus in the same way, and a tiny corpus on a spread so wide that it rejects nothing.
 
     A null or empty text has no words and fails. A null language or source is one of its own. Rows
     with null or repeated ids each count and get a verdict, and equal rows get the same one. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A text is split whole, in memory
+    linear in its length; only its counts go further.
     """
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     estimator = CovarianceEstimator(list(_RESOLUTIONS.values()))
@@ -104,29 +112,28 @@ def judge_quality(docs: DataFrame, level: float = 0.9999, min_cohort_size: int =
             f"transform({_COHORTS}, name -> xxhash64(name)) AS cohorts",
         )
         points = statistics.where("NOT base_failed").selectExpr("explode(cohorts) AS cohort", "x")
-        judges = materialize(_judging_cohorts(statistics.where("NOT base_failed"), min_cohort_size))
-        n_groups = measure(judges, n="count(*)").n
-        needed = points.join(sized(judges.select("cohort"), n_groups), "cohort", "left_semi")
-        fits = materialize(estimator.fit(materialize(needed)))
-    placed = statistics.withColumn("own", F.col("cohorts")[0])
-    placed = placed.join(sized(judges, n_groups), "own", "left")
-    limit = chi_square_quantile(level, len(_RESOLUTIONS))
-    return estimator.with_distances(placed, fits, n_groups).selectExpr(
+        fits = materialize(estimator.fit(materialize(points)))
+        chains = materialize(_trust_by_breadth(statistics.where("NOT base_failed"), trusted_size))
+        n_groups = measure(chains, n="count_if(breadth = 0)").n
+        blends = materialize(estimator.blend(chains.join(fits, "cohort")))
+    placed = statistics.withColumn("cohort", F.col("cohorts")[0])
+    return estimator.with_distances(placed, blends, n_groups).selectExpr(
         "doc_id",
         *COUNTS,
         "base_failed",
-        f"NOT base_failed AND coalesce(squared_distance <= {limit}D, true) AS kept",
+        f"NOT base_failed AND squared_distance <= {max_distance**2}D AS kept",
         "round(sqrt(squared_distance), 3) AS distance",
+        "if(base_failed, NULL, round(trust, 3)) AS trust",
         "row_key",
     )
 
 
-def _judging_cohorts(statistics: DataFrame, min_size: int) -> DataFrame:
-    """For each `own` cohort of language and source, the narrowest `cohort` that is big enough."""
+def _trust_by_breadth(statistics: DataFrame, trusted_size: int) -> DataFrame:
+    """For each `own` cohort of language and source, the `trust` of it and of each wider `cohort`."""
     options = (
         statistics.groupBy("cohorts")
         .count()
         .selectExpr("cohorts[0] AS own", "count", "posexplode(cohorts) AS (breadth, cohort)")
     )
-    big = options.groupBy("cohort").agg(F.sum("count").alias("size")).where(f"size >= {min_size}")
-    return options.join(big, "cohort").groupBy("own").agg(F.expr("min_by(cohort, breadth) cohort"))
+    trust = F.expr(f"1 - exp(-pow(sum(count) / {trusted_size}, 2)) AS trust")
+    return options.join(materialize(options.groupBy("cohort").agg(trust)), "cohort")

@@ -8,6 +8,7 @@ is shuffled for it, so a cohort's size does not matter, and the estimates stay i
 
 import math
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,7 @@ def chi_square_cdf(value: float, degrees: int) -> float:
     return math.fsum(map(math.exp, logs))
 
 
+@cache
 def chi_square_quantile(level: float, degrees: int) -> float:
     """The inverse of `chi_square_cdf`, by bisection."""
     low, high = 0.0, 1_000.0
@@ -44,7 +46,7 @@ class CovarianceEstimator:
     """Estimates for `points` with a `cohort` and an array `x`, one value per `resolution`.
 
     Each squared resolution is added to its variance. So a cohort in which a statistic is constant,
-    or half the points are copies, still has an inverse, and smaller differences count for little.
+    or half the points are copies, still has an inverse.
     """
 
     def __init__(self, resolution: Sequence[float]):
@@ -56,10 +58,10 @@ class CovarianceEstimator:
         self._moments |= {f"s_{i}_{j}": f"x[{i}] * x[{j}]" for i, j in self._pairs}
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Per `cohort` its `center` and inverse covariance `precision`, row by row.
+        """Per `cohort` its `center`, its `covariance` and the inverse `precision`, row by row.
 
-        Steps start from the medians and from the means, and go on until no determinant falls any
-        more. The better fit is then refitted to all points that it finds ordinary.
+        Steps start from the medians and from the means, and go on until no determinant falls by
+        2 % or more. The better fit is then refitted to all points that it finds ordinary.
         """
         fits = Iteration(materialize(self._starts(points)))
         n_fits, gain = measure(fits.rows, n="count(*)").n, math.inf
@@ -74,6 +76,31 @@ class CovarianceEstimator:
         sums = ordinary.groupBy("cohort").agg(*self._moment_sums())
         return self._estimates(sums, _REWEIGHTING_LEVEL, "cohort")
 
+    def blend(self, chains: DataFrame) -> DataFrame:
+        """For each `own` cohort, a mix of fits that are numbered by `breadth` from its own.
+
+        Each fit takes the share `trust` of what the narrower ones leave. What the widest leaves
+        goes to its center with a variance of 1 on every axis.
+        """
+        unit = ", ".join(f"{int(i == j)}D" for i in self._axes for j in self._axes)
+
+        def mixed(name: str, start: str) -> str:
+            step = f"zip_with(wider, fit.{name}, (a, b) -> a + fit.trust * (b - a))"
+            return f"aggregate(fits, {start}, (wider, fit) -> {step})"
+
+        widest_first = "sort_array(collect_list(struct(breadth, trust, center, covariance)), false)"
+        inverse = _inverted(mixed("covariance", f"array({unit})"), self._size)
+        return (
+            chains.groupBy("own")
+            .agg(F.expr(f"{widest_first} AS fits"))
+            .selectExpr(
+                "own AS cohort",
+                "element_at(fits, -1).trust AS trust",
+                f"{mixed('center', 'fits[0].center')} AS center",
+                f"{inverse}.cells AS precision",
+            )
+        )
+
     def with_distances(self, points: DataFrame, fits: DataFrame, n_fits: int) -> DataFrame:
         """Add the `squared_distance` by each of the `n_fits` fits; null where a cohort has none."""
         terms = (
@@ -90,13 +117,18 @@ class CovarianceEstimator:
             F.array(
                 F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 200) for i in self._axes)),
                 F.array(*(F.avg(F.col("x")[i]) for i in self._axes)),
-            ).alias("centers")
+            ).alias("centers"),
+            F.array(*(F.var_pop(F.col("x")[i]) for i in self._axes)).alias("variances"),
+        )
+        diagonal = (
+            f"1 / (variances[{i}] + {self._resolution[i] ** 2}D)" if i == j else "0D"
+            for i in self._axes
+            for j in self._axes
         )
-        diagonal = [(i == j) / self._resolution[i] ** 2 for i in self._axes for j in self._axes]
         return centers.select(
             "cohort",
             F.posexplode("centers").alias("start", "center"),
-            F.lit(diagonal).alias("precision"),
+            F.expr(f"array({', '.join(diagonal)}) AS precision"),
             F.lit(math.inf).alias("log_determinant"),
             F.lit(math.inf).alias("lowest_before"),
         )
@@ -138,8 +170,11 @@ class CovarianceEstimator:
         return sums.selectExpr(
             *keys,
             f"array({', '.join(f's_{i} / n' for i in self._axes)}) AS center",
-            _inverted(f"array({covariances})", size) + " AS inverse",
-        ).selectExpr(*keys, "center", "inverse.cells AS precision", "inverse.log_determinant")
+            f"array({covariances}) AS covariance",
+            f"{_inverted('covariance', size)} AS inverse",
+        ).selectExpr(
+            *keys, "center", "covariance", "inverse.cells AS precision", "inverse.log_determinant"
+        )
 
 
 def _inverted(matrix: str, size: int) -> str:
