@@ -60,14 +60,20 @@ class CovarianceEstimator:
     def fit(self, points: DataFrame) -> DataFrame:
         """Per `cohort` its `center`, its `covariance` and the inverse `precision`, row by row.
 
-        Steps start from the medians and from the means, and go on until no determinant falls by
-        2 % or more. The better fit is then refitted to all points that it finds ordinary.
+        Steps start from the medians and from the means, and each fit goes on until its determinant
+        falls by less than 2 %. The better one is refitted to all points that it finds ordinary.
         """
         fits = Iteration(materialize(self._starts(points)))
-        n_fits, gain = measure(fits.rows, n="count(*)").n, math.inf
-        while gain > _LOG_DETERMINANT_TOLERANCE:
-            fits.advance(lambda last: self._concentrate(self.with_distances(points, last, n_fits)))
-            gain = measure(fits.rows, gain="max(lowest_before - log_determinant)").gain or 0
+        n_fits = measure(fits.rows, n="count(*)").n
+        falling = F.expr(f"log_determinant + {_LOG_DETERMINANT_TOLERANCE} <= lowest_before")
+
+        def step(last: DataFrame) -> DataFrame:
+            measured = self.with_distances(points, last.where(falling), n_fits)
+            stepped = self._concentrate(measured.where("start IS NOT NULL"))
+            return stepped.unionByName(last.where(~falling), allowMissingColumns=True)
+
+        while not fits.rows.where(falling).isEmpty():
+            fits.advance(step)
         best = F.min_by(F.struct("center", "precision"), F.struct("log_determinant", "start"))
         raw = fits.rows.groupBy("cohort").agg(best.alias("fit")).select("cohort", "fit.*")
         ordinary = self.with_distances(points, raw, n_fits).where(
