@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.helpers import result_of, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, in_order, numbered, stored
 from tiecast.llm import queries
@@ -48,6 +50,17 @@ def deduplicated_loosely(spark):
     return remove_similar_lines(documents(spark, corpus()[-150:]), min_percent=60, passes=1)
 
 
+def common_words():
+    """Lines of so few words that each word is frequent."""
+    writer = Writer(20, vocabulary_size=22)
+    return numbered([writer.words(writer.random.randint(1, 40)) for _ in range(1_800)])
+
+
+def deduplicated_common_words(spark):
+    docs = documents(spark, common_words())
+    return remove_similar_lines(docs, passes=1, carry=("lines", "blank"))
+
+
 def with_odd_ids(spark):
     odd = [(1, "a b\nc d"), (1, "a b\nc d"), (1, "e f\nb a"), (None, "a b"), (2, "c d\n \ng")]
     return remove_similar_lines(documents(spark, odd), passes=1)
@@ -67,6 +80,16 @@ def test_other_threshold_without_broadcasts(result):
     assert rows(result) == brute_force(corpus()[-150:], 60)
 
 
+@result_of(deduplicated_common_words)
+def test_size_bands_lose_no_match_and_carried_columns_stay(result):
+    assert rows(result) == [(*row, "extra", "extra") for row in brute_force(common_words())]
+
+
+def test_a_column_of_the_result_cannot_be_carried(spark):
+    with pytest.raises(ValueError, match="n_lines"):
+        remove_similar_lines(documents(spark, []), carry=("n_lines",))
+
+
 @result_of(with_odd_ids)
 def test_null_and_repeated_ids(result):
     expected = [(1, "a b\nc d", 2, 0)] * 2

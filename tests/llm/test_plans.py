@@ -12,16 +12,24 @@ from tiecast.llm.line_dedup import remove_similar_lines
 from tiecast.llm.lookup import Sieve
 from tiecast.llm.quality import judge_quality
 from tiecast.llm.sampling import bounded_sample
+from tiecast.llm.sharding import NumberedCorpus, read_shards
+from tiecast.sources.scratch import scratch_path
 
 
-@pytest.mark.parametrize("operator", [judge_quality, remove_similar_lines])
+def written_shards(docs):
+    path = scratch_path(docs.sparkSession, "shards")
+    NumberedCorpus(docs).write_shards(path, 2)
+    return read_shards(docs.sparkSession, path)
+
+
+@pytest.mark.parametrize("operator", [judge_quality, remove_similar_lines, written_shards])
 def test_no_step_runs_python_or_a_cross_join(spark, capsys, monkeypatch, operator):
     session, write = spark.newSession(), DataFrameWriter.parquet
 
-    def explain_and_write(writer, path):
+    def explain_and_write(writer, *arguments, **options):
         if writer._spark is session:
             writer._df.explain()
-        write(writer, path)
+        write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     docs = documents(session, numbered([Writer(0).prose(4)]))

@@ -1,21 +1,12 @@
-"""A join in lanes is whole, and shares a hot key among tasks."""
-
-from collections import Counter
-
-import pytest
-from pyspark.sql import functions as F
+"""Taking the first rows of a key in heats loses none of them and bounds the second step."""
 
 from tests.helpers import rows
-from tiecast.llm.shuffles import Lanes
+from tiecast.llm.shuffles import heat_winners
+from tiecast.operators.ordering import top_k
 
 
-@pytest.mark.parametrize("n_rows", [0, 300])
-def test_only_a_hot_key_is_dealt_out_and_no_pair_is_lost(scattered, n_rows):
-    many = scattered.range(n_rows).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS x")
-    few = scattered.range(40).selectExpr("id div 2 AS key", "id AS y")
-    lanes = Lanes(many.groupBy("key").count(), "key", min_rows=4)
-    joined = lanes.deal(many, F.xxhash64("x")).join(lanes.repeat(few), ["key", "lane"])
-    found = joined.withColumn("task", F.spark_partition_id()).toArrow()
-    assert rows(found, "key", "x", "y") == rows(many.join(few, "key"))
-    n_tasks = Counter(key for key, _ in set(rows(found, "key", "task")))
-    assert [key for key in n_tasks if n_tasks[key] > 1] == ([0] if n_rows else [])
+def test_the_winners_include_the_first_rows_and_do_not_grow_with_the_partitions(spark):
+    table = spark.range(0, 3_000, 1, 150).selectExpr("if(id % 3 = 0, 0, id) key", "hash(id) value")
+    winners = heat_winners(table, ["key"], ["value"], 2).drop("heat")
+    assert rows(top_k(winners, ["key"], ["value"], 2)) == rows(top_k(table, ["key"], ["value"], 2))
+    assert winners.where("key = 0").count() == 2 * 64

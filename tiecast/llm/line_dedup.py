@@ -7,7 +7,8 @@ their whole word sets, with 64-bit hashes for words. Everything is a DataFrame o
 
 One earlier match is enough to remove a line. So each line first tries a few likely partners, and
 the join looks for the earlier matches of the others only. A big group of near copies therefore
-does not turn into all its pairs.
+does not turn into all its pairs. The lines of a frequent word meet only within bands of size, and
+in tiles of bounded size.
 """
 
 from functools import reduce
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve, dense_array
-from tiecast.llm.shuffles import Lanes, short_lived_shuffles
+from tiecast.llm.shuffles import short_lived_shuffles
+from tiecast.operators.joins import tiled_join
+from tiecast.operators.lanes import Lanes
 from tiecast.operators.ordering import top_k
 from tiecast.sources.scratch import Snapshot, materialize
 
@@ -30,12 +33,14 @@ _PLACE = ("doc_id", "line_no")
 _EARLIER_PLACE = ("earlier_id", "earlier_no")
 _SUMMARY = (*_PLACE, "size", "even_bits", "odd_bits")
 
-_FREQUENCY_SLOTS = 2**20
+_MIN_FREQUENCY_SLOTS, _MAX_FREQUENCY_SLOTS = 2**16, 2**23
 _FILES_PER_COUNTING_TASK = 8
 _GRADES_PER_DOUBLING = 3
 _GRADE_SHIFT = 56
-_CROWDED_GRADE = 10 * _GRADES_PER_DOUBLING
+_CROWDED = 10 * _GRADES_PER_DOUBLING << _GRADE_SHIFT
 _JOIN_KEY_MASK = 2**40 - 1
+_BANDS_PER_DOUBLING = 4
+_TILE_SIZE = 2_048
 _KIN_FIRSTS = 8
 _LIKELY_PARTNERS = 24
 _PARTNERS_VERIFIED = 2
@@ -59,9 +64,14 @@ def remove_similar_lines(
     Lines without words stay and are not counted, and a null text is empty. A row without an id has
     no place in the order and is left as it is. Equal rows are one document and get equal results;
     other rows with one id are ordered by line number. Other columns are ignored unless named in
-    `carry`, and an empty table gives an empty result.
+    `carry`, and an empty table gives an empty result. A text is split and put together whole, in
+    memory linear in its length.
     """
-    texts = with_row_key(ids_and_texts(docs, *carry))
+    if clashing := {"doc_id", "text", "n_lines", "n_removed"} & set(carry):
+        raise ValueError(f"{sorted(clashing)} are columns of the result and cannot be carried")
+    carried = {f"carried_{number}": f"`{name}`" for number, name in enumerate(carry)}
+    renamed = (f"{name} AS {own}" for own, name in carried.items())
+    texts = with_row_key(ids_and_texts(docs, *renamed))
     with short_lived_shuffles(docs.sparkSession):
         lines = materialize(_first_occurrences(texts))
         matched = _LineJoin(lines, min_percent).later_matches(passes)
@@ -73,18 +83,16 @@ def remove_similar_lines(
     is_blank = r"ascii(lines[i]) <= 32 AND lines[i] NOT RLIKE r'[^\x20\x09-\x0D]'"
     blank = f"filter(sequence(0, size(lines) - 1), i -> {is_blank})"
     remaining = r"array_join(transform(sort_array(blank || staying), i -> lines[i]), '\n')"
+    results = f"""if(doc_id IS NULL, text, {remaining}) AS text, n_lines,
+        if(doc_id IS NULL, 0L, n_lines - size(staying)) AS n_removed"""
+    restored = (f"{own} AS {name}" for own, name in carried.items())
     return (
         join_by_row(texts, staying, "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumns({"blank": F.expr(blank), "staying": F.expr("ifnull(staying, array())")})
         .withColumn("n_lines", F.expr("bigint(size(lines) - size(blank))"))
-        .selectExpr(
-            "doc_id",
-            f"if(doc_id IS NULL, text, {remaining}) AS text",
-            "n_lines",
-            "if(doc_id IS NULL, 0L, n_lines - size(staying)) AS n_removed",
-            *carry,
-        )
+        # A generator keeps later filters from copying these expressions into their conditions.
+        .selectExpr("doc_id", f"inline_outer(array(struct({results})))", *restored)
     )
 
 
@@ -103,7 +111,7 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_grades(lines: DataFrame) -> DataFrame:
+def _frequency_grades(lines: DataFrame, n_slots: int) -> DataFrame:
     """The logarithm of how often the words of each hash slot occur, as one array.
 
     The filters are exact for any fixed order of the words, so words may share a slot. A task's
@@ -113,11 +121,11 @@ def _frequency_grades(lines: DataFrame) -> DataFrame:
     counts = (
         lines.coalesce(max(cores, len(lines.inputFiles()) // _FILES_PER_COUNTING_TASK))
         .selectExpr("explode_outer(split(line, ' ')) AS word")
-        .groupBy(F.expr(f"xxhash64(word) & {_FREQUENCY_SLOTS - 1} AS slot"))
+        .groupBy(F.expr(f"xxhash64(word) & {n_slots - 1} AS slot"))
         .count()
     )
     grade = f"int(least({_GRADES_PER_DOUBLING} * log2(count), 127))"
-    grades = dense_array(counts.selectExpr("slot", f"{grade} AS value"), _FREQUENCY_SLOTS)
+    grades = dense_array(counts.selectExpr("slot", f"{grade} AS value"), n_slots)
     return grades.selectExpr("cast(cells AS array<tinyint>)")
 
 
@@ -138,6 +146,12 @@ def _with_marks(signatures: DataFrame, settled: DataFrame) -> DataFrame:
     return signatures.where(~maybe).unionByName(joined, allowMissingColumns=True).fillna(False)
 
 
+def _early_lines(lines: DataFrame, n_lots: int) -> DataFrame:
+    """Of each `kin` the first line in each of `n_lots`, so that no key holds a whole large kin."""
+    dealt = lines.withColumn("lot", F.pmod(F.xxhash64(*_PLACE), F.lit(n_lots)))
+    return top_k(dealt, ["kin", "lot"], _PLACE, 1).drop("lot", "rank")
+
+
 class _LineJoin:
     """The self-join of distinct `lines` at a similarity of `percent`."""
 
@@ -149,7 +163,8 @@ class _LineJoin:
         signatures = Snapshot(self._signatures(), plain=True)
         settled = self._verified(self._likely_pairs(signatures.rows))
         marked = _with_marks(signatures.rows, settled)
-        shares = [materialize(self._prefix_pairs(marked, share, passes)) for share in range(passes)]
+        shares = [materialize(self._rare_pairs(marked, share, passes)) for share in range(passes)]
+        shares.append(materialize(self._crowded_pairs(marked)))
         signatures.release()
         candidates = (
             reduce(DataFrame.union, shares)
@@ -165,7 +180,9 @@ class _LineJoin:
         A token is a word's hash below its frequency grade, so that tokens sort by rarity. Each
         flips one bit of the bitmap; two bitmaps differ in no more bits than the sets in tokens.
         """
-        grade = f"bigint(grades[int(h & {_FREQUENCY_SLOTS - 1})])"
+        wanted = 1 << (self._lines.count() // 2).bit_length()
+        n_slots = min(max(wanted, _MIN_FREQUENCY_SLOTS), _MAX_FREQUENCY_SLOTS)
+        grade = f"bigint(grades[int(h & {n_slots - 1})])"
         token = f"coalesce(shiftleft({grade}, {_GRADE_SHIFT}) | shiftrightunsigned(h, 8), 0L)"
         flipped = "bits ^ shiftleft(1L, int(t & 63))"
         all_bits = f"aggregate(tokens, 0L, (bits, t) -> {flipped})"
@@ -173,7 +190,7 @@ class _LineJoin:
         size = "size(tokens)"
         length = f"int({100 - self._percent}L * {size} div 100 + {_shared_needed(size)})"
         return (
-            self._lines.withColumn("grades", _frequency_grades(self._lines).scalar())
+            self._lines.withColumn("grades", _frequency_grades(self._lines, n_slots).scalar())
             .withColumn("tokens", F.expr(f"sort_array(transform({_WORD_SET}, h -> {token}))"))
             .selectExpr(
                 *_PLACE,
@@ -201,58 +218,79 @@ class _LineJoin:
         copies go on. The first lines of a large kin therefore stand in for those kins too.
         """
         shared = materialize(signatures.groupBy("kin").count().where("count > 1"))
-        related = signatures.where(Sieve(shared, "kin").passes())
-        firsts = top_k(related, ["kin"], _PLACE, _KIN_FIRSTS)
-        is_large = f"count(*) OVER (PARTITION BY kin) = {_KIN_FIRSTS}"
+        related = materialize(signatures.where(Sieve(shared, "kin").passes()))
         shorter = "transform(slice(prefix, 2, size(prefix)), (t, i) -> xxhash64(prefix[i], t))"
-        offers = firsts.withColumn("is_large", F.expr(is_large)).selectExpr(
-            f"explode(array_append(if(is_large, {shorter}, array()), kin)) AS kin", *_SUMMARY
-        )
-        partners = materialize(top_k(offers, ["kin"], _PLACE, _LIKELY_PARTNERS))
-        lanes = Lanes(shared, "kin", min_rows=2 * _LIKELY_PARTNERS)
-        condition = f"x.kin = y.kin AND x.lane = y.lane AND {_Y_FIRST} AND {self._alike()}"
+        kins = f"explode(array_append(if(count >= {_KIN_FIRSTS}, {shorter}, array()), kin)) AS kin"
+        offers = _early_lines(related, _KIN_FIRSTS).join(shared, "kin").selectExpr(kins, *_SUMMARY)
+        partners = materialize(_early_lines(offers, _LIKELY_PARTNERS))
+        (lanes,) = Lanes.sampled(related.select("kin", *_PLACE), ["kin"], 2 * _LIKELY_PARTNERS)
+        summary = F.struct(*_SUMMARY)
         pairs = (
-            lanes.deal(related, F.xxhash64(*_PLACE))
-            .alias("x")
-            .join(lanes.repeat(partners).alias("y"), F.expr(condition))
+            lanes.join(
+                related.select("kin", summary.alias("x")),
+                partners.select("kin", summary.alias("y")),
+                F.xxhash64("x"),
+            )
+            .where(f"{_Y_FIRST} AND {self._alike()}")
             .selectExpr("x.doc_id", "x.line_no", "y.doc_id", "y.line_no", _DIFFERENCE)
             .toDF(*_PLACE, *_EARLIER_PLACE, "difference")
         )
         return top_k(pairs, _PLACE, ["difference", *_EARLIER_PLACE], _PARTNERS_VERIFIED)
 
-    def _prefix_pairs(self, signatures: DataFrame, share: int, passes: int) -> DataFrame:
-        """The pairs with an unsettled later line that pass all filters at a share of the tokens.
+    def _rare_pairs(self, signatures: DataFrame, share: int, passes: int) -> DataFrame:
+        """The candidates at a share of the tokens that at most about a thousand lines have.
 
-        The larger line `x` probes with its whole prefix, and `y` is indexed by a shorter one. At a
-        frequent token, settled lines probe a lane that holds only the unsettled ones, so that they
-        never meet each other.
+        The larger line `x` probes with its whole prefix, and `y` is indexed by a shorter one.
         """
-        p = self._percent
-        entries = (
-            signatures.selectExpr(*_SUMMARY, "settled", "posexplode(prefix) AS (position, token)")
-            .where(f"token % {passes} = {share}")
-            .selectExpr(
-                *_SUMMARY,
-                "settled",
-                "size - position AS rest",
-                f"token & {_JOIN_KEY_MASK} AS key",
-                f"shiftright(token, {_GRADE_SHIFT}) >= {_CROWDED_GRADE} AS crowded",
-            )
+        entries = self._entries(signatures, f"token % {passes} = {share} AND token < {_CROWDED}")
+        # No filter is pushed below one that names the partition, so both sides share one shuffle.
+        dealt = entries.repartition("key").where("spark_partition_id() >= 0")
+        index = dealt.where(self._is_indexed())
+        return self._candidates(dealt.alias("x").join(index.alias("y"), F.expr("x.key = y.key")))
+
+    def _crowded_pairs(self, signatures: DataFrame) -> DataFrame:
+        """The candidates at all other tokens.
+
+        A line probes only the bands of the sizes that it can match. Settled lines probe a lane that
+        holds only the unsettled ones, so that they never meet each other.
+        """
+        crowded = signatures.where(f"element_at(prefix, -1) >= {_CROWDED}")
+        entries = materialize(self._entries(crowded, f"token >= {_CROWDED}"))
+        own, lowest = (
+            f"int({_BANDS_PER_DOUBLING} * log2({size}))"
+            for size in ("size", f"({self._percent} * size + 99) div 100")
         )
-        probes = entries.withColumn("lane", F.expr("if(crowded AND settled, ~key, key)"))
-        index = entries.where(
-            f"{100 + p} * (rest + {_shared_needed('size')} - 1) >= {2 * p} * size"
-        ).withColumn(
-            "lane", F.expr("explode(if(crowded AND NOT settled, array(key, ~key), array(key)))")
+
+        def placed(rows: DataFrame, name: str, bands: str, lanes: str) -> DataFrame:
+            banded = rows.selectExpr("*", f"explode({bands}) band", f"explode({lanes}) lane")
+            entry = F.struct(entries.columns).alias(name)
+            return banded.select(F.xxhash64("key", "band", "lane").alias("cell"), entry)
+
+        probes = placed(entries, "x", f"sequence({lowest}, {own})", "array(settled)")
+        lanes = "if(settled, array(false), array(false, true))"
+        index = placed(entries.where(self._is_indexed()), "y", f"array({own})", lanes)
+        return self._candidates(tiled_join(probes, index, "cell", _TILE_SIZE))
+
+    def _entries(self, signatures: DataFrame, condition: str) -> DataFrame:
+        """A row per prefix token that meets `condition`, with the `rest` of the set from it on."""
+        tokens = signatures.selectExpr("*", "posexplode(prefix) AS (position, token)")
+        return tokens.where(condition).selectExpr(
+            *_SUMMARY, "settled", "size - position AS rest", f"token & {_JOIN_KEY_MASK} AS key"
         )
-        needed = _shared_needed("y.size")
-        condition = f"""x.lane = y.lane AND y.size <= x.size AND {self._alike()}
+
+    def _is_indexed(self) -> str:
+        p = self._percent
+        return f"{100 + p} * (rest + {_shared_needed('size')} - 1) >= {2 * p} * size"
+
+    def _candidates(self, joined: DataFrame) -> DataFrame:
+        """The pairs with an unsettled later line that pass all filters, and at how many tokens."""
+        p, needed = self._percent, _shared_needed("y.size")
+        condition = f"""y.size <= x.size AND {self._alike()}
             AND {100 + p} * (least(x.rest, y.rest) + {needed} - 1) >= {p} * (x.size + y.size)
             AND if({_Y_FIRST}, NOT x.settled, y.size < x.size AND NOT y.settled)"""
         x_place, y_place = "struct(x.doc_id, x.line_no)", "struct(y.doc_id, y.line_no)"
         return (
-            probes.alias("x")
-            .join(index.alias("y"), F.expr(condition))
+            joined.where(condition)
             .groupBy(
                 F.expr(f"greatest({x_place}, {y_place}) AS later"),
                 F.expr(f"least({x_place}, {y_place}) AS earlier"),
