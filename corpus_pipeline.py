@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of `documents`; any other column is dropped. Null and repeated
-ids, null texts and empty tables are handled as each operator's docstring says.
+ids, null texts and empty tables are handled as each operator's docstring says. No stage cuts a long
+text short: each holds it whole, in memory linear in its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tiecast.llm.documents import DOCUMENT_COLUMNS, join_by_row, with_row_key
 from tiecast.llm.line_dedup import remove_similar_lines
 from tiecast.llm.merge_rules import tokenizer_file
 from tiecast.llm.near_duplicates import near_duplicate_groups
-from tiecast.llm.quality import judge_quality
+from tiecast.llm.quality import MIN_WORDS, judge_quality
 from tiecast.llm.queries import ENCODING_VOCABULARY, read_table
 from tiecast.llm.shuffles import short_lived_shuffles
 from tiecast.sources.scratch import scratch_path, scratch_scope
@@ -26,10 +27,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines like earlier ones. One that thereby loses all its words goes."""
+    """The documents without lines like earlier ones. One that thereby becomes too short goes.
+
+    A null text becomes empty, and stays like any other that loses no line.
+    """
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     return (
         remove_similar_lines(docs, carry=("lang", "source"))
-        .where("n_removed = 0 OR n_removed < n_lines")
+        .where((F.col("n_removed") == 0) | (n_words >= MIN_WORDS))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*DOCUMENT_COLUMNS)
     )
