@@ -3,7 +3,7 @@
 import hashlib
 
 import corpus_pipeline
-from tests.helpers import frame, result_of, rows
+from tests.helpers import frame, result_of, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, in_order, with_clashing_columns
 from tiecast.llm.documents import DOCUMENT_COLUMNS
 from tiecast.sources.scratch import scratch_path
@@ -20,6 +20,7 @@ def corpus():
     cases = [(text, text) for text in [*clean[:-1], long]]
     cases += [(f"{own}\n{clean[0].splitlines()[0]} again", own), (clean[1], None)]
     cases += [(clean[2].replace("\n", " "), None), (f"{writer.prose(4)} {question}", None)]
+    cases += [(f"{clean[3]}\n{writer.words(20)}", None)]
     cases += [(text, None) for text in [writer.prose(5).replace(" ", "$$$ "), *ODD_TEXTS]]
     cases = [(i, *case) for i, case in enumerate(cases)]
     cases += [(5, clean[5], None), (None, clean[-1], clean[-1])]
@@ -46,6 +47,38 @@ def stages_without_rows(spark):
     return frame(spark, "stage int, columns array<string>, n_rows long", shapes)
 
 
+def odd_rows():
+    """Texts that are null, empty or tiny, one of them without an id, and a long one twice."""
+    long = (100, Writer(21).prose(400))
+    return [*enumerate(ODD_TEXTS), (None, None), long, long]
+
+
+def alone(name, stage):
+    def run(spark):
+        folder = data_folder(spark, [(*row, None) for row in odd_rows()], [(1, "two words")])
+        return stage(spark, spark.read.parquet(table_path(folder, "documents")), folder)
+
+    run.__name__ = name
+    return run
+
+
+@results_of(*(alone(*stage) for stage in corpus_pipeline.STAGES), on=[None])
+def test_each_stage_alone_on_odd_rows(analysis, result):
+    odd, name = odd_rows(), analysis.__name__
+    if name == "byte_bpe":
+        digests = [(i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in odd]
+        assert rows(result, "doc_id", "decoded_sha256") == in_order(digests)
+        return
+    kept = {
+        "quality_rules": odd[-2:],
+        "line_dedup": [(i, text or "") for i, text in odd],
+        "near_dedup": odd[:-1],
+        "decontamination": [row for row in odd if row[1] != "two words"],
+    }
+    assert result.column_names == list(DOCUMENT_COLUMNS)
+    assert rows(result, "doc_id", "text") == in_order(kept[name])
+
+
 @result_of(prepared)
 def test_only_clean_text_is_encoded(result):
     cases, _ = corpus()
