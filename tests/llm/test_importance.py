@@ -55,7 +55,8 @@ def corpus():
     texts = [common.prose(2) for _ in range(300)] + [wanted.prose(2) for _ in range(20)]
     texts += [*ODD_TEXTS, wanted.words(19), wanted.words(20), common.prose(3_000), "ÉA éa B_b"]
     docs = numbered(texts + [copied] * 10)
-    return [*docs, *[docs[-1]] * 5, (None, copied), (None, None)], numbered([wanted.prose(80), None])
+    docs += [*[docs[-1]] * 5, (None, copied), (None, None)]
+    return docs, numbered([wanted.prose(80), None])
 
 
 def resampled(spark):

@@ -7,7 +7,14 @@ from collections import Counter
 import duckdb
 
 from tests.helpers import frame, result_of, results_of, rows
-from tests.llm.corpora import ODD_TEXTS, Writer, documents, in_order, numbered, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    Writer,
+    documents,
+    in_order,
+    numbered,
+    with_clashing_columns,
+)
 from tiecast.llm import queries
 from tiecast.llm.lexical_search import _Search, search_documents
 from tiecast.sources.tables import table_path

@@ -5,7 +5,7 @@ Every address and number in this file is made up for the tests.
 
 import hashlib
 import re
-from itertools import combinations, product
+from itertools import combinations, compress, product
 
 import numpy as np
 import pytest
@@ -48,6 +48,8 @@ HARMLESS = [
     "the key point is that a secret stays secret",
 ]
 
+CANDIDATE = st.tuples(st.integers(0, 20), st.integers(1, 8), st.sampled_from([0.6, 0.9]))
+
 # The cards, phone numbers and access tokens of the sample documents.
 SAMPLE_VALUE = re.compile(r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b[0-9A-Fa-f]{40}\b")
 
@@ -109,16 +111,14 @@ def test_held_out_precision_and_recall(spark, model):
     assert len(truth & added) >= 0.98 * len(added) > 0.5 * len(truth)
 
 
-@given(st.sets(st.tuples(st.integers(0, 20), st.integers(1, 8), st.sampled_from([0.6, 0.9])), max_size=7))
+@given(st.sets(CANDIDATE, max_size=7))
 def test_selection_is_the_best_of_all_disjoint_choices(candidates):
     text = "see 10.0.0.1 and nothing more"
     ranked = sorted(candidates, key=lambda c: (-c[2], -c[1], c[0]))
     covered = [set(range(start, start + length)) for start, length, _ in ranked]
-    choices = (
-        [n for n, taken in enumerate(flags) if taken] for flags in product([1, 0], repeat=len(ranked))
-    )
-    best = next(c for c in choices if not any(covered[a] & covered[b] for a, b in combinations(c, 2)))
-    added = [covered[n] for n in best if not covered[n] <= set(range(4, 12))]
+    choices = (list(compress(covered, flags)) for flags in product([1, 0], repeat=len(covered)))
+    best = next(spans for spans in choices if not any(a & b for a, b in combinations(spans, 2)))
+    added = [span for span in best if not span <= set(range(4, 12))]
     found = _select(text, [(p, Span(start, 3, start + length)) for start, length, p in candidates])
     expected = [(4, 12, True), *((min(span), max(span) + 1, False) for span in added)]
     assert sorted((s["start"], s["end"], s["strict"]) for s in found) == sorted(expected)

@@ -82,7 +82,8 @@ def sentences():
 
 
 def judged_sentences(spark):
-    return judge_quality(frame(spark, SCHEMA, ((*row, "en", "web") for row in enumerate(sentences()))))
+    docs = [(i, text, "en", "web") for i, text in enumerate(sentences())]
+    return judge_quality(frame(spark, SCHEMA, docs))
 
 
 def plain_distances(x):
@@ -93,7 +94,7 @@ def plain_distances(x):
         scale = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
         covariance = scale * np.cov(x[members].T, bias=True) + ridge
         offsets = x - x[members].mean(axis=0)
-        return np.linalg.det(covariance), (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        return np.linalg.det(covariance), (offsets @ np.linalg.inv(covariance) * offsets).sum(1)
 
     def concentrate(seed):
         fitted = fit(np.random.default_rng(seed).choice(len(x), size + 1), 0.5)

@@ -92,7 +92,7 @@ def test_damage_can_be_skipped_and_is_reported_once(spark, tmp_path, split_bytes
     parts = [b"junk", member(b"a"), member(b"b"), member(b"cut")[:-12], member(b"c")]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(parts) + member(b"end")[:20])
     records = read_warc(spark, str(tmp_path), split_bytes, skip_damage=True)
-    found = [payload or kind for _, kind, payload in rows(records, "offset", "record_type", "payload")]
+    found = [block or kind for _, kind, block in rows(records, "offset", "record_type", "payload")]
     assert found == ["damaged", b"a", b"b", "damaged", b"c", "damaged"]
 
 

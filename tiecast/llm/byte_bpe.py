@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, on padded matrices of pre-tokens of similar length.
 
 In every step each row of a matrix merges its leftmost pair of lowest rank and closes the gap, so
-the matrix loses a column. Rows without a mergeable pair leave it. A pre-token that is wider than the
-widest matrix passes through it in overlapping pieces.
+the matrix loses a column. Rows without a mergeable pair leave it. A pre-token that is wider than
+the widest matrix passes through it in overlapping pieces.
 """
 
 import base64
@@ -77,9 +77,9 @@ class RankedVocabulary:
         known = np.flatnonzero(whole >= 0)
         yield known, np.ones_like(known), whole[known]
         buckets = np.where(whole >= 0, -1, np.searchsorted(_BUCKET_WIDTHS, lengths))
-        for bucket, width in enumerate(_BUCKET_WIDTHS):
+        for bucket in range(len(_BUCKET_WIDTHS)):
             numbers = np.flatnonzero(buckets == bucket)
-            yield from self._merge(data, numbers, offsets[numbers], lengths[numbers], width)
+            yield from self._merge(data, numbers, offsets[numbers], lengths[numbers])
         for long in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
             ids = self.merge_in_pieces(data[offsets[long] : offsets[long + 1]], _BUCKET_WIDTHS[-1])
             yield np.array([long]), np.array([len(ids)]), ids
@@ -95,7 +95,7 @@ class RankedVocabulary:
         start, row = 0, np.zeros(1, np.int64)
         while True:
             length = min(width, len(data) - start)
-            merged = self._merge(data, row, row + start, row + length, length)
+            merged = self._merge(data, row, row + start, row + length)
             ids = np.concatenate([ids for _, _, ids in merged])
             if pieces and ids[0] != pieces[-1][1][-1]:
                 start, width = pieces.pop()[0], 2 * width
@@ -108,8 +108,9 @@ class RankedVocabulary:
                 width *= 2
 
     def _merge(
-        self, data: np.ndarray, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
+        self, data: np.ndarray, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> Iterator[_Encoded]:
+        width = sizes.max(initial=1)
         matrix = np.full((len(numbers), width + 1), _PAD, np.int32)
         filled = np.arange(width + 1) < sizes[:, None]
         matrix[filled] = self._rules.byte_symbols[data[ranges(starts, sizes)]]

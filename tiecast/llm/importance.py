@@ -54,7 +54,7 @@ class HashedFeatures:
         return slot_totals(texts, "text", all_buckets, self.n_buckets)
 
     def gains(self, docs: DataFrame, target: DataFrame) -> np.ndarray:
-        """Per bucket, the log of its share in `target` over that in `docs`, counts raised by one."""
+        """Per bucket, the log of its share in `target` over that in `docs`, each count plus 1."""
         ours, theirs = self.histogram(docs) + 1, self.histogram(target) + 1
         ratios = theirs * float(ours.sum()) / (ours * float(theirs.sum()))
         return np.floor(_SCALE * np.log(ratios)).astype(np.int64)
@@ -92,7 +92,7 @@ def resample_towards(
     least `min_words`, `percent` are drawn, rounded down, and ranked from 1 by descending score and
     then ascending id. The rank of all others is null.
 
-    The texts are read twice and never shuffled; a task holds about 40 bytes per byte of the longest.
+    The texts are read twice and never shuffled; a long one takes memory linear in its length.
     Null and empty texts have no features and weigh 0. Repeated rows each count and take consecutive
     ranks. A null id has the noise of an empty one and loses ties. Other columns are ignored. An
     empty target is uniform, and no documents give an empty result.

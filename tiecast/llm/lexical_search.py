@@ -46,10 +46,10 @@ def search_documents(
     documents have terms, L in all, and df of them hold a given term. Its weight is then
     floor(1000 ln((2N + 2) / (2 df + 1))). With b = `length_percent`, a document of n terms has the
     norm m = 100 - b + (b n N) div L. For each distinct term of the item that it holds tf times, it
-    scores the weight times 10^9 tf div (1000 tf + `saturation_tenths` m). Ties go to the smaller id.
+    scores the weight times 10^9 tf div (1000 tf + `saturation_tenths` m). Smaller ids win ties.
 
     Items are searched in blocks of at most `block_bytes` plus one text, and each block reads all
-    documents once. A task holds a block's index, and about 30 bytes per byte of the longest text.
+    documents once. A task holds a block's index, and a long text in memory linear in its length.
 
     Null and empty texts have no terms. Every row of `docs` is a document, also a repeated one; one
     without an id counts in the statistics but is never listed. Every distinct row of `items` gets
@@ -67,7 +67,8 @@ def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
     texts = items.selectExpr("item_id", "string(text) AS text").where("text <> ''").distinct()
     size = F.octet_length("text").cast("long") + _BYTES_PER_ITEM
     placed = running_totals(texts, [], ["item_id", "text"], end=size)
-    return placed.select("item_id", "text", F.floor((placed.end - size) / block_bytes).alias("block"))
+    block = F.floor((F.col("end") - size) / block_bytes)
+    return placed.select("item_id", "text", block.alias("block"))
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ _TAG_COSTS = (0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """What each feature adds to the log-odds of content and of an insert, and what a tag can cost."""
+    """What each feature adds to the log-odds of content and of an insert, and what a tag costs."""
 
     odds: dict[str, tuple[float, float]] = field(default_factory=dict)
     tag_cost: float = 1.0

@@ -219,8 +219,8 @@ class _Verifier:
         )
         repeated.release()
         prefixes.release()
-        mixed = fitting.groupBy("bucket").agg(F.expr("min(label) < max(label) mixed")).where("mixed")
-        return materialize(fitting.join(materialize(mixed), "bucket", "left_semi"))
+        mixed = fitting.groupBy("bucket").agg(F.expr("min(label) < max(label) AS mixed"))
+        return materialize(fitting.join(materialize(mixed.where("mixed")), "bucket", "left_semi"))
 
     def _leader_tiles(self, circles: DataFrame) -> DataFrame:
         """One tile per block, with the leader in each."""

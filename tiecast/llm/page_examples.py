@@ -35,6 +35,7 @@ _ARTICLES = "article content entry hentry post story".split()
 _STATES = "comments-open comments-closed category-? has-? tag-?".split()
 _BODIES = "article-body entry-content post-text text-widget rich-text widget-container *".split()
 _CODE_SPANS = "comment keyword string tag hljs-comment".split()
+_COMMENTS = ["div", "div class=comment", "article", "article class=comment", "li"]
 
 _TELLING_TAG = re.compile(r"<(/?)(?:article|aside|dialog|footer|header|main|menu|nav)\b", re.I)
 _TELLING_ATTRIBUTE = re.compile(r"(?<=\s)(?=(?:class|id|role)\s*=)", re.I)
@@ -113,7 +114,8 @@ class _Writer:
             heading = self._wrap(self._pick(["h2", "h3", "h4"]) + inner, self._words(1, 6))
             return self._wrap(outer, heading * self._chance(0.8) + self._paragraph(paragraph))
         if kind == "list":
-            return self._wrap(self._pick(["ul", "ol"]), self._paragraph("li") + self._paragraph("li"))
+            items = self._paragraph("li") + self._paragraph("li")
+            return self._wrap(self._pick(["ul", "ol"]), items)
         if kind == "table":
             cells = "".join(self._wrap(cell, self._words(1, 6)) for cell in ("th", "td", "td"))
             return f"<table><tbody><tr>{cells}</tr></tbody></table>"
@@ -142,7 +144,7 @@ class _Writer:
         by_name += [f"div id={label}", f"{box} id={word}"]
         opening = self._pick([*by_name, *[self._pick(tags)] * 2, f"div role={self._pick(roles)}"])
         if kind == "comments":
-            item = self._pick(["div", "div class=comment", "article", "article class=comment", "li"])
+            item = self._pick(_COMMENTS)
             parts = [self._wrap(item, self._paragraph("p")) for _ in range(self._pick([1, 3]))]
             return self._wrap(opening, self._pick(["".join(parts), self._paragraph("p")]))
         if kind in ("menu", "tools"):

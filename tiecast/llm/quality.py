@@ -129,7 +129,7 @@ def judge_quality(docs: DataFrame, max_distance: float = 12, trusted_size: int =
 
 
 def _trust_by_breadth(statistics: DataFrame, trusted_size: int) -> DataFrame:
-    """For each `own` cohort of language and source, the `trust` of it and of each wider `cohort`."""
+    """For each `own` cohort of language and source, the `trust` of it and each wider `cohort`."""
     options = (
         statistics.groupBy("cohorts")
         .count()

@@ -79,7 +79,7 @@ class Permutation:
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """Shuffled rows, dealt to the shards in turn: slots have no gaps, counts differ by at most 1."""
+    """Shuffled rows, dealt to shards in turn: slots have no gaps, counts differ by at most 1."""
 
     n_rows: int
     n_shards: int
