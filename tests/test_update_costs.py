@@ -26,8 +26,8 @@ def rows_scanned(table):
     """How many rows the file scans of a plan without adaptive execution deliver."""
     table.collect()
     leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_a_lookup_reads_a_small_share_of_a_table_a_thousand_times_its_size(store):
@@ -36,7 +36,7 @@ def test_a_lookup_reads_a_small_share_of_a_table_a_thousand_times_its_size(store
         commit.replace(maintenance.ARCS, arcs)
     store.spark.conf.set("spark.sql.adaptive.enabled", "false")
     found = store.read(maintenance.ARCS, store.spark.range(0, 60_000, 200).toDF("node"))
-    assert rows_scanned(found) < 0.1 * 300_000
+    assert 1_500 <= rows_scanned(found) < 0.1 * 300_000
     assert rows(found) == [(n // 5, n) for n in range(300_000) if n % 1_000 < 5]
     for n_nodes in (MAX_PAGE_LOOKUPS, MAX_PAGE_LOOKUPS + 1):
         nodes = store.spark.range(n_nodes).toDF("node")

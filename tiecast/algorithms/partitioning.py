@@ -23,7 +23,7 @@ from tiecast.sources.scratch import Snapshot, materialize
 def balanced_shards(
     graph: Graph, num_shards: int = NUM_SHARDS, slack_percent: int = 10, restless_percent: int = 1
 ) -> DataFrame:
-    """Each `node` with its `degree`, `shard`, `shard_size` and the `inside_links` that it has there.
+    """Each `node` with its `degree`, `shard`, `shard_size` and the `inside_links` it has there.
 
     No size differs from the mean by more than `slack_percent`, rounded outward. At most
     `restless_percent` of the nodes could gain by moving alone within these limits. The result

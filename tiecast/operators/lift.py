@@ -82,10 +82,10 @@ def _levels(census: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _nearest_controls(levels: DataFrame) -> DataFrame:
-    """The levels with suggested pairs. A scan from either end brings the last controls it passed."""
+    """The levels with suggested pairs. A scan from either end brings the nearest controls."""
 
     def controls(position: str) -> Column:
-        return F.expr(f"if(n_controls > 0, struct({position} AS position, n_controls, n_met), NULL)")
+        return F.expr(f"if(n_controls > 0, struct({position} position, n_controls, n_met), NULL)")
 
     def matched(count: str) -> str:
         higher = f"if(gap = gap_above AND gap > 0, above.{count}, 0)"

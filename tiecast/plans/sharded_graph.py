@@ -34,8 +34,8 @@ class ShardedGraph:
             nodes = balanced_shards(graph, num_shards)
             write_parquet_table(nodes, f"{output}/nodes")
             lists = adjacency_lists(graph.arcs_as(*ARC)).join(nodes.select("node", "shard"), "node")
-            in_order = lists.hint("rebalance", "shard").sortWithinPartitions("shard", "node", "part")
-            in_order.write.partitionBy("shard").parquet(f"{output}/adjacency")
+            dealt = lists.hint("rebalance", "shard").sortWithinPartitions("shard", "node", "part")
+            dealt.write.partitionBy("shard").parquet(f"{output}/adjacency")
 
     def nodes(self) -> DataFrame:
         """Every linked node with the columns of `NODES`."""

@@ -61,7 +61,7 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's place after the graph is stored in 100 even shards that keep contacts together."""
+    """Each node's place once the graph is stored in 100 even shards that keep contacts together."""
     sharded = ShardedGraph(spark, scratch_path(spark, "shards"))
     sharded.write(inputs.links(spark, data_dir))
     return sharded.nodes()

@@ -39,8 +39,8 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": "64", "parquet.page.size.row.che
 class Table:
     """A stored table. With a key, its latest row per key counts; without, rows only add up.
 
-    A table with a key and a `fold` takes deltas instead: a key's row is all its rows combined by the
-    SQL aggregate that `fold` gives for each other column, in any order and grouping.
+    A table with a key and a `fold` takes deltas instead: a key's row is all its rows combined by
+    the SQL aggregate that `fold` gives for each other column, in any order and grouping.
 
     A table that is looked up by its first column has `n_parts` above 1. It is sorted by a hash of
     that column, in small pages, and a whole copy has a folder per part. Like the schema, this
@@ -259,7 +259,7 @@ def _combined(layers: list[DataFrame], table: Table) -> DataFrame:
     if len(layers) == 1:
         return layers[0]
     numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
-    latest = {name: f"max_by({name}, _layer)" for name in layers[0].columns if name not in table.key}
+    latest = {name: f"max_by({name}, _layer)" for name in layers[0].drop(*table.key).columns}
     values = (F.expr(f"{sql} AS {name}") for name, sql in {**latest, **(table.fold or {})}.items())
     return reduce(DataFrame.unionByName, numbered).groupBy(*table.key).agg(*values)
 
