@@ -11,7 +11,7 @@ from tiecast.operators.graph import BLOCK_SIZE, Graph
 from tiecast.operators.profiles import symmetrize_edges
 from tiecast.operators.suggestions import SUGGESTION
 from tiecast.operators.top_candidates import adamic_adar_suggestions
-from tiecast.schemas import ARC, DOUBLE, ID_COLUMNS, INT, PAIR, STRING, longs, schema
+from tiecast.schemas import ARC, DOUBLE, ID_COLUMNS, INT, STRING, longs, schema
 from tiecast.sources.scratch import materialize, scratch_scope
 from tiecast.sources.store import LOOKUP_PARTS, Store, Table
 
@@ -75,7 +75,8 @@ def update_lists(
     with scratch_scope(store.spark):
         arcs = materialize(symmetrize_edges(links.distinct()))
         new = materialize(arcs.join(store.read(CONTACTS, matching=arcs), ARC, "left_anti"))
-        departed, gone_before = materialize(departed.select("node")), store.read(DEPARTED)
+        departed = materialize(departed.select("node").distinct())
+        gone_before = store.read(DEPARTED)
         left, returned = departed.subtract(gone_before), gone_before.subtract(departed)
         moved = materialize(left.union(returned))
         if new.isEmpty() and moved.isEmpty():
