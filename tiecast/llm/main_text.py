@@ -117,7 +117,7 @@ def main_text_of(source: str, weights: TokenWeights) -> str:
 def fit_token_weights(
     pages: DataFrame,
     label: str | None = None,
-    max_pages: int = 500,
+    max_pages: int = 200,
     max_page_chars: int = 100_000,
     n_invented: int = 2_500,
 ) -> TokenWeights:
