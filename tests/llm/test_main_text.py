@@ -24,6 +24,8 @@ from tiecast.llm.page_examples import invented_pages
 PAGES = "page_id long, url string, html string"
 STORY = "The harbour was closed for three days while the storm moved slowly along the coast."
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul>"
+TAGS = ["a href=/", "article", "b", "br", "div hidden", "h1", "li", "main", "nav", "p", "svg"]
+SOUP = [" word "] * 5 + [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
 
 CASES = [
     (f"<nav>{MENU}</nav><article><h1>Storm</h1><p>{STORY}<p>End.</article>", f"Storm {STORY} End."),
@@ -99,6 +101,13 @@ def test_hand_written_pages(weights, case):
     assert main_text_of(page, weights) == text
 
 
+@given(st.lists(st.sampled_from(SOUP)).map("".join))
+def test_any_soup_of_tags_gives_words_of_the_page_and_can_be_learned_from(weights, source):
+    text = main_text_of(source, weights)
+    assert set(text.split()) <= {"word"}
+    assert list(main_text._training_rows(Page(source), text))
+
+
 def test_words_score_above_zero_and_tags_below(weights):
     for page in (Page(source) for source, _ in invented_pages(50, seed=1)):
         for token, score in zip(page.tokens, weights.scores(page, weights.chances(page))):

@@ -61,7 +61,7 @@ class Element:
 class Page:
     """The `tokens` and `elements` of a page in order. Unclosed and stray tags are tolerated.
 
-    Element 0 stands for the page itself.
+    Element 0 stands for the page itself, and has an empty token at either end.
     """
 
     def __init__(self, source: str):
@@ -87,6 +87,7 @@ class Page:
         self._text(source[position:])
         while self._current:
             self._pop()
+        self._emit("", 0)
         self.elements[0].end = len(self.tokens)
 
     def _text(self, source: str) -> None:
