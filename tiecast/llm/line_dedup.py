@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve, dense_array
-from tiecast.llm.shuffles import short_lived_shuffles
+from tiecast.llm.shuffles import setting, short_lived_shuffles
 from tiecast.operators.joins import tiled_join
 from tiecast.operators.lanes import Lanes
 from tiecast.operators.ordering import top_k
@@ -33,6 +33,9 @@ _PLACE = ("doc_id", "line_no")
 _EARLIER_PLACE = ("earlier_id", "earlier_no")
 _SUMMARY = (*_PLACE, "size", "even_bits", "odd_bits")
 
+# By default the fast first level of a hash aggregate has room for only a few of the slots.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 _MIN_FREQUENCY_SLOTS, _MAX_FREQUENCY_SLOTS = 2**16, 2**23
 _FILES_PER_COUNTING_TASK = 8
 _GRADES_PER_DOUBLING = 3
@@ -40,7 +43,7 @@ _GRADE_SHIFT = 56
 _CROWDED = 10 * _GRADES_PER_DOUBLING << _GRADE_SHIFT
 _JOIN_KEY_MASK = 2**40 - 1
 _BANDS_PER_DOUBLING = 4
-_TILE_SIZE = 2_048
+_TILE_SIZE = 256
 _KIN_FIRSTS = 8
 _LIKELY_PARTNERS = 24
 _PARTNERS_VERIFIED = 2
@@ -126,7 +129,8 @@ def _frequency_grades(lines: DataFrame, n_slots: int) -> DataFrame:
     )
     grade = f"int(least({_GRADES_PER_DOUBLING} * log2(count), 127))"
     grades = dense_array(counts.selectExpr("slot", f"{grade} AS value"), n_slots)
-    return grades.selectExpr("cast(cells AS array<tinyint>)")
+    with setting(lines.sparkSession, _FAST_MAP_BITS, "20"):
+        return materialize(grades.selectExpr("cast(cells AS array<tinyint>)"))
 
 
 def _shared_needed(size: str) -> str:
