@@ -82,7 +82,7 @@ class _Writer:
     def _article(self, n_inserts: int) -> tuple[str, str]:
         frame = self._pick(["article"] * 4 + ["main", "div", "div", "section"])
         is_marked = frame in ("article", "main")
-        paragraph = self._pick(["p"] * 8 + ["div", ""])
+        paragraph = self._pick(["p"] * 7 + ["div", "", ""])
         blocks = [self._block(paragraph) for _ in range(self._pick([0, 1, 3, 5]))]
         blocks = [self._paragraph(paragraph), *blocks]
         if self._chance(0.2):
@@ -93,10 +93,11 @@ class _Writer:
             around = self._pick(["", "", "div class=entry-header", "header" * is_marked])
             blocks.insert(0, self._wrap(around, headline))
         truth = " ".join(re.sub("<[^>]*>", " ", "".join(blocks)).split())
-        for _ in range(n_inserts * (len(blocks) > 1)):
+        can_hold_more = len(blocks) > 1 or frame == "article"
+        for _ in range(n_inserts * can_hold_more):
             at = self._random.randint(1, len(blocks))
             blocks.insert(at, self._furniture(self._pick(_INSERTS)))
-        if len(blocks) > 1 and self._chance(0.25):
+        if can_hold_more and self._chance(0.25):
             reply = self._wrap("article", self._paragraph(self._pick(["p", ""])))
             blocks.append(reply if frame == "article" and self._chance(0.4) else self._links())
         if self._chance(0.3):
