@@ -86,6 +86,14 @@ def judged_sentences(spark):
     return judge_quality(frame(spark, SCHEMA, docs))
 
 
+def judged_among_copies(spark):
+    writer = Writer(22)
+    texts = [writer.prose(5) for _ in range(300)]
+    texts += [texts[0]] * 500 + [writer.edited(texts[1], 2) for _ in range(1_000)]
+    sources = [f"site {i % 3}" for i in range(300)] + ["site 0"] * 500 + ["site 1"] * 1_000
+    return judge_quality(frame(spark, SCHEMA, zip(range(1_800), texts, ["en"] * 1_800, sources)))
+
+
 def plain_distances(x):
     """Distances by a reweighted minimum covariance determinant from 50 random starts."""
     size, ridge = x.shape[1], np.diag(np.square(list(_RESOLUTIONS.values())))
@@ -138,7 +146,7 @@ def test_outliers_of_their_own_cohort_are_rejected(result):
 
 @result_of(judged_few)
 def test_a_tiny_corpus_is_left_to_the_base_rules(result):
-    assert rows(result, "kept", "trust") == [(True, 0.01)] * 4
+    assert rows(result, "kept", "trust") == [(True, 0.006)] * 4
 
 
 @result_of(judged)
@@ -146,7 +154,7 @@ def test_trust_grows_smoothly_with_the_cohort(result):
     trust = dict(rows(result, "doc_id", "trust"))
     by_source = {case[3]: trust[case[0]] for case in corpus() if case[2] == "en" and case[4]}
     assert [by_source[name] for name in ("site 0", "rare", "tables", "web")] == [
-        round(1 - np.exp(-((n / 40) ** 2)), 3) for n in (1, 2, 55, 186)
+        round(1 - np.exp(-((n / 40) ** 2)), 3) for n in (1, 2, 55, 124)
     ]
 
 
@@ -163,6 +171,11 @@ def test_distances_match_a_plain_estimate(result):
     assert [d for _, d in rows(result, "doc_id", "distance")] == pytest.approx(expected, rel=0.05)
 
 
+@result_of(judged_among_copies)
+def test_a_majority_of_copies_makes_no_outliers_of_the_others(result):
+    assert set(rows(result, "kept")) == {(True,)}
+
+
 @result_of(judged_none)
 def test_empty_table(result):
     assert result.num_rows == 0

@@ -35,6 +35,7 @@ _RESOLUTIONS = {
 # A document's language and source, its language, and the whole corpus. Null is a value of its own.
 _COHORTS = "array(to_json(array(lang, source)), to_json(array(lang)), '[]')"
 
+_FAMILY_WORDS = 6
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
@@ -42,7 +43,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row, the counts that the rules use. Words are separated by ASCII white space.
 
     `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the
-    words inside three-word windows that occur more than once in the text.
+    words inside three-word windows that occur more than once in the text. `family` is a hash of the
+    words at the window of lowest hash, which copies and most near copies have in common.
     """
     keys = ("doc_id", "row_key", "lang", "source")
     texts = with_row_key(ids_and_texts(docs, "string(lang) AS lang", "string(source) AS source"))
@@ -66,8 +68,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_punctuation": r"regexp_count(text, r'[^\p{L}\s\p{M}0-9]')",
         "n_digits": "regexp_count(text, '[0-9]')",
     }
+    family = f"xxhash64(slice(words, int(get(codes, 0) & {2**31 - 1}) + 1, {_FAMILY_WORDS})) family"
     return _with_suspect_windows(split).selectExpr(
-        *keys, *(f"bigint({count}) AS {name}" for name, count in counts.items())
+        *keys, family, *(f"bigint({count}) AS {name}" for name, count in counts.items())
     )
 
 
@@ -93,9 +96,10 @@ def judge_quality(docs: DataFrame, max_distance: float = 12, trusted_size: int =
     estimate of their language and source exceeds `max_distance`. That is far above the quantiles
     of normal data, because short texts give prose heavy tails.
 
-    Few documents make a poor estimate. So that of n documents counts with the `trust`
-    1 - exp(-(n / `trusted_size`)^2), and that of their language for the rest. A language leans on
-    the whole corpus in the same way, and a tiny corpus on a spread so wide that it rejects nothing.
+    A family of copies enters the fit as one point, or the fit would shrink onto it. And few points
+    make a poor estimate: that of n counts with the `trust` 1 - exp(-(n / `trusted_size`)^2), and
+    that of their language for the rest. A language leans on the whole corpus in the same way, and a
+    tiny corpus on a spread so wide that it rejects nothing.
 
     A null or empty text has no words and fails. A null language or source is one of its own. Rows
     with null or repeated ids each count and get a verdict, and equal rows get the same one. Other
@@ -111,9 +115,10 @@ def judge_quality(docs: DataFrame, max_distance: float = 12, trusted_size: int =
             f"if({fails}, NULL, array({', '.join(_RESOLUTIONS)})) AS x",
             f"transform({_COHORTS}, name -> xxhash64(name)) AS cohorts",
         )
-        points = statistics.where("NOT base_failed").selectExpr("explode(cohorts) AS cohort", "x")
-        fits = materialize(estimator.fit(materialize(points)))
-        chains = materialize(_trust_by_breadth(statistics.where("NOT base_failed"), trusted_size))
+        judged = statistics.where("NOT base_failed")
+        points = materialize(_family_points(judged))
+        fits = materialize(estimator.fit(points.select("cohort", "x")))
+        chains = materialize(_trust_by_breadth(judged, points, trusted_size))
         n_groups = measure(chains, n="count_if(breadth = 0)").n
         blends = materialize(estimator.blend(chains.join(fits, "cohort")))
     placed = statistics.withColumn("cohort", F.col("cohorts")[0])
@@ -128,12 +133,30 @@ def judge_quality(docs: DataFrame, max_distance: float = 12, trusted_size: int =
     )
 
 
-def _trust_by_breadth(statistics: DataFrame, trusted_size: int) -> DataFrame:
-    """For each `own` cohort of language and source, the `trust` of it and each wider `cohort`."""
-    options = (
-        statistics.groupBy("cohorts")
-        .count()
-        .selectExpr("cohorts[0] AS own", "count", "posexplode(cohorts) AS (breadth, cohort)")
+def _family_points(statistics: DataFrame) -> DataFrame:
+    """For each `cohort` and family in it, the mean `x` of its `n_members`."""
+    means = (F.avg(F.col("x")[axis]) for axis in range(len(_RESOLUTIONS)))
+    return (
+        statistics.selectExpr("explode(cohorts) AS cohort", "family", "x")
+        .groupBy("cohort", "family")
+        .agg(F.array(*means).alias("x"), F.count("*").alias("n_members"))
+    )
+
+
+def _trust_by_breadth(statistics: DataFrame, points: DataFrame, trusted_size: int) -> DataFrame:
+    """For each `own` cohort of language and source, the `trust` of it and each wider `cohort`.
+
+    Some near copies escape their family and still narrow the fit. So where there is a wider cohort
+    to lean on, the covariance is trusted only as far as the documents are different.
+    """
+    trust = points.groupBy("cohort").agg(
+        F.expr(f"1 - exp(-pow(count(*) / {trusted_size}, 2)) AS trust"),
+        F.expr("count(*) / sum(n_members) AS variety"),
+    )
+    return (
+        statistics.select("cohorts")
+        .distinct()
+        .selectExpr("cohorts[0] AS own", "posexplode(cohorts) AS (breadth, cohort)")
+        .join(materialize(trust), "cohort")
+        .withColumn("covariance_trust", F.expr("trust * if(breadth < 2, variety, 1)"))
     )
-    trust = F.expr(f"1 - exp(-pow(sum(count) / {trusted_size}, 2)) AS trust")
-    return options.join(materialize(options.groupBy("cohort").agg(trust)), "cohort")

@@ -85,24 +85,25 @@ class CovarianceEstimator:
     def blend(self, chains: DataFrame) -> DataFrame:
         """For each `own` cohort, a mix of fits that are numbered by `breadth` from its own.
 
-        Each fit takes the share `trust` of what the narrower ones leave. What the widest leaves
-        goes to its center with a variance of 1 on every axis.
+        Of what the narrower ones leave, each center takes the share `trust` and each covariance the
+        share `covariance_trust`. What the widest leaves goes to its center with variances of 1.
         """
         unit = ", ".join(f"{int(i == j)}D" for i in self._axes for j in self._axes)
 
-        def mixed(name: str, start: str) -> str:
-            step = f"zip_with(wider, fit.{name}, (a, b) -> a + fit.trust * (b - a))"
+        def mixed(name: str, share: str, start: str) -> str:
+            step = f"zip_with(wider, fit.{name}, (a, b) -> a + fit.{share} * (b - a))"
             return f"aggregate(fits, {start}, (wider, fit) -> {step})"
 
-        widest_first = "sort_array(collect_list(struct(breadth, trust, center, covariance)), false)"
-        inverse = _inverted(mixed("covariance", f"array({unit})"), self._size)
+        fit = "struct(breadth, trust, center, covariance_trust, covariance)"
+        widest_first = f"sort_array(collect_list({fit}), false)"
+        inverse = _inverted(mixed("covariance", "covariance_trust", f"array({unit})"), self._size)
         return (
             chains.groupBy("own")
             .agg(F.expr(f"{widest_first} AS fits"))
             .selectExpr(
                 "own AS cohort",
                 "element_at(fits, -1).trust AS trust",
-                f"{mixed('center', 'fits[0].center')} AS center",
+                f"{mixed('center', 'trust', 'fits[0].center')} AS center",
                 f"{inverse}.cells AS precision",
             )
         )
