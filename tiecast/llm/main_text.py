@@ -4,8 +4,8 @@ Words score above zero and tags below, and one linear scan finds the run of toke
 sum. How much they score is learned from labelled pages, by a logistic model over the tags, roles,
 class words and shapes of the elements around them. It gives each element the chances of being
 *content*, an *insert* such as an advert between two paragraphs, or *outside* the article. A word
-scores the square of its chance of being content, so that much doubtful text does not outweigh a
-little certain one. A tag costs in proportion to its chance of being outside. The scan thus passes
+scores by its chance of being content, and a tag costs by its chance of being outside. Both chances
+are squared, so that many doubtful tokens do not outweigh a few certain ones. The scan thus passes
 over inserts, whose words are then left out of the region's text.
 """
 
@@ -65,7 +65,7 @@ class TokenWeights:
     def scores(self, page: Page, chances: _Chances) -> list[float]:
         """The score of each token."""
         return [
-            -self.tag_cost * chances[element][_OUTSIDE]
+            -self.tag_cost * chances[element][_OUTSIDE] ** 2
             if n_words is None
             else n_words * chances[element][_CONTENT] ** 2
             for _, n_words, element in page.tokens
