@@ -20,6 +20,7 @@ from tiecast.sources.scratch import materialize
 
 _SUPPORT = 0.5
 _REWEIGHTING_LEVEL = 0.975
+_LOTS = 64
 _SHELLS_PER_DOUBLING = 8
 _INNERMOST_SHELL = 1e-3
 _LOG_DETERMINANT_TOLERANCE = 0.02
@@ -120,12 +121,23 @@ class CovarianceEstimator:
         return points.join(fits, "cohort", "left").withColumn("squared_distance", distance)
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        centers = points.groupBy("cohort").agg(
-            F.array(
-                F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 200) for i in self._axes)),
-                F.array(*(F.avg(F.col("x")[i]) for i in self._axes)),
-            ).alias("centers"),
-            F.array(*(F.var_pop(F.col("x")[i]) for i in self._axes)).alias("variances"),
+        """Medians are taken over those of lots of partitions, so no task merges all sketches."""
+
+        def per_axis(sql: str) -> str:
+            return f"array({', '.join(sql.format(axis) for axis in self._axes)})"
+
+        lots = points.withColumn("lot", F.spark_partition_id() % _LOTS).groupBy("cohort", "lot")
+        summaries = lots.agg(
+            F.count("*").alias("n"),
+            F.expr(per_axis("percentile_approx(x[{0}], 0.5, 200)")).alias("medians"),
+            F.expr(per_axis("sum(x[{0}])")).alias("sums"),
+            F.expr(per_axis("sum(x[{0}] * x[{0}])")).alias("squares"),
+        )
+        median, mean = "percentile(medians[{0}], 0.5, n)", "sum(sums[{0}]) / sum(n)"
+        variance = f"abs(sum(squares[{{0}}]) / sum(n) - pow({mean}, 2))"
+        centers = summaries.groupBy("cohort").agg(
+            F.expr(f"array({per_axis(median)}, {per_axis(mean)}) AS centers"),
+            F.expr(f"{per_axis(variance)} AS variances"),
         )
         diagonal = (
             f"1 / (variances[{i}] + {self._resolution[i] ** 2}D)" if i == j else "0D"
