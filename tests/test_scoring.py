@@ -130,6 +130,17 @@ def test_no_pairs_or_no_edges(scattered, pairs, edges):
     assert rows(left, *PAIR) == [pair for pair in pairs if pair not in edges]
 
 
+@pytest.mark.parametrize(("threshold", "min_lane_rows"), [("10MB", 4), ("-1", 4), ("-1", 10**6)])
+def test_repeated_pairs_and_null_ends_fare_alike_in_every_plan(scattered, threshold, min_lane_rows):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    incomplete = [(None, 3), (0, None), (None, None)]
+    pairs = [(0, b) for b in range(-20, 60) for _ in range(1 + b % 3)] + [(5, 6), *incomplete]
+    edges = [(0, b) for b in range(-16, 80, 4)] * 2
+    tables = (frame(scattered, "node_a long, node_b long", t) for t in (pairs, edges + incomplete))
+    left = features.drop_known_edges(*tables, min_lane_rows=min_lane_rows)
+    assert Counter(rows(left)) == Counter((*pair, False) for pair in pairs if pair not in edges)
+
+
 @pytest.mark.parametrize("n_rows", [0, 300, 30_000])
 def test_only_a_hot_key_is_dealt_out_and_no_pair_is_lost(scattered, n_rows):
     many = scattered.range(n_rows).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS x")

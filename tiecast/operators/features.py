@@ -56,14 +56,17 @@ def drop_known_edges(
     profiles: DataFrame | None = None,
     min_lane_rows: int = MIN_LANE_ROWS,
 ) -> DataFrame:
-    """The distinct pairs without an edge, with `linked` false and on request their `profiles`.
+    """The pairs without an edge, with `linked` false and on request their `profiles`.
 
     Edges that are too many to broadcast are sorted in just before their pairs. Unlike a join by
     pair, this leaves the rows dealt by `node_a`, as the join with that node's profile needs them.
     A node with over `min_lane_rows` pairs and more than its share of a task has them dealt to lanes
     by the other end, where their edges go too.
+
+    Either way the result is that of an anti join: a repeated pair stays as often as it occurs, and
+    a null end matches no edge.
     """
-    links = materialize(edges.select(PAIR).distinct())
+    links = materialize(edges.select(PAIR).dropna().distinct())
     unlinked = pairs.withColumn("linked", F.lit(False))
     if fits_broadcast(pairs.sparkSession, links.count()):
         unlinked = unlinked.join(F.broadcast(links), PAIR, "left_anti")
@@ -72,11 +75,12 @@ def drop_known_edges(
     first, second = Lanes.sampled(pairs.select(PAIR).union(links), PAIR, min_lane_rows)
     mixed = unlinked.unionByName(links.withColumn("linked", F.lit(True)), allowMissingColumns=True)
     in_order = Window.partitionBy(first.keys).orderBy("node_b", F.desc("linked"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     unlinked = (
         first.deal(mixed, F.xxhash64("node_b"))
-        .withColumn("unseen", ~F.lag("node_b").over(in_order).eqNullSafe(F.col("node_b")))
-        .where("unseen AND NOT linked")
-        .drop("unseen")
+        .withColumn("last_linked", F.max(F.when(F.col("linked"), F.col("node_b"))).over(so_far))
+        .where("ifnull(last_linked <> node_b, true)")
+        .drop("last_linked")
     )
     if profiles is None:
         return unlinked.drop(first.column)
