@@ -17,7 +17,7 @@ from tiecast.llm.merge_rules import tokenizer_file
 from tiecast.llm.near_duplicates import near_duplicate_groups
 from tiecast.llm.quality import MIN_WORDS, judge_quality
 from tiecast.llm.queries import ENCODING_VOCABULARY, read_table
-from tiecast.llm.shuffles import short_lived_shuffles
+from tiecast.session import short_lived_shuffles
 from tiecast.sources.scratch import scratch_path, scratch_scope
 
 

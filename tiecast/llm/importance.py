@@ -19,8 +19,8 @@ from tiecast.llm.arrays import chunks, offsets_of, ranges
 from tiecast.llm.documents import ids_and_texts
 from tiecast.llm.lookup import slot_totals
 from tiecast.llm.regular_sampling import exact_ranks
-from tiecast.llm.shuffles import short_lived_shuffles
 from tiecast.llm.words import ALPHANUMERIC, Words, hash_each
+from tiecast.session import short_lived_shuffles
 from tiecast.sources.scratch import materialize
 
 # Gains and noise are whole thousandths, so that sums do not depend on their order.

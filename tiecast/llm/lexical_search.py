@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tiecast.llm.arrays import binary_array, chunks, flat_bytes, owners_of, portions, ranges
 from tiecast.llm.documents import ids_and_texts
 from tiecast.llm.lookup import Sieve, slot_totals
-from tiecast.llm.shuffles import heat_winners, short_lived_shuffles
+from tiecast.llm.shuffles import heat_winners
 from tiecast.llm.words import ALPHANUMERIC, Words
 from tiecast.operators.ordering import running_totals, top_k
-from tiecast.session import measure
+from tiecast.session import measure, short_lived_shuffles
 from tiecast.sources.scratch import Snapshot, materialize
 
 _CLASS = ("class_hash", "norm", "bag")

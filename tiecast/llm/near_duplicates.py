@@ -26,8 +26,8 @@ from tiecast.algorithms.components import component_labels
 from tiecast.llm.arrays import binary_array, chunks, flat_bytes, list_array, owners_of
 from tiecast.llm.documents import ids_and_texts, join_by_row, with_row_key
 from tiecast.llm.lookup import Sieve
-from tiecast.llm.shuffles import short_lived_shuffles
 from tiecast.llm.sketches import Banding, linked_groups, shingle_sets
+from tiecast.session import short_lived_shuffles
 from tiecast.sources.scratch import Snapshot, materialize
 
 _SHINGLES_PER_SEAT = 1_000

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tiecast.llm.documents import ids_and_texts, with_row_key
 from tiecast.llm.robust_covariance import CovarianceEstimator
-from tiecast.llm.shuffles import short_lived_shuffles
-from tiecast.session import measure
+from tiecast.session import measure, short_lived_shuffles
 from tiecast.sources.scratch import materialize
 
 MIN_WORDS = 50

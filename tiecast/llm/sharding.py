@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiecast.functions.numeric import whole_quotient
-from tiecast.llm.shuffles import short_lived_shuffles
 from tiecast.operators.ordering import numbered
-from tiecast.session import measure
+from tiecast.session import measure, short_lived_shuffles
 from tiecast.sources import folders
 
 _ROUNDS = 8

@@ -1,37 +1,15 @@
-"""Keeping the shuffles of an operator short-lived and evenly spread."""
+"""Keeping the shuffles of an operator evenly spread."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiecast.operators.ordering import Order, top_k
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _HEATS = 64
 
 
-def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark drop each query's shuffle files when it ends, not at some garbage collection.
-
-    For steps that write their result to the shared folder and so never need those files again.
-    """
-    return setting(spark, _CLEANUP, "true")
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the queries that run inside the block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
-
-
 def heat_winners(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each key in each `heat`, one of 64 shares of the input partitions.
 
