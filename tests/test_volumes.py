@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists
+from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, rows
 from tiecast.algorithms import rooted_pagerank
+from tiecast.models import embeddings
 from tiecast.sources.scratch import materialize
 
 
@@ -37,3 +38,12 @@ def test_a_walk_writes_down_few_of_the_nodes_that_it_reaches(session, monkeypatc
     found = rooted_pagerank.rooted_pagerank_suggestions(graph_of(session, links), roots)
     assert ranked_lists(found.toArrow())[0] == pytest.approx({n: 0.15 * arrived[n] for n in best})
     assert max(sizes) < len(arrived) / 10
+
+
+def test_overlapping_rings_return_each_new_pair_once(session):
+    vectors = session.range(4).selectExpr("id AS node", "array(1F, 0F) AS vector")
+    columns = "node long, candidate long, score double, linked boolean, rank int"
+    lists = frame(session, columns, [(0, 1, 1.0, False, 1), (2, 9, 1.0, False, 1)])
+    rings = session.range(50).selectExpr("0L AS batch", "array(0L, 1L, 2L, 3L) ring", "1 n_new")
+    met = embeddings._introductions(materialize(rings), lists, vectors, k=1)
+    assert rows(met, "node", "candidate") == [(0, 2), (0, 3), (1, 0), (2, 0), (3, 0)]
