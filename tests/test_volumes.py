@@ -1,14 +1,20 @@
 """What the analyses shuffle and write down, and that they still give the plain method's results."""
 
+import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, rows
 from tiecast.algorithms import rooted_pagerank
 from tiecast.models import embeddings
+from tiecast.operators import candidates
+from tiecast.queries import features as feature_queries
 from tiecast.sources.scratch import materialize
 
+CLIQUE_AND_HUB = [*combinations(range(-2, 3), 2), *((2**62, n) for n in range(30)), (7, 8)]
+
 
 @pytest.fixture
 def session(spark):
@@ -47,3 +53,26 @@ def test_overlapping_rings_return_each_new_pair_once(session):
     rings = session.range(50).selectExpr("0L AS batch", "array(0L, 1L, 2L, 3L) ring", "1 n_new")
     met = embeddings._introductions(materialize(rings), lists, vectors, k=1)
     assert rows(met, "node", "candidate") == [(0, 2), (0, 3), (1, 0), (2, 0), (3, 0)]
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        feature_queries.pair_features,
+    ],
+)
+def test_described_pairs_are_neither_shuffled_nor_written_down(scattered, data_dirs, capsys, run):
+    run(scattered, data_dirs["worked"]).explain()
+    plan = capsys.readouterr().out
+    assert "posexplode(partners" in plan
+    assert not re.search(r"partitioning\([^)]*node_b", plan)
+
+
+def test_traits_of_any_size_reach_the_pairs_around_a_big_hub(session):
+    graph = graph_of(session, CLIQUE_AND_HUB, block_size=8)
+    traits = graph.nodes.where("node <> 5").selectExpr("node", "-node far", "degree + 98 near")
+    joined = candidates.pair_scores(graph)
+    for side in "ab":
+        ends = traits.toDF(*(f"{name}_{side}" for name in traits.columns))
+        joined = joined.join(ends, f"node_{side}", "left")
+    assert rows(candidates.pair_scores(graph.with_traits(traits)), *joined.columns) == rows(joined)

@@ -10,7 +10,7 @@ from tiecast.functions import indices
 from tiecast.functions.numeric import add_up, named
 from tiecast.functions.pairs import shard_of_pair
 from tiecast.operators import fans
-from tiecast.operators.graph import BLOCK_SIZE, Graph
+from tiecast.operators.graph import BLOCK_SIZE, Graph, trait_columns
 from tiecast.schemas import EDGE_COUNTERS, PAIR, PAIR_SCORES
 
 
@@ -27,10 +27,13 @@ def pair_scores(
     """`common_neighbors`, `adamic_adar`, `linked` and `shard` of each two different nodes.
 
     Arc weights count parallel edges: a path counts once for each choice of its two edges, and a
-    hub's degree includes its repeats.
+    hub's degree includes its repeats. Each trait of the graph is added as `<name>_a` and
+    `<name>_b`, which takes no shuffle of the pairs.
     """
     chosen, n_paths = _chosen_fans(graph, _marked_fans(graph), shards, num_shards)
-    return _scores(fans.by_first_node(chosen, n_paths), num_shards)
+    names = [f"{name}_{side}" for side in "ab" for name in trait_columns(graph.arcs)]
+    traits = {name: F.max(name).cast("long") for name in names}
+    return _scores(fans.by_first_node(chosen, n_paths), num_shards, **traits)
 
 
 def generate_candidates(
@@ -65,12 +68,15 @@ def _chosen_fans(
     return filter_shards(every, shards, num_shards), share * graph.n_walks / 2
 
 
-def _scores(placed_fans: DataFrame, num_shards: int, round_trips: bool = False) -> DataFrame:
+def _scores(
+    placed_fans: DataFrame, num_shards: int, round_trips: bool = False, **traits: Column
+) -> DataFrame:
     return fans.pair_totals(
         placed_fans,
         round_trips,
         common_neighbors=F.expr("sum(weight_a * weight_b)"),
         adamic_adar=F.expr("sum(weight_a * weight_b * term)"),
+        **traits,
     ).withColumn("shard", shard_of_pair(num_shards))
 
 

@@ -4,6 +4,9 @@ A *fan* is one row that stands for the paths from `node_a` over a `hub` to an ar
 Fans are shuffled by `node_a` while they are still arrays, and unfolded afterwards, so the totals
 per pair need no shuffle of single paths. No fan is longer than a block of the graph, and a big
 hub's paths are spread over the tasks of all its neighbours.
+
+What a list holds about its members, their weight and any traits, travels along: as `<name>_a` for
+`node_a`, and as an array `partner_<name>s` that unfolds into `<name>_b`.
 """
 
 import math
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tiecast.functions.numeric import named
 from tiecast.functions.pairs import shard_of_pair
-from tiecast.operators.graph import Graph
+from tiecast.operators.graph import Graph, trait_columns
 from tiecast.schemas import PAIR
 from tiecast.session import sized, task_count
 
@@ -23,44 +26,66 @@ _HUB = ("node AS hub", "degree AS hub_degree", "strength AS hub_strength")
 _PLACEMENT = ("lane", "shard", "bucket")
 _BUCKETS_PER_TASK = 8
 
+# Fans are far larger than the lists that they are cut from. A task cuts about this many paths.
+_PATHS_PER_CUTTING_TASK = 4_000_000
+
 
 def ascending_fans(graph: Graph) -> DataFrame:
     """Fans that hold every two-step path of the graph once, from its smaller end."""
-    fans = fans_within(graph.blocks)
+    blocks, n_paths = graph.blocks, min(graph.n_walks, graph.n_arcs * graph.block_size) / 2
+    if n_paths > _PATHS_PER_CUTTING_TASK:
+        cores = graph.spark.sparkContext.defaultParallelism
+        waves = math.ceil(n_paths / (cores * _PATHS_PER_CUTTING_TASK))
+        blocks = blocks.repartition(waves * cores, "node", "block")
+    fans = fans_within(blocks)
     return fans.unionByName(_fans_between_blocks(graph)) if graph.n_big else fans
 
 
 def fans_within(blocks: DataFrame, both_ways: bool = False) -> DataFrame:
     """Fans from each member of a block to the later members or, with `both_ways`, to all."""
-    partners = "{}" if both_ways else "slice({}, place + 2, size(members))"
+    partners, values = "{}" if both_ways else "slice({}, place + 2, size(members))", _values(blocks)
     members = blocks.selectExpr("*", "posexplode(members) AS (place, node_a)")
     return members.where("degree > 1" if both_ways else "place + 1 < size(members)").selectExpr(
         *_HUB,
         "node_a",
-        "weights[place] AS weight_a",
+        *(f"{array}[place] AS {name}_a" for name, array in values.items()),
         f"{partners.format('members')} AS partners",
-        f"{partners.format('weights')} AS partner_weights",
+        *(f"{partners.format(array)} AS partner_{name}s" for name, array in values.items()),
     )
 
 
 def _fans_between_blocks(graph: Graph) -> DataFrame:
-    last_block = f"(degree - 1) div {graph.block_size}"
+    last_block, values = f"(degree - 1) div {graph.block_size}", _values(graph.cut_lists)
     earlier = graph.cut_lists.where(f"block < {last_block}").selectExpr(
-        *_HUB, "members", "weights", f"explode(sequence(block + 1, {last_block})) AS later"
+        *_HUB, "members", *values.values(), f"explode(sequence(block + 1, {last_block})) AS later"
     )
     later = graph.cut_lists.selectExpr(
-        "node AS hub", "block AS later", "members AS partners", "weights AS partner_weights"
+        "node AS hub",
+        "block AS later",
+        "members AS partners",
+        *(f"{array} AS partner_{name}s" for name, array in values.items()),
     )
     tasks = task_count(graph.spark, (graph.n_walks - graph.n_small_walks) / 2)
     return (
         earlier.repartition(tasks, "hub", "later")
         .join(later, ["hub", "later"])
         .selectExpr("*", "posexplode(members) AS (place, node_a)")
-        .selectExpr("*", "weights[place] AS weight_a")
-        .drop("later", "place", "members", "weights")
+        .selectExpr("*", *(f"{array}[place] AS {name}_a" for name, array in values.items()))
+        .drop("later", "place", "members", *values.values())
     )
 
 
+def _values(blocks: DataFrame) -> dict[str, str]:
+    """The arrays that run beside `members`, by the name of one element."""
+    return {"weight": "weights"} | trait_columns(blocks)
+
+
+def _partner_values(fans: DataFrame) -> dict[str, str]:
+    """The arrays that run beside `partners`, by the name of one element."""
+    arrays = (name for name in fans.columns if name.startswith("partner_"))
+    return {array.removeprefix("partner_").removesuffix("s"): array for array in arrays}
+
+
 def round_trip_fans(graph: Graph) -> DataFrame:
     """Fans that lead from a node back to itself, weighted by the choices of two parallel edges."""
     hubs = graph.nodes.select("node", "degree", "strength")
@@ -85,12 +110,13 @@ def unfold(fans: DataFrame, round_trips: bool = False) -> DataFrame:
 
     Paths that end where they began are kept only with `round_trips`.
     """
+    values = (f"{array}[place] AS {name}_b" for name, array in _partner_values(fans).items())
     # No fan is empty. The outer generator only keeps Spark from slicing again to find that out.
     return (
         fans.selectExpr("*", "posexplode_outer(partners) AS (place, node_b)")
-        .selectExpr("*", "partner_weights[place] AS weight_b")
+        .selectExpr("*", *values)
         .where(F.lit(round_trips) | F.expr("node_a <> node_b"))
-        .drop("place", "partners", "partner_weights")
+        .drop("place", "partners", *_partner_values(fans).values())
     )
 
 
@@ -105,7 +131,7 @@ def split_busy_nodes(fans: DataFrame, busy: DataFrame, n_busy: int) -> DataFrame
     places = "posexplode_outer(if(is_busy, partners, NULL)) AS (single, lane)"
     parts = {
         name: F.expr(f"if(is_busy, slice({name}, single + 1, 1), {name})")
-        for name in ("partners", "partner_weights")
+        for name in ("partners", *_partner_values(fans).values())
     }
     marked = fans.join(marks, "node_a", "left").selectExpr("*", places)
     return marked.withColumns(parts).drop("is_busy", "single")

@@ -87,22 +87,28 @@ def drop_known_edges(
     return attach_profiles(unlinked, profiles, (first, second))
 
 
+def profile_traits(profiles: DataFrame) -> DataFrame:
+    """What the features need to know of each `node`, under the names that they have there."""
+    totals = (f"{channel} AS total_{channel}" for channel in CHANNELS)
+    return profiles.selectExpr("node", "group_id AS group", "degree", *totals)
+
+
 def attach_profiles(
-    pairs: DataFrame, profiles: DataFrame, lanes: Sequence[Lanes] = tuple(map(Lanes, PAIR))
+    pairs: DataFrame,
+    profiles: DataFrame,
+    lanes: Sequence[Lanes] = tuple(map(Lanes, PAIR)),
 ) -> DataFrame:
-    """Add group, degree and traffic totals of both ends. An unknown node fails the job."""
+    """Add group, degree and traffic totals of both ends. An unknown node fails the job.
+
+    The pairs of a graph that has the `profile_traits` bring them along, and need no join.
+    """
+    traits = profile_traits(profiles)
     for side, other_side, end in zip("ab", "ba", lanes):
-        profile = profiles.selectExpr(
-            f"node AS node_{side}",
-            f"group_id AS group_{side}",
-            f"degree AS degree_{side}",
-            *(f"{channel} AS total_{channel}_{side}" for channel in CHANNELS),
-        )
-        pairs = _require(
-            end.join(pairs, profile, F.xxhash64(f"node_{other_side}"), "left"),
-            f"degree_{side}",
-            F.format_string("node %d has no profile", f"node_{side}"),
-        )
+        profile = traits.toDF(*(f"{name}_{side}" for name in traits.columns))
+        if not set(profile.columns) <= set(pairs.columns):
+            pairs = end.join(pairs, profile, F.xxhash64(f"node_{other_side}"), "left")
+        complaint = F.format_string("node %d has no profile", f"node_{side}")
+        pairs = _require(pairs, f"degree_{side}", complaint)
     return pairs
 
 
