@@ -5,14 +5,16 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.ml.wrapper import JavaEstimator
 
 from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, rows
 from tiecast.algorithms import rooted_pagerank
-from tiecast.models import embeddings
-from tiecast.operators import candidates
+from tiecast.models import embeddings, rivals
+from tiecast.operators import candidates, features
 from tiecast.queries import features as feature_queries
 from tiecast.sources.scratch import materialize
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 CLIQUE_AND_HUB = [*combinations(range(-2, 3), 2), *((2**62, n) for n in range(30)), (7, 8)]
 
 
@@ -76,3 +78,30 @@ def test_traits_of_any_size_reach_the_pairs_around_a_big_hub(session):
         ends = traits.toDF(*(f"{name}_{side}" for name in traits.columns))
         joined = joined.join(ends, f"node_{side}", "left")
     assert rows(candidates.pair_scores(graph.with_traits(traits)), *joined.columns) == rows(joined)
+
+
+def random_examples(session, n_rows):
+    """Pairs with random features, the first of which tells something of a rare label."""
+    numeric = (f"pmod(hash(id, '{name}'), 99) / 9 AS {name}" for name in features.NUMERIC_FEATURES)
+    ends = ("id AS node_a", "id + 1 AS node_b", "id % 5 AS group_a", "id % 4 AS group_b")
+    described = session.range(n_rows, numPartitions=1).selectExpr(*ends, *numeric)
+    return described.selectExpr("*", "double(pmod(hash(node_a), 100) < degree_a) AS label")
+
+
+@pytest.fixture
+def split_sizes(session, monkeypatch):
+    """The size of the splits that each of the session's solvers reads."""
+    sizes, fit = [], JavaEstimator._fit
+
+    def record_and_fit(solver, examples):
+        sizes.extend([session.conf.get(SPLIT_SIZE)] if examples.sparkSession is session else [])
+        return fit(solver, examples)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", record_and_fit)
+    session.conf.set(SPLIT_SIZE, "1g")
+    return sizes
+
+
+def test_a_forest_is_fitted_in_small_splits(session, split_sizes, tmp_path):
+    rivals.try_classifier(rivals.forest(2, 1), random_examples(session, 300), f"{tmp_path}/forest")
+    assert (split_sizes, session.conf.get(SPLIT_SIZE)) == (["16m"], "1g")
