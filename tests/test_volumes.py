@@ -7,8 +7,9 @@ from itertools import combinations
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
-from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, rows
-from tiecast.algorithms import rooted_pagerank
+from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, result_of, rows
+from tests.test_graph_algorithms import peel
+from tiecast.algorithms import cores, rooted_pagerank
 from tiecast.models import embeddings, rivals
 from tiecast.operators import candidates, features
 from tiecast.queries import features as feature_queries
@@ -105,3 +106,12 @@ def split_sizes(session, monkeypatch):
 def test_a_forest_is_fitted_in_small_splits(session, split_sizes, tmp_path):
     rivals.try_classifier(rivals.forest(2, 1), random_examples(session, 300), f"{tmp_path}/forest")
     assert (split_sizes, session.conf.get(SPLIT_SIZE)) == (["16m"], "1g")
+
+
+def cores_in_small_parts(spark):
+    return cores.core_numbers(graph_of(spark, CLIQUE_AND_HUB), part_arcs=14)
+
+
+@result_of(cores_in_small_parts)
+def test_core_numbers_with_a_hub_that_fills_several_parts(result):
+    assert rows(result) == peel(neighbor_sets(CLIQUE_AND_HUB))

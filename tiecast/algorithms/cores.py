@@ -1,84 +1,116 @@
 """Core numbers, by lowering an estimate per node until its neighbours support it."""
 
+import math
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiecast.algorithms.components import component_labels
-from tiecast.algorithms.messaging import Iteration, kept, spread
+from tiecast.algorithms.messaging import Iteration
+from tiecast.algorithms.parts import PART_ARCS, Part, Parts
 from tiecast.operators.graph import Graph
-from tiecast.session import measure
 from tiecast.sources.scratch import materialize
 
-_STEPS_PER_PASS = 4
-
-# The greatest k such that k neighbours have an estimate of at least k, from a descending tally.
-_SUPPORTED_LEVEL = """
-    aggregate(
-        tally,
-        struct(0L AS seen, 0L AS best),
-        (so_far, entry) -> struct(
-            so_far.seen + entry.n, greatest(so_far.best, least(entry.level, so_far.seen + entry.n))
-        )
-    ).best
-"""
+_STEPS_PER_PASS = 8
+_STANDING = "node long, degree long, core long, announced long, holders long"
 
 
-def core_numbers(graph: Graph, steps_per_chain_cut: int = 32) -> DataFrame:
+def core_numbers(
+    graph: Graph, steps_per_chain_cut: int = 32, part_arcs: int = PART_ARCS
+) -> DataFrame:
     """Each node's `degree` and `core`, after Montresor, De Pellegrini and Miorandi (2013).
 
     Estimates start at the degrees. A node keeps a tally of its neighbours' estimates, which has
-    one entry per distinct value, and tells them only when its own estimate falls.
+    one entry per distinct value up to its own, and tells them only when its own estimate falls.
+    Tallies travel packed, so a step in which few estimates fall moves a few bytes per node.
     """
-    no_entries = "cast(array() AS array<struct<level: bigint, n: bigint>>) AS tally"
-    state = Iteration(
-        graph.nodes.selectExpr("node", "degree", no_entries, "degree AS core", "0L AS announced")
+    parts, n_steps = Parts(graph, part_arcs), min(_STEPS_PER_PASS, steps_per_chain_cut)
+    # A k-core has more than k * k arcs.
+    start = graph.nodes.selectExpr("node", f"least(degree, {math.isqrt(graph.n_arcs)}) AS core")
+    state = Iteration(parts.send("bound", start))
+    for steps in count(n_steps, n_steps):
+        parcels = state.advance(partial(parts.step, _step), n_steps)
+        standing = parts.step(_standing, parcels, _STANDING)
+        if parcels.where("kind = 'news'").isEmpty():
+            return standing.select("node", "degree", "core")
+        if steps % steps_per_chain_cut < n_steps:
+            standing = materialize(standing)
+            loose = standing.where("core = 1 AND announced > 1").select("node")
+            if not loose.isEmpty():
+                falling = _loose_chains(graph, standing, loose).selectExpr("node", "1L AS core")
+                state.advance(parts.send("bound", falling).union)
+
+
+def _step(part: Part) -> pa.Table:
+    announced, core, (places, levels, n) = _take_stock(part)
+    senders = np.repeat(np.arange(len(core)), part.n_arcs * (core != announced))
+    told = part.neighbors()[np.repeat(core != announced, part.n_arcs)]
+    corrections = pd.DataFrame(
+        {
+            "node": np.tile(told, 2),
+            "level": np.concatenate([core[senders], announced[senders]]),
+            "n": np.repeat([1, -1], len(told)),
+        }
     )
-    for steps in count(_STEPS_PER_PASS, _STEPS_PER_PASS):
-        fallen = measure(
-            state.advance(lambda rows: _step(graph, rows), _STEPS_PER_PASS),
-            anywhere="count_if(core <> announced)",
-            to_one="count_if(core <> announced AND core = 1)",
-        )
-        if not fallen.anywhere:
-            return state.rows.select("node", "degree", "core")
-        if fallen.to_one and steps % steps_per_chain_cut == 0:
-            state.advance(lambda rows: _cut_loose_chains(graph, rows))
-
-
-def _step(graph: Graph, state: DataFrame) -> DataFrame:
-    correction = "array(struct(core AS level, 1L AS n), struct(announced AS level, -1L AS n))"
-    entry = "if(n > 0, struct(level, n), NULL)"
-    return (
-        spread(graph, state, F.expr("core <> announced"))
-        .selectExpr("node", "own", "degree", "core", f"inline_outer(if(own, tally, {correction}))")
-        .groupBy("node", "level")
-        .agg(F.sum("n").alias("n"), *kept("degree", "core"))
-        .groupBy("node")
-        .agg(
-            F.max("degree").alias("degree"),
-            F.expr(f"sort_array(collect_list({entry}), false) AS tally"),
-            F.max("core").alias("announced"),
-        )
-        .withColumn("core", F.expr(_SUPPORTED_LEVEL))
+    news = corrections[corrections.level > 0].groupby(["node", "level"], as_index=False).sum()
+    return pa.concat_tables(
+        [
+            part.keep("announced", core),
+            part.keep("tally", np.diff(places, prepend=0), levels, n),
+            part.send("news", *news.to_numpy(np.int64).T),
+        ]
     )
 
 
-def _cut_loose_chains(graph: Graph, state: DataFrame) -> DataFrame:
-    """Drop at once the chains that would otherwise unravel by one node per step.
+def _standing(part: Part) -> pa.Table:
+    """`holders` counts the neighbours that hold a node above level 1."""
+    announced, core, (places, levels, n) = _take_stock(part)
+    holders = np.bincount(places, n * (levels > 1), len(core)).astype(np.int64)
+    return part.rows(degree=part.degrees, core=core, announced=announced, holders=holders)
+
+
+def _take_stock(part: Part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The estimates that the neighbours know, the present ones, and the tally behind these."""
+    (announced,) = part.received("announced", 1)
+    core = np.zeros_like(part.nodes)
+    if len(announced):
+        places, levels, n = tally = _tally(part, announced)
+        # The greatest k such that k neighbours have an estimate of at least k.
+        seen = np.cumsum(n) - (np.cumsum(part.degrees) - part.degrees)[places]
+        np.maximum.at(core, places, np.minimum(levels, seen))
+    else:
+        announced, tally = core.copy(), np.empty((3, 0), np.int64)
+    nodes, bounds = part.received("bound", 2)
+    core[part.places(nodes)] = bounds
+    return announced, core, tally
+
+
+def _tally(part: Part, announced: np.ndarray) -> np.ndarray:
+    """Place, level and number of neighbours, by node and then by descending level."""
+    gaps, *kept = part.received("tally", 3)
+    nodes, *news = part.received("news", 3)
+    places, levels, n = np.hstack([[np.cumsum(gaps), *kept], [part.places(nodes), *news]])
+    ends = np.cumsum(announced)
+    counts = np.bincount(ends[places] - np.minimum(levels, announced[places]), n)
+    slots = np.flatnonzero(counts)
+    places = np.searchsorted(ends, slots, "right")
+    return np.array([places, ends[places] - slots, counts[slots].astype(np.int64)])
+
+
+def _loose_chains(graph: Graph, standing: DataFrame, loose: DataFrame) -> DataFrame:
+    """The nodes of the chains that would otherwise unravel by one node per step.
 
     A node that just two neighbours hold at level 2 falls as soon as one of them does.
     """
-    holders = "aggregate(tally, 0L, (total, entry) -> total + if(entry.level > 1, entry.n, 0))"
-    loose = state.where("core = 1 AND announced > 1").select("node")
-    frail = state.where(f"core = 2 AND {holders} = 2").select("node").union(loose)
+    frail = standing.where("core = 2 AND holders = 2").select("node").union(loose)
     chains = materialize(
         component_labels(
             graph.links.join(frail.toDF("node_a"), "node_a", "left_semi")
             .join(frail.toDF("node_b"), "node_b", "left_semi")
         )
     )
-    falling = chains.join(chains.join(loose, "node").select("label"), "label", "left_semi")
-    lowered = F.when(F.col("label").isNull(), F.col("core")).otherwise(1)
-    return state.join(falling, "node", "left").withColumn("core", lowered).drop("label")
+    return chains.join(chains.join(loose, "node").select("label"), "label", "left_semi")
