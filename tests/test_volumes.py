@@ -6,12 +6,16 @@ from itertools import combinations
 
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, result_of, rows
 from tests.test_graph_algorithms import peel
+from tiecast import schemas
 from tiecast.algorithms import cores, rooted_pagerank
 from tiecast.models import embeddings, rivals
+from tiecast.models.link_model import LinkModel
 from tiecast.operators import candidates, features
+from tiecast.operators.scaling import UNIT_SCALER, model_inputs
 from tiecast.queries import features as feature_queries
 from tiecast.sources.scratch import materialize
 
@@ -115,3 +119,20 @@ def cores_in_small_parts(spark):
 @result_of(cores_in_small_parts)
 def test_core_numbers_with_a_hub_that_fills_several_parts(result):
     assert rows(result) == peel(neighbor_sets(CLIQUE_AND_HUB))
+
+
+def test_scoring_sorts_no_pairs_for_profiles_and_can_be_compiled(scattered, capsys):
+    def stored(schema):
+        columns = (F.col("id").cast(field.dataType).alias(field.name) for field in schema)
+        return materialize(scattered.range(5, numPartitions=1).select(*columns))
+
+    scattered.conf.set("spark.sql.adaptive.enabled", "false")
+    pairs, profiles = stored(schemas.PAIR_SCORES), stored(schemas.PROFILES)
+    unlinked = features.drop_known_edges(pairs, pairs, profiles)
+    examples = features.derive_features(unlinked, stored(schemas.GROUP_LINKS))
+    model = LinkModel(dict.fromkeys(model_inputs(UNIT_SCALER), 0.5), UNIT_SCALER)
+    model.score_pairs(examples, refit_scaler=True).explain("codegen")
+    scoring = next(part for part in capsys.readouterr().out.split("== Subtree") if "EXP(" in part)
+    assert "SortMergeJoin" not in scoring
+    # The JVM only interprets longer methods.
+    assert int(re.search(r"maxMethodCodeSize:(\d+)", scoring)[1]) < 8_000
