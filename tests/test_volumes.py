@@ -1,5 +1,6 @@
 """What the analyses shuffle and write down, and that they still give the plain method's results."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -15,6 +16,7 @@ from tiecast.algorithms import cores, rooted_pagerank
 from tiecast.models import embeddings, rivals
 from tiecast.models.link_model import LinkModel
 from tiecast.operators import candidates, features
+from tiecast.operators.contenders import contenders
 from tiecast.operators.scaling import UNIT_SCALER, model_inputs
 from tiecast.queries import features as feature_queries
 from tiecast.sources.scratch import materialize
@@ -136,3 +138,20 @@ def test_scoring_sorts_no_pairs_for_profiles_and_can_be_compiled(scattered, caps
     assert "SortMergeJoin" not in scoring
     # The JVM only interprets longer methods.
     assert int(re.search(r"maxMethodCodeSize:(\d+)", scoring)[1]) < 8_000
+
+
+@pytest.mark.parametrize("held_entries", [50, 10**6])
+def test_contenders_hold_every_top_list_despite_ties_and_nulls(session, held_entries):
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    draw, values = random.Random(3).choice, [None, 0, 1, 2**40]
+    pairs = [(a, b, draw(values), draw(values)) for a, b in combinations(range(-5, 25), 2)]
+    pairs += [(0, 99, None, 7)]
+    table = frame(session, "node_a long, node_b long, x long, y long", pairs).coalesce(2)
+    found = rows(contenders(table, [F.col("x"), F.col("y")], 3, held_entries))
+    entries = [(*ends, scores) for a, b, *scores in pairs for ends in ((a, b), (b, a))]
+    assert all(entry in entries for entry in found) and len(found) < len(entries) / 2
+    for node in (*range(-5, 25), 99):
+        for n in (0, 1):
+            own = [entry for entry in entries if entry[0] == node]
+            own.sort(key=lambda entry: (entry[2][n] is None, -(entry[2][n] or 0), entry[1]))
+            assert all(found.count(entry) == 1 for entry in own[:3])

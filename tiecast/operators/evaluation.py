@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiecast.functions.numeric import six_decimals, sums
+from tiecast.functions.numeric import millionths, sums
 from tiecast.operators.big_hubs import PairCensus
 from tiecast.operators.closeness import common_neighbor_scores, with_common_neighbors
+from tiecast.operators.contenders import contenders
 from tiecast.operators.graph import BLOCK_SIZE, Graph
 from tiecast.operators.ordering import running_totals, top_k
 from tiecast.operators.suggestions import SUGGESTION, best_first, mirror_scores
@@ -78,12 +79,10 @@ def closure_by_common_neighbors(graph: Graph, later_links: DataFrame) -> DataFra
 def compare_rankings(pairs: DataFrame, first: str, second: str, k: int = 10) -> DataFrame:
     """How far each node's top `k` differs between two score columns of the candidates.
 
-    Every task keeps only its own top `k` of each node before the shuffle.
+    Scores count to six decimals. Only the contenders for a list are written down and ranked.
     """
-    rounded = pairs.withColumns({name: six_decimals(F.col(name)) for name in (first, second)})
-    entries = mirror_scores(rounded, first, second).select(
-        *SUGGESTION, F.posexplode(F.array(first, second)).alias("model", "score")
-    )
+    best = materialize(contenders(pairs, [millionths(F.col(name)) for name in (first, second)], k))
+    entries = best.select(*SUGGESTION, F.posexplode("scores").alias("model", "score"))
     return (
         top_k(entries, ["node", "model"], best_first(), k)
         .groupBy("node")
