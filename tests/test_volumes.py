@@ -13,7 +13,7 @@ from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, result_o
 from tests.test_graph_algorithms import peel
 from tiecast import schemas
 from tiecast.algorithms import cores, rooted_pagerank
-from tiecast.models import embeddings, rivals
+from tiecast.models import embeddings, logistic, rivals
 from tiecast.models.link_model import LinkModel
 from tiecast.operators import candidates, features
 from tiecast.operators.contenders import contenders
@@ -155,3 +155,8 @@ def test_contenders_hold_every_top_list_despite_ties_and_nulls(session, held_ent
             own = [entry for entry in entries if entry[0] == node]
             own.sort(key=lambda entry: (entry[2][n] is None, -(entry[2][n] or 0), entry[1]))
             assert all(found.count(entry) == 1 for entry in own[:3])
+
+
+def test_the_full_model_is_fitted_in_small_splits(session, split_sizes):
+    logistic.train_full_model(random_examples(session, 300))
+    assert (split_sizes, session.conf.get(SPLIT_SIZE)) == (["16m"], "1g")
