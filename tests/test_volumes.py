@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, graph_of, neighbor_sets, ranked_lists, result_of, rows
+from tests.helpers import frame, graph_of, links_frame, neighbor_sets, ranked_lists, result_of, rows
 from tests.test_graph_algorithms import peel
 from tiecast import schemas
 from tiecast.algorithms import cores, rooted_pagerank
@@ -18,8 +18,10 @@ from tiecast.models.link_model import LinkModel
 from tiecast.operators import candidates, features
 from tiecast.operators.contenders import contenders
 from tiecast.operators.scaling import UNIT_SCALER, model_inputs
+from tiecast.plans import maintenance
 from tiecast.queries import features as feature_queries
 from tiecast.sources.scratch import materialize
+from tiecast.sources.store import Store
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 CLIQUE_AND_HUB = [*combinations(range(-2, 3), 2), *((2**62, n) for n in range(30)), (7, 8)]
@@ -160,3 +162,13 @@ def test_contenders_hold_every_top_list_despite_ties_and_nulls(session, held_ent
 def test_the_full_model_is_fitted_in_small_splits(session, split_sizes):
     logistic.train_full_model(random_examples(session, 300))
     assert (split_sizes, session.conf.get(SPLIT_SIZE)) == (["16m"], "1g")
+
+
+def test_a_large_refresh_joins_the_stored_scores_once(scattered, tmp_path, capsys):
+    store = Store(scattered, str(tmp_path))
+    maintenance.start_pair_scores(store, links_frame(scattered, [(0, 1), (0, 2), (7, 8), (7, 9)]))
+    report = maintenance.refresh_pair_scores(store, links_frame(scattered, [(0, 3)]))
+    report.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    counts = rows(report, *schemas.PAIR, "old_common_neighbors", "common_neighbors")
+    assert counts == [(1, 2, 1, 1), (1, 3, 0, 1), (2, 3, 0, 1)]
