@@ -10,13 +10,14 @@ from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, graph_of, links_frame, neighbor_sets, ranked_lists, result_of, rows
-from tests.test_graph_algorithms import peel
+from tests.test_graph_algorithms import exact_pagerank, peel
 from tiecast import schemas
-from tiecast.algorithms import cores, rooted_pagerank
+from tiecast.algorithms import cores, influence, rooted_pagerank
 from tiecast.models import embeddings, logistic, rivals
 from tiecast.models.link_model import LinkModel
 from tiecast.operators import candidates, features
 from tiecast.operators.contenders import contenders
+from tiecast.operators.graph import Graph
 from tiecast.operators.scaling import UNIT_SCALER, model_inputs
 from tiecast.plans import maintenance
 from tiecast.queries import features as feature_queries
@@ -25,6 +26,7 @@ from tiecast.sources.store import Store
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 CLIQUE_AND_HUB = [*combinations(range(-2, 3), 2), *((2**62, n) for n in range(30)), (7, 8)]
+HUB_ARCS = [(a, b, (a + 2 * b) % 4) for link in CLIQUE_AND_HUB for a, b in (link, link[::-1])]
 
 
 @pytest.fixture
@@ -172,3 +174,13 @@ def test_a_large_refresh_joins_the_stored_scores_once(scattered, tmp_path, capsy
     assert capsys.readouterr().out.count("Join") == 1
     counts = rows(report, *schemas.PAIR, "old_common_neighbors", "common_neighbors")
     assert counts == [(1, 2, 1, 1), (1, 3, 0, 1), (2, 3, 0, 1)]
+
+
+def ranks_in_small_parts(spark):
+    arcs = frame(spark, "node long, neighbor long, weight long", HUB_ARCS)
+    return influence.pagerank(Graph.from_arcs(arcs), part_arcs=14)
+
+
+@result_of(ranks_in_small_parts)
+def test_pagerank_with_a_hub_that_fills_several_parts(result):
+    assert dict(rows(result)) == pytest.approx(exact_pagerank(HUB_ARCS), rel=0.001)

@@ -3,10 +3,12 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiecast.algorithms.messaging import Iteration, kept, spread
+from tiecast.algorithms.messaging import Iteration
+from tiecast.algorithms.parts import PART_ARCS, Part, Parts
 from tiecast.functions.numeric import add_up
 from tiecast.operators.graph import BLOCK_SIZE, Graph
 from tiecast.operators.profiles import directed_activity
@@ -22,7 +24,9 @@ def message_graph(simple_edges: DataFrame, block_size: int = BLOCK_SIZE) -> Grap
     return Graph.from_arcs(arcs, block_size)
 
 
-def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def pagerank(
+    graph: Graph, damping: float = 0.85, tolerance: float = 0.001, part_arcs: int = PART_ARCS
+) -> DataFrame:
     """Each node's `pagerank`, within the relative `tolerance` of its true value.
 
     The ranks are proportional to the solution of x = 1 + damping * (what arrives of x), which
@@ -32,10 +36,10 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> D
     Each pass takes a few steps. The next one starts from the mix of them that has the smallest
     residual (reduced rank extrapolation), for as long as that beats plain iteration.
     """
-    ranks, last = Iteration(graph.nodes), f"x{_STEPS[-1]}"
+    parts, ranks, last = Parts(graph, part_arcs), Iteration(graph.nodes), f"x{_STEPS[-1]}"
     start, guaranteed, extrapolating = F.lit(1 / (1 - damping)), np.inf, True
     while True:
-        seen = _progress(ranks.advance(partial(_one_pass, graph, damping, start)))
+        seen = _progress(ranks.advance(partial(_one_pass, parts, damping, start)))
         if not graph.n_nodes or seen.largest_move <= tolerance / (2 + tolerance):
             return ranks.rows.select("node", (F.col(last) / seen.total).alias("pagerank"))
         extrapolating = extrapolating and seen.all_moves <= guaranteed
@@ -43,14 +47,36 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> D
         start = _best_mix(seen.products) if extrapolating else F.col(last)
 
 
-def _one_pass(graph: Graph, damping: float, start: Column, state: DataFrame) -> DataFrame:
+def _one_pass(parts: Parts, damping: float, start: Column, state: DataFrame) -> DataFrame:
     """The nodes with `start` as x0, and the result of each step as x1, x2 and so on."""
-    state = state.select("node", "degree", "strength", start.alias("x0"))
+    parcels = parts.send("arriving", state.select("node", start.alias("x0")))
     for step in _STEPS:
-        arriving = F.zeroifnull(F.expr(f"sum(try_divide(x{step - 1} * weight, strength))"))
-        stepped = (1 + damping * arriving).alias(f"x{step}")
-        state = spread(graph, state).groupBy("node").agg(*kept(*state.columns[1:]), stepped)
-    return state
+        parcels = parts.step(partial(_pass_on, damping, step - 1), parcels)
+    columns = ", ".join(f"x{step} double" for step in (0, *_STEPS))
+    return parts.step(partial(_report, damping), parcels, f"node long, {columns}")
+
+
+def _pass_on(damping: float, step: int, part: Part) -> pa.Table:
+    """Send the result of `step` along the arcs, as one sum per receiver."""
+    results = _results(damping, step, part)
+    weights, sends = part.weights(), part.strengths != 0
+    per_weight = np.divide(results[f"x{step}"], part.strengths, np.zeros(len(sends)), where=sends)
+    receivers, places = np.unique(part.neighbors()[weights != 0], return_inverse=True)
+    shares = (np.repeat(per_weight, part.n_arcs) * weights)[weights != 0]
+    kept = (part.keep(name, values) for name, values in results.items())
+    return pa.concat_tables([*kept, part.send("arriving", receivers, np.bincount(places, shares))])
+
+
+def _report(damping: float, part: Part) -> pa.Table:
+    return part.rows(**_results(damping, _STEPS[-1], part))
+
+
+def _results(damping: float, step: int, part: Part) -> dict[str, np.ndarray]:
+    """The values of the part's nodes from x0 up to `step`, whose shares have just arrived."""
+    nodes, shares = part.received("arriving", 2)
+    arrived = np.bincount(part.places(nodes), shares.view(float), len(part.nodes)).astype(float)
+    earlier = {f"x{n}": part.received(f"x{n}", 1)[0].view(float) for n in range(step)}
+    return earlier | {f"x{step}": 1 + damping * arrived if step else arrived}
 
 
 def _progress(state: DataFrame) -> Row:
