@@ -72,6 +72,7 @@ def test_overlapping_rings_return_each_new_pair_once(session):
     "run",
     [
         feature_queries.pair_features,
+        feature_queries.standardize_examples,
     ],
 )
 def test_described_pairs_are_neither_shuffled_nor_written_down(scattered, data_dirs, capsys, run):

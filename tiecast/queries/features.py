@@ -7,7 +7,6 @@ from tiecast.operators import candidates, feature_statistics, features, point_in
 from tiecast.operators.cleaning import simplify_edges
 from tiecast.queries import inputs
 from tiecast.schemas import PAIR
-from tiecast.sources.scratch import materialize
 from tiecast.sources.tables import load_table
 
 
@@ -18,7 +17,7 @@ def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of every candidate: standardized features, then group indicators."""
-    return scaling.standardize_examples(materialize(inputs.examples(spark, data_dir)))
+    return scaling.standardize_examples(inputs.examples(spark, data_dir))
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
