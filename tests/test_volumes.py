@@ -74,6 +74,7 @@ def test_overlapping_rings_return_each_new_pair_once(session):
         feature_queries.pair_features,
         feature_queries.standardize_examples,
         feature_queries.scaler_drift,
+        feature_queries.feature_correlations,
     ],
 )
 def test_described_pairs_are_neither_shuffled_nor_written_down(scattered, data_dirs, capsys, run):
