@@ -21,6 +21,7 @@ from tiecast.operators.graph import Graph
 from tiecast.operators.scaling import UNIT_SCALER, model_inputs
 from tiecast.plans import maintenance
 from tiecast.queries import features as feature_queries
+from tiecast.queries import modelling
 from tiecast.sources.scratch import materialize
 from tiecast.sources.store import Store
 
@@ -75,6 +76,7 @@ def test_overlapping_rings_return_each_new_pair_once(session):
         feature_queries.standardize_examples,
         feature_queries.scaler_drift,
         feature_queries.feature_correlations,
+        modelling.predict_with_saved_scaler,
     ],
 )
 def test_described_pairs_are_neither_shuffled_nor_written_down(scattered, data_dirs, capsys, run):
