@@ -77,6 +77,7 @@ def test_overlapping_rings_return_each_new_pair_once(session):
         feature_queries.scaler_drift,
         feature_queries.feature_correlations,
         modelling.predict_with_saved_scaler,
+        feature_queries.approx_feature_quantiles,
     ],
 )
 def test_described_pairs_are_neither_shuffled_nor_written_down(scattered, data_dirs, capsys, run):
