@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tests.helpers import frame, graph_of, links_frame, neighbor_sets, ranked_li
 from tests.test_graph_algorithms import exact_pagerank, peel
 from tiecast import schemas
 from tiecast.algorithms import cores, influence, rooted_pagerank
-from tiecast.models import embeddings, logistic, rivals
+from tiecast.models import embeddings, logistic, rivals, tuning
 from tiecast.models.link_model import LinkModel
 from tiecast.operators import candidates, features
 from tiecast.operators.contenders import contenders
@@ -190,3 +191,20 @@ def ranks_in_small_parts(spark):
 @result_of(ranks_in_small_parts)
 def test_pagerank_with_a_hub_that_fills_several_parts(result):
     assert dict(rows(result)) == pytest.approx(exact_pagerank(HUB_ARCS), rel=0.001)
+
+
+def test_a_rehearsal_saves_full_passes_and_leaves_the_report(session, monkeypatch):
+    examples, totals, passes = materialize(random_examples(session, 150_000)), tuning._totals, []
+
+    def count_and_add_up(table, weights):
+        passes[-1] += table.inputFiles() == examples.inputFiles()
+        return totals(table, weights)
+
+    def report(min_rows):
+        passes.append(0)
+        monkeypatch.setattr(tuning, "_totals", count_and_add_up)
+        monkeypatch.setattr(tuning, "_MIN_ROWS_TO_REHEARSE", min_rows)
+        return rows(tuning.tune_link_model(examples))
+
+    np.testing.assert_allclose(report(0), report(10**9), 1e-6)
+    assert 0 < passes[0] < passes[1]

@@ -2,7 +2,8 @@
 
 The loss on a held-out fold is sensitive to weights that the training loss hardly pins down, so
 these fits must be far more precise than a single model needs to be. Newton's method gets there in
-about ten passes over the examples, and every pass serves all penalties and folds at once.
+about ten passes over the examples, and every pass serves all penalties and folds at once. Many
+examples need only the last few of these passes, after a rehearsal on a share of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiecast.defaults import MAX_ITERATIONS
+from tiecast.defaults import MAX_ITERATIONS, SEED
 from tiecast.functions.numeric import named
+from tiecast.functions.pairs import pair_draw
 from tiecast.models.logistic import parts_with_both_labels
 from tiecast.operators.scaling import Scaler, model_inputs
 from tiecast.schemas import BOOLEAN, DOUBLE, INT, LONG, schema
+from tiecast.sources.scratch import materialize, scratch_scope
 from tiecast.sources.tables import small_table
 
 REPORT = schema(setting=INT, fold=INT, penalty=DOUBLE, n_test=LONG, log_loss=DOUBLE, chosen=BOOLEAN)
@@ -24,6 +27,10 @@ REPORT = schema(setting=INT, fold=INT, penalty=DOUBLE, n_test=LONG, log_loss=DOU
 # A fit is finished when a full Newton step promises to gain less than this.
 _NEGLIGIBLE_GAIN = 1e-12
 
+# The rehearsal only picks the starting weights. The minimum, over all examples, is unique.
+_REHEARSED_SHARE = 1 / 16
+_MIN_ROWS_TO_REHEARSE = 1_000_000
+
 
 def tune_link_model(
     examples: DataFrame, penalties: Sequence[float] = (0.0001, 0.001, 0.01), folds: int = 3
@@ -36,9 +43,14 @@ def tune_link_model(
     spark, fold_of_row = examples.sparkSession, F.pmod("node_a", F.lit(folds))
     if len(parts_with_both_labels(examples, fold_of_row)) < folds:
         return small_table(spark, [], REPORT)
-    inputs = model_inputs(Scaler.fit(examples))
-    rows = examples.select(fold_of_row.alias("fold"), "label", *named(inputs))
-    sizes, losses = _cross_validate(rows, np.array(penalties), folds)
+    columns = [fold_of_row.alias("fold"), "label", *named(model_inputs(Scaler.fit(examples)))]
+    start = np.zeros((folds, len(penalties), len(columns) - 2))
+    if examples.count() >= _MIN_ROWS_TO_REHEARSE:
+        with scratch_scope(spark):
+            few = materialize(examples.where(pair_draw(SEED) < _REHEARSED_SHARE))
+            if len(parts_with_both_labels(few, fold_of_row)) == folds:
+                start, _, _ = _cross_validate(few.select(columns), np.array(penalties), start)
+    _, sizes, losses = _cross_validate(examples.select(columns), np.array(penalties), start)
     settings = range(len(penalties))
     best = min(settings, key=lambda n: (losses[:, n].mean(), -penalties[n]))
     report = [
@@ -50,12 +62,11 @@ def tune_link_model(
 
 
 def _cross_validate(
-    rows: DataFrame, penalties: np.ndarray, folds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Held-out row counts and mean losses. All arrays here are indexed by fold, then by penalty."""
-    width = len(rows.columns) - 2
-    accepted = step = np.zeros((folds, len(penalties), width))
-    lowest = np.full((folds, len(penalties)), np.inf)
+    rows: DataFrame, penalties: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights, held-out row counts and mean losses, all indexed by fold and then by penalty."""
+    width, accepted, step = start.shape[-1], start, np.zeros_like(start)
+    lowest = np.full(start.shape[:2], np.inf)
     for _ in range(MAX_ITERATIONS):
         weights = accepted - step
         totals = _totals(rows, weights)
@@ -66,7 +77,7 @@ def _cross_validate(
         hessian = hessian.reshape(*weights.shape, width) + penalties[:, None, None] * np.eye(width)
         newton = np.linalg.solve(hessian, gradient[..., None])[..., 0]
         if (gradient * newton).sum(axis=-1).max() / 2 < _NEGLIGIBLE_GAIN:
-            return n_test, test_loss / n_test
+            return weights, n_test, test_loss / n_test
         # A fit whose step overshot tries half of it in the next pass.
         improved = (objective <= lowest + _NEGLIGIBLE_GAIN)[..., None]
         accepted, step = np.where(improved, weights, accepted), np.where(improved, newton, step / 2)
