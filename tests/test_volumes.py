@@ -20,6 +20,7 @@ from tiecast.operators import candidates, features
 from tiecast.operators.contenders import contenders
 from tiecast.operators.graph import Graph
 from tiecast.operators.scaling import UNIT_SCALER, model_inputs
+from tiecast.operators.top_candidates import adamic_adar_suggestions
 from tiecast.plans import maintenance
 from tiecast.queries import features as feature_queries
 from tiecast.queries import modelling
@@ -208,3 +209,11 @@ def test_a_rehearsal_saves_full_passes_and_leaves_the_report(session, monkeypatc
 
     np.testing.assert_allclose(report(0), report(10**9), 1e-6)
     assert 0 < passes[0] < passes[1]
+
+
+def test_the_lists_of_many_chosen_nodes_need_no_join_of_the_paths(scattered, capsys):
+    graph, chosen = graph_of(scattered, CLIQUE_AND_HUB), [(-1,), (7,), (7,), (99,), (None,)]
+    lists = adamic_adar_suggestions(graph, 3, frame(scattered, "node long", chosen))
+    lists.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows(lists) == rows(adamic_adar_suggestions(graph, 3).where("node IN (-1, 7)"))

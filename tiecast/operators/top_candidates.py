@@ -18,7 +18,7 @@ from tiecast.operators.fans import by_first_node, pair_totals, split_busy_nodes
 from tiecast.operators.graph import Graph
 from tiecast.operators.ordering import count_up_to, ranked, top_k
 from tiecast.schemas import PAIR
-from tiecast.session import sized
+from tiecast.session import fits_broadcast, sized
 from tiecast.sources.scratch import materialize
 
 _SCORES = ("adamic_adar", "common_neighbors")
@@ -37,17 +37,19 @@ def adamic_adar_suggestions(graph: Graph, k: int = 10, nodes: DataFrame | None =
     def wanted(pairs: DataFrame) -> DataFrame:
         return pairs if nodes is None else pairs.join(nodes.toDF("node_a"), "node_a", "left_semi")
 
-    fans = wanted(small_hub_fans(graph, both_ways=True))
+    fans = small_hub_fans(graph, both_ways=True) if nodes is None else _fans_from(graph, nodes)
     if not graph.n_big:
         return _best(_unlinked_totals(by_first_node(fans, graph.n_small_walks)), k)
 
     hub_arcs = arcs_to_big_hubs(graph)
     touched = materialize(_nodes_touched_by_big_hubs(graph, hub_arcs))
+    n_touched = touched.count()
+    touched = sized(touched, n_touched)
     untouched_fans = fans.join(touched, "node_a", "left_anti")
     untouched = _unlinked_totals(by_first_node(untouched_fans, graph.n_small_walks))
 
     touched_fans = fans.join(touched, "node_a")
-    n_paths = graph.n_small_walks * touched.count() / graph.n_nodes
+    n_paths = graph.n_small_walks * n_touched / graph.n_nodes
     contenders = materialize(
         _within_reach(by_first_node(touched_fans.where("NOT big"), n_paths), k)
         # A big node has too many paths for one task, so these are shuffled by pair.
@@ -78,6 +80,19 @@ def estimated_suggestions(graph: Graph, k: int = 10) -> DataFrame:
     return lists.drop("common_neighbors")
 
 
+def _fans_from(graph: Graph, nodes: DataFrame) -> DataFrame:
+    """The small hubs' fans that start at the `nodes`, and at least their link marks.
+
+    Many nodes are marked in the lists, as joining them would shuffle and sort all the fans.
+    """
+    if fits_broadcast(graph.spark, nodes.count()):
+        starts = F.broadcast(nodes.toDF("node_a"))
+        return small_hub_fans(graph, both_ways=True).join(starts, "node_a", "left_semi")
+    marked = graph.with_traits(nodes.toDF("node").distinct().withColumn("mark", F.lit(1)))
+    fans = small_hub_fans(marked, both_ways=True)
+    return fans.where("hub IS NULL OR mark_a = 1").drop("mark_a", "partner_marks")
+
+
 def _first_members_of_big_hubs(graph: Graph, nodes: DataFrame, k: int) -> DataFrame:
     """Paths from the nodes to strangers. The first k + degree members of a hub include `k`."""
     big = sized(graph.big_nodes.select("node", "degree"), graph.n_big)
