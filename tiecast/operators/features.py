@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tiecast.defaults import NUM_GROUPS, SEED, TRAIN_SHARE
 from tiecast.functions import indices
+from tiecast.functions.packing import Packing
 from tiecast.functions.pairs import group_pair_key, pair_draw
+from tiecast.operators.candidates import pair_scores
+from tiecast.operators.graph import Graph
 from tiecast.operators.groups import GROUP_PAIR
 from tiecast.operators.lanes import MIN_LANE_ROWS, Lanes
 from tiecast.schemas import CHANNELS, PAIR
-from tiecast.session import fits_broadcast
+from tiecast.session import fits_broadcast, measure
 from tiecast.sources.scratch import materialize
 
 # The scaled features, in the order of their model slots. Side a is the smaller id.
@@ -95,6 +98,20 @@ def profile_traits(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("node", "group_id AS group", "degree", *totals)
 
 
+def described_pairs(graph: Graph, profiles: DataFrame) -> DataFrame:
+    """The graph's `pair_scores` with the `profile_traits` of both ends.
+
+    A profile is shuffled with every path that ends at its node. So it travels packed, in one word
+    for all but the busiest nodes, and is unpacked when the paths of a pair have been added up.
+    """
+    traits = profile_traits(profiles)
+    used_bits = measure(traits, **{name: f"bit_or(`{name}`)" for name in traits.columns[1:]})
+    packing = Packing.of(used_bits.asDict())
+    pairs = pair_scores(graph.with_traits(traits.selectExpr("node", *packing.pack())))
+    words = (f"{word}_{side}" for word in packing.words for side in "ab")
+    return pairs.selectExpr("*", *packing.unpack("_a"), *packing.unpack("_b")).drop(*words)
+
+
 def attach_profiles(
     pairs: DataFrame,
     profiles: DataFrame,
@@ -103,7 +120,7 @@ def attach_profiles(
 ) -> DataFrame:
     """Add group, degree and traffic totals of both ends. An unknown node fails the job.
 
-    The pairs of a graph that has the `profile_traits` bring them along, and need no join.
+    The rows of `described_pairs` bring them along, and need no join.
     """
     traits = profile_traits(profiles)
     for side, other_side, end in zip("ab", "ba", lanes):
