@@ -4,10 +4,11 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, graph_of, rows
 from tiecast.functions.packing import Packing
-from tiecast.operators import candidates, features
+from tiecast.operators import candidates, fans, features
 from tiecast.queries import features as feature_queries
 from tiecast.queries import modelling
 from tiecast.session import measure
@@ -47,3 +48,11 @@ def test_packed_profiles_equal_joined_ones_also_for_huge_totals(scattered):
 def test_a_small_profile_travels_in_one_word(scattered, data_dirs, capsys, run):
     run(scattered, data_dirs["worked"]).explain()
     assert set(re.findall(r"partner_(\w+)s#", capsys.readouterr().out)) == {"weight", "word0"}
+
+
+def test_the_paths_into_one_block_of_a_big_hub_are_cut_by_several_tasks(scattered):
+    graph = graph_of(scattered, [(0, n) for n in range(1, 201)], block_size=8)
+    into_last_block = fans.ascending_fans(graph).where("partners[0] = 193")
+    found = rows(into_last_block.select("node_a", F.spark_partition_id()))
+    assert [node for node, _ in found] == list(range(1, 193))
+    assert len({task for _, task in found}) > 1

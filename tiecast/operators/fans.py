@@ -55,23 +55,29 @@ def fans_within(blocks: DataFrame, both_ways: bool = False) -> DataFrame:
 
 
 def _fans_between_blocks(graph: Graph) -> DataFrame:
+    """Fans from each block of a big hub to each later one. Every two blocks are dealt out alone."""
     last_block, values = f"(degree - 1) div {graph.block_size}", _values(graph.cut_lists)
     earlier = graph.cut_lists.where(f"block < {last_block}").selectExpr(
-        *_HUB, "members", *values.values(), f"explode(sequence(block + 1, {last_block})) AS later"
+        *_HUB,
+        "members",
+        *values.values(),
+        "block AS earlier",
+        f"explode(sequence(block + 1, {last_block})) AS later",
     )
-    later = graph.cut_lists.selectExpr(
+    later = graph.cut_lists.where("block > 0").selectExpr(
         "node AS hub",
+        "explode(sequence(0, block - 1)) AS earlier",
         "block AS later",
         "members AS partners",
         *(f"{array} AS partner_{name}s" for name, array in values.items()),
     )
     tasks = task_count(graph.spark, (graph.n_walks - graph.n_small_walks) / 2)
     return (
-        earlier.repartition(tasks, "hub", "later")
-        .join(later, ["hub", "later"])
+        earlier.repartition(tasks, "hub", "earlier", "later")
+        .join(later, ["hub", "earlier", "later"])
         .selectExpr("*", "posexplode(members) AS (place, node_a)")
         .selectExpr("*", *(f"{array}[place] AS {name}_a" for name, array in values.items()))
-        .drop("later", "place", "members", *values.values())
+        .drop("earlier", "later", "place", "members", *values.values())
     )
 
 
