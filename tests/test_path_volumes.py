@@ -1,6 +1,7 @@
 """Two-step paths are shuffled in few bytes, and no task has to hold many of them."""
 
 import re
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -56,3 +57,8 @@ def test_the_paths_into_one_block_of_a_big_hub_are_cut_by_several_tasks(scattere
     found = rows(into_last_block.select("node_a", F.spark_partition_id()))
     assert [node for node, _ in found] == list(range(1, 193))
     assert len({task for _, task in found}) > 1
+
+
+def test_a_task_cuts_at_most_a_million_paths_on_average(scattered):
+    huge = replace(graph_of(scattered, STAR_AND_TAIL), n_arcs=10**7, n_walks=4e8)
+    assert fans.ascending_fans(huge).rdd.getNumPartitions() >= 200

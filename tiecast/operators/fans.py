@@ -26,8 +26,9 @@ _HUB = ("node AS hub", "degree AS hub_degree", "strength AS hub_strength")
 _PLACEMENT = ("lane", "shard", "bucket")
 _BUCKETS_PER_TASK = 8
 
-# Fans are far larger than the lists that they are cut from. A task cuts about this many paths.
-_PATHS_PER_CUTTING_TASK = 4_000_000
+# Fans are far larger than the lists that they are cut from. A task cuts about this many paths,
+# some tens of MB, which its shuffle can hold without spilling them first.
+_PATHS_PER_CUTTING_TASK = 1_000_000
 
 
 def ascending_fans(graph: Graph) -> DataFrame:
