@@ -62,3 +62,9 @@ def test_the_paths_into_one_block_of_a_big_hub_are_cut_by_several_tasks(scattere
 def test_a_task_cuts_at_most_a_million_paths_on_average(scattered):
     huge = replace(graph_of(scattered, STAR_AND_TAIL), n_arcs=10**7, n_walks=4e8)
     assert fans.ascending_fans(huge).rdd.getNumPartitions() >= 200
+
+
+def test_a_list_carries_no_trait_that_none_of_its_members_has(scattered):
+    rare = frame(scattered, "node long, rare long", [(31, 5)])
+    blocks = graph_of(scattered, STAR_AND_TAIL).with_traits(rare).blocks
+    assert rows(blocks.dropna(subset="member_rare"), "node", "member_rare") == [(30, [None, 5])]
