@@ -38,17 +38,18 @@ def test_packed_profiles_equal_joined_ones_also_for_huge_totals(scattered):
 
 
 @pytest.mark.parametrize(
-    "run",
+    ("run", "arrays"),
     [
-        feature_queries.scaler_drift,
-        feature_queries.feature_correlations,
-        modelling.predict_with_saved_scaler,
-        feature_queries.approx_feature_quantiles,
+        (feature_queries.scaler_drift, {"weight", "word0"}),
+        (feature_queries.feature_correlations, {"weight", "word0"}),
+        # These tables hold no model, so no score needs the weights of the paths.
+        (modelling.predict_with_saved_scaler, {"word0"}),
+        (feature_queries.approx_feature_quantiles, {"weight", "word0"}),
     ],
 )
-def test_a_small_profile_travels_in_one_word(scattered, data_dirs, capsys, run):
+def test_a_small_profile_travels_in_one_word(scattered, data_dirs, capsys, run, arrays):
     run(scattered, data_dirs["worked"]).explain()
-    assert set(re.findall(r"partner_(\w+)s#", capsys.readouterr().out)) == {"weight", "word0"}
+    assert set(re.findall(r"partner_(\w+)s#", capsys.readouterr().out)) == arrays
 
 
 def test_the_paths_into_one_block_of_a_big_hub_are_cut_by_several_tasks(scattered):
