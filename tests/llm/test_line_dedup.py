@@ -5,10 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.helpers import result_of, results_of, rows
+from tests.helpers import frame, result_of, results_of, rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, in_order, numbered, stored
 from tiecast.llm import queries
-from tiecast.llm.line_dedup import remove_similar_lines
+from tiecast.llm.line_dedup import _LineJoin, remove_similar_lines
 
 
 def brute_force(id_text_pairs, percent=80):
@@ -105,3 +105,27 @@ def test_empty_table(result):
 @results_of(queries.deduplicated_lines, on=["small"])
 def test_sample_data(result, data_dir):
     assert rows(result) == brute_force(stored(data_dir, "documents", "doc_id", "text"))
+
+
+def test_only_long_lines_get_the_second_half_of_the_bitmap(scattered):
+    texts = [(n, 0, 0, " ".join(map(str, range(n)))) for n in (1, 96, 97)]
+    lines = frame(scattered, "doc_id long, line_no int, row_key long, line string", texts)
+    signatures = _LineJoin(lines, 80)._signatures()
+    assert rows(signatures.dropna(subset="odd_bits"), "size") == [(97,)]
+
+
+def short_and_long_lines():
+    """Lines with a part of them, before or after, that is just similar enough or just not."""
+    sizes = [(100, 80), (100, 79), (96, 120), (96, 121), (97, 96)]
+    lines = [" ".join(f"{a}-{b}-{i}" for i in range(n)) for a, b in sizes for n in (a, b)]
+    return numbered(lines)
+
+
+def deduplicated_across_bitmap_widths(spark):
+    return remove_similar_lines(documents(spark, short_and_long_lines()), passes=1)
+
+
+@result_of(deduplicated_across_bitmap_widths)
+def test_short_lines_match_long_ones(result):
+    assert rows(result) == brute_force(short_and_long_lines())
+    assert sum(result["n_removed"].to_pylist()) == 3
