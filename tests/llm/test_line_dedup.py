@@ -129,3 +129,52 @@ def deduplicated_across_bitmap_widths(spark):
 def test_short_lines_match_long_ones(result):
     assert rows(result) == brute_force(short_and_long_lines())
     assert sum(result["n_removed"].to_pylist()) == 3
+
+
+def joined_rows(spark, monkeypatch, lines):
+    """How many rows the joins hand on to the exact filters, and how many lines are removed."""
+    session, counts, candidates = spark.newSession(), [], _LineJoin._candidates
+
+    def count_and_filter(join, joined):
+        if joined.sparkSession is session:
+            counts.append(joined.count())
+        return candidates(join, joined)
+
+    monkeypatch.setattr(_LineJoin, "_candidates", count_and_filter)
+    result = remove_similar_lines(documents(session, numbered(lines)), passes=1)
+    return sum(counts), sum(n for (n,) in rows(result, "n_removed"))
+
+
+def test_near_copies_that_have_a_match_do_not_meet_each_other(spark, monkeypatch):
+    original = Writer(4).words(40)
+    n_joined, n_removed = joined_rows(spark, monkeypatch, [f"{original} {i}" for i in range(800)])
+    assert n_removed == 799 and n_joined < 20 * 800
+
+
+def test_copies_with_too_many_own_words_do_not_meet_their_group(spark, monkeypatch):
+    original = " ".join(f"w{i}" for i in range(30))
+    close = [f"{original} a{i} b{i}" for i in range(1_200)]
+    distant = [" ".join([original, *(f"{i}-{own}" for own in range(7))]) for i in range(300)]
+    n_joined, n_removed = joined_rows(spark, monkeypatch, close + distant)
+    assert n_removed == 1_199 and n_joined < 20 * 1_500
+
+
+def large_families():
+    """Copies edited to around the threshold, and lines of only a few of their frequent words."""
+    writer, lines = Writer(5), []
+    for length, n_copies, most_edits in ((21, 2_000, 4), (140, 1_400, 22)):
+        original = writer.words(length)
+        lines += [writer.edited(original, most_edits - i % 4) for i in range(n_copies)]
+        frequent = original.split()[:8]
+        lines += [" ".join(writer.random.sample(frequent, 1 + i % 6)) for i in range(90)]
+        lines += [f"{word} {word}" for word in frequent]
+    return numbered(lines)
+
+
+def deduplicated_large_families(spark):
+    return remove_similar_lines(documents(spark, large_families()), passes=1)
+
+
+@result_of(deduplicated_large_families)
+def test_crowded_keys_lose_no_match(result):
+    assert rows(result) == brute_force(large_families())
